@@ -1,0 +1,104 @@
+"""The arithmetic of a small LSTM, which Spark tasks apply to their own rows.
+
+Sequences come as a matrix of action tokens, one row each, padded on the right with 0. All weights
+live in one flat vector, so that Spark can average them across tasks.
+"""
+
+import numpy as np
+
+HIDDEN = 16
+_GATES = 4 * HIDDEN
+
+
+def initial_weights(n_tokens: int, seed: int) -> np.ndarray:
+    """Small random weights, with the forget gates held open so that early actions matter."""
+    size = 1 + HIDDEN + (HIDDEN + n_tokens) * _GATES
+    weights = np.random.default_rng(seed).normal(0.0, 0.1, size)
+    _parts(weights)[3][:, HIDDEN : 2 * HIDDEN] += 3.0
+    return weights
+
+
+def padded(sequences) -> np.ndarray:
+    """The token matrix of sequences of unequal length."""
+    lengths = np.fromiter(map(len, sequences), int)
+    tokens = np.zeros((len(lengths), lengths.max()), int)
+    tokens[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(list(sequences))
+    return tokens
+
+
+def predict(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each sequence's probability of contact."""
+    return _forward(weights, tokens, None)[0]
+
+
+def gradient(
+    weights: np.ndarray, tokens: np.ndarray, labels: np.ndarray, importance: np.ndarray
+) -> np.ndarray:
+    """The gradient of the mean importance-weighted log loss, by backpropagation through time."""
+    trace: list[tuple] = []
+    probability, hidden = _forward(weights, tokens, trace)
+    _, output, recurrent, _ = _parts(weights)
+    result = np.zeros_like(weights)
+    d_bias, d_output, d_recurrent, d_embedding = _parts(result)
+
+    d_logit = importance * (probability - labels) / len(labels)
+    d_bias += d_logit.sum()
+    d_output += d_logit @ hidden
+    d_hidden, d_cell = np.outer(d_logit, output), np.zeros_like(hidden)
+    for rows, token, last_hidden, last_cell, admit, keep, show, news, squashed in reversed(trace):
+        d_state = d_cell[rows] + d_hidden[rows] * show * (1 - squashed**2)
+        d_gates = np.hstack(
+            [
+                d_state * news * admit * (1 - admit),
+                d_state * last_cell * keep * (1 - keep),
+                d_hidden[rows] * squashed * show * (1 - show),
+                d_state * admit * (1 - news**2),
+            ]
+        )
+        np.add.at(d_embedding, token, d_gates)
+        d_recurrent += last_hidden.T @ d_gates
+        d_hidden[rows], d_cell[rows] = d_gates @ recurrent.T, d_state * keep
+    return result
+
+
+class Adam:
+    """Gradient steps with a step size that adapts to each weight (Kingma and Ba, 2015)."""
+
+    def __init__(self, weights: np.ndarray, rate: float):
+        self.weights, self.rate, self.steps = weights.copy(), rate, 0
+        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def step(self, slope: np.ndarray) -> None:
+        """Move the weights against the gradient `slope`."""
+        self.steps += 1
+        self._mean += 0.1 * (slope - self._mean)
+        self._square += 0.001 * (slope**2 - self._square)
+        scale = np.sqrt(self._square / (1 - 0.999**self.steps)) + 1e-8
+        self.weights -= self.rate * self._mean / (1 - 0.9**self.steps) / scale
+
+
+def _forward(weights: np.ndarray, tokens: np.ndarray, trace: list | None):
+    bias, output, recurrent, embedding = _parts(weights)
+    hidden, cell = np.zeros((2, len(tokens), HIDDEN))
+    for column in tokens.T:
+        rows = np.flatnonzero(column)
+        token, last_hidden, last_cell = column[rows], hidden[rows], cell[rows]
+        gates = embedding[token] + last_hidden @ recurrent
+        admit, keep, show = np.hsplit(_sigmoid(gates[:, : 3 * HIDDEN]), 3)
+        news = np.tanh(gates[:, 3 * HIDDEN :])
+        cell[rows] = keep * last_cell + admit * news
+        squashed = np.tanh(cell[rows])
+        hidden[rows] = show * squashed
+        if trace is not None:
+            trace.append((rows, token, last_hidden, last_cell, admit, keep, show, news, squashed))
+    return _sigmoid(hidden @ output + bias), hidden
+
+
+def _parts(weights: np.ndarray):
+    """Views of the output bias, output weights, recurrent weights and token embeddings."""
+    bias, output, recurrent, embedding = np.split(weights, np.cumsum([1, HIDDEN, HIDDEN * _GATES]))
+    return bias, output, recurrent.reshape(HIDDEN, _GATES), embedding.reshape(-1, _GATES)
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 + np.tanh(0.5 * values))
