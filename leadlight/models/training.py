@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.scores import is_labelled
 from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features
-from leadlight.policy import SEED
+from leadlight.policy import MAX_DEPTH, N_TREES, SEED
 from leadlight.schema import LABEL, NUMERIC_FEATURES
 from leadlight.sources.storage import cached
 
@@ -29,7 +29,7 @@ _FEW_PARTITIONS, _LEAST_ROWS_PER_PARTITION = 8, 5_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def forest(n_trees: int = 20, max_depth: int = 5, seed: int = SEED) -> Pipeline:
+def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
     """The production learner: a random forest."""
     return Pipeline(stages=[RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)])
 

@@ -1,5 +1,7 @@
 """Scoring whole tables with the forest and with its alternatives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def batch_score_leads(spark: SparkSession, data_dir: str, out_dir: str | None =
     return score_table(_messages(spark, data_dir), f"{out_dir}/model", out_dir, ["message_id"])
 
 
-def score_table(leads: DataFrame, model_path: str, out_dir: str, keep: list[str]) -> DataFrame:
+def score_table(leads: DataFrame, model_path: str, out_dir: str, keep: Sequence[str]) -> DataFrame:
     """Score any lead rows with a saved model into `<out_dir>/scored_leads`, keeping `keep`."""
     contact = F.col("probability")
     scored = score(load_model(model_path), leads).select(

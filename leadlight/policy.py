@@ -10,6 +10,10 @@ STAGED_FILES = 100
 # Borders between the nine visit buckets; a value on a border belongs to the higher bucket.
 VISIT_BORDERS = (10, 20, 50, 75, 100, 150, 200, 300)
 
+# The size of the production forest.
+N_TREES = 20
+MAX_DEPTH = 5
+
 # A probability must strictly exceed these to predict a contact and to make a lead high-priority.
 CONTACT_THRESHOLD = 0.5
 HIGH_PRIORITY_THRESHOLD = 0.7

@@ -30,8 +30,8 @@ def days_in(rows: DataFrame, *times: Column) -> set[str]:
 class DailyLog:
     """An append-only table in folders `day=<date>/batch_id=<n>`, readable as plain Parquet.
 
-    A batch that looks back reads only the days it touches, so its cost does not grow with the
-    table's age.
+    A row's day is that of its `time` column, which is stored only if `schema` lists it. A batch
+    that looks back reads just the days it touches, so its cost does not grow with the table's age.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):

@@ -7,17 +7,21 @@ from leadlight.functions.scores import has_score, is_high, is_live, prediction,
 from leadlight.operators.score_log import latest_scores
 from leadlight.schema import LABEL
 from leadlight.sources.incremental import DailyLog, KeyedTable
-from leadlight.sources.storage import new_folder
+from leadlight.sources.storage import exists, list_names, new_folder
 from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, run_updates, stream_table
+from leadlight.streaming.scoring import SCORED_LEADS
 
-SCORED_LEADS = "scored_leads"
+_SCORED_LEAD = (
+    "score_id bigint, prospect_id string, contacted bigint, prediction double, "
+    "probability array<double>"
+)
 
 
 def publish_scored_leads(
     log: DataFrame, out_dir: str, pace: Pace, table: str = SCORED_LEADS
 ) -> None:
     """Publish the valid live scores of a stream, once each, as the table `<out_dir>/<table>`."""
-    published = _scored_leads(log.sparkSession, out_dir, table)
+    published = DailyLog(log.sparkSession, f"{out_dir}/{table}", _SCORED_LEAD, "received_at")
     scores = log.where(is_live() & has_score()).select(
         "score_id",
         "prospect_id",
@@ -34,13 +38,20 @@ def publish_scored_leads(
 
 
 def query_scored_leads(
-    spark: SparkSession, out_dir: str, sql: str | None = None, table: str = SCORED_LEADS
+    spark: SparkSession, out_dir: str, table: str = SCORED_LEADS, sql: str | None = None
 ) -> DataFrame:
-    """Answer SQL (default: select everything) over what has been published so far.
+    """Answer SQL (default: select everything) over what a stream has written to a table so far.
 
     Any session that can read `out_dir` may ask, while the stream runs or after it has ended.
     """
-    _scored_leads(spark, out_dir, table).read().drop("received_at").createOrReplaceTempView(table)
+    path = f"{out_dir}/{table}"
+    if list_names(spark, path):
+        rows = spark.read.parquet(path).drop("day", "batch_id")
+    elif exists(spark, f"{out_dir}/checkpoint"):
+        rows = spark.read.schema(_SCORED_LEAD).parquet()
+    else:
+        raise FileNotFoundError(f"no stream writes to {out_dir}")
+    rows.createOrReplaceTempView(table)
     return spark.sql(sql or f"SELECT * FROM `{table}`")
 
 
@@ -77,11 +88,3 @@ def stream_hot_leads_upsert(
     latest = latest_scores(stream_table(spark, data_dir, "score_log", pace), "model_version")
     run_updates(latest, apply, out_dir, pace)
     return table.read()
-
-
-def _scored_leads(spark: SparkSession, out_dir: str, table: str) -> DailyLog:
-    schema = (
-        "score_id bigint, prospect_id string, contacted bigint, prediction double, "
-        "probability array<double>, received_at timestamp_ntz"
-    )
-    return DailyLog(spark, f"{out_dir}/{table}", schema, "received_at")

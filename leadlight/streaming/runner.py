@@ -104,8 +104,7 @@ class FirstDeliveries:
 
     def __init__(self, spark: SparkSession, out_dir: str, row_id: str, arrival: str):
         self._row_id = row_id
-        schema = f"{row_id} bigint, {arrival} timestamp_ntz"
-        self._seen = DailyLog(spark, f"{out_dir}/seen_ids", schema, arrival)
+        self._seen = DailyLog(spark, f"{out_dir}/seen_ids", f"{row_id} bigint", arrival)
 
     def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of `batch` that no earlier batch held, once each; the same again on a replay."""

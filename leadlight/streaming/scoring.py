@@ -19,6 +19,7 @@ from leadlight.sources.tables import read_table, stage_files
 from leadlight.streaming import runner
 from leadlight.streaming.runner import CATCH_UP, LIVE, Pace
 
+SCORED_LEADS = "scored_leads"
 REPLAY = Pace(files_per_batch=1, interval="5 seconds")
 
 
@@ -36,18 +37,18 @@ def score_stream(
     keep: Sequence[str] = (),
     console: bool = False,
 ) -> DataFrame:
-    """Score a stream of leads with a saved model into `<out_dir>/scores`, exactly once.
+    """Score a stream of leads with a saved model into `<out_dir>/scored_leads`, exactly once.
 
     Scoring needs no shuffle and no state. With `console`, scores are printed as well. Returns the
     table once the stream ends.
     """
     scores = scored_leads(load_model(model_path), leads, keep)
-    queries = [runner.append_to_files(scores, out_dir, "scores", pace)]
+    queries = [runner.append_to_files(scores, out_dir, SCORED_LEADS, pace)]
     if console:
         printer = scores.writeStream.format("console").option("truncate", False)
         queries.append(runner.start(printer, f"{out_dir}/console_checkpoint", pace))
     runner.wait_for(*queries)
-    return runner.read_appended(leads.sparkSession, out_dir, "scores", scores.schema)
+    return runner.read_appended(leads.sparkSession, out_dir, SCORED_LEADS, scores.schema)
 
 
 def score_folder(
@@ -103,7 +104,7 @@ def stream_shadow_scoring(
         spark,
         f"{out_dir}/comparisons",
         "message_id bigint, contacted bigint, champion_probability double, "
-        "challenger_probability double, priority string, disagree boolean, arrived_at timestamp_ntz",
+        "challenger_probability double, priority string, disagree boolean",
         "arrived_at",
     )
     champion, challenger = (F.col(name) for name in models)
@@ -114,7 +115,7 @@ def stream_shadow_scoring(
         comparisons.append(score_with_each(models, messages).withColumns(verdict), batch_id)
 
     runner.run_batches(runner.stream_table(spark, data_dir, "lead_feed", pace), compare, out_dir, pace)
-    return comparisons.read().drop("arrived_at")
+    return comparisons.read()
 
 
 def stream_read_wide_schema(
@@ -139,12 +140,12 @@ def replay_into_view(
     spark = leads.sparkSession
     arriving = runner.stream_files(spark, _staged_once(leads, out_dir), leads.schema, pace)
     scores = scored_leads(model, arriving, keep=["record_id"])
-    query = runner.append_to_files(scores, out_dir, "scores", pace, name)
+    query = runner.append_to_files(scores, out_dir, SCORED_LEADS, pace, name)
     try:
         query.processAllAvailable()
     finally:
         runner.stop_by_name(spark, name)
-    runner.read_appended(spark, out_dir, "scores", scores.schema).createOrReplaceTempView(name)
+    runner.read_appended(spark, out_dir, SCORED_LEADS, scores.schema).createOrReplaceTempView(name)
 
 
 def holdout_stream_replay(
