@@ -55,7 +55,7 @@ def gradient(
                 d_state * admit * (1 - news**2),
             ]
         )
-        np.add.at(d_embedding, token, d_gates)
+        d_embedding += (np.arange(len(d_embedding))[:, None] == token) @ d_gates
         d_recurrent += last_hidden.T @ d_gates
         d_hidden[rows], d_cell[rows] = d_gates @ recurrent.T, d_state * keep
     return result

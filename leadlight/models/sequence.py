@@ -33,7 +33,8 @@ SEGMENT_LENGTH = 48
 _MOST_ACTIONS = 250
 # Token 0 is padding and token 1 stands for any null, rare or unseen action.
 _OTHER_TOKEN = 1
-_MINI_BATCH = 64
+# Mini-batches grow with a task's rows, between these sizes, to keep to about this many steps.
+_STEPS_PER_EPOCH, _LEAST_BATCH, _MOST_BATCH = 100, 64, 1024
 
 
 def action_segments(events: DataFrame, length: int = SEGMENT_LENGTH) -> DataFrame:
@@ -67,16 +68,19 @@ class SequenceModel:
         """Train on `action_segments` that carry their prospect's label."""
         performed = segments.select(F.explode("actions").alias("action"))
         actions = frequent_labels(performed, "action", _MOST_ACTIONS)
+        n_segments = segments.count()
+        n_tasks = partitions_for(n_segments)
+        batch_size = min(max(n_segments // n_tasks // _STEPS_PER_EPOCH, _LEAST_BATCH), _MOST_BATCH)
         shuffled = (
             _tokenised(segments, actions)
             .withColumn("turn", draw("sequence order", "prospect_id", "segment", seed=seed))
-            .repartition(partitions_for(segments.count()), "turn")
+            .repartition(n_tasks, "turn")
             .sortWithinPartitions("turn")
         )
         weights = lstm.initial_weights(_OTHER_TOKEN + 1 + len(actions), seed)
         with cached(shuffled.select("tokens", F.col(LABEL).alias("label"), "share")) as examples:
             for epoch in range(epochs):
-                weights = _train_epoch(examples, weights, rate / (1 + epoch))
+                weights = _train_epoch(examples, weights, rate / (1 + epoch), batch_size)
         return cls(actions, weights)
 
     def score(self, segments: DataFrame) -> DataFrame:
@@ -114,15 +118,18 @@ def _tokenised(segments: DataFrame, actions: list[str]) -> DataFrame:
     return segments.withColumn("tokens", tokens.cast("array<int>")).drop("actions")
 
 
-def _train_epoch(examples: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
+def _train_epoch(
+    examples: DataFrame, weights: np.ndarray, rate: float, batch_size: int
+) -> np.ndarray:
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         optimiser, prospects = lstm.Adam(weights, rate), 0.0
         for batch in batches:
             tokens = lstm.padded(batch["tokens"])
             labels, shares = batch["label"].to_numpy(), batch["share"].to_numpy()
-            for start in range(0, len(batch), _MINI_BATCH):
-                part = slice(start, start + _MINI_BATCH)
-                optimiser.step(lstm.gradient(optimiser.weights, tokens[part], labels[part], shares[part]))
+            for start in range(0, len(batch), batch_size):
+                part = slice(start, start + batch_size)
+                slope = lstm.gradient(optimiser.weights, tokens[part], labels[part], shares[part])
+                optimiser.step(slope)
             prospects += shares.sum()
         if prospects:
             yield pd.DataFrame(

@@ -22,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_FITS = 4
+_SHALLOW_DEPTH = 5
 _ROWS_PER_PARTITION = 500_000
 # Smaller tables are still spread over a few cores, as long as each has enough to do.
 _FEW_PARTITIONS, _LEAST_ROWS_PER_PARTITION = 8, 5_000
@@ -31,7 +32,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
     """The production learner: a random forest."""
-    return Pipeline(stages=[RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)])
+    # Remembering each row's nodes costs memory, but spares deep trees a walk from the root for
+    # every level that they grow. The trees come out the same.
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=max_depth > _SHALLOW_DEPTH
+    )
+    return Pipeline(stages=[learner])
 
 
 def boosted_trees(n_trees: int = 12, max_depth: int = 3, seed: int = SEED) -> Pipeline:

@@ -32,26 +32,32 @@ def as_of(
     """
     sums, maxima, minima = sums or {}, maxima or {}, minima or {}
     measured = events.dropna(subset=[key, event_at]).select(
-        key,
+        F.col(key).alias("_key"),
         F.col(event_at).alias("_at"),
         F.lit(False).alias("_is_probe"),
         F.xxhash64(*events.columns).alias("_spread"),
         *(value.alias(name) for name, value in {**sums, **maxima, **minima}.items()),
     )
     asking = probes.withColumns(
-        {"_at": F.col(probe_at), "_is_probe": F.lit(True), "_spread": F.xxhash64(*probes.columns)}
+        {
+            "_key": F.when(F.col(probe_at).isNotNull(), F.col(key)),
+            "_at": F.col(probe_at),
+            "_is_probe": F.lit(True),
+            "_spread": F.xxhash64(*probes.columns),
+        }
     )
-    # `_spread` lets a crowd of rows with the same key and position be cut into blocks.
-    position = F.desc_nulls_first("_at") if forward else F.asc_nulls_first("_at")
+    # At equal positions events are passed before probes, in either direction. `_spread` lets a
+    # crowd of rows with the same key and position be cut into blocks.
     timeline = running(
         asking.unionByName(measured, allowMissingColumns=True),
-        [key],
-        [position, "_is_probe", "_spread"],
+        ["_key"],
+        ["_at", F.col("_is_probe") != forward, "_spread"],
+        reverse=forward,
         sums={name: F.coalesce(name, F.lit(0)) for name in sums},
         maxima={name: name for name in maxima},
         minima={name: name for name in minima},
     )
-    return timeline.where("_is_probe").drop("_at", "_is_probe", "_spread")
+    return timeline.where("_is_probe").drop("_key", "_at", "_is_probe", "_spread")
 
 
 def with_first_contact(rows: DataFrame, since: str, contacts: DataFrame) -> DataFrame:

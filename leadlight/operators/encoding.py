@@ -65,7 +65,7 @@ def count_labels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def label_order() -> list[Column]:
     """Most frequent first, ties in code point order, and the null label last."""
-    return [F.col("label").isNull(), F.desc("n"), F.col("label")]
+    return [F.col("label").isNull(), -F.col("n"), F.col("label")]
 
 
 def frequent_labels(rows: DataFrame, feature: str, n_labels: int) -> list[str]:
@@ -76,8 +76,9 @@ def frequent_labels(rows: DataFrame, feature: str, n_labels: int) -> list[str]:
 
 def index_labels(counts: DataFrame) -> DataFrame:
     """Add `label_index` to `count_labels`, numbering each feature's labels from 0."""
-    ranked = numbered(counts, ["feature"], label_order())
-    return ranked.select("feature", (F.col("place") - 1).cast("int").alias("label_index"), "label", "n")
+    ranked = numbered(checkpointed(counts), ["feature"], label_order())
+    label_index = (F.col("place") - 1).cast("int").alias("label_index")
+    return ranked.select("feature", label_index, "label", "n")
 
 
 def one_hot(rows: DataFrame, row_id: str, history: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -87,7 +88,7 @@ def one_hot(rows: DataFrame, row_id: str, history: DataFrame, features: Sequence
     its 1, which is null for null, empty and unseen values.
     """
     labels = count_labels(history, features).where(F.col("label").isNotNull())
-    vocabulary = checkpointed(index_labels(labels))
+    vocabulary = index_labels(labels)
     slots = vocabulary.select("feature", F.col("label").alias("value"), "label_index")
     # One row per feature, and so safe to broadcast.
     widths = vocabulary.groupBy("feature").agg(F.count("*").cast("int").alias("width"))

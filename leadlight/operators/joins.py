@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.functions.times import day_of
+from leadlight.operators.blocks import Blocks
 from leadlight.operators.rows import overall
 from leadlight.sources.storage import checkpointed
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_TASK = 1_000_000
-
-# Keys beyond the most frequent thousand hold under a thousandth of the rows each.
-_MOST_SALTED_KEYS = 1000
 _BYTES_PER_VALUE = 16
 
 
@@ -43,27 +40,19 @@ def lookup(
     return salted_lookup(facts, dimension, on)
 
 
-def salted_lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Left-join a large dimension, spreading each hot key of `facts` over as many tasks as it needs.
+def salted_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a large dimension, spreading each hot key of `facts` over many tasks.
 
     Only the dimension rows of hot keys are replicated. A fact's salt is a hash of the whole row,
     so it is the same when a task is retried; `facts` should carry a row id to spread well.
     """
-    on = list(on)
-    hot_keys = F.broadcast(
-        checkpointed(
-            facts.groupBy(*on)
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), *on)
-            .limit(_MOST_SALTED_KEYS)
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    on, row_hash = list(on), F.xxhash64(*facts.columns)
+    blocks = Blocks.of(facts, on, [row_hash])
+    if not blocks.n_cuts:
+        return facts.join(dimension, on, "left")
+    hot_keys, salts = F.broadcast(blocks.large_groups()), F.coalesce("_n_blocks", F.lit(1))
     spread = join_groups(facts, hot_keys, on, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
+        *facts.columns, F.pmod(row_hash, salts).alias("_salt")
     )
     replicated = dimension.join(hot_keys, on, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import sum_if
-from leadlight.operators.running import running
+from leadlight.operators.blocks import Blocks
 from leadlight.policy import CONTACT_THRESHOLD
 from leadlight.schema import LABEL
+from leadlight.sources.storage import checkpointed
 
 REPORT_COLUMNS = ("tp", "fp", "tn", "fn", "accuracy", "weighted_precision", "weighted_recall")
 
@@ -23,9 +24,20 @@ def evaluate(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame
     counting half, and null if a class is absent. It comes from counts per distinct score, so no
     pair is ever formed and no score is binned.
     """
-    counts = scored.groupBy(*by, score).agg(*_class_counts())
-    ranked = running(counts, by, [score], sums={"negatives_up_to": "negatives"})
-    summary = ranked.groupBy(*by).agg(_auc().alias("auc"), *_confusion(score))
+    counts = checkpointed(scored.groupBy(*by, score).agg(*_class_counts()))
+    blocks = Blocks.of(counts, by, [score]).assign(counts)
+    per_block = (
+        blocks.withColumn("won", _pairs_won([*by, "_block"], score))
+        .groupBy(*by, "_block")
+        .agg(*_sums("won", "positives", "negatives"), *_confusion(score))
+    )
+    # A block's positives also win against all the negatives of the blocks below it.
+    won_across = F.col("positives") * _negatives_below(by, "_block")
+    summary = (
+        per_block.withColumn("won", F.col("won") + won_across)
+        .groupBy(*by)
+        .agg(_auc().alias("auc"), *_sums("tp", "fp", "tn", "fn"))
+    )
     return _with_rates(summary)
 
 
@@ -55,7 +67,7 @@ def approx_auc(scored: DataFrame, score: str, by: Sequence[str], points: int = 5
         summaries.withColumn(score, F.explode("points"))
         .groupBy(*by, score)
         .agg(*_class_counts(), *class_sizes)
-        .withColumn("negatives_up_to", F.sum("negatives").over(Window.partitionBy(*by).orderBy(score)))
+        .withColumn("won", _pairs_won(by, score))
         .groupBy(*by)
         .agg(
             F.max("n_positive").alias("n_positive"),
@@ -72,10 +84,22 @@ def _class_counts() -> list[Column]:
     ]
 
 
-def _auc() -> Column:
+def _sums(*names: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+
+def _negatives_below(by: Sequence[str], order: str) -> Column:
     # Pair counts outgrow 64 bits long before row counts do, hence doubles.
-    won = F.sum(F.col("positives") * (F.col("negatives_up_to") - F.col("negatives") / 2))
-    return F.try_divide(won, F.sum("positives").cast("double") * F.sum("negatives"))
+    up_to_row = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (F.sum("negatives").over(up_to_row) - F.col("negatives")).cast("double")
+
+
+def _pairs_won(by: Sequence[str], score: str) -> Column:
+    return F.col("positives") * (_negatives_below(by, score) + F.col("negatives") / 2)
+
+
+def _auc() -> Column:
+    return F.try_divide(F.sum("won"), F.sum("positives").cast("double") * F.sum("negatives"))
 
 
 def _confusion(score: str) -> list[Column]:

@@ -12,14 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.operators.running import running
+from leadlight.sources.storage import checkpointed
 
 
 def ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and non-null value, with `n_equal`, `n_up_to` and the group's `n_values`."""
-    counts = (
-        rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n_equal"))
-    )
-    return running(counts, by, [value], sums={"n_up_to": "n_equal"}, totals={"n_values": "n_equal"})
+    """One row per group and non-null value, with the counts `n_equal` and `n_up_to`.
+
+    Each row also has its group's `n_values` and their `total`.
+    """
+    present = rows.where(F.col(value).isNotNull())
+    counts = checkpointed(present.groupBy(*by, value).agg(F.count("*").alias("n_equal")))
+    totals = {"n_values": "n_equal", "total": F.col(value).cast("double") * F.col("n_equal")}
+    return running(counts, by, [value], sums={"n_up_to": "n_equal"}, totals=totals)
+
+
+def mean() -> Column:
+    """Aggregate over `ranked_values`: the mean."""
+    return F.max(F.col("total") / F.col("n_values"))
+
+
+def sample_stddev(value: str) -> Column:
+    """Aggregate over `ranked_values`: the sample standard deviation, null for a single value."""
+    # Squaring distances from the mean, rather than raw values, keeps a tiny spread accurate.
+    distance = F.col(value) - F.col("total") / F.col("n_values")
+    return F.sqrt(F.try_divide(F.sum(F.col("n_equal") * distance**2), F.sum("n_equal") - 1))
 
 
 def quantile(value: str, p: float) -> Column:

@@ -1,9 +1,8 @@
 """Running aggregates over groups of any size.
 
-A plain window sorts each group in one task. Here rows are range-partitioned by group and order,
-which cuts a large group into as many blocks as it needs. The window runs inside each block, and
-every block then adds what the group's earlier blocks carry over. Ranks, exact quantiles, exact AUC
-and as-of joins are all built on this.
+A plain window sorts each group in one task. Here a large group is cut into blocks, the window runs
+inside each block, and every block then adds what the group's earlier blocks carry over. The rows
+are still shuffled only once. Ranks, exact quantiles and as-of joins are all built on this.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlight.operators.blocks import Blocks
 from leadlight.operators.joins import join_groups
-from leadlight.sources.storage import checkpointed
+
+Inputs = Mapping[str, Column | str]
 
 
 def running(
@@ -20,63 +21,74 @@ def running(
     by: Sequence[str],
     order: Sequence[Column | str],
     *,
-    sums: Mapping[str, Column | str] | None = None,
-    maxima: Mapping[str, Column | str] | None = None,
-    minima: Mapping[str, Column | str] | None = None,
-    totals: Mapping[str, Column | str] | None = None,
+    reverse: bool = False,
+    sums: Inputs | None = None,
+    maxima: Inputs | None = None,
+    minima: Inputs | None = None,
+    totals: Inputs | None = None,
 ) -> DataFrame:
     """Add running aggregates to `rows`. Each mapping leads from a new column to its input.
 
-    `sums`, `maxima` and `minima` cover the group's rows up to and including the current one in
-    `order`; `totals` are sums over the whole group. Inputs of sums must not be null. `order`
-    should tell a group's rows apart, as only then can the group be cut between any two of them.
+    `sums`, `maxima` and `minima` cover the group's rows up to and including the current one, in
+    rising `order` with nulls first or in the `reverse` of that. `totals` are sums over the whole
+    group. Inputs of sums must not be null. `order` should tell a group's rows apart, as only then
+    can the group be cut between any two of them.
+
+    `rows` are read more than once, so checkpoint them first if they come from a join.
     """
-    up_to_row = [
-        *((name, F.sum, _add, value) for name, value in (sums or {}).items()),
-        *((name, F.max, F.greatest, value) for name, value in (maxima or {}).items()),
-        *((name, F.min, F.least, value) for name, value in (minima or {}).items()),
+    direction = F.desc if reverse else F.asc
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    aggregates = [
+        (name, value, fold, combine, frame)
+        for inputs, fold, combine, frame in (
+            (sums, F.sum, _add, so_far),
+            (maxima, F.max, F.greatest, so_far),
+            (minima, F.min, F.least, so_far),
+            (totals, F.sum, _add, everything),
+        )
+        for name, value in (inputs or {}).items()
     ]
-    whole_group = [(name, F.sum, _add, value) for name, value in (totals or {}).items()]
 
-    # Range borders come from a sample. The checkpoint fixes them for both readers below.
-    blocks = checkpointed(
-        rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
+    def within(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return {
+            name: fold(value).over(window.rowsBetween(*frame))
+            for name, value, fold, _, frame in aggregates
+        }
+
+    blocks = Blocks.of(rows, by, order)
+    if not blocks.n_cuts:
+        return rows.withColumns(within(*by))
+
+    large = join_groups(rows, F.broadcast(blocks.large_groups()), by) if by else rows
+    per_block = (
+        blocks.assign(large)
+        .groupBy(*by, "_block")
+        .agg(*(fold(value).alias(name) for name, value, fold, _, _ in aggregates))
     )
-    in_block = Window.partitionBy(*by, "_block")
-    in_group = Window.partitionBy(*by)
-    rows_so_far = in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = in_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-
-    # Only a group that crosses a block border carries anything, so this has at most two rows
-    # per block however many groups there are.
-    carried = (
-        blocks.groupBy(*by, "_block")
-        .agg(*(fold(value).alias(name) for name, fold, _, value in up_to_row + whole_group))
-        .select(
-            *by,
-            "_block",
-            F.count("*").over(in_group).alias("_n_blocks"),
-            F.struct(
-                *(fold(name).over(earlier_blocks).alias(name) for name, fold, _, _ in up_to_row),
-                *((F.sum(name).over(in_group) - F.col(name)).alias(name) for name in totals or {}),
-            ).alias("_carried"),
-        )
-        .where(F.col("_n_blocks") > 1)
+    group = Window.partitionBy(*by).orderBy(direction("_block"))
+    from_other_blocks = (
+        fold(name).over(group.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+        if frame == so_far
+        else (fold(name).over(group.rowsBetween(*everything)) - F.col(name)).alias(name)
+        for name, _, fold, _, frame in aggregates
     )
+    carried = per_block.select(*by, "_block", F.struct(*from_other_blocks).alias("_carried"))
+
+    in_blocks = blocks.assign(rows).withColumns(within(*by, "_block"))
     results = {
-        name: combine(fold(value).over(frame), F.col("_carried")[name])
-        for frame, folds in ((rows_so_far, up_to_row), (in_block, whole_group))
-        for name, fold, combine, value in folds
+        name: combine(F.col(name), F.col("_carried")[name]) for name, _, _, combine, _ in aggregates
     }
     return (
-        join_groups(blocks, F.broadcast(carried), [*by, "_block"], "left")
+        join_groups(in_blocks, F.broadcast(carried), [*by, "_block"], "left")
         .withColumns(results)
-        .drop("_block", "_n_blocks", "_carried")
+        .drop("_block", "_carried")
     )
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `place`, which numbers each group's rows from 1 in `order`, and `group_size`."""
+    """Add `place`, which numbers each group's rows from 1 in rising `order`, and `group_size`."""
     return running(rows, by, order, sums={"place": F.lit(1)}, totals={"group_size": F.lit(1)})
 
 

@@ -35,7 +35,8 @@ def weekly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of all contacts agents reach by working through the best-scored tenths."""
     prospects = latest_scores(_live_log(spark, data_dir), LABEL).where(is_labelled())
-    ranked = numbered(prospects.select("score", "score_id", LABEL), [], [F.desc("score"), "score_id"])
+    scores = checkpointed(prospects.select("score", "score_id", LABEL))
+    ranked = numbered(scores, [], [-F.col("score"), "score_id"])
     tenths = ranked.groupBy(F.expr("1 + 10 * (place - 1) div group_size").alias("tenth")).agg(
         F.count("*").alias("prospects"), F.sum(LABEL).alias("contacts"), F.min("score").alias("lowest")
     )
@@ -59,10 +60,11 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that live scores perform alike across channels, sources, cities and countries."""
-    scores = checkpointed(labelled_scores(_live_log(spark, data_dir), "prospect_id").dropna())
+    scores = labelled_scores(_live_log(spark, data_dir), "prospect_id").dropna()
     profiles = current_leads(read_table(spark, data_dir, "leads"), *SEGMENTS)
     known = salted_lookup(scores, profiles, ["prospect_id"]).where(F.col("record_id").isNotNull())
-    metrics = evaluate(to_long(known, SEGMENTS, keep=["score", LABEL]), "score", ["feature", "value"])
+    segmented = to_long(known, SEGMENTS, keep=["score", LABEL])
+    metrics = evaluate(segmented, "score", by=["feature", "value"])
     contact_rate = (F.col("n_positive") / F.col("n")).alias("contact_rate")
     return metrics.select("feature", "value", "n", contact_rate, "accuracy", "auc")
 

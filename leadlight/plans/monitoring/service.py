@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.scores import has_score, is_live, latency_ms
 from leadlight.functions.times import day_of
-from leadlight.operators.joins import lookup
-from leadlight.operators.quantiles import quantile, ranked_values
+from leadlight.operators.quantiles import mean, quantile, ranked_values, sample_stddev
 from leadlight.operators.rows import without_copies
 from leadlight.sources.tables import read_table
 
@@ -15,20 +14,14 @@ _DAY_AND_VERSION = ["score_day", "model_version"]
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the daily mean, spread and exact percentiles of each model version's scores."""
-    ranked = _ranked_by_day(spark, data_dir, F.when(has_score(), F.col("score")))
-    value, weight = F.col("value"), F.col("n_equal")
-    percentiles = {f"p{pct:02d}": quantile("value", pct / 100) for pct in (5, 25, 50, 75, 95)}
-    centres = ranked.groupBy(*_DAY_AND_VERSION).agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-    # Squaring distances from the mean, rather than raw scores, keeps a tiny spread accurate.
-    variance = F.try_divide(F.sum(weight * (value - F.col("mean")) ** 2), F.sum(weight) - 1)
     return (
-        lookup(ranked, centres, _DAY_AND_VERSION)
+        _ranked_by_day(spark, data_dir, F.when(has_score(), F.col("score")))
         .groupBy(*_DAY_AND_VERSION)
         .agg(
-            F.sum(weight).alias("n"),
-            F.first("mean").alias("mean_score"),
-            F.sqrt(variance).alias("stddev_score"),
-            *(figure.alias(name) for name, figure in percentiles.items()),
+            F.sum("n_equal").alias("n"),
+            mean().alias("mean_score"),
+            sample_stddev("value").alias("stddev_score"),
+            *(quantile("value", pct / 100).alias(f"p{pct:02d}") for pct in (5, 25, 50, 75, 95)),
         )
     )
 

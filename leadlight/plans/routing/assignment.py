@@ -7,6 +7,7 @@ from leadlight.operators.asof import as_of
 from leadlight.operators.leads import current_leads
 from leadlight.operators.running import numbered, running
 from leadlight.operators.score_log import hot_prospects
+from leadlight.sources.storage import checkpointed
 from leadlight.sources.tables import read_table
 
 
@@ -17,7 +18,9 @@ def assign(prospects: DataFrame, agents: DataFrame) -> DataFrame:
     The prospect in place n goes to the agent who holds slot n. No prospect is paired with more
     than one agent, and no city has to fit in one task.
     """
-    queue = numbered(prospects, ["city"], [F.desc("score"), "prospect_id"])
+    queue = checkpointed(
+        numbered(checkpointed(prospects), ["city"], [-F.col("score"), "prospect_id"])
+    )
     slots = running(
         agents.where(F.col("available") & (F.col("open_slots") > 0)),
         ["city"],

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from leadlight.operators.joins import join_groups
 from leadlight.operators.rows import Folds, fold, latest_per_key
-from leadlight.sources.storage import exists, list_names, locate
+from leadlight.sources.storage import checkpointed, exists, list_names, locate
+from leadlight.sources.tables import read_folders
 
 
 def day_name(time: Column) -> Column:
@@ -57,8 +58,8 @@ class DailyLog:
     def read_with_batch_ids(self, days: Collection[str] | None, before: int | None) -> DataFrame:
         """As `read`, with each row's `batch_id`."""
         folders = [f"{self.path}/day={day}" for day in self.days() if days is None or day in days]
-        reader = self.spark.read.schema(f"{self.schema}, day string, batch_id bigint")
-        rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        logged = f"{self.schema}, day string, batch_id bigint"
+        rows = read_folders(self.spark, logged, folders, root=self.path)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("day")
 
     def days(self) -> list[str]:
@@ -98,8 +99,7 @@ class DailyKeyedTable:
 
     def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of `days` (default: all) as they stood before batch `before` (default: now)."""
-        changes = self._changes.read_with_batch_ids(days, before)
-        return _surviving(_last_changes(changes, self.key))
+        return _surviving_rows(self._changes.read_with_batch_ids(days, before), self.key)
 
     def days(self) -> list[str]:
         """The days that have held rows, in order."""
@@ -109,8 +109,8 @@ class DailyKeyedTable:
 class KeyedTable:
     """A table with one row per `key`, any of which a batch may insert, replace or delete.
 
-    A batch writes only its changes. Every `compact_every` batches the whole table is written as a
-    snapshot instead, so a read combines one snapshot with a few small change sets. A batch shows
+    A batch writes only its changes. Every `compact_every` batches the whole table is also written
+    as a snapshot, so a read combines one snapshot with a few small change sets. A batch shows
     only once its folder is complete.
     """
 
@@ -123,31 +123,37 @@ class KeyedTable:
         self._own_folders: list[str] = []
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Remove the rows `deletes`, then insert or replace `upserts`; a replay does nothing."""
+        """Remove the rows `deletes`, then insert or replace `upserts`, which hold one row per key.
+
+        A batch that was applied before is skipped.
+        """
         chain = self._chain()
-        if chain and batch_id <= max(chain):
-            return
-        changes = _as_changes(upserts, deletes).select(*self.columns, "present")
-        if 0 < len(chain) < self.compact_every:
+        if not chain:
+            self._write(upserts.select(*self.columns), self._folder("snapshots", batch_id))
+        elif batch_id > max(chain):
+            changes = _as_changes(upserts, deletes).select(*self.columns, "present")
             self._write(changes, self._folder("changes", batch_id))
-            return
-        table = self._patched(self.read(), changes.withColumn("batch_id", F.lit(batch_id)))
-        self._expire(keep=chain.values())
-        self._write(table, self._folder("snapshots", batch_id))
+            if len(chain) >= self.compact_every:
+                self._expire(keep=self._chain().values())
+                self._write(self.read(), self._folder("snapshots", batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stood before batch `before` (default: now)."""
         folders = list(self._chain(before).values())
-        snapshot = self.spark.read.schema(self.schema).parquet(*folders[:1])
+        snapshot = read_folders(self.spark, self.schema, folders[:1])
         if len(folders) <= 1:
             return snapshot
-        reader = self.spark.read.schema(f"{self.schema}, present boolean, batch_id bigint")
-        changes = reader.option("basePath", f"{self.path}/changes").parquet(*folders[1:])
-        return self._patched(snapshot, changes)
+        logged = f"{self.schema}, present boolean, batch_id bigint"
+        changes = read_folders(self.spark, logged, folders[1:], root=f"{self.path}/changes")
+        untouched = join_groups(snapshot, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(_surviving_rows(changes, self.key))
 
     def folded(self, rows: DataFrame, batch_id: int, folds: Folds) -> DataFrame:
         """The new figures of the keys in `rows`: the batch's aggregates merged with the stored."""
         news = fold(rows, self.key, folds)
+        if not self._chain(before=batch_id):
+            return news
+        news = checkpointed(news)
         stored = join_groups(self.read(batch_id), news.select(*self.key), self.key, "left_semi")
         merges = {name: (merge, F.col(name)) for name, (merge, _) in folds.items()}
         return fold(stored.select(*news.columns).unionByName(news), self.key, merges)
@@ -156,10 +162,6 @@ class KeyedTable:
         """The id after that of the last complete batch, for writers that are not streams."""
         return max(self._chain(), default=-1) + 1
 
-    def _patched(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_groups(table, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(_surviving(_last_changes(changes, self.key)))
-
     def _chain(self, before: int | None = None) -> dict[int, str]:
         """By batch id, the folders of the last complete snapshot and of the changes since."""
         batches = [
@@ -199,9 +201,6 @@ def _as_changes(upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
     return changes.unionByName(deletes.withColumn("present", F.lit(False)), allowMissingColumns=True)
 
 
-def _last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest_per_key(changes, key, ["batch_id", "present"])
-
-
-def _surviving(last_changes: DataFrame) -> DataFrame:
+def _surviving_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    last_changes = latest_per_key(changes, key, ["batch_id", "present"])
     return last_changes.where("present").drop("batch_id", "present")

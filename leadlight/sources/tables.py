@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadlight.policy import STAGED_FILES
 from leadlight.schema import TABLE_SCHEMAS
@@ -13,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_folders(
+    spark: SparkSession, schema: StructType | str, folders: Sequence[str], root: str | None = None
+) -> DataFrame:
+    """The Parquet rows of any number of folders, partitioned from `root` down if that is given."""
+    reader = spark.read.schema(schema)
+    if not folders:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return reader.parquet().limit(0)
+    return (reader.option("basePath", root) if root else reader).parquet(*folders)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet in place of the job's earlier output, and return the stored table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

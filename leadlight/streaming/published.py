@@ -8,6 +8,7 @@ from leadlight.operators.score_log import latest_scores
 from leadlight.schema import LABEL
 from leadlight.sources.incremental import DailyLog, KeyedTable
 from leadlight.sources.storage import exists, list_names, new_folder
+from leadlight.sources.tables import read_folders
 from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, run_updates, stream_table
 from leadlight.streaming.scoring import SCORED_LEADS
 
@@ -48,7 +49,7 @@ def query_scored_leads(
     if list_names(spark, path):
         rows = spark.read.parquet(path).drop("day", "batch_id")
     elif exists(spark, f"{out_dir}/checkpoint"):
-        rows = spark.read.schema(_SCORED_LEAD).parquet()
+        rows = read_folders(spark, _SCORED_LEAD, [])
     else:
         raise FileNotFoundError(f"no stream writes to {out_dir}")
     rows.createOrReplaceTempView(table)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from leadlight.schema import TABLE_SCHEMAS
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import checkpointed, list_names
+from leadlight.sources.tables import read_folders
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -61,7 +62,7 @@ def append_to_files(
 def read_appended(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
     """The rows that `append_to_files` has committed so far."""
     path = f"{out_dir}/{table}"
-    return spark.read.schema(schema).parquet(*([path] if list_names(spark, path) else []))
+    return read_folders(spark, schema, [path] if list_names(spark, path) else [])
 
 
 def run_batches(stream: DataFrame, handle: BatchHandler, out_dir: str, pace: Pace) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from leadlight.operators import blocks
 from leadlight.schema import TABLE_SCHEMAS
 from leadlight.session import build_session
 from tests.awkward import awkward_tables
@@ -32,8 +33,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Plan small tables like large ones: many partitions, and no broadcast that is not asked for."""
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Plan small tables like large ones: many partitions and blocks, and no unasked broadcast."""
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 2)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -39,7 +39,8 @@ def test_running_aggregates_carry_over_block_borders(spark):
     result = running(
         frame(spark, "key string, id int, amount int, level double", rows),
         ["key"],
-        [F.desc("id")],
+        ["id"],
+        reverse=True,
         sums={"so_far": "amount"},
         maxima={"highest": "level"},
         minima={"lowest": "level"},
@@ -56,9 +57,9 @@ def test_running_aggregates_carry_over_block_borders(spark):
 
 
 def test_a_single_huge_group_is_numbered_by_many_tasks(spark):
-    ranked = numbered(spark.range(4000), [], [F.desc("id")])
+    ranked = numbered(spark.range(4000), [], [-F.col("id")])
     assert_same_rows(ranked, [(i, 4000 - i, 4000) for i in range(4000)])
-    assert largest_partition(ranked) < 0.5
+    assert largest_partition(ranked) < 0.3
 
 
 def test_quantiles_equal_numpy(spark):
@@ -138,7 +139,7 @@ def test_as_of_equals_filtering_all_pairs(spark, forward):
 def test_salting_spreads_a_hot_key_and_loses_no_row(spark):
     facts = spark.range(3000).selectExpr("CASE id % 10 WHEN 0 THEN string(id) ELSE 'hot' END key", "id")
     dimension = frame(spark, "key string, name string", [("hot", "H"), ("10", "T"), (None, "N")])
-    salted = joins.salted_lookup(facts, dimension, ["key"], rows_per_task=50)
+    salted = joins.salted_lookup(facts, dimension, ["key"])
     plain = facts.join(dimension, "key", "left")
     assert_same_rows(salted, plain)
     assert largest_partition(salted) < 0.4 < 0.9 <= largest_partition(plain)
