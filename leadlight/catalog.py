@@ -33,5 +33,5 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -110,7 +110,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job on the warehouse, and store its result in OUT_DIR/result."""
     job = catalog.jobs()[args.job]
     offered = {"out_dir": args.out_dir, "pace": _pace(args)}
-    accepted = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
     return write_table(job(spark, args.data_dir, **accepted), f"{args.out_dir}/result")
 
 

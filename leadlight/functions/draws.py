@@ -24,3 +24,12 @@ def prospect_draw(purpose: str, *row_key: str, seed: int = SEED) -> Column:
     return F.when(
         F.col("prospect_id").isNotNull(), draw(purpose, "prospect_id", seed=seed)
     ).otherwise(draw(purpose, *row_key, seed=seed))
+
+
+def canary_arm(traffic_pct: Column, seed: int = SEED) -> Column:
+    """'challenger' for `traffic_pct` % of prospects; 'champion' for others and anonymous rows.
+
+    Every percentage is compared with the same draw, so a prospect never switches back as it rises.
+    """
+    is_drawn = draw("canary", "prospect_id", seed=seed) < traffic_pct / 100
+    return F.when(F.col("prospect_id").isNotNull() & is_drawn, "challenger").otherwise("champion")

@@ -1,12 +1,14 @@
 """Model versions on shared storage, and which of them is in production."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.models.scoring import load_model, save_model
+from leadlight.models.training import fit_model
+from leadlight.parallel import in_parallel
 from leadlight.sources.storage import exists, list_names, publish_record, read_record
 
 
@@ -45,6 +47,10 @@ class ModelRegistry:
         """The model of a version."""
         return load_model(self.model_path(version))
 
+    def load_all(self, versions: Collection[str]) -> dict[str, PipelineModel]:
+        """The models of several versions, loaded side by side."""
+        return dict(zip(versions, in_parallel(self.spark, self.load, versions), strict=True))
+
     def metrics(self, version: str) -> dict[str, Any]:
         """The metrics that a version was saved with."""
         return read_record(self.spark, self._metrics_path(version))
@@ -87,3 +93,9 @@ class ModelRegistry:
 
     def _metrics_path(self, version: str) -> str:
         return f"{self.path}/versions/{version}/metrics.json"
+
+
+def fit_missing_versions(registry: ModelRegistry, leads: Mapping[str, DataFrame]) -> None:
+    """Fit and add a forest for each version in `leads`, unless an earlier run has saved it."""
+    missing = [version for version in leads if not registry.has(version)]
+    in_parallel(registry.spark, lambda name: registry.add(name, fit_model(leads[name])), missing)

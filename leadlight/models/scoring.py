@@ -1,13 +1,18 @@
 """Applying, saving and loading a fitted contact model."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.pipeline import PipelineModelWriter, PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.operators.metrics import evaluate
 from leadlight.operators.rows import to_long
+from leadlight.parallel import in_parallel
 from leadlight.schema import LABEL
 from leadlight.sources.storage import list_names
 
@@ -16,15 +21,23 @@ _MODEL_PARTS = {"metadata", "stages"}
 
 def score(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add the probability of contact as column `name`. Works on batches and streams alike."""
-    contact = vector_to_array("probability")[1]
-    return model.transform(rows).select(*rows.columns, contact.alias(name))
+    return score_with_each({name: model}, rows)
 
 
 def score_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    """Add one probability column per model, named by its key, in a single pass over `rows`."""
+    """Add one probability column per model, named by its key, in a single pass over `rows`.
+
+    Neighbouring models that were fitted together share their feature vectors.
+    """
+    contact = vector_to_array("probability")[1]
+    kept, assembled_by = rows.columns, None
     for name, model in models.items():
-        rows = score(model, rows, name)
-    return rows
+        features, learner = _features_and_learner(model)
+        if features.stages[-1].uid != assembled_by:
+            rows, assembled_by = features.transform(rows.select(*kept)), features.stages[-1].uid
+        rows = learner.transform(rows).select(*kept, "features", contact.alias(name))
+        kept = [*kept, name]
+    return rows.select(*kept)
 
 
 def evaluate_each(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFrame:
@@ -37,9 +50,35 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save features and learner as one model. Replaces an earlier model, but nothing else."""
     if not set(list_names(spark, path)) <= _MODEL_PARTS:
         raise FileExistsError(f"{path} holds something other than a saved model")
-    model.write().overwrite().save(path)
+    _SideBySideWriter(model).session(spark).overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a model written by `save_model`."""
-    return PipelineModel.load(path)
+    """Load a saved pipeline, as `PipelineModel.load` does, but with its stages side by side."""
+    spark = SparkSession.active()
+    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+    load_stage = partial(DefaultParamsReader.loadParamsInstance, sc=spark)
+    return PipelineModel(in_parallel(spark, load_stage, _stage_paths(path, uids).values()))
+
+
+class _SideBySideWriter(PipelineModelWriter):
+    """Writes Spark's own pipeline format. Each stage takes several tiny jobs, so they overlap."""
+
+    def saveImpl(self, path: str) -> None:
+        spark, stages = self.sparkSession, self.instance.stages
+        uids = [stage.uid for stage in stages]
+        paths = _stage_paths(path, uids)
+        in_parallel(spark, lambda stage: stage.save(paths[stage.uid]), stages)
+        DefaultParamsWriter.saveMetadata(self.instance, path, spark, paramMap={"stageUids": uids})
+
+
+def _stage_paths(path: str, uids: Sequence[str]) -> dict[str, str]:
+    return {
+        uid: PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages")
+        for index, uid in enumerate(uids)
+    }
+
+
+def _features_and_learner(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
+    border = 1 + [type(stage) for stage in model.stages].index(VectorAssembler)
+    return PipelineModel(model.stages[:border]), PipelineModel(model.stages[border:])

@@ -35,6 +35,7 @@ _MOST_ACTIONS = 250
 _OTHER_TOKEN = 1
 # Mini-batches grow with a task's rows, between these sizes, to keep to about this many steps.
 _STEPS_PER_EPOCH, _LEAST_BATCH, _MOST_BATCH = 100, 64, 1024
+_LEAST_SEGMENTS_PER_TASK = 1_500
 
 
 def action_segments(events: DataFrame, length: int = SEGMENT_LENGTH) -> DataFrame:
@@ -69,7 +70,7 @@ class SequenceModel:
         performed = segments.select(F.explode("actions").alias("action"))
         actions = frequent_labels(performed, "action", _MOST_ACTIONS)
         n_segments = segments.count()
-        n_tasks = partitions_for(n_segments)
+        n_tasks = partitions_for(n_segments, _LEAST_SEGMENTS_PER_TASK)
         batch_size = min(max(n_segments // n_tasks // _STEPS_PER_EPOCH, _LEAST_BATCH), _MOST_BATCH)
         shuffled = (
             _tokenised(segments, actions)
@@ -96,7 +97,10 @@ class SequenceModel:
             _tokenised(segments, self.actions)
             .withColumn("weighted", predicted("tokens") * length)
             .groupBy("prospect_id")
-            .agg(F.sum(length).alias("n_events"), (F.sum("weighted") / F.sum(length)).alias("probability"))
+            .agg(
+                F.sum(length).alias("n_events"),
+                (F.sum("weighted") / F.sum(length)).alias("probability"),
+            )
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -113,7 +117,7 @@ class SequenceModel:
 def _tokenised(segments: DataFrame, actions: list[str]) -> DataFrame:
     known = F.lit(actions).cast("array<string>")
     tokens = F.transform(
-        "actions", lambda action: F.coalesce(F.array_position(known, action), F.lit(0)) + _OTHER_TOKEN
+        "actions", lambda action: F.zeroifnull(F.array_position(known, action)) + _OTHER_TOKEN
     )
     return segments.withColumn("tokens", tokens.cast("array<int>")).drop("actions")
 
@@ -132,9 +136,8 @@ def _train_epoch(
                 optimiser.step(slope)
             prospects += shares.sum()
         if prospects:
-            yield pd.DataFrame(
-                {"slot": np.arange(len(weights)), "weight": optimiser.weights, "prospects": prospects}
-            )
+            slots = np.arange(len(weights))
+            yield pd.DataFrame({"slot": slots, "weight": optimiser.weights, "prospects": prospects})
 
     averaged = (
         examples.mapInPandas(descend, "slot bigint, weight double, prospects double")

@@ -1,27 +1,21 @@
 """Fitting contact models so that the same rows always give the same model."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import is_labelled
 from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features
+from leadlight.parallel import in_parallel
 from leadlight.policy import MAX_DEPTH, N_TREES, SEED
 from leadlight.schema import LABEL, NUMERIC_FEATURES
 from leadlight.sources.storage import cached
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-_CONCURRENT_FITS = 4
 _SHALLOW_DEPTH = 5
 _ROWS_PER_PARTITION = 500_000
 # Smaller tables are still spread over a few cores, as long as each has enough to do.
@@ -81,23 +75,14 @@ def fit_models(
     return [PipelineModel(features.stages + model.stages) for model in fitted]
 
 
-def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run a Spark job per item, a few at a time, so that one's pauses are another's turn."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in pending]
-
-
-def partitions_for(n_rows: int) -> int:
+def partitions_for(n_rows: int, least_rows: int = _LEAST_ROWS_PER_PARTITION) -> int:
     """A number of partitions that depends on the row count alone, not on files or cluster."""
-    few = min(_FEW_PARTITIONS, math.ceil(n_rows / _LEAST_ROWS_PER_PARTITION))
+    few = min(_FEW_PARTITIONS, math.ceil(n_rows / least_rows))
     return max(1, few, math.ceil(n_rows / _ROWS_PER_PARTITION))
 
 
 def _in_fixed_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows by content, as a forest's bootstrap depends on each row's partition and place."""
+    """Arrange rows by content, as a forest's bootstrap depends on where each row lies."""
     n_partitions = partitions_for(rows.count())
     if "record_id" not in rows.columns:
         rows = _with_content_ids(rows, columns)

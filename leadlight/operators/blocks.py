@@ -33,36 +33,53 @@ class Blocks:
     by: Sequence[str]
     place: Column
     n_cuts: int = 0
-    cuts: DataFrame | None = None
+    levels: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> "Blocks":
         """Choose cuts along `order` in each large group of `rows`."""
         place, ticket = F.struct(*by, *order), draw("cut", *by, *order) * BLOCK_ROWS
-        sample = checkpointed(rows.where(ticket < 1).select(place.alias("cut"), ticket.alias("ticket")))
+        drawn = rows.where(ticket < 1).select(place.alias("cut"), ticket.alias("ticket"))
+        sample = checkpointed(drawn)
         n_sampled = sample.count()
         if n_sampled < _LARGE_GROUP_BLOCKS:
             return cls(by, place)
         planned = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         group = Window.partitionBy(*(F.col("cut")[name] for name in by))
-        cuts = checkpointed(
+        cuts = (
             sample.where(F.col("ticket") < planned / n_sampled)
             .limit(2 * planned)
             .withColumn("n_blocks", F.count("*").over(group))
             .where(F.col("n_blocks") >= _LARGE_GROUP_BLOCKS)
-            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         )
-        return cls(by, place, cuts.select(F.size("cuts")).first()[0], cuts)
+        levels = checkpointed(_search_levels(cuts, most=2 * planned))
+        n_cuts = sum(size for (size,) in levels.select(F.size("cuts")).collect())
+        return cls(by, place, n_cuts, levels)
 
     def large_groups(self) -> DataFrame:
         """The `by` columns and `_n_blocks` of each group that is cut."""
-        return self.cuts.select(F.inline("cuts")).groupBy(*self.by).agg(F.count("*").alias("_n_blocks"))
+        cuts = self.levels.select(F.inline("cuts"))
+        return cuts.groupBy(*self.by).agg(F.count("*").alias("_n_blocks"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_block`, which rises with the order and is constant in a group that stays whole."""
-        rows, block = rows.withColumn("_block", F.lit(0)), F.col("_block")
+        rows, block = rows.withColumns({"_block": F.lit(0), "_place": self.place}), F.col("_block")
         # A binary search for the number of cuts up to the row, one bit of the answer at a time.
         for bit in reversed(range(self.n_cuts.bit_length())):
-            reached = F.get(self.cuts.scalar(), block + 2**bit - 1) <= self.place
-            rows = rows.withColumn("_block", block + F.when(reached, 2**bit).otherwise(0))
-        return rows
+            level = self.levels.where(F.col("step") == 2**bit).select("cuts").scalar()
+            reached = F.get(level, block) <= F.col("_place")
+            rows = rows.withColumn("_block", 2 * block + F.when(reached, 1).otherwise(0))
+        return rows.drop("_place")
+
+
+def _search_levels(cuts: DataFrame, most: int) -> DataFrame:
+    """One row per `step` of a binary search, with the sorted `cuts` that this step can probe.
+
+    Each step's array travels with every task. Split this way, the arrays hold each cut only once.
+    """
+    step, steps = F.col("step"), [2**bit for bit in range(most.bit_length())]
+    return (
+        cuts.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .withColumn("cuts", F.filter("cuts", lambda _, i: (i + 1) % (2 * step) == step))
+    )

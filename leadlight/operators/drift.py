@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import bin_index, sum_if
+from leadlight.operators.profile import finite_values
+from leadlight.operators.quantiles import covering_value, ranked_values
 from leadlight.operators.rows import to_long
-from leadlight.policy import DRIFT_BORDERS
+from leadlight.policy import DRIFT_BORDERS, USUAL_PERCENT
+from leadlight.schema import NUMERIC_FEATURES
 
 
 def bin_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +30,10 @@ def side_by_side(current: DataFrame, baseline: DataFrame, by: Sequence[str]) ->
         current.withColumn("is_current", F.lit(True))
         .unionByName(baseline.withColumn("is_current", F.lit(False)))
         .groupBy(*by, "bin")
-        .agg(sum_if(is_current, "n").alias("n_current"), sum_if(~is_current, "n").alias("n_baseline"))
+        .agg(
+            sum_if(is_current, "n").alias("n_current"),
+            sum_if(~is_current, "n").alias("n_baseline"),
+        )
     )
 
 
@@ -43,6 +49,17 @@ def kl_divergence() -> Column:
     return F.greatest(kl, F.lit(0.0))
 
 
+def upper_limits(history: DataFrame, percent: int = USUAL_PERCENT) -> DataFrame:
+    """Per numeric `feature`: the `upper_limit` that `percent` % of its finite values keep to."""
+    ranked = ranked_values(finite_values(history, NUMERIC_FEATURES), ["feature"], "value")
+    return ranked.groupBy("feature").agg(covering_value("value", percent).alias("upper_limit"))
+
+
+def why_unusual(value: Column, upper_limit: Column) -> Column:
+    """'negative', 'high' above the limit, or null for a usual or missing value."""
+    return F.when(value < 0, "negative").when(~F.isnan(value) & (value > upper_limit), "high")
+
+
 def _bin_of(feature: str) -> Column:
     if feature in DRIFT_BORDERS:
         return bin_index(F.col(feature), DRIFT_BORDERS[feature]).cast("string")

@@ -41,7 +41,8 @@ def mean_of(feature: str) -> Column:
 
 def learn_means(rows: DataFrame) -> dict[str, int | float]:
     """The `checked_means` of the numeric features of `rows`."""
-    return checked_means(rows.agg(*(mean_of(name).alias(name) for name in NUMERIC_FEATURES)).first())
+    means = rows.agg(*(mean_of(name).alias(name) for name in NUMERIC_FEATURES))
+    return checked_means(means.first())
 
 
 def checked_means(statistics: Row) -> dict[str, int | float]:

@@ -30,6 +30,14 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `rows` for broadcast if they measure small; otherwise a join will shuffle them.
+
+    Joined to a stored table, a small batch thus costs a scan of that table but no shuffle of it.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

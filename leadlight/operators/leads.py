@@ -69,6 +69,6 @@ def training_window(
 
 def created_within(leads: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The rows created on the days `first` to `last`; a filter that Parquet can prune by."""
-    start, end = F.lit(first).cast("date"), F.date_add(F.lit(last).cast("date"), 1)
-    created = F.col("created_at")
-    return leads.where((created >= start.cast("timestamp_ntz")) & (created < end.cast("timestamp_ntz")))
+    start = F.lit(first).cast("timestamp_ntz")
+    end = F.lit(last).cast("timestamp_ntz") + F.lit(timedelta(days=1))
+    return leads.where((F.col("created_at") >= start) & (F.col("created_at") < end))

@@ -34,7 +34,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def fold(rows: DataFrame, key: Sequence[str], folds: Folds) -> DataFrame:
     """Aggregate `rows` by `key`."""
-    return rows.groupBy(*key).agg(*(merge(value).alias(name) for name, (merge, value) in folds.items()))
+    figures = (merge(value).alias(name) for name, (merge, value) in folds.items())
+    return rows.groupBy(*key).agg(*figures)
 
 
 def to_long(
@@ -50,15 +51,16 @@ def to_long(
 
 
 def aggregate_columns(
-    rows: DataFrame, name_column: str, figures: Mapping[str, Sequence[Column]], by: Sequence[str] = ()
+    rows: DataFrame,
+    name_column: str,
+    figures: Mapping[str, Sequence[Column]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate many columns in one pass and return one row per column (and group of `by`).
 
     `figures` maps each column's name to its aggregates, aliased alike for all columns.
     """
-    structs = (
-        F.struct(F.lit(name).alias(name_column), *aggregates) for name, aggregates in figures.items()
-    )
+    structs = (F.struct(F.lit(name).alias(name_column), *figures[name]) for name in figures)
     wide = rows.groupBy(*by).agg(F.array(*structs).alias("_figures"))
     return wide.select(*by, F.inline("_figures"))
 
@@ -73,7 +75,9 @@ def preview(rows: DataFrame, order: Sequence[Column | str], n: int = 20) -> Data
     return rows.orderBy(*order).limit(n)
 
 
-def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def from_records(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str
+) -> DataFrame:
     """A frame of a few facts about fitted models. Absent fields are null.
 
     Unlike `createDataFrame`, this starts no Python workers.

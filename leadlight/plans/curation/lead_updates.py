@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.operators.asof import with_first_contact
+from leadlight.operators.joins import broadcast_if_small, join_groups
 from leadlight.operators.leads import current_leads
 from leadlight.operators.rows import latest_per_key
+from leadlight.parallel import together
 from leadlight.plans.curation.increments import time_slices
-from leadlight.schema import LABEL, TABLE_SCHEMAS, WORKING_COLUMNS, WORKING_SCHEMA
+from leadlight.schema import LABEL, TABLE_SCHEMAS, WORKING_COLUMNS, WORKING_SCHEMA, ddl
 from leadlight.sources.incremental import KeyedTable
 from leadlight.sources.storage import checkpointed, new_folder
 from leadlight.sources.tables import read_table
 
 # Of two messages, the later one is the greater in these columns; a null time is earliest.
 _RECENCY = ("event_time", "message_id")
+_STATE = f"{ddl(WORKING_SCHEMA)}, message_id bigint, outcome string, event_time timestamp_ntz"
 
 
 class ProspectStates:
@@ -24,8 +27,7 @@ class ProspectStates:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{WORKING_SCHEMA.toDDL()}, message_id bigint, outcome string, event_time timestamp_ntz"
-        self._table = KeyedTable(spark, path, schema, ["prospect_id"])
+        self._table = KeyedTable(spark, path, _STATE, ["prospect_id"])
 
     def start_from(self, leads: DataFrame) -> None:
         """Fill a new table with each prospect's current lead. An existing table is left alone."""
@@ -39,9 +41,9 @@ class ProspectStates:
 
     def merge(self, messages: DataFrame) -> None:
         """Store each prospect's latest message, unless a later one is stored already."""
-        addressed = messages.where(F.col("prospect_id").isNotNull())
-        latest = latest_per_key(addressed.select(*WORKING_COLUMNS, *_RECENCY), ["prospect_id"], _RECENCY)
-        stored = self._table.read().select(
+        addressed = messages.dropna(subset="prospect_id").select(*WORKING_COLUMNS, *_RECENCY)
+        latest = checkpointed(latest_per_key(addressed, ["prospect_id"], _RECENCY))
+        stored = self._table.rows_of(latest).select(
             "prospect_id",
             F.struct(*_RECENCY).alias("stored_recency"),
             (F.col("outcome") != "inserted").alias("was_a_lead"),
@@ -66,14 +68,27 @@ def upsert_leads_from_feed(
     """
     states = ProspectStates(spark, f"{out_dir or new_folder(spark, 'upsert')}/prospects")
     states.start_from(read_table(spark, data_dir, "leads"))
-    for messages, _ in time_slices(read_table(spark, data_dir, "lead_feed"), "arrived_at", n_batches):
+    feed = read_table(spark, data_dir, "lead_feed")
+    for messages, _ in time_slices(feed, "arrived_at", n_batches):
         states.merge(messages)
     return states.read()
 
 
 def relabelled_leads(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The stored copy of the leads that `backfill_contact_labels` keeps."""
-    return KeyedTable(spark, f"{out_dir}/leads", TABLE_SCHEMAS["leads"].toDDL(), ["record_id"])
+    return KeyedTable(spark, f"{out_dir}/leads", ddl(TABLE_SCHEMAS["leads"]), ["record_id"])
+
+
+def corrected_labels(leads: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per `record_id`: the label in view of `contacts`, `first_contact_at` and `changed`."""
+    narrow = leads.select("record_id", "prospect_id", "created_at", LABEL)
+    in_touch = F.col("first_contact_at").isNotNull()
+    return with_first_contact(narrow, "created_at", contacts).select(
+        "record_id",
+        F.when(in_touch, 1).otherwise(F.col(LABEL)).alias(LABEL),
+        "first_contact_at",
+        (in_touch & ~F.col(LABEL).eqNullSafe(1)).alias("changed"),
+    )
 
 
 def backfill_contact_labels(
@@ -81,26 +96,19 @@ def backfill_contact_labels(
 ) -> DataFrame:
     """Set the label of every lead whose prospect contacted an agent at or after its creation.
 
-    The labels are merged into a stored copy of the leads, to which only new and changed rows are
-    written. Returns each lead's label, its first contact, and whether the label differs from the
-    one in the warehouse.
+    The first run stores a copy of the leads. Every run merges into it only the rows that are new or
+    whose label changed. Returns each lead's label, its first contact, and whether the label differs
+    from the one in the warehouse.
     """
     leads = read_table(spark, data_dir, "leads")
-    matched = with_first_contact(
-        leads.select("record_id", "prospect_id", "created_at", LABEL),
-        "created_at",
-        read_table(spark, data_dir, "agent_contacts"),
-    )
-    in_touch = F.col("first_contact_at").isNotNull()
-    labels = checkpointed(
-        matched.select(
-            "record_id",
-            F.when(in_touch, 1).otherwise(F.col(LABEL)).alias(LABEL),
-            "first_contact_at",
-            (in_touch & ~F.col(LABEL).eqNullSafe(1)).alias("changed"),
-        )
-    )
+    corrected = corrected_labels(leads, read_table(spark, data_dir, "agent_contacts"))
     copy = relabelled_leads(spark, out_dir or new_folder(spark, "backfill"))
-    differing = labels.select("record_id", LABEL).subtract(copy.read().select("record_id", LABEL))
-    copy.apply(copy.next_batch_id(), leads.drop(LABEL).join(differing, "record_id"))
+    labels, _ = together(spark, lambda: checkpointed(corrected), lambda: copy.apply(0, leads))
+
+    stored = copy.read().select("record_id", LABEL)
+    differing = checkpointed(
+        join_groups(labels.select(*stored.columns), stored, stored.columns, "left_anti")
+    )
+    updates = leads.drop(LABEL).join(broadcast_if_small(differing), "record_id")
+    copy.apply(copy.next_batch_id(), updates)
     return labels

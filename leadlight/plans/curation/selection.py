@@ -112,5 +112,6 @@ def training_window_extract(
     """
     leads = read_table(spark, data_dir, "leads")
     recent = created_within(leads, *training_window(leads, days)).where(F.col(LABEL).isNotNull())
-    extract = recent.select("record_id", *WORKING_COLUMNS, day_of("created_at").alias("created_day"))
+    created_day = day_of("created_at").alias("created_day")
+    extract = recent.select("record_id", *WORKING_COLUMNS, created_day)
     return write_table(extract, f"{out_dir or new_folder(spark, 'extract')}/training_window")

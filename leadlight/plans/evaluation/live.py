@@ -38,7 +38,9 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = checkpointed(prospects.select("score", "score_id", LABEL))
     ranked = numbered(scores, [], [-F.col("score"), "score_id"])
     tenths = ranked.groupBy(F.expr("1 + 10 * (place - 1) div group_size").alias("tenth")).agg(
-        F.count("*").alias("prospects"), F.sum(LABEL).alias("contacts"), F.min("score").alias("lowest")
+        F.count("*").alias("prospects"),
+        F.sum(LABEL).alias("contacts"),
+        F.min("score").alias("lowest"),
     )
     # Every decile's row needs figures of all ten, so each of the ten is offered to every decile.
     own, so_far = F.col("tenth") == F.col("decile"), F.col("tenth") <= F.col("decile")

@@ -35,8 +35,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     # A score exceeds every cut-off below its nearest one, so that one comparison places it, and
     # only about 200 counts per version meet the cut-offs.
     nearest = F.rint(F.col("score") * 100).cast("int")
-    n_exceeded = nearest + (F.col("score") > nearest / 100).cast("int")
-    counts = _scores(spark, data_dir).groupBy("model_version", LABEL, n_exceeded.alias("n_exceeded")).count()
+    n_exceeded = (nearest + (F.col("score") > nearest / 100).cast("int")).alias("n_exceeded")
+    counts = _scores(spark, data_dir).groupBy("model_version", LABEL, n_exceeded).count()
     flagged, positive = F.col("threshold_pct") < F.col("n_exceeded"), F.col(LABEL) == 1
     n_flagged, tp = sum_if(flagged, "count"), sum_if(flagged & positive, "count")
     return (

@@ -48,6 +48,5 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
         sums={"n_events": F.lit(1), "browse_seconds": positive_part(F.col("dwell_seconds"))},
         maxima={"latest_action": visits.timed_action()},
     )
-    return known.select(
-        "score_id", "n_events", "browse_seconds", F.col("latest_action.activity").alias("last_action")
-    )
+    last_action = F.col("latest_action.activity").alias("last_action")
+    return known.select("score_id", "n_events", "browse_seconds", last_action)

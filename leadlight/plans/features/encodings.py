@@ -1,4 +1,4 @@
-"""Each step from lead columns to feature vectors. Statistics come from the leads, never the feed."""
+"""Each step from lead columns to feature vectors. The feed never influences a statistic."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,9 +122,8 @@ def _entries_by_model(messages: DataFrame, leads: DataFrame, spec: FeatureSpec)
 
 def _entries_by_join(messages: DataFrame, leads: DataFrame, spec: FeatureSpec) -> DataFrame:
     categories = {name: F.expr(category_sql(leads, name, spec)) for name in spec.categorical}
-    one_hot = encoding.one_hot(
-        messages.withColumns(categories), "message_id", leads.withColumns(categories), spec.categorical
-    )
+    arriving, history = messages.withColumns(categories), leads.withColumns(categories)
+    one_hot = encoding.one_hot(arriving, "message_id", history, spec.categorical)
     means = encoding.learn_means(leads)
     numbers = {name: F.expr(encoding.imputed_sql(name, means)) for name in NUMERIC_FEATURES}
     numbers["total_visits"] = bin_index(numbers["total_visits"], VISIT_BORDERS)
@@ -134,7 +133,8 @@ def _entries_by_join(messages: DataFrame, leads: DataFrame, spec: FeatureSpec) -
         .unionByName(one_hot.withColumn("value", F.lit(1.0)))
     )
     position = F.array_position(F.lit([*NUMERIC_FEATURES, *spec.categorical]), F.col("feature"))
-    offset = F.sum("width").over(Window.partitionBy("message_id").orderBy(position)) - F.col("width")
+    in_order = Window.partitionBy("message_id").orderBy(position)
+    offset = F.sum("width").over(in_order) - F.col("width")
     return (
         blocks.withColumn("entry", _entry(offset + F.col("hot_slot"), F.col("value")))
         .groupBy("message_id")

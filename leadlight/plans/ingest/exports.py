@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.operators.rows import aggregate_columns
+from leadlight.parallel import spread
 from leadlight.schema import FIELD_TYPES, NUMERIC_FIELDS, WORKING_COLUMNS
 from leadlight.sources import csv_files
 from leadlight.sources.storage import cached, new_folder
@@ -33,13 +34,18 @@ def csv_quarantine_malformed(
     lines = csv_files.data_lines(read_table(spark, data_dir, "lead_csv_lines"))
     verdict = ["line_id", "n_cells", "status", "bad_field"]
     is_ok = F.col("status") == "ok"
-    with cached(csv_files.inspect_lines(lines)) as inspected:
-        fields = (csv_files.typed_cell(F.col("cells")[name], name) for name in FIELD_TYPES)
-        accepted = write_table(inspected.where(is_ok).select("line_id", *fields), f"{out_dir}/accepted")
-        quarantined = write_table(
-            inspected.where(~is_ok).select(*verdict, "file_name", "line_no", "line"),
-            f"{out_dir}/quarantine",
-        )
+    inspected = csv_files.inspect_lines(spread(lines, "line_id")).select(
+        *verdict,
+        "file_name",
+        "line_no",
+        F.when(~is_ok, F.col("line")).alias("line"),
+        *(csv_files.typed_cell(F.col("cells")[name], name) for name in FIELD_TYPES),
+    )
+    with cached(inspected):
+        good = inspected.where(is_ok).select("line_id", *FIELD_TYPES)
+        bad = inspected.where(~is_ok).drop(*FIELD_TYPES)
+        accepted = write_table(good, f"{out_dir}/accepted")
+        quarantined = write_table(bad, f"{out_dir}/quarantine")
     passed = accepted.select(
         "line_id", F.lit(len(FIELD_TYPES)).alias("n_cells"), F.lit("ok").alias("status")
     )

@@ -8,23 +8,33 @@ from pyspark.sql import functions as F
 from leadlight import policy
 from leadlight.functions.scores import is_live
 from leadlight.functions.times import day_of
-from leadlight.operators.drift import bin_counts, kl_divergence, side_by_side
+from leadlight.operators.drift import (
+    bin_counts,
+    kl_divergence,
+    side_by_side,
+    upper_limits,
+    why_unusual,
+)
 from leadlight.operators.joins import lookup
 from leadlight.operators.metrics import evaluate
-from leadlight.operators.profile import finite_values
-from leadlight.operators.quantiles import covering_value, ranked_values
 from leadlight.operators.rows import from_records, overall, to_long, without_copies
 from leadlight.operators.score_log import labelled_scores
+from leadlight.parallel import together
 from leadlight.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from leadlight.sources.storage import checkpointed, new_folder, write_record
 from leadlight.sources.tables import read_table, write_alerts
 
 
 def drift_kl(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_kl: float = policy.DRIFT_KL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_kl: float = policy.DRIFT_KL,
 ) -> DataFrame:
     """Measure each feature's drift by KL divergence, and write an alert for each drifted one."""
-    drift = checkpointed(_divergences(_bins(spark, data_dir)).withColumn("drifted", F.col("kl") > max_kl))
+    divergences = _divergences(_bins(spark, data_dir))
+    drift = checkpointed(divergences.withColumn("drifted", F.col("kl") > max_kl))
     write_alerts(drift.where("drifted"), out_dir or new_folder(spark, "drift"))
     return drift
 
@@ -37,11 +47,9 @@ def new_categories(
     seen = to_long(read_table(spark, data_dir, "leads"), features).distinct()
     arriving = to_long(feed, features, keep=["message_id", "prospect_id", "arrived_at"])
     # Known values are filtered out first, so only the few new ones are shuffled to drop copies.
-    marked = lookup(
-        arriving.where(F.col("value") != ""), seen.withColumn("seen", F.lit(True)), ["feature", "value"]
-    )
+    marked = lookup(arriving, seen.withColumn("seen", F.lit(True)), ["feature", "value"])
     unseen = (
-        marked.where(F.col("seen").isNull())
+        marked.where((F.col("value") != "") & F.col("seen").isNull())
         .distinct()
         .groupBy("feature", "value")
         .agg(
@@ -54,22 +62,18 @@ def new_categories(
     return unseen.select("feature", "value", "n_messages", share, "n_prospects", "first_arrived_at")
 
 
-def unusual_browsing_leads(spark: SparkSession, data_dir: str, *, percent: int = 99) -> DataFrame:
+def unusual_browsing_leads(
+    spark: SparkSession, data_dir: str, *, percent: int = policy.USUAL_PERCENT
+) -> DataFrame:
     """List arriving leads whose browsing is negative or above the history's 99th percentile."""
-    history = finite_values(read_table(spark, data_dir, "leads"), NUMERIC_FEATURES)
     # One row per numeric feature, and so safe to broadcast.
-    limits = (
-        ranked_values(history, ["feature"], "value")
-        .groupBy("feature")
-        .agg(covering_value("value", percent).alias("upper_limit"))
-    )
-    value = F.col("value")
-    reason = F.when(value < 0, "negative").when(~F.isnan(value) & (value > F.col("upper_limit")), "high")
+    limits = upper_limits(read_table(spark, data_dir, "leads"), percent)
+    reason = why_unusual(F.col("value"), F.col("upper_limit")).alias("reason")
     feed = read_table(spark, data_dir, "lead_feed")
     return (
         to_long(feed, NUMERIC_FEATURES, keep=["message_id", "prospect_id"])
         .join(F.broadcast(limits), "feature", "left")
-        .select("message_id", "feature", "prospect_id", "value", "upper_limit", reason.alias("reason"))
+        .select("message_id", "feature", "prospect_id", "value", "upper_limit", reason)
         .where(F.col("reason").isNotNull())
         .distinct()
     )
@@ -88,16 +92,16 @@ def retraining_triggers(
 
     The decision and its signals are written to `decision.json` for a scheduler to read.
     """
-    log = read_table(spark, data_dir, "score_log")
-    day = day_of("received_at")
-    recent = log.where(is_live() & (day > F.date_sub(overall(log, F.max(day)), auc_days)))
-    auc = evaluate(labelled_scores(recent), "score").first().auc
-
-    bins = checkpointed(_bins(spark, data_dir))
+    auc, bins = together(
+        spark,
+        lambda: _recent_auc(read_table(spark, data_dir, "score_log"), auc_days),
+        lambda: checkpointed(_bins(spark, data_dir)),
+    )
     kl = _divergences(bins).agg(F.max("kl")).first()[0]
     unseen = bins.where((F.col("n_baseline") == 0) & (F.col("bin") != ""))
     new_channels, new_cities = unseen.agg(
-        *(F.count_if(F.col("feature") == name).cast("double") for name in ("capture_channel", "city"))
+        F.count_if(F.col("feature") == "capture_channel").cast("double"),
+        F.count_if(F.col("feature") == "city").cast("double"),
     ).first()
 
     signals = [
@@ -113,6 +117,14 @@ def retraining_triggers(
     return decision.withColumn("retrain", F.lit(retrain))
 
 
+def _recent_auc(log: DataFrame, days: int) -> float | None:
+    last_day = log.agg(F.max(day_of("received_at"))).first()[0]
+    # Against a constant, the filter reaches the scan and skips the older part of the log.
+    since = F.date_sub(F.lit(last_day), days - 1).cast("timestamp_ntz")
+    recent = log.where(is_live() & (F.col("received_at") >= since))
+    return evaluate(labelled_scores(recent), "score").first().auc
+
+
 def _bins(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = without_copies(read_table(spark, data_dir, "lead_feed"), "message_id", *FEATURES)
     baseline = bin_counts(read_table(spark, data_dir, "leads"), FEATURES)

@@ -1,12 +1,15 @@
-"""Whether the scores favour some places over others."""
+"""Whether the scores favour some places or kinds of people over others."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import share_of
 from leadlight.functions.scores import is_high, known_label
 from leadlight.operators.joins import join_groups, lookup
 from leadlight.operators.leads import current_leads
+from leadlight.operators.profile import count_values
 from leadlight.operators.quantiles import quantile, ranked_values
 from leadlight.operators.rows import overall
 from leadlight.operators.score_log import latest_scores
@@ -14,6 +17,8 @@ from leadlight.schema import LABEL
 from leadlight.sources.storage import checkpointed
 from leadlight.sources.tables import read_table
 
+DEMOGRAPHICS = ("country", "occupation", "specialization", "lead_profile")
+
 
 def city_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each city's latest scores against its weight and contact rate in the history."""
@@ -55,16 +60,47 @@ def disparate_impact_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
         current_leads(read_table(spark, data_dir, "leads"), "city"), "prospect_id", "left"
     )
     sales_map = read_table(spark, data_dir, "cities").select("city", "sales_region")
-    high = is_high(F.col("score"))
     regions = checkpointed(
         lookup(located, sales_map, ["city"])
         .groupBy("sales_region")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(high).alias("n_high"),
-            share_of(high).alias("high_rate"),
-            F.avg("score").alias("mean_score"),
-        )
+        .agg(F.count("*").alias("n"), *_score_figures())
     )
     rate = F.when(F.col("sales_region").isNotNull(), F.col("high_rate"))
     return regions.withColumn("impact_ratio", F.try_divide(rate, overall(regions, F.max(rate))))
+
+
+def disparate_impact_by_demographic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = DEMOGRAPHICS,
+    least_prospects: int = 30,
+    least_ratio: float = 0.8,
+) -> DataFrame:
+    """Find the demographic groups that are made high-priority far less often than the best one.
+
+    A group is `adverse` if its rate is below `least_ratio` of the highest rate for the same
+    feature. Null values and groups of under `least_prospects` are listed, but not compared.
+    """
+    prospects = latest_scores(read_table(spark, data_dir, "score_log")).join(
+        current_leads(read_table(spark, data_dir, "leads"), *features), "prospect_id"
+    )
+    groups = checkpointed(count_values(prospects, features, *_score_figures(), keep=["score"]))
+    rate = F.when(F.col("value").isNotNull() & (F.col("n") >= least_prospects), F.col("high_rate"))
+    # One row per feature, and so safe to broadcast.
+    best_rates = groups.groupBy("feature").agg(F.max(rate).alias("best_rate"))
+    ratio = F.try_divide(rate, "best_rate")
+    return (
+        groups.join(F.broadcast(best_rates), "feature")
+        .withColumns({"impact_ratio": ratio, "adverse": (ratio < least_ratio).eqNullSafe(True)})
+        .drop("best_rate")
+    )
+
+
+def _score_figures() -> list[Column]:
+    high = is_high(F.col("score"))
+    return [
+        F.count_if(high).alias("n_high"),
+        share_of(high).alias("high_rate"),
+        F.avg("score").alias("mean_score"),
+    ]

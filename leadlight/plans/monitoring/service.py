@@ -45,9 +45,10 @@ def scoring_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     A request belongs, with all its attempts, to the day of its first attempt.
     """
     live = read_table(spark, data_dir, "score_log").where(is_live())
+    day = day_of("received_at").alias("day")
     has_failed = F.col("error_code").isNotNull().alias("has_failed")
     requests = (
-        without_copies(live, "score_id", "request_id", day_of("received_at").alias("day"), has_failed)
+        without_copies(live, "score_id", "request_id", day, has_failed)
         .groupBy("request_id")
         .agg(
             F.min("day").alias("request_day"),

@@ -49,10 +49,8 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each working column's null rate between the training history and the feed."""
     # Only whether a value is present has to travel through the shuffle that removes copies.
     presence = (F.when(F.col(name).isNotNull(), True).alias(name) for name in WORKING_COLUMNS)
-    sources = {
-        "leads": read_table(spark, data_dir, "leads"),
-        "lead_feed": without_copies(read_table(spark, data_dir, "lead_feed"), "message_id", *presence),
-    }
+    messages = without_copies(read_table(spark, data_dir, "lead_feed"), "message_id", *presence)
+    sources = {"leads": read_table(spark, data_dir, "leads"), "lead_feed": messages}
     history, feed = (
         count_nulls(rows, WORKING_COLUMNS).select(F.lit(source).alias("source"), "*")
         for source, rows in sources.items()
@@ -81,6 +79,7 @@ def compare_action_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=["agrees"],
     )
     matches = count_matches(leads, "last_action", "final_action")
+    match_rate = matches.select(F.try_divide("n_match", "n_rows")).scalar()
     return (
         per_column.groupBy("value")
         .agg(
@@ -88,12 +87,12 @@ def compare_action_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_if(F.col("feature") == "final_action", "n").alias("n_final"),
             F.max("n_match").alias("n_match"),
         )
-        .withColumn("overall_match_rate", matches.select(F.try_divide("n_match", "n_rows")).scalar())
+        .withColumn("overall_match_rate", match_rate)
     )
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of all 37 fields, to spot constants, keys and wide categories."""
+    """Estimate each field's distinct values, to spot constants, keys and wide categories."""
     figures = {
         name: [
             F.count(name).alias("n_filled"),

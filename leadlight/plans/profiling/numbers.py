@@ -38,13 +38,11 @@ def approx_numeric_quantiles(
     An estimate is one of the group's values, and its rank is off by at most n / `accuracy`.
     """
     labelled = read_table(spark, data_dir, "leads").where(is_labelled())
+    estimates = F.percentile_approx("value", [pct / 100 for pct in percents], accuracy)
     sketched = (
         finite_values(labelled, NUMERIC_FEATURES, keep=[LABEL])
         .groupBy("feature", LABEL)
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", [pct / 100 for pct in percents], accuracy).alias("estimate"),
-        )
+        .agg(F.count("*").alias("n"), estimates.alias("estimate"))
     )
     return (
         sketched.withColumn("pct", F.lit(list(percents)))

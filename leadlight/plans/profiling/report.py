@@ -12,7 +12,15 @@ from leadlight.sources.csv_files import read_exports
 from leadlight.sources.storage import new_folder
 from leadlight.sources.tables import write_table
 
-_COUNTED = (LABEL, "country", "city", "status_tag", "referral_source", "last_action", "final_action")
+_COUNTED = (
+    LABEL,
+    "country",
+    "city",
+    "status_tag",
+    "referral_source",
+    "last_action",
+    "final_action",
+)
 
 
 def profile_leads(leads: DataFrame) -> DataFrame:

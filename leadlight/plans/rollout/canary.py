@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlight import policy
-from leadlight.functions.draws import draw
+from leadlight.functions.draws import canary_arm
 from leadlight.functions.numeric import sum_if
 from leadlight.functions.scores import has_score, is_high, is_labelled, is_live
 from leadlight.operators.joins import join_periods
@@ -25,43 +25,66 @@ def canary_assignment(
 ) -> DataFrame:
     """Assign each prospect of the feed to the champion or the challenger at every traffic step.
 
-    All steps compare the same draw with their percentage, so a prospect never switches back.
+    A prospect's arm follows from its id and the seed alone, and a challenger never switches back.
     """
     feed = read_table(spark, data_dir, "lead_feed").where(F.col("prospect_id").isNotNull())
-    is_challenger = draw("canary", "prospect_id", seed=seed) < F.col("traffic_pct") / 100
     return (
         feed.groupBy("prospect_id")
         .agg(F.count_distinct("message_id").alias("n_messages"))
         .select("prospect_id", F.explode(F.lit(list(steps))).alias("traffic_pct"), "n_messages")
-        .withColumn("arm", F.when(is_challenger, "challenger").otherwise("champion"))
+        .withColumn("arm", canary_arm(F.col("traffic_pct"), seed))
     )
 
 
-def ab_test_conversion(spark: SparkSession, data_dir: str, *, critical_z: float = 1.96) -> DataFrame:
+def canary_traffic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each canary step reached its planned share of prospects and kept the arms apart.
+
+    Prospects that both models scored during a step, `n_in_both_arms`, blur that step's A/B test.
+    """
+    canaries = _canary_steps(spark, data_dir)
+    live = read_table(spark, data_dir, "score_log").where(is_live())
+    counts = (
+        _in_arms(live, canaries)
+        .groupBy("release_id", "prospect_id")
+        .agg(F.max("is_challenger").alias("ever"), F.min("is_challenger").alias("always"))
+        .groupBy("release_id")
+        .agg(
+            F.count("*").alias("n_prospects"),
+            F.count_if("ever").alias("n_challenger"),
+            F.count_if(F.col("ever") & ~F.col("always")).alias("n_in_both_arms"),
+        )
+    )
+    return _with_counts(canaries, counts).select(
+        "release_id",
+        "model_version",
+        "traffic_pct",
+        "n_prospects",
+        "n_challenger",
+        F.try_divide(100 * F.col("n_challenger"), "n_prospects").alias("observed_pct"),
+        "n_in_both_arms",
+    )
+
+
+def ab_test_conversion(
+    spark: SparkSession, data_dir: str, *, critical_z: float = 1.96
+) -> DataFrame:
     """Test at each canary step whether the new model's hot leads convert worse than the others'.
 
     Arms are counted in prospects and compared by a pooled two-proportion z-test.
     """
-    steps = release_periods(read_table(spark, data_dir, "model_releases"))
-    canaries = steps.where(F.col("stage") == "canary")
-    hot = (
-        _hot_outcomes(spark, data_dir)
-        .where(F.col("prospect_id").isNotNull())
-        .select("prospect_id", "received_at", LABEL, F.col("model_version").alias("scored_by"))
-    )
-    is_challenger = (F.col("scored_by") == F.col("model_version")).alias("is_challenger")
+    canaries = _canary_steps(spark, data_dir)
     counts = (
-        join_periods(hot, "received_at", canaries)
-        .groupBy("release_id", is_challenger, "prospect_id")
+        _in_arms(_hot_outcomes(spark, data_dir), canaries, LABEL)
+        .groupBy("release_id", "is_challenger", "prospect_id")
         .agg(F.max(LABEL).alias(LABEL))
         .groupBy("release_id")
         .agg(*_tally("new", F.col("is_challenger")), *_tally("old", ~F.col("is_challenger")))
     )
     n_new, n_old = F.col("n_new"), F.col("n_old")
     pooled = F.try_divide(F.col("won_new") + F.col("won_old"), n_new + n_old)
-    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), n_new) + F.try_divide(F.lit(1), n_old))
+    variance = sum(F.try_divide(pooled * (1 - pooled), n) for n in (n_new, n_old))
     z = F.try_divide(_rate("new") - _rate("old"), F.sqrt(variance))
-    decision = F.when(z.isNull(), "undecided").when(z < -critical_z, "rollback").otherwise("continue")
+    decision = F.when(z.isNull(), "undecided").when(z < -critical_z, "rollback")
     return _with_counts(canaries, counts).select(
         "release_id",
         "model_version",
@@ -70,7 +93,7 @@ def ab_test_conversion(spark: SparkSession, data_dir: str, *, critical_z: float
         n_old.alias("champion_n"),
         _rate("old").alias("champion_rate"),
         z.alias("z"),
-        decision.alias("decision"),
+        decision.otherwise("continue").alias("decision"),
     )
 
 
@@ -84,13 +107,14 @@ def post_deploy_check(
     """
     deployments = read_table(spark, data_dir, "model_releases").where(F.col("stage") == "full")
     started, span = F.col("started_at"), F.lit(timedelta(hours=hours))
-    watched = deployments.withColumns({"period_start": started - span, "period_end": started + span})
-    hot = without_copies(_hot_outcomes(spark, data_dir), "score_id", "received_at", LABEL)
-    is_after = F.col("received_at") >= started
+    watched = {"period_start": started - span, "period_end": started + span}
+    hot = _hot_outcomes(spark, data_dir).select("score_id", "received_at", LABEL)
+    around = join_periods(hot, "received_at", deployments.withColumns(watched))
+    is_after = (F.col("received_at") >= started).alias("is_after")
     counts = (
-        join_periods(hot, "received_at", watched)
+        without_copies(around, "score_id", "release_id", is_after, LABEL)
         .groupBy("release_id")
-        .agg(*_tally("before", ~is_after), *_tally("after", is_after))
+        .agg(*_tally("before", ~F.col("is_after")), *_tally("after", F.col("is_after")))
     )
     # Cross-multiplied in decimals, the two rates compare exactly.
     after = F.col("won_after").cast("decimal(38, 0)") * F.col("n_before")
@@ -123,6 +147,20 @@ def release_periods(releases: DataFrame) -> DataFrame:
     return releases.join(periods, "started_at")
 
 
+def _canary_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    steps = release_periods(read_table(spark, data_dir, "model_releases"))
+    return steps.where(F.col("stage") == "canary")
+
+
+def _in_arms(attempts: DataFrame, canaries: DataFrame, *columns: str) -> DataFrame:
+    """The prospects' attempts during each canary step, with `is_challenger` and `columns`."""
+    scored = attempts.where(F.col("prospect_id").isNotNull()).select(
+        "prospect_id", "received_at", F.col("model_version").alias("scored_by"), *columns
+    )
+    is_challenger = F.col("scored_by") == F.col("model_version")
+    return join_periods(scored, "received_at", canaries).withColumn("is_challenger", is_challenger)
+
+
 def _hot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "score_log")
     return log.where(is_live() & has_score() & is_high(F.col("score")) & is_labelled())

@@ -38,7 +38,8 @@ def promotion_gate(
             decision.otherwise("keep_current").alias("decision"),
         )
     )
-    write_alerts(verdicts.where(F.col("decision") != "deploy"), out_dir or new_folder(spark, "gate"))
+    refused = verdicts.where(F.col("decision") != "deploy")
+    write_alerts(refused, out_dir or new_folder(spark, "gate"))
     return verdicts
 
 

@@ -27,9 +27,8 @@ def assign(prospects: DataFrame, agents: DataFrame) -> DataFrame:
         ["agent_id"],
         sums={"last_slot": F.col("open_slots").cast("decimal(38, 0)")},
     )
-    matched = as_of(
-        queue, slots, "city", "place", "last_slot", forward=True, minima={"agent_id": F.col("agent_id")}
-    )
+    first_agent = {"agent_id": F.col("agent_id")}
+    matched = as_of(queue, slots, "city", "place", "last_slot", forward=True, minima=first_agent)
     assigned = F.col("agent_id").isNotNull().alias("assigned")
     return matched.select("prospect_id", "city", "score", assigned, "agent_id")
 

@@ -21,6 +21,7 @@ from leadlight.operators.leads import current_leads
 from leadlight.operators.metrics import evaluate
 from leadlight.operators.rows import without_copies
 from leadlight.operators.visits import trackable
+from leadlight.parallel import spread
 from leadlight.policy import HOLDOUT_SHARE
 from leadlight.schema import LABEL, WORKING_COLUMNS
 from leadlight.sources.storage import checkpointed, new_folder, write_record
@@ -65,8 +66,9 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     bagged, boosted = fit_models(read_table(spark, data_dir, "leads"), [forest(), boosted_trees()])
     members = {"forest_probability": bagged, "boosted_probability": boosted}
     mean = sum(F.col(name) for name in members) / len(members)
-    return score_with_each(members, _messages(spark, data_dir)).select(
-        "message_id", LABEL, *members, mean.alias("probability"), prediction(mean).alias("prediction")
+    scored = score_with_each(members, _messages(spark, data_dir))
+    return scored.select("message_id", LABEL, *members).withColumns(
+        {"probability": mean, "prediction": prediction(mean)}
     )
 
 
@@ -80,9 +82,8 @@ def sequence_model_scores(
     """
     out_dir = out_dir or new_folder(spark, "sequence")
     activity = trackable(read_table(spark, data_dir, "site_activity"))
-    segments = checkpointed(
-        action_segments(without_copies(activity, "event_id", "prospect_id", "event_time", "activity"))
-    )
+    events = without_copies(activity, "event_id", "prospect_id", "event_time", "activity")
+    segments = checkpointed(action_segments(events))
     side = F.when(draw("holdout", "prospect_id") < HOLDOUT_SHARE, "holdout").otherwise("fit")
     labels = checkpointed(
         current_leads(read_table(spark, data_dir, "leads"), LABEL)
@@ -107,4 +108,5 @@ def sequence_model_scores(
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_copies(read_table(spark, data_dir, "lead_feed"), "message_id", *WORKING_COLUMNS)
+    feed = spread(read_table(spark, data_dir, "lead_feed"), "message_id")
+    return without_copies(feed, "message_id", *WORKING_COLUMNS)

@@ -15,6 +15,7 @@ from leadlight.models.training import fit_model
 from leadlight.operators.leads import created_within, is_held_out, training_window
 from leadlight.operators.metrics import evaluate
 from leadlight.operators.rows import from_records, overall
+from leadlight.parallel import together
 from leadlight.schema import LABEL
 from leadlight.sources.storage import checkpointed, new_folder, write_record
 from leadlight.sources.tables import read_table
@@ -32,10 +33,15 @@ def train_and_save(
 
     Returns one row with the holdout's confusion counts and metrics. A failed write raises.
     """
-    labelled = leads.where(is_labelled())
-    model, metrics = _fit_and_evaluate(labelled, learner, spec, seed)
-    save_model(leads.sparkSession, model, model_path)
-    write_record(leads.sparkSession, metrics_path, _metrics_record(metrics))
+    spark, labelled = leads.sparkSession, leads.where(is_labelled())
+    held_out = is_held_out(labelled, seed)
+    model = fit_model(labelled.where(~held_out), learner, spec)
+    metrics, _ = together(
+        spark,
+        lambda: _metrics(model, labelled.where(held_out)),
+        lambda: save_model(spark, model, model_path),
+    )
+    write_record(spark, metrics_path, _metrics_record(metrics))
     return metrics.select(
         overall(labelled, F.count("*")).alias("n_labelled"),
         F.col("n").alias("n_holdout"),
@@ -97,18 +103,14 @@ def _add_candidate(registry: ModelRegistry, version: str, window: DataFrame) ->
     ).first()
     outcome = {"n_window": n_window, "n_holdout": n_holdout, "auc": None}
     if sides_and_classes == 4:
-        model, metrics = _fit_and_evaluate(labelled, None, DEFAULT_FEATURES, policy.SEED)
-        outcome |= _metrics_record(metrics)
+        model = fit_model(labelled.where(~held_out))
+        outcome |= _metrics_record(_metrics(model, labelled.where(held_out)))
         registry.add(version, model, outcome)
     return outcome
 
 
-def _fit_and_evaluate(
-    labelled: DataFrame, learner: Pipeline | None, spec: FeatureSpec, seed: int
-) -> tuple[PipelineModel, DataFrame]:
-    held_out = is_held_out(labelled, seed)
-    model = fit_model(labelled.where(~held_out), learner, spec)
-    return model, checkpointed(evaluate(score(model, labelled.where(held_out)), "probability"))
+def _metrics(model: PipelineModel, holdout: DataFrame) -> DataFrame:
+    return checkpointed(evaluate(score(model, holdout), "probability"))
 
 
 def _metrics_record(metrics: DataFrame) -> dict[str, float | None]:

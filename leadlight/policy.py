@@ -34,6 +34,9 @@ DRIFT_BORDERS = {
     "listings_per_session": (1, 2, 3, 5, 8),
 }
 
+# Browsing is unusual above the value that this percentage of the training history keeps to.
+USUAL_PERCENT = 99
+
 # The clean-up: names for missing categories, and columns judged sparse or redundant.
 MISSING_NAMES = {"status_tag": "No Status", "referral_source": "Unknown"}
 DROPPED_BY_CLEANUP = ("city", "country", "last_action")

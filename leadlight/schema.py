@@ -117,3 +117,8 @@ TABLE_SCHEMAS = {
         release_id=BIGINT, model_version=TEXT, stage=TEXT, traffic_pct=BIGINT, started_at=TIME
     ),
 }
+
+
+def ddl(schema: StructType) -> str:
+    """A flat schema as text, such as 'city string, contacted bigint'. Needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -57,12 +57,17 @@ def split_cells(line: Column) -> Column:
     return F.from_csv(line, _CELLS_SCHEMA, _TRIMMED)
 
 
+def count_cells(line: Column) -> Column:
+    """The number of a line's cells, empty ones included. Quoted commas do not separate."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_CELL, "$1"))
+    return F.size(F.split(unquoted.otherwise(line), ","))
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line` its `cells`, `n_cells`, `status` and first `bad_field`.
 
     The status is the first that applies of 'too_few_cells', 'too_many_cells', 'bad_value', 'ok'.
     """
-    unquoted = F.regexp_replace("line", _QUOTED_CELL, "$1")
     n_cells, expected = F.col("n_cells"), len(FIELD_TYPES)
     failing = (F.when(fails_type(F.col("cells"), name), name) for name in NUMERIC_FIELDS)
     status = (
@@ -73,7 +78,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("cells", split_cells(F.col("line")))
-        .withColumn("n_cells", F.size(F.split(unquoted, ",")))
+        .withColumn("n_cells", count_cells(F.col("line")))
         .withColumn("bad_field", F.when(n_cells == expected, F.coalesce(*failing)))
         .withColumn("status", status)
     )

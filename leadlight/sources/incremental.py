@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlight.operators.joins import join_groups
+from leadlight.operators.joins import broadcast_if_small, join_groups
 from leadlight.operators.rows import Folds, fold, latest_per_key
 from leadlight.sources.storage import checkpointed, exists, list_names, locate
 from leadlight.sources.tables import read_folders
 
+# The most 64-bit ids that a batch may broadcast.
+_BROADCAST_IDS = 1_000_000
+
 
 def day_name(time: Column) -> Column:
     """The name of the folder for a time's day."""
@@ -75,10 +78,12 @@ class DailyLog:
         """
         if batch_id == 0:
             return rows.distinct()
-        days, lowest, highest = rows.agg(
-            F.collect_set(day_name(F.col(self.time))), F.min(row_id), F.max(row_id)
+        days, lowest, highest, n_rows = rows.agg(
+            F.collect_set(day_name(F.col(self.time))), F.min(row_id), F.max(row_id), F.count("*")
         ).first()
         seen = self.read(days, before=batch_id).where(F.col(row_id).between(lowest, highest))
+        if n_rows <= _BROADCAST_IDS:
+            seen = seen.join(F.broadcast(rows.select(row_id)), row_id, "left_semi")
         return rows.distinct().join(seen.select(row_id), row_id, "left_anti")
 
 
@@ -97,9 +102,15 @@ class DailyKeyedTable:
         """Remove the rows `deletes`, then insert or replace the rows `upserts`."""
         self._changes.append(_as_changes(upserts, deletes), batch_id)
 
-    def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of `days` (default: all) as they stood before batch `before` (default: now)."""
-        return _surviving_rows(self._changes.read_with_batch_ids(days, before), self.key)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stood before batch `before` (default: now)."""
+        return _surviving_rows(self._changes.read_with_batch_ids(None, before), self.key)
+
+    def rows_of(self, wanted: DataFrame, days: Collection[str], before: int) -> DataFrame:
+        """As `read`, for the rows of `days` that match a row of `wanted` in all of its columns."""
+        changes = self._changes.read_with_batch_ids(days, before)
+        matching = changes.join(wanted, wanted.columns, "left_semi").select(*changes.columns)
+        return _surviving_rows(matching, self.key)
 
     def days(self) -> list[str]:
         """The days that have held rows, in order."""
@@ -115,7 +126,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 50,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
         self.columns = StructType.fromDDL(schema).fieldNames()
@@ -139,22 +155,24 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stood before batch `before` (default: now)."""
-        folders = list(self._chain(before).values())
-        snapshot = read_folders(self.spark, self.schema, folders[:1])
-        if len(folders) <= 1:
-            return snapshot
-        logged = f"{self.schema}, present boolean, batch_id bigint"
-        changes = read_folders(self.spark, logged, folders[1:], root=f"{self.path}/changes")
+        snapshot, changes = self._parts(before)
         untouched = join_groups(snapshot, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(_surviving_rows(changes, self.key))
 
+    def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """As `read`, for the keys of `wanted`. If they are few, no other row is shuffled."""
+        snapshot, changes = self._parts(before)
+        history = _as_changes(snapshot, None).withColumn("batch_id", F.lit(-1)).unionByName(changes)
+        keys = broadcast_if_small(wanted.select(*self.key))
+        return _surviving_rows(join_groups(history, keys, self.key, "left_semi"), self.key)
+
     def folded(self, rows: DataFrame, batch_id: int, folds: Folds) -> DataFrame:
         """The new figures of the keys in `rows`: the batch's aggregates merged with the stored."""
         news = fold(rows, self.key, folds)
         if not self._chain(before=batch_id):
             return news
         news = checkpointed(news)
-        stored = join_groups(self.read(batch_id), news.select(*self.key), self.key, "left_semi")
+        stored = self.rows_of(news, before=batch_id)
         merges = {name: (merge, F.col(name)) for name, (merge, _) in folds.items()}
         return fold(stored.select(*news.columns).unionByName(news), self.key, merges)
 
@@ -162,6 +180,15 @@ class KeyedTable:
         """The id after that of the last complete batch, for writers that are not streams."""
         return max(self._chain(), default=-1) + 1
 
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the last snapshot, and the changes since with `present` and `batch_id`."""
+        folders = list(self._chain(before).values())
+        logged = f"{self.schema}, present boolean, batch_id bigint"
+        return (
+            read_folders(self.spark, self.schema, folders[:1]),
+            read_folders(self.spark, logged, folders[1:], root=f"{self.path}/changes"),
+        )
+
     def _chain(self, before: int | None = None) -> dict[int, str]:
         """By batch id, the folders of the last complete snapshot and of the changes since."""
         batches = [
@@ -198,7 +225,8 @@ def _as_changes(upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
     changes = upserts.withColumn("present", F.lit(True))
     if deletes is None:
         return changes
-    return changes.unionByName(deletes.withColumn("present", F.lit(False)), allowMissingColumns=True)
+    removals = deletes.withColumn("present", F.lit(False))
+    return changes.unionByName(removals, allowMissingColumns=True)
 
 
 def _surviving_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:

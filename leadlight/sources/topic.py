@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.schema import BIGINT, DOUBLE, WORKING_TYPES
+from leadlight.schema import BIGINT, DOUBLE, TEXT, WORKING_TYPES
 
 # The variant types that a JSON value may have in a numeric field. VOID is JSON's null.
-_ACCEPTED_TYPES = {BIGINT: "^(VOID|BIGINT)", DOUBLE: "^(VOID|BIGINT|DECIMAL|DOUBLE)"}
+_ACCEPTED_TYPES = {BIGINT: ("VOID", "BIGINT"), DOUBLE: ("VOID", "BIGINT", "DECIMAL", "DOUBLE")}
+# Numeric fields stay variants until their types have been checked.
+_RAW_FIELDS = ", ".join(
+    f"{name} {'string' if data_type == TEXT else 'variant'}"
+    for name, data_type in WORKING_TYPES.items()
+)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -20,24 +25,27 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # `[payload, checksum]` finds the checksum in second place only if nothing did follow.
     checksum = F.xxhash64("payload")
     envelope = F.concat(F.lit("["), "payload", F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_one_object = (_at("$[1]", "bigint") == checksum) & F.col("payload").rlike(r"^\s*\{")
+    is_one_value = F.try_variant_get("_envelope", "$[1]", "bigint") == checksum
+    raw_fields = F.try_variant_get("_envelope", "$[0]", f"struct<{_RAW_FIELDS}>")
 
-    status = F.when(~is_one_object.eqNullSafe(True), "unreadable")
+    raw = F.col("_raw")
+    status = F.when(raw.isNull(), "unreadable")
     for name, data_type in WORKING_TYPES.items():
         if data_type in _ACCEPTED_TYPES:
-            found = F.schema_of_variant(_at(f"$[0].{name}", "variant"))
-            status = status.when(~found.rlike(_ACCEPTED_TYPES[data_type]), "mistyped")
+            status = status.when(~_type_of(raw[name]).isin(*_ACCEPTED_TYPES[data_type]), "mistyped")
     fields = {
-        name: F.when(F.col("status") == "ok", _at(f"$[0].{name}", data_type.simpleString()))
+        name: F.when(F.col("status") == "ok", raw[name].try_cast(data_type))
         for name, data_type in WORKING_TYPES.items()
     }
     return (
         messages.withColumn("_envelope", F.try_parse_json(envelope))
+        .withColumn("_raw", F.when(is_one_value, raw_fields))
         .withColumn("status", status.otherwise("ok"))
         .withColumns(fields)
-        .drop("_envelope")
+        .drop("_envelope", "_raw")
     )
 
 
-def _at(path: str, type_name: str) -> Column:
-    return F.try_variant_get("_envelope", path, type_name)
+def _type_of(variant: Column) -> Column:
+    """The name of a variant's type, without a decimal's precision."""
+    return F.substring_index(F.schema_of_variant(variant), "(", 1)

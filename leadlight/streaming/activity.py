@@ -10,15 +10,17 @@ from leadlight.functions.scores import priority
 from leadlight.models.features import DEFAULT_FEATURES
 from leadlight.models.scoring import load_model, score
 from leadlight.operators import visits
+from leadlight.operators.joins import broadcast_if_small
 from leadlight.operators.leads import current_leads
+from leadlight.parallel import together
 from leadlight.sources.incremental import DailyKeyedTable, DailyLog, KeyedTable, day_name
 from leadlight.sources.storage import checkpointed, new_folder
 from leadlight.sources.tables import read_table, write_table
-from leadlight.streaming.runner import CATCH_UP, FirstDeliveries, Pace, run_batches, stream_table
+from leadlight.streaming.runner import CATCH_UP, Pace, run_first_deliveries, stream_table
 from leadlight.streaming.scoring import saved_forest
 
 _VISIT = "prospect_id string, visit_start timestamp_ntz, visit_end timestamp_ntz"
-_LATEST_ACTION = "latest_action struct<event_time: timestamp_ntz, event_id: bigint, activity: string>"
+_LATEST_ACTION = "latest_action struct<event_time timestamp_ntz, event_id bigint, activity string>"
 
 
 class VisitTable:
@@ -31,6 +33,7 @@ class VisitTable:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
         self._visits = DailyKeyedTable(
             spark,
             f"{out_dir}/visits",
@@ -50,16 +53,7 @@ class VisitTable:
 
         Returns the visits that changed, with `change` -1 for their old form and 1 for the new.
         """
-        reach = F.min("event_time") - F.lit(timedelta(minutes=visits.GAP_MINUTES))
-        first_day = events.agg(day_name(reach)).first()[0]
-        days = [day for day in self._visits.days() if day >= first_day]
-        prospects = events.select("prospect_id").distinct()
-        old_visits, old_listings = (
-            table.read(days, before=batch_id).join(prospects, "prospect_id", "left_semi")
-            for table in (self._visits, self._listings)
-        )
-        old_visits = checkpointed(old_visits)
-
+        old_visits, old_listings = self._within_reach(events, batch_id)
         spans = visits.event_spans(events).unionByName(old_visits.drop("n_listings"))
         sightings = visits.event_sightings(events).unionByName(
             old_listings.select("prospect_id", visits.slot_of("visit_start"), "listing_id")
@@ -69,15 +63,32 @@ class VisitTable:
         changes = checkpointed(_difference(visits.summarise_visits(linked, listings), old_visits))
 
         filed = listings.withColumn("last_day", F.col("visit_end").cast("date"))
-        self._listings.append(filed.join(old_listings, old_listings.columns, "left_anti"), batch_id)
-        is_new = F.col("change") > 0
-        self._visits.apply(batch_id, upserts=changes.where(is_new), deletes=changes.where(~is_new))
+        new_listings = filed.join(old_listings, old_listings.columns, "left_anti")
+        added, removed = changes.where("change > 0"), changes.where("change < 0")
+        together(
+            self.spark,
+            lambda: self._listings.append(new_listings, batch_id),
+            lambda: self._visits.apply(batch_id, upserts=added, deletes=removed),
+        )
         return changes
 
     def read(self) -> DataFrame:
         """All visits, those still open included."""
         return self._visits.read()
 
+    def _within_reach(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The stored visits that `events` could extend or join, and the listings seen in them."""
+        prospects = events.select("prospect_id").distinct()
+        days = self._visits.days()
+        if days:
+            reach = F.min("event_time") - F.lit(timedelta(minutes=visits.GAP_MINUTES))
+            first_day = events.agg(day_name(reach)).first()[0]
+            days = [day for day in days if day >= first_day]
+            prospects = broadcast_if_small(checkpointed(prospects))
+        old_visits = self._visits.rows_of(prospects, days, before=batch_id)
+        old_listings = self._listings.read(days, before=batch_id)
+        return checkpointed(old_visits), old_listings.join(prospects, "prospect_id", "left_semi")
+
 
 def stream_visits(
     spark: SparkSession,
@@ -89,14 +100,10 @@ def stream_visits(
 ) -> DataFrame:
     """Group the activity stream into visits, ignoring events that took over a day to arrive."""
     out_dir = out_dir or new_folder(spark, "visits")
-    deliveries, table = _event_deliveries(spark, out_dir), VisitTable(spark, out_dir)
+    table = VisitTable(spark, out_dir)
     in_time = F.col("arrived_at") - F.col("event_time") <= F.lit(timedelta(hours=max_delay_hours))
     events = visits.trackable(_activity(spark, data_dir, pace)).where(in_time).drop("activity")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.add(deliveries.of(batch, batch_id), batch_id)
-
-    run_batches(events, add, out_dir, pace)
+    run_first_deliveries(events, "event_id", "arrived_at", table.add, out_dir, pace)
     return table.read()
 
 
@@ -105,7 +112,6 @@ def stream_feature_store(
 ) -> DataFrame:
     """Maintain each prospect's running activity counters as a real-time feature table."""
     out_dir = out_dir or new_folder(spark, "feature_store")
-    deliveries = _event_deliveries(spark, out_dir)
     table = KeyedTable(
         spark,
         f"{out_dir}/features",
@@ -123,10 +129,10 @@ def stream_feature_store(
     }
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, table.folded(deliveries.of(batch, batch_id), batch_id, counters))
+        table.apply(batch_id, table.folded(batch, batch_id, counters))
 
     events = _activity(spark, data_dir, pace).where(F.col("prospect_id").isNotNull())
-    run_batches(events, count, out_dir, pace)
+    run_first_deliveries(events, "event_id", "arrived_at", count, out_dir, pace)
     features = table.read().withColumn("last_action", F.col("latest_action.activity"))
     return features.drop("latest_action")
 
@@ -139,12 +145,14 @@ def stream_score_activity(
     The first run trains the model. Profiles are taken from the leads when the stream starts.
     """
     out_dir = out_dir or new_folder(spark, "activity_scores")
-    model = load_model(saved_forest(spark, data_dir, out_dir))
     from_profile = [name for name in DEFAULT_FEATURES.categorical if name != "last_action"]
-    profiles = write_table(
-        current_leads(read_table(spark, data_dir, "leads"), *from_profile), f"{out_dir}/profiles"
+    current = current_leads(read_table(spark, data_dir, "leads"), *from_profile)
+    model, profiles = together(
+        spark,
+        lambda: load_model(saved_forest(spark, data_dir, out_dir)),
+        lambda: write_table(current, f"{out_dir}/profiles"),
     )
-    deliveries, visit_table = _event_deliveries(spark, out_dir), VisitTable(spark, out_dir)
+    visit_table = VisitTable(spark, out_dir)
     scores = KeyedTable(
         spark,
         f"{out_dir}/scores",
@@ -154,14 +162,16 @@ def stream_score_activity(
         ["prospect_id"],
     )
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        events = deliveries.of(batch, batch_id)
+    def rescore(events: DataFrame, batch_id: int) -> None:
         news = visits.contributions(visit_table.add(events, batch_id), events, F.col("change"))
-        features = visits.with_behaviour(scores.folded(news, batch_id, visits.total_folds()))
-        scored = score(model, features.join(profiles, "prospect_id", "left"))
+        totals = checkpointed(scores.folded(news, batch_id, visits.total_folds()))
+        touched = broadcast_if_small(totals.select("prospect_id"))
+        known = profiles.join(touched, "prospect_id", "left_semi")
+        scored = score(model, visits.with_behaviour(totals).join(known, "prospect_id", "left"))
         scores.apply(batch_id, scored.withColumn("priority", priority(F.col("probability"))))
 
-    run_batches(visits.trackable(_activity(spark, data_dir, pace)), rescore, out_dir, pace)
+    activity = visits.trackable(_activity(spark, data_dir, pace))
+    run_first_deliveries(activity, "event_id", "arrived_at", rescore, out_dir, pace)
     return scores.read().drop("n_listings", "browse_seconds", "latest_action")
 
 
@@ -169,10 +179,6 @@ def _activity(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "site_activity", pace).drop("platform")
 
 
-def _event_deliveries(spark: SparkSession, out_dir: str) -> FirstDeliveries:
-    return FirstDeliveries(spark, out_dir, "event_id", "arrived_at")
-
-
 def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
     """The rows found only in `new`, with `change` 1, and only in `old`, with `change` -1."""
     both = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))

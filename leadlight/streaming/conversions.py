@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.scores import has_score, is_high, is_live
 from leadlight.operators.asof import with_first_contact
+from leadlight.operators.joins import broadcast_if_small
+from leadlight.parallel import together
 from leadlight.sources.incremental import DailyKeyedTable, DailyLog, days_in
 from leadlight.sources.storage import checkpointed, new_folder
 from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
@@ -25,9 +27,9 @@ class ConversionTable:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._contacts = DailyLog(
-            spark, f"{out_dir}/contacts", "prospect_id string, contacted_at timestamp_ntz", "contacted_at"
-        )
+        self.spark = spark
+        contact = "prospect_id string, contacted_at timestamp_ntz"
+        self._contacts = DailyLog(spark, f"{out_dir}/contacts", contact, "contacted_at")
         self._conversions = DailyKeyedTable(
             spark,
             f"{out_dir}/conversions",
@@ -39,24 +41,37 @@ class ConversionTable:
 
     def add(self, scores: DataFrame, contacts: DataFrame, batch_id: int) -> None:
         """Work in one batch's scores and contacts. Copies of earlier rows change nothing."""
-        received, contacted, window = F.col("received_at"), F.col("contacted_at"), F.lit(_WINDOW)
-        waiting = self._conversions.read(days_in(contacts, contacted - window, contacted), batch_id)
-        affected = waiting.join(contacts.select("prospect_id").distinct(), "prospect_id", "left_semi")
-        open_scores = checkpointed(
-            scores.select(*_SCORE_COLUMNS).unionByName(affected.select(*_SCORE_COLUMNS)).distinct()
-        )
-        earlier = self._contacts.read(days_in(open_scores, received, received + window), batch_id)
+        received, first_contact = F.col("received_at"), F.col("first_contact_at")
+        deadline = received + F.lit(_WINDOW)
+        open_scores, known_contacts = scores.select(*_SCORE_COLUMNS), contacts
+        if batch_id > 0:
+            affected = self._scores_before(contacts, batch_id)
+            open_scores = checkpointed(open_scores.unionByName(affected).distinct())
+            stored = self._contacts.read(days_in(open_scores, received, deadline), batch_id)
+            relevant = stored.join(_prospects_of(open_scores), "prospect_id", "left_semi")
+            known_contacts = checkpointed(contacts.unionByName(relevant))
 
-        matched = with_first_contact(open_scores, "received_at", contacts.unionByName(earlier))
-        in_time = (F.col("first_contact_at") <= received + window).eqNullSafe(True)
-        outcome = {"first_contact_at": F.when(in_time, F.col("first_contact_at")), "converted": in_time}
-        self._conversions.apply(batch_id, matched.withColumns(outcome))
-        self._contacts.append(contacts, batch_id)
+        in_time = (first_contact <= deadline).eqNullSafe(True)
+        matched = with_first_contact(open_scores, "received_at", known_contacts).withColumns(
+            {"first_contact_at": F.when(in_time, first_contact), "converted": in_time}
+        )
+        together(
+            self.spark,
+            lambda: self._conversions.apply(batch_id, matched),
+            lambda: self._contacts.append(contacts, batch_id),
+        )
 
     def read(self) -> DataFrame:
         """All high scores, those whose 24 hours are still running included."""
         return self._conversions.read()
 
+    def _scores_before(self, contacts: DataFrame, batch_id: int) -> DataFrame:
+        """The stored scores that `contacts` could convert."""
+        contacted = F.col("contacted_at")
+        days = days_in(contacts, contacted - F.lit(_WINDOW), contacted)
+        stored = self._conversions.rows_of(_prospects_of(contacts), days, before=batch_id)
+        return stored.select(*_SCORE_COLUMNS)
+
 
 def stream_hot_lead_conversions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -75,3 +90,7 @@ def stream_hot_lead_conversions(
 
     run_batches(scores.unionByName(contacts, allowMissingColumns=True), match, out_dir, pace)
     return table.read()
+
+
+def _prospects_of(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select("prospect_id").distinct())

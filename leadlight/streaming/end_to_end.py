@@ -19,7 +19,8 @@ from leadlight.streaming.scoring import score_folder
 
 def train_prepared(spark: SparkSession, out_dir: str) -> DataFrame:
     """Second stage: train on the prepared table, saving `model` and `metrics.json` beside it."""
-    return train_and_save(_training_table(spark, out_dir), f"{out_dir}/model", f"{out_dir}/metrics.json")
+    leads = _training_table(spark, out_dir)
+    return train_and_save(leads, f"{out_dir}/model", f"{out_dir}/metrics.json")
 
 
 def score_prepared(spark: SparkSession, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:

@@ -16,14 +16,14 @@ from leadlight.sources.storage import checkpointed, new_folder
 from leadlight.sources.tables import read_table
 from leadlight.streaming.runner import (
     CATCH_UP,
-    FirstDeliveries,
     Pace,
-    run_batches,
+    run_first_deliveries,
     run_updates,
     stream_table,
 )
 
 _PERCENTILES = (50, 95, 99)
+_DAILY_STATE_PARTITIONS = 8
 
 
 def stream_throughput_lag(
@@ -35,7 +35,6 @@ def stream_throughput_lag(
     `worst_delay_seconds` the longest that any one event waited.
     """
     out_dir = out_dir or new_folder(spark, "throughput")
-    deliveries = FirstDeliveries(spark, out_dir, "score_id", "received_at")
     minutes = KeyedTable(
         spark,
         f"{out_dir}/minutes",
@@ -58,11 +57,12 @@ def stream_throughput_lag(
     }
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        attempts = deliveries.of(batch, batch_id).withColumn("minute_start", minute_of("received_at"))
+        attempts = batch.withColumn("minute_start", minute_of("received_at"))
         minutes.apply(batch_id, minutes.folded(attempts, batch_id, counters).withColumns(rates))
 
     log = stream_table(spark, data_dir, "score_log", pace)
-    run_batches(log.select("score_id", "error_code", "event_time", "received_at"), count, out_dir, pace)
+    timings = log.select("score_id", "error_code", "event_time", "received_at")
+    run_first_deliveries(timings, "score_id", "received_at", count, out_dir, pace)
     return minutes.read().drop("last_received", "last_event")
 
 
@@ -81,16 +81,14 @@ def stream_quality_drift(
     day's messages being read again.
     """
     out_dir = out_dir or new_folder(spark, "quality")
-    deliveries = FirstDeliveries(spark, out_dir, "message_id", "arrived_at")
     baseline = checkpointed(bin_counts(read_table(spark, data_dir, "leads"), features))
     key, key_schema = ["event_day", "feature"], "event_day date, feature string"
-    bins = KeyedTable(spark, f"{out_dir}/bins", f"{key_schema}, bin string, n bigint", [*key, "bin"])
-    figures = KeyedTable(
-        spark, f"{out_dir}/days", f"{key_schema}, n bigint, null_rate double, kl double, alert boolean", key
-    )
+    bin_schema = f"{key_schema}, bin string, n bigint"
+    day_schema = f"{key_schema}, n bigint, null_rate double, kl double, alert boolean"
+    bins = KeyedTable(spark, f"{out_dir}/bins", bin_schema, [*key, "bin"])
+    figures = KeyedTable(spark, f"{out_dir}/days", day_schema, key)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        messages = deliveries.of(batch, batch_id)
+    def revise(messages: DataFrame, batch_id: int) -> None:
         counts = bin_counts(messages, features, by=["event_day"])
         bins.apply(batch_id, bins.folded(counts, batch_id, {"n": (F.sum, F.col("n"))}))
 
@@ -99,7 +97,8 @@ def stream_quality_drift(
         daily_baseline = baseline.withColumn("days", days).select(
             *baseline.columns, F.explode("days").alias("event_day")
         )
-        revised = side_by_side(current, daily_baseline, key).groupBy(*key).agg(
+        compared = side_by_side(current, daily_baseline, key)
+        revised = compared.groupBy(*key).agg(
             F.sum("n_current").alias("n"),
             (sum_if(F.col("bin").isNull(), "n_current") / F.sum("n_current")).alias("null_rate"),
             kl_divergence().alias("kl"),
@@ -111,7 +110,7 @@ def stream_quality_drift(
         .where(F.col("event_time").isNotNull())
         .select("message_id", "arrived_at", day_of("event_time").alias("event_day"), *features)
     )
-    run_batches(dated, revise, out_dir, pace)
+    run_first_deliveries(dated, "message_id", "arrived_at", revise, out_dir, pace)
     return figures.read()
 
 
@@ -143,5 +142,9 @@ def stream_approx_serving_health(
             *(latencies[i].alias(f"p{pct}_ms") for i, pct in enumerate(_PERCENTILES)),
         )
     )
-    run_updates(daily, lambda touched, batch_id: days.apply(batch_id, touched), out_dir, pace)
+
+    def refresh(touched: DataFrame, batch_id: int) -> None:
+        days.apply(batch_id, touched)
+
+    run_updates(daily, refresh, out_dir, pace, state_partitions=_DAILY_STATE_PARTITIONS)
     return days.read()

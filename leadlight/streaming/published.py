@@ -16,6 +16,10 @@ _SCORED_LEAD = (
     "score_id bigint, prospect_id string, contacted bigint, prediction double, "
     "probability array<double>"
 )
+_HOT_LEAD = (
+    "prospect_id string, score_id bigint, model_version string, score double, "
+    "received_at timestamp_ntz"
+)
 
 
 def publish_scored_leads(
@@ -67,8 +71,7 @@ def monitor_scored_leads(
 
 def hot_leads_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The agents' table of the prospects whose latest live score is high."""
-    schema = "prospect_id string, score_id bigint, model_version string, score double, received_at timestamp_ntz"
-    return KeyedTable(spark, f"{out_dir}/hot_leads", schema, ["prospect_id"])
+    return KeyedTable(spark, f"{out_dir}/hot_leads", _HOT_LEAD, ["prospect_id"])
 
 
 def stream_hot_leads_upsert(

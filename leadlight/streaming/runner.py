@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from leadlight.parallel import together
 from leadlight.schema import TABLE_SCHEMAS
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import checkpointed, list_names
 from leadlight.sources.tables import read_folders
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,36 @@ def run_batches(stream: DataFrame, handle: BatchHandler, out_dir: str, pace: Pac
     wait_for(start(stream.writeStream.foreachBatch(handle), f"{out_dir}/checkpoint", pace))
 
 
-def run_updates(aggregation: DataFrame, handle: BatchHandler, out_dir: str, pace: Pace) -> None:
-    """As `run_batches` for a streaming aggregation: `handle` gets the groups a batch touched."""
+def run_first_deliveries(
+    stream: DataFrame, row_id: str, arrival: str, handle: BatchHandler, out_dir: str, pace: Pace
+) -> None:
+    """As `run_batches`, but `handle` gets each row only once, however far apart its copies come.
+
+    Copies are rows equal in `row_id`. Ids are remembered under the day of their `arrival` time, and
+    a replayed batch is handed the same rows again.
+    """
+    spark = stream.sparkSession
+    seen = DailyLog(spark, f"{out_dir}/seen_ids", f"{row_id} bigint", arrival)
+
+    def handle_unseen(batch: DataFrame, batch_id: int) -> None:
+        fresh = checkpointed(seen.unseen(batch, row_id, batch_id))
+        together(spark, lambda: seen.append(fresh, batch_id), lambda: handle(fresh, batch_id))
+
+    run_batches(stream, handle_unseen, out_dir, pace)
+
+
+def run_updates(
+    aggregation: DataFrame,
+    handle: BatchHandler,
+    out_dir: str,
+    pace: Pace,
+    state_partitions: int | None = None,
+) -> None:
+    """As `run_batches` for a streaming aggregation: `handle` gets the groups a batch touched.
+
+    Every batch commits every partition of the state. An aggregation with few groups should thus
+    ask for few `state_partitions`, rather than take the session's shuffle width.
+    """
 
     # Spark commits its state only as the batch is computed, so that has to happen exactly once
     # and in full, whatever `handle` goes on to read.
@@ -79,14 +110,23 @@ def run_updates(aggregation: DataFrame, handle: BatchHandler, out_dir: str, pace
         handle(checkpointed(batch), batch_id)
 
     writer = aggregation.writeStream.outputMode("update").foreachBatch(handle_computed)
-    wait_for(start(writer, f"{out_dir}/checkpoint", pace))
+    settings = aggregation.sparkSession.conf
+    session_width = settings.get(_SHUFFLE_WIDTH)
+    # A stream copies the session's settings as it starts.
+    settings.set(_SHUFFLE_WIDTH, state_partitions or session_width)
+    try:
+        query = start(writer, f"{out_dir}/checkpoint", pace)
+    finally:
+        settings.set(_SHUFFLE_WIDTH, session_width)
+    wait_for(query)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until the streams end. If one fails or the wait is interrupted, all are stopped."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
@@ -98,17 +138,3 @@ def stop_by_name(spark: SparkSession, name: str) -> bool:
     for query in named:
         query.stop()
     return bool(named)
-
-
-class FirstDeliveries:
-    """Filters redelivered rows out of a stream's batches, however far apart the copies come."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, row_id: str, arrival: str):
-        self._row_id = row_id
-        self._seen = DailyLog(spark, f"{out_dir}/seen_ids", f"{row_id} bigint", arrival)
-
-    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of `batch` that no earlier batch held, once each; the same again on a replay."""
-        fresh = checkpointed(self._seen.unseen(batch, self._row_id, batch_id))
-        self._seen.append(fresh, batch_id)
-        return fresh

@@ -6,13 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.functions.draws import canary_arm
 from leadlight.functions.numeric import share_of
 from leadlight.functions.scores import is_high, is_labelled, prediction, priority
-from leadlight.models.registry import ModelRegistry
+from leadlight.models.registry import ModelRegistry, fit_missing_versions
 from leadlight.models.scoring import load_model, score, score_with_each
 from leadlight.models.training import fit_model, fit_models, forest
-from leadlight.operators.leads import is_held_out
-from leadlight.schema import EXPORT_SCHEMA, LABEL, WORKING_COLUMNS
+from leadlight.operators.leads import created_within, is_held_out, training_window
+from leadlight.parallel import in_parallel, spread
+from leadlight.policy import CANARY_STEPS
+from leadlight.schema import EXPORT_SCHEMA, FEATURES, LABEL, WORKING_COLUMNS
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import exists, new_folder
 from leadlight.sources.tables import read_table, stage_files
@@ -82,8 +85,7 @@ def stream_score_leads(
 def saved_forest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """The path of a stream's forest, fitted on all leads unless an earlier run has saved it."""
     registry = ModelRegistry(spark, f"{out_dir}/models")
-    if not registry.has("forest"):
-        registry.add("forest", fit_model(read_table(spark, data_dir, "leads")))
+    fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")})
     return registry.model_path("forest")
 
 
@@ -96,9 +98,8 @@ def stream_shadow_scoring(
     learners = {"champion": forest(), "challenger": forest(n_trees=100, max_depth=10)}
     if missing := {role: learner for role, learner in learners.items() if not registry.has(role)}:
         fitted = fit_models(read_table(spark, data_dir, "leads"), list(missing.values()))
-        for role, model in zip(missing, fitted, strict=True):
-            registry.add(role, model)
-    models = {f"{role}_probability": registry.load(role) for role in learners}
+        in_parallel(spark, lambda added: registry.add(*added), zip(missing, fitted, strict=True))
+    models = {f"{role}_probability": model for role, model in registry.load_all(learners).items()}
 
     comparisons = DailyLog(
         spark,
@@ -111,20 +112,54 @@ def stream_shadow_scoring(
     verdict = {"priority": priority(champion), "disagree": is_high(champion) != is_high(challenger)}
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        messages = comparisons.unseen(batch, "message_id", batch_id)
+        messages = comparisons.unseen(spread(batch, "message_id"), "message_id", batch_id)
         comparisons.append(score_with_each(models, messages).withColumns(verdict), batch_id)
 
-    runner.run_batches(runner.stream_table(spark, data_dir, "lead_feed", pace), compare, out_dir, pace)
+    feed = runner.stream_table(spark, data_dir, "lead_feed", pace)
+    needed = feed.select("message_id", "arrived_at", LABEL, *FEATURES)
+    runner.run_batches(needed, compare, out_dir, pace)
     return comparisons.read()
 
 
+def stream_canary_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    traffic_pct: int = CANARY_STEPS[0],
+) -> DataFrame:
+    """Let a retrained forest score a share of the feed's prospects, and the current one the rest.
+
+    The first run fits the champion on all leads and the challenger on the last 30 days. To take the
+    next step, or to roll back, resume the stream with another `traffic_pct`.
+    """
+    out_dir = out_dir or new_folder(spark, "canary_scores")
+    registry = ModelRegistry(spark, f"{out_dir}/models")
+    leads = read_table(spark, data_dir, "leads")
+    arms = {"champion": leads, "challenger": created_within(leads, *training_window(leads))}
+    fit_missing_versions(registry, arms)
+
+    feed = runner.stream_table(spark, data_dir, "lead_feed", pace)
+    arm = canary_arm(F.lit(traffic_pct))
+    probability = F.when(arm == "challenger", F.col("challenger")).otherwise(F.col("champion"))
+    scores = (
+        score_with_each(registry.load_all(arms), feed)
+        .withColumns({"traffic_pct": F.lit(traffic_pct), "arm": arm, "probability": probability})
+        .select("message_id", "prospect_id", LABEL, "traffic_pct", "arm", "probability")
+        .withColumn("priority", priority(F.col("probability")))
+    )
+    runner.wait_for(runner.append_to_files(scores, out_dir, SCORED_LEADS, pace))
+    return runner.read_appended(spark, out_dir, SCORED_LEADS, scores.schema)
+
+
 def stream_read_wide_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Stage the feed's 13 working columns as files and stream them under the full 37 fields."""
     out_dir = out_dir or new_folder(spark, "wide_leads")
-    staged = _staged_once(read_table(spark, data_dir, "lead_feed").select(*WORKING_COLUMNS), out_dir)
-    wide = runner.stream_files(spark, staged, EXPORT_SCHEMA, pace)
+    narrow = read_table(spark, data_dir, "lead_feed").select(*WORKING_COLUMNS)
+    wide = runner.stream_files(spark, _staged_once(narrow, out_dir), EXPORT_SCHEMA, pace)
     runner.wait_for(runner.append_to_files(wide, out_dir, "leads", pace))
     return runner.read_appended(spark, out_dir, "leads", EXPORT_SCHEMA)
 

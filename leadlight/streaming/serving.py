@@ -5,15 +5,15 @@ needs only to be renamed to those columns.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import priority
-from leadlight.models.registry import ModelRegistry
+from leadlight.models.registry import ModelRegistry, fit_missing_versions
 from leadlight.models.scoring import score
-from leadlight.models.training import fit_model, in_parallel
 from leadlight.operators.leads import created_within, training_window
-from leadlight.schema import LABEL, WORKING_COLUMNS, WORKING_SCHEMA
+from leadlight.parallel import spread, together
+from leadlight.schema import LABEL, WORKING_COLUMNS, WORKING_SCHEMA, ddl
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import cached, decide_once, exists, new_folder, write_record
 from leadlight.sources.tables import read_table, write_table
@@ -21,6 +21,7 @@ from leadlight.sources.topic import decode_messages
 from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_files, stream_table
 
 _MESSAGE = "topic_offset bigint, arrived_at timestamp_ntz"
+_LEAD = f"{_MESSAGE}, {ddl(WORKING_SCHEMA)}"
 _SCORE = (
     f"{_MESSAGE}, prospect_id string, contacted bigint, model_version string, "
     "probability double, priority string"
@@ -46,29 +47,31 @@ class TopicServer:
         """Run the stream from its saved position until it ends."""
         if self.registry.production() is None:
             raise LookupError(f"no model is in production in {self.registry.path}")
-        run_batches(decode_messages(messages), self.handle, self.out_dir, pace)
+        run_batches(messages, self.handle, self.out_dir, pace)
 
-    def handle(self, decoded: DataFrame, batch_id: int) -> None:
-        """Score and store one batch of decoded messages."""
+    def handle(self, messages: DataFrame, batch_id: int) -> None:
+        """Decode, score and store one batch of messages."""
         # A replay must score with the same version, even if production has moved on since.
         note = f"{self.out_dir}/batch_models/{batch_id:08d}.json"
         version = decide_once(self.spark, note, self.registry.production)
         if version not in self._loaded:
             self._loaded = {version: self.registry.load(version)}
-        scored = score(self._loaded[version], decoded).withColumns(
+        scored = score(self._loaded[version], _decoded(messages)).withColumns(
             {"model_version": F.lit(version), "priority": priority(F.col("probability"))}
         )
-        is_ok = F.col("status") == "ok"
-        is_hot = is_ok & (F.col("priority") == "high")
+        is_hot = _is_ok() & (F.col("priority") == "high")
         with cached(scored.select(*self.history.columns, "status", "payload")) as batch:
-            self.history.append(batch.where(is_ok), batch_id)
-            self.hot.append(batch.where(is_hot), batch_id)
-            self.quarantine.append(batch.where(~is_ok), batch_id)
             counts = batch.agg(
                 F.count("*").alias("n_rows"),
-                F.count_if(~is_ok).alias("n_errors"),
+                F.count_if(~_is_ok()).alias("n_errors"),
                 F.count_if(is_hot).alias("n_hot"),
             ).first()
+            together(
+                self.spark,
+                lambda: self.history.append(batch.where(_is_ok()), batch_id),
+                lambda: self.hot.append(batch.where(is_hot), batch_id),
+                lambda: self.quarantine.append(batch.where(~_is_ok()), batch_id),
+            )
         record = {"batch_id": batch_id, "model_version": version, **counts.asDict()}
         write_record(self.spark, f"{self.out_dir}/batches/{batch_id:08d}.json", record)
 
@@ -78,16 +81,18 @@ def stream_decode_topic(
 ) -> DataFrame:
     """Decode the topic into the typed table `leads`, and quarantine what breaks the schema."""
     out_dir = out_dir or new_folder(spark, "decoded")
-    typed = DailyLog(spark, f"{out_dir}/leads", f"{_MESSAGE}, {WORKING_SCHEMA.toDDL()}", "arrived_at")
+    typed = DailyLog(spark, f"{out_dir}/leads", _LEAD, "arrived_at")
     quarantine = _quarantine(spark, out_dir)
 
-    def sort_out(decoded: DataFrame, batch_id: int) -> None:
-        with cached(decoded):
-            typed.append(decoded.where(F.col("status") == "ok"), batch_id)
-            quarantine.append(decoded.where(F.col("status") != "ok"), batch_id)
+    def sort_out(messages: DataFrame, batch_id: int) -> None:
+        with cached(_decoded(messages)) as decoded:
+            together(
+                spark,
+                lambda: typed.append(decoded.where(_is_ok()), batch_id),
+                lambda: quarantine.append(decoded.where(~_is_ok()), batch_id),
+            )
 
-    messages = stream_table(spark, data_dir, "topic_messages", pace)
-    run_batches(decode_messages(messages), sort_out, out_dir, pace)
+    run_batches(stream_table(spark, data_dir, "topic_messages", pace), sort_out, out_dir, pace)
     accepted = typed.read().withColumn("status", F.lit("ok"))
     everything = accepted.unionByName(quarantine.read(), allowMissingColumns=True)
     return everything.select("topic_offset", "status", *WORKING_COLUMNS)
@@ -104,14 +109,15 @@ def serve_topic_scores(
     out_dir = out_dir or new_folder(spark, "serving")
     registry = ModelRegistry(spark, f"{out_dir}/models")
     if registry.production() is None:
-        _ensure_version(registry, "forest", read_table(spark, data_dir, "leads"))
+        fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")})
         registry.promote("forest")
     server = TopicServer(spark, registry, out_dir)
     server.serve(stream_table(spark, data_dir, "topic_messages", pace), pace)
 
     outcome = ["prospect_id", LABEL, "probability", "priority"]
-    history = server.history.read().groupBy("topic_offset", *outcome).agg(F.count("*").alias("n_history"))
-    hot = server.hot.read().groupBy("topic_offset").agg(F.count("*").alias("n_hot"))
+    n_rows = F.count("*")
+    history = server.history.read().groupBy("topic_offset", *outcome).agg(n_rows.alias("n_history"))
+    hot = server.hot.read().groupBy("topic_offset").agg(n_rows.alias("n_hot"))
     return (
         history.withColumn("status", F.lit("ok"))
         .unionByName(server.quarantine.read(), allowMissingColumns=True)
@@ -130,8 +136,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "model_swap")
     leads = read_table(spark, data_dir, "leads")
     registry = ModelRegistry(spark, f"{out_dir}/models")
-    training = {"old": leads, "new": created_within(leads, *training_window(leads))}
-    in_parallel(spark, lambda version: _ensure_version(registry, version, training[version]), training)
+    recent = created_within(leads, *training_window(leads))
+    fit_missing_versions(registry, {"old": leads, "new": recent})
 
     topic = read_table(spark, data_dir, "topic_messages")
     median = topic.agg(F.percentile_approx("topic_offset", 0.5))
@@ -144,15 +150,21 @@ def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None =
             registry.promote(version)
         if not exists(spark, f"{out_dir}/inbox/{version}/_SUCCESS"):
             write_table(part, f"{out_dir}/inbox/{version}")
-        server.serve(stream_files(spark, f"{out_dir}/inbox/*", topic.schema, whole_parts), whole_parts)
+        inbox = stream_files(spark, f"{out_dir}/inbox/*", topic.schema, whole_parts)
+        server.serve(inbox, whole_parts)
     return server.history.read().select(
         "topic_offset", LABEL, F.col("model_version").alias("model_used"), "probability"
     )
 
 
-def _ensure_version(registry: ModelRegistry, version: str, leads: DataFrame) -> None:
-    if not registry.has(version):
-        registry.add(version, fit_model(leads))
+def _decoded(messages: DataFrame) -> DataFrame:
+    """A decoded batch. Only rejected messages keep their raw `payload`."""
+    decoded = decode_messages(spread(messages, "topic_offset"))
+    return decoded.withColumn("payload", F.when(~_is_ok(), F.col("payload")))
+
+
+def _is_ok() -> Column:
+    return F.col("status") == "ok"
 
 
 def _quarantine(spark: SparkSession, out_dir: str) -> DailyLog:

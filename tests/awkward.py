@@ -15,7 +15,8 @@ NAN, INF = float("nan"), float("inf")
 
 # The last two sort one way by code point and the other way in UTF-16.
 TOWNS = ["Alder", "alder", " Alder", "Bé", "Bé", "Select", "ﬁeld", "\U0001f3e0"]
-ODD_TEXT = [None, "", " ", "a, b", 'say "hi"', "back\\slash\\", "two\nlines", "__unknown", "#1", "null"]
+ODD_TEXT = [None, "", " ", "a, b", 'say "hi"', "back\\slash\\", "two\nlines"]
+ODD_TEXT += ["__unknown", "#1", "null"]
 PROSPECTS = [None, "", "p1 ", "P1", "ﬁ", "\U0001f3e0", *(f"p{i}" for i in range(70))]
 SCORES = [None, NAN, INF, -0.1, 1.5, 0.0, -0.0, 1.0, 0.5, 0.7, 0.07, 0.29, 0.57, 0.9, 0.9, 0.9]
 ANSWERS = [None, "No", "No", "Yes", " yES ", "yes please"]
@@ -24,9 +25,11 @@ ANSWERS = [None, "No", "No", "Yes", " yES ", "yes please"]
 WHOLE_CELLS = ["", " 7 ", "\t+3", "007", "-0", '"12"', '" 5"', '""', "1.0", "n/a", '"1,240"', "1e3"]
 WHOLE_CELLS += ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "٣", "1_0"]
 REAL_CELLS = ["", "NaN", "nan", "Infinity", "1.5e1", "-.5", "2.", "+1E-2", "4d", "0x1p3", ".", "1e"]
-TEXT_CELLS = ["", '""', '" "', "  padded\t", ' "a, b" ', '" kept "', "back\\", '"end\\"', "#x", "Bé"]
+TEXT_CELLS = ["", '""', '" "', "  padded\t", ' "a, b" ', '" kept "', "back\\", '"end\\"']
+TEXT_CELLS += ["#x", "Bé"]
 PAYLOADS = [None, "", " ", "{}", " {} ", "null", "7", '"text"', "[]", "[{}]", "{", '{"city": "Al']
-PAYLOADS += ["{} x", "{}{}", "{},{}", "{}]", "{'city': 'Alder'}", '{"contacted": 01}', '{"city": 1,}']
+PAYLOADS += ["{} x", "{}{}", "{},{}", "{}]"]
+PAYLOADS += ["{'city': 'Alder'}", '{"contacted": 01}', '{"city": 1,}']
 PAYLOADS += ['{"listings_per_session": NaN}', '{"City": "Alder", "app": {"contacted": "x"}}']
 JSON_VALUES = ["null", "0", "-0", "1.0", "1e2", "2.5", '"3"', '"NaN"', "true", "[]", "{}"]
 JSON_VALUES += ["9223372036854775807", "9223372036854775808", "-9223372036854775809"]
@@ -93,7 +96,8 @@ class _Maker:
         return self.rarely(["crawler"], self.pick(PROSPECTS), share=1 / 3)
 
     def time(self):
-        return at(minutes=30 * self.chance.randrange(192), microseconds=self.rarely([1, -1, 1500], 0))
+        half_hours = self.chance.randrange(192)
+        return at(minutes=30 * half_hours, microseconds=self.rarely([1, -1, 1500], 0))
 
     def working(self):
         label = self.pick([0, 0, 1])

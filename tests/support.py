@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -101,16 +102,22 @@ def json_records(folder: Path) -> list[dict]:
 
 @contextmanager
 def crash_in_second_batch(after_writes: int) -> Iterator[None]:
-    """Make a stream fail once its second batch has written to `after_writes` tables."""
-    writes = itertools.count(1)
+    """Make a stream fail once its second batch has written to `after_writes` tables, and no more.
 
-    def failing(write, batch_id_position):
-        def write_then_fail(table, *args, **options):
-            write(table, *args, **options)
-            if args[batch_id_position] == 1 and next(writes) == after_writes:
-                raise ConnectionError("the cluster went away")
+    Writes that would run side by side take turns, so that the later ones are lost in the crash.
+    """
+    writes, turn = itertools.count(1), threading.Lock()
 
-        return write_then_fail
+    def failing(write, batch_id_position):
+        def write_until_the_crash(table, *args, **options):
+            with turn:
+                number = next(writes) if args[batch_id_position] == 1 else 0
+                if number <= after_writes:
+                    write(table, *args, **options)
+                if number >= after_writes:
+                    raise ConnectionError("the cluster went away")
+
+        return write_until_the_crash
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DailyLog, "append", failing(DailyLog.append, 1))

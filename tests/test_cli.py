@@ -23,7 +23,8 @@ def run(spark, monkeypatch, capsys):
 def test_prepare_train_stream_and_monitor(spark, run, tiny_dir, tmp_path):
     model, scores = tmp_path / "model", tmp_path / "scores"
     assert "training:" in run("prepare", unpacked_exports(spark, tiny_dir), tmp_path, "--files", 3)
-    assert "auc" in run("train", tmp_path / "training", model, tmp_path / "metrics.json", "--trees", 5)
+    metrics = tmp_path / "metrics.json"
+    assert "auc" in run("train", tmp_path / "training", model, metrics, "--trees", 5)
     assert set(json_records(tmp_path)[0]) == {"auc", "accuracy", "precision", "recall"}
 
     run("stream", model, tmp_path / "stream", scores, "--catch-up")

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadlight.sources.incremental import DailyKeyedTable, DailyLog, KeyedTable
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, physical_plan
 
 PAIR = "key string, value int"
 EVENT = "id bigint, time timestamp_ntz"
@@ -22,10 +22,24 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
         deletes = chance.sample([None, *"abcde"], 2)
         before = dict(model)
         model = {key: value for key, value in model.items() if key not in deletes} | upserts
-        table.apply(batch_id, frame(spark, PAIR, upserts.items()), frame(spark, "key string", zip(deletes)))
+        removed = frame(spark, "key string", zip(deletes))
+        table.apply(batch_id, frame(spark, PAIR, upserts.items()), removed)
         assert_same_rows(table.read(), model.items())
         assert_same_rows(table.read(before=batch_id), before.items())
-    assert sorted(path.name for path in tmp_path.glob("snapshots/*")) == ["batch_id=3", "batch_id=6"]
+        wanted = frame(spark, "key string", [(None,), ("a",), ("absent",)])
+        assert_same_rows(table.rows_of(wanted), [(k, model[k]) for k in (None, "a") if k in model])
+    assert {path.name for path in tmp_path.glob("snapshots/*")} == {"batch_id=3", "batch_id=6"}
+
+
+def test_a_small_batch_picks_its_keys_before_the_stored_rows_are_shuffled(
+    spark, as_if_large, tmp_path
+):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    for batch_id in (0, 1):
+        table.apply(batch_id, frame(spark, PAIR, [("a", batch_id), ("b", batch_id)]))
+    picked = table.rows_of(frame(spark, PAIR, [("a", 9)]))
+    assert "SortMergeJoin" not in physical_plan(picked)
+    assert_same_rows(picked, [("a", 1)])
 
 
 def test_compaction_leaves_the_folders_of_earlier_runs(spark, tmp_path):
@@ -77,3 +91,6 @@ def test_daily_keyed_table_applies_deletes_before_upserts(spark, tmp_path):
     table.apply(1, frame(spark, schema, [(1, at(), "new")]), deletes=frame(spark, schema, old[:2]))
     assert_same_rows(table.read(), [(1, at(), "new"), old[2]])
     assert_same_rows(table.read(before=1), old)
+    wanted = frame(spark, "id bigint", [(1,), (2,)])
+    assert_same_rows(table.rows_of(wanted, table.days(), before=2), [(1, at(), "new")])
+    assert_same_rows(table.rows_of(wanted, table.days()[1:], before=1), [old[1]])

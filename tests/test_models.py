@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from leadlight.models.features import (
     slot_names,
 )
 from leadlight.models.registry import ModelRegistry
-from leadlight.models.scoring import load_model, save_model, score
-from leadlight.models.training import fit_model
+from leadlight.models.scoring import load_model, save_model, score, score_with_each
+from leadlight.models.training import fit_model, fit_models, forest, logistic_regression
 from leadlight.operators.encoding import NoUsableValues
 from leadlight.operators.metrics import evaluate
 from leadlight.plans.features.encodings import assemble_features
@@ -62,7 +63,7 @@ def test_vector_layout_imputation_and_unseen_values(few_leads):
         few_leads(
             {"total_visits": 9, "browse_time": -1, "city": "b"},
             {"total_visits": 10, "browse_time": -2, "listings_per_session": 2.0, "city": "a"},
-            {"total_visits": -99, "browse_time": None, "listings_per_session": math.inf, "city": ""},
+            dict(total_visits=-99, browse_time=None, listings_per_session=math.inf, city=""),
         )
     )
     arriving = few_leads(
@@ -71,7 +72,8 @@ def test_vector_layout_imputation_and_unseen_values(few_leads):
         {"total_visits": 300, "city": ""},
     )
     assert slot_names(features)[3:] == [("city", "a"), ("city", "b")]
-    assert vectors(features, arriving).tolist() == [[0, -1, 1.5, 0, 1], [1, 1, 1, 0, 0], [8, 1, 1, 0, 0]]
+    expected = [[0, -1, 1.5, 0, 1], [1, 1, 1, 0, 0], [8, 1, 1, 0, 0]]
+    assert vectors(features, arriving).tolist() == expected
 
 
 def test_a_numeric_feature_without_values_is_named(few_leads):
@@ -114,7 +116,8 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(leads, dropped):
 def test_copies_without_ids_all_count_in_a_fit(spark, few_leads):
     copies = F.when(F.col("contacted") == 1, 25_000).otherwise(5_000)
     leads = few_leads({"contacted": 0}, {"contacted": 1})
-    rows = leads.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("record_id", "copy")
+    repeated = leads.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    rows = repeated.drop("record_id", "copy")
     assert scores(fit_model(rows), leads)[0] == pytest.approx(25 / 30, abs=0.01)
 
 
@@ -149,6 +152,21 @@ def test_saving_replaces_a_model_but_nothing_else(spark, leads, model, tmp_path)
         save_model(spark, model, str(tmp_path))
 
 
+def test_saved_models_are_in_sparks_own_format(spark, leads, model, tmp_path):
+    ours, sparks = str(tmp_path / "ours"), str(tmp_path / "sparks")
+    save_model(spark, model, ours)
+    PipelineModel.load(ours).save(sparks)
+    assert scores(load_model(sparks), leads) == scores(model, leads)
+
+
+def test_models_score_together_as_they_do_alone(leads, model):
+    small, linear = fit_models(leads, [forest(3, 2), logistic_regression()], FeatureSpec(("city",)))
+    models = {"small": small, "linear": linear, "other_features": model}
+    scored = score_with_each(models, leads).select("record_id", *models).collect()
+    for name, member in models.items():
+        assert {row.record_id: row[name] for row in scored} == scores(member, leads)
+
+
 @pytest.mark.parametrize("warehouse", ["sample_dir", "awkward_dir"])
 def test_logistic_regression_reaches_the_optimum_that_newtons_method_finds(
     spark, request, warehouse, tmp_path

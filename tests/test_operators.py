@@ -1,6 +1,7 @@
 """The skew-safe operators give what brute force gives, and spread hot keys over tasks."""
 
 import random
+from bisect import bisect_right
 from datetime import datetime
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from leadlight.functions import times
 from leadlight.operators import joins
 from leadlight.operators.asof import as_of
+from leadlight.operators.blocks import Blocks
 from leadlight.operators.metrics import approx_auc, evaluate
 from leadlight.operators.quantiles import covering_value, quantile, ranked_values
 from leadlight.operators.rows import latest_per_key
@@ -30,6 +32,14 @@ def largest_partition(rows):
     return max(map(partitions.count, set(partitions))) / len(partitions)
 
 
+def test_a_rows_block_is_the_number_of_cuts_up_to_it_and_no_cut_travels_twice(spark):
+    rows = spark.range(3000)
+    blocks = Blocks.of(rows, [], ["id"])
+    cuts = sorted(cut.id for level in blocks.levels.collect() for cut in level.cuts)
+    assert 64 < blocks.n_cuts == len(cuts) == len(set(cuts)) <= 256
+    assert_same_rows(blocks.assign(rows), [(i, bisect_right(cuts, i)) for i in range(3000)])
+
+
 def test_running_aggregates_carry_over_block_borders(spark):
     chance = random.Random(2)
     rows = [
@@ -92,7 +102,11 @@ def test_auc_equals_counting_all_pairs(spark):
 
 @pytest.mark.parametrize(
     "score",
-    ["rand(1) + contacted / 3", "1e-12 * (rand(1) + contacted / 3)", "round(rand(1) + contacted / 3)"],
+    [
+        "rand(1) + contacted / 3",
+        "1e-12 * (rand(1) + contacted / 3)",
+        "round(rand(1) + contacted / 3)",
+    ],
 )
 def test_approximate_auc_is_close_however_the_scores_crowd(spark, score):
     scored = (
@@ -110,8 +124,8 @@ def test_approximate_auc_is_close_however_the_scores_crowd(spark, score):
 def test_as_of_equals_filtering_all_pairs(spark, forward):
     chance = random.Random(5)
     probes, events = (
-        [(key, chance.choice([None, *range(12)]), i) for i, key in enumerate(skewed_keys(200, seed))]
-        for seed in (6, 7)
+        [(key, chance.choice([None, *range(12)]), i) for i, key in enumerate(keys)]
+        for keys in (skewed_keys(200, seed=6), skewed_keys(200, seed=7))
     )
     result = as_of(
         frame(spark, "key string, asked int, probe_id int", probes),
@@ -137,7 +151,7 @@ def test_as_of_equals_filtering_all_pairs(spark, forward):
 
 
 def test_salting_spreads_a_hot_key_and_loses_no_row(spark):
-    facts = spark.range(3000).selectExpr("CASE id % 10 WHEN 0 THEN string(id) ELSE 'hot' END key", "id")
+    facts = spark.range(3000).selectExpr("if(id % 10 = 0, string(id), 'hot') AS key", "id")
     dimension = frame(spark, "key string, name string", [("hot", "H"), ("10", "T"), (None, "N")])
     salted = joins.salted_lookup(facts, dimension, ["key"])
     plain = facts.join(dimension, "key", "left")
@@ -156,12 +170,24 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
     assert_same_rows(large, small)
 
 
+def test_a_side_that_measures_large_is_shuffled_instead_of_broadcast(spark):
+    stored, batch = spark.range(1000), spark.range(100)
+    small, large = (joins.broadcast_if_small(batch, max_bytes) for max_bytes in (10_000, 100))
+    assert "BroadcastHashJoin" in physical_plan(stored.join(small, "id"))
+    assert "BroadcastHashJoin" not in physical_plan(stored.join(large, "id"))
+
+
 def test_periods_include_their_start_and_exclude_their_end(spark):
-    rows = frame(spark, "time timestamp_ntz", [(at(hours=h),) for h in (-1, 0, 30, 9000)] + [(None,)])
+    moments = [at(hours=hours) for hours in (-1, 0, 30, 9000)]
+    rows = frame(spark, "time timestamp_ntz", zip([*moments, None]))
     periods = frame(
         spark,
         "name string, period_start timestamp_ntz, period_end timestamp_ntz",
-        [("first", at(), at(hours=30)), ("open", at(hours=30), None), ("future", at(days=999), None)],
+        [
+            ("first", at(), at(hours=30)),
+            ("open", at(hours=30), None),
+            ("future", at(days=999), None),
+        ],
     )
     assert_same_rows(
         joins.join_periods(rows, "time", periods),
@@ -170,14 +196,17 @@ def test_periods_include_their_start_and_exclude_their_end(spark):
 
 
 def test_latest_row_treats_a_null_time_as_earliest_and_keeps_its_own_nulls(spark):
-    rows = [("a", None, 9, "late id"), ("a", 1, 1, "older"), ("a", 1, 2, None), (None, None, 3, "x")]
-    latest = latest_per_key(frame(spark, "k string, t int, id int, v string", rows), ["k"], ["t", "id"])
+    rows = [("a", None, 9, "late id"), ("a", 1, 1, "old"), ("a", 1, 2, None), (None, None, 3, "x")]
+    table = frame(spark, "k string, t int, id int, v string", rows)
+    latest = latest_per_key(table, ["k"], ["t", "id"])
     assert_same_rows(latest, [rows[2], rows[3]])
 
 
 def test_times_are_not_shifted_by_the_sessions_daylight_saving_gap(spark):
     before, in_gap = datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 9, 2, 47, 10, 250_000)
     result = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(before, in_gap)]).select(
-        times.minute_of("b"), times.minute_of("b", 30), times.seconds_between(F.col("a"), F.col("b"))
+        times.minute_of("b"),
+        times.minute_of("b", 30),
+        times.seconds_between(F.col("a"), F.col("b")),
     )
-    assert tuple(result.first()) == (datetime(2025, 3, 9, 2, 47), datetime(2025, 3, 9, 2, 30), 4630.25)
+    assert_same_rows(result, [(datetime(2025, 3, 9, 2, 47), datetime(2025, 3, 9, 2, 30), 4630.25)])

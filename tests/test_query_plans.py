@@ -47,7 +47,8 @@ def test_a_prospects_scores_are_reduced_before_the_shuffle(spark, tiny_dir):
 
 
 def test_call_lists_are_cut_before_the_shuffle_by_city(spark, tiny_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(top_leads_per_city(spark, tiny_dir)))
+    plan = physical_plan(top_leads_per_city(spark, tiny_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize("job", [describe_numeric, champion_challenger])

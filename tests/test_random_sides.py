@@ -33,18 +33,20 @@ def test_split_keeps_prospects_whole_and_meets_its_shares(spark, sample_dir):
     for side, share in {"fit": 0.56, "holdout": 0.14, "stream": 0.3}.items():
         assert_share(counts[side], len(units), share)
     assert "Exchange" not in physical_plan(split)
-    assert_same_rows(split_counts(spark, sample_dir).select("side", "n"), Counter(r.side for r in rows).items())
+    sizes = split_counts(spark, sample_dir).select("side", "n")
+    assert_same_rows(sizes, Counter(row.side for row in rows).items())
 
 
 def test_a_side_depends_on_nothing_but_the_unit_and_the_seed(spark, awkward, awkward_dir, tmp_path):
-    some = [{"record_id": r["record_id"], "prospect_id": r["prospect_id"]} for r in awkward["leads"][::-3]]
+    ids = ("record_id", "prospect_id")
+    some = [{name: lead[name] for name in ids} for lead in awkward["leads"][::-3]]
     everything = set(split_leads(spark, awkward_dir).collect())
     assert set(split_leads(spark, deliver(tmp_path, leads=some)).collect()) < everything
     assert set(split_leads(spark, awkward_dir, seed=1).collect()) != everything
 
 
 def test_holdout_share_holds_when_one_prospect_owns_every_row(spark):
-    leads = spark.range(5000).select(F.col("id").alias("record_id"), F.lit("p").alias("prospect_id"))
+    leads = spark.range(5000).selectExpr("id AS record_id", "'p' AS prospect_id")
     assert_share(leads.where(is_held_out(leads)).count(), 5000, 0.2)
 
 
@@ -72,7 +74,8 @@ def test_preparation_gives_the_same_sides_in_another_layout(spark, awkward, awkw
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     prospects = [f"p{i}" for i in range(3000)]
-    feed = [{"message_id": i, "prospect_id": name} for i, name in enumerate([None, "p0", *prospects])]
+    senders = [None, "p0", *prospects]
+    feed = [{"message_id": i, "prospect_id": name} for i, name in enumerate(senders)]
     leads = [{"record_id": i, "prospect_id": name} for i, name in enumerate(prospects)]
     return deliver(tmp_path_factory.mktemp("crowd"), leads=leads, lead_feed=feed + feed[:9])
 
@@ -92,5 +95,6 @@ def test_canary_arms_grow_step_by_step_and_nobody_switches_back(spark, crowd_dir
 def test_canary_arms_are_unrelated_to_the_split(spark, crowd_dir):
     arms = canary_assignment(spark, crowd_dir, steps=[25])
     sides = split_leads(spark, crowd_dir).join(arms, "prospect_id").groupBy("side")
-    for _, challengers, total in sides.agg(F.expr("count_if(arm = 'challenger')"), F.count("*")).collect():
+    counts = sides.agg(F.expr("count_if(arm = 'challenger')"), F.count("*"))
+    for _, challengers, total in counts.collect():
         assert_share(challengers, total, 0.25)

@@ -22,7 +22,8 @@ def test_gradient_equals_finite_differences():
         return -np.mean(importance * np.log(np.where(labels == 1, p, 1 - p)))
 
     numeric = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(lstm.gradient(weights, tokens, labels, importance), numeric, atol=1e-8)
+    analytic = lstm.gradient(weights, tokens, labels, importance)
+    np.testing.assert_allclose(analytic, numeric, atol=1e-8)
 
 
 def test_padding_does_not_change_a_prediction():
@@ -36,7 +37,7 @@ def test_a_long_history_is_cut_into_ordered_segments_without_loss(spark, as_if_l
     schema = "prospect_id string, event_time timestamp_ntz, event_id bigint, activity string"
     assert_same_rows(
         action_segments(frame(spark, schema, events), length=4),
-        [("p", 0, ["0", "1", "2", None], 0.4), ("p", 1, list("4567"), 0.4), ("p", 2, ["8", "9"], 0.2)],
+        [("p", 0, [*"012", None], 0.4), ("p", 1, [*"4567"], 0.4), ("p", 2, [*"89"], 0.2)],
     )
 
 
@@ -48,12 +49,18 @@ def test_the_model_learns_what_only_the_order_reveals(spark, tmp_path):
         contacted = int(actions.index("saved") < actions.index("toured"))
         leads.append({"record_id": number, "prospect_id": f"p{number}", "contacted": contacted})
         activity += [
-            {"event_id": 5 * number + i, "prospect_id": f"p{number}", "activity": action, "event_time": at(minutes=i)}
+            {
+                "event_id": 5 * number + i,
+                "prospect_id": f"p{number}",
+                "activity": action,
+                "event_time": at(minutes=i),
+            }
             for i, action in enumerate(actions)
         ]
     data_dir = deliver(tmp_path / "data", leads=leads, site_activity=activity)
     scored = sequence_model_scores(spark, data_dir, str(tmp_path))
-    assert pairwise_auc(scored.where("side = 'holdout'").select("probability", "contacted").collect()) > 0.95
+    holdout = scored.where("side = 'holdout'").select("probability", "contacted")
+    assert pairwise_auc(holdout.collect()) > 0.95
 
     reloaded = SequenceModel.load(spark, str(tmp_path / "model.json"))
     again = reloaded.score(action_segments(read_table(spark, data_dir, "site_activity")))

@@ -51,25 +51,29 @@ def test_every_data_line_lands_in_exactly_one_of_table_and_quarantine(
     quarantined = pq.read_table(tmp_path / "quarantine").to_pylist()
     lines = {row["line_id"]: row for row in awkward["lead_csv_lines"]}
     assert accepted.schema.names == ["line_id", *FIELD_TYPES]
-    assert sorted(accepted["line_id"].to_pylist() + [row["line_id"] for row in quarantined]) == sorted(
+    landed = accepted["line_id"].to_pylist() + [row["line_id"] for row in quarantined]
+    assert sorted(landed) == sorted(
         line_id for line_id, row in lines.items() if row["line_no"] > 1 and row["line"].strip()
     )
     assert all(lines[row["line_id"]].items() <= row.items() for row in quarantined)
 
 
 def test_csv_round_trip_keeps_difficult_text(spark, tmp_path):
-    texts = [" pad ", "\t", '"', '""', '\\"', "a\\", "\n", "a\r\nb", "cr\r", "#x", ",", "é" * 50_000]
-    rows = frame(spark, "first string, last string", [(text, text) for text in texts]).repartition(3)
+    texts = [" pad ", "\t", '"', '""', '\\"', "a\\", "\n", "a\r\nb", "cr\r", "#x", ","]
+    pairs = [(text, text) for text in (*texts, "é" * 50_000)]
+    rows = frame(spark, "first string, last string", pairs).repartition(3)
     csv_files.write_csv(rows, str(tmp_path / "out"))
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema), rows)
-    assert {file.read_text().split("\n")[0] for file in tmp_path.glob("out/*.csv")} == {"first,last"}
+    headers = {file.read_text().split("\n")[0] for file in tmp_path.glob("out/*.csv")}
+    assert headers == {"first,last"}
 
 
 @pytest.mark.parametrize(
     ("status", "payloads"),
     [
         # Made-up payloads, damaged on purpose.
-        ("unreadable", [None, "", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{},1]", '{"a": NaN}']),
+        ("unreadable", [None, "", "[{}]", "{", "null", "7", '"{}"', '{"a": NaN}']),
+        ("unreadable", ["{} x", "{}{}", "{},{}", "{}]", "{},1]"]),
         ("mistyped", ['{"contacted": "1"}', '{"contacted": 1.0}', '{"browse_time": 1e2}']),
         ("mistyped", ['{"lead_number": 9223372036854775808}', '{"listings_per_session": "NaN"}']),
         ("ok", ["{}", " {}\n", '{"contacted": null}', '{"listings_per_session": 3, "x": [true]}']),

@@ -26,9 +26,11 @@ def test_backfill_changes_only_labels_and_only_once(spark, awkward_dir, tmp_path
     labels = lead_updates.backfill_contact_labels(spark, awkward_dir, str(tmp_path))
     lead_updates.backfill_contact_labels(spark, awkward_dir, str(tmp_path))
     stored = lead_updates.relabelled_leads(spark, str(tmp_path)).read()
-    assert_same_rows(stored.drop("contacted"), read_table(spark, awkward_dir, "leads").drop("contacted"))
-    assert_same_rows(stored.select("record_id", "contacted"), labels.select("record_id", "contacted"))
-    assert pq.read_table(tmp_path / "leads" / "changes").num_rows == 0
+    leads = read_table(spark, awkward_dir, "leads")
+    assert_same_rows(stored.drop("contacted"), leads.drop("contacted"))
+    assert_same_rows(*(rows.select("record_id", "contacted") for rows in (stored, labels)))
+    rewritten = pq.read_table(tmp_path / "leads" / "changes")["record_id"].to_pylist()
+    assert_same_rows(zip(rewritten), labels.where("changed").select("record_id"))
 
 
 def test_warehouse_resumes_after_a_failure_and_ignores_a_repeated_increment(
@@ -131,7 +133,9 @@ def test_the_gate_is_strict_at_both_thresholds_and_alerts_unless_it_deploys(spar
     ("new_contacts", "after_deploy", "at_canary"),
     [(63, "complete", "continue"), (62, "rollback", "continue"), (50, "rollback", "rollback")],
 )
-def test_falling_conversion_calls_for_a_rollback(spark, tmp_path, new_contacts, after_deploy, at_canary):
+def test_falling_conversion_calls_for_a_rollback(
+    spark, tmp_path, new_contacts, after_deploy, at_canary
+):
     attempts = [
         {
             "score_id": hour * 1000 + i,
@@ -147,7 +151,7 @@ def test_falling_conversion_calls_for_a_rollback(spark, tmp_path, new_contacts,
     ]
 
     def decision(check, stage, hour):
-        release = {"release_id": 1, "model_version": "new", "stage": stage, "started_at": at(hours=hour)}
+        release = dict(release_id=1, model_version="new", stage=stage, started_at=at(hours=hour))
         data_dir = deliver(tmp_path / stage, score_log=attempts, model_releases=[release])
         return check(spark, data_dir).first().decision
 

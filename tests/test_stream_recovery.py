@@ -33,7 +33,9 @@ WRITES = {
 @pytest.mark.parametrize(
     ("job", "n_writes"), [(job, n + 1) for job, writes in WRITES.items() for n in range(writes)]
 )
-def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, job, n_writes):
+def test_a_crash_after_any_write_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, job, n_writes
+):
     with crash_in_second_batch(after_writes=n_writes):
         job(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path), FILE_BY_FILE), job, awkward_dir)
@@ -68,7 +70,8 @@ def test_late_events_extend_and_join_visits_across_midnight(spark, tmp_path):
             }
             for minute, listing in events
         ]
-        table = activity.stream_visits(spark, deliver(tmp_path, site_activity=rows), f"{tmp_path}/out")
+        data_dir = deliver(tmp_path, site_activity=rows)
+        table = activity.stream_visits(spark, data_dir, f"{tmp_path}/out")
         return table.drop("prospect_id", "browse_seconds")
 
     def visit(start, end, n_events, n_listings):
@@ -102,7 +105,7 @@ def test_a_conversion_is_found_whichever_side_comes_first(spark, tmp_path):
         data_dir = deliver(
             tmp_path,
             score_log=[hot | {"score_id": h, "received_at": at(hours=h)} for h in score_hours],
-            agent_contacts=[{"prospect_id": "p", "contacted_at": at(hours=h)} for h in contact_hours],
+            agent_contacts=[dict(prospect_id="p", contacted_at=at(hours=h)) for h in contact_hours],
         )
         table = conversions.stream_hot_lead_conversions(spark, data_dir, f"{tmp_path}/out")
         return dict(table.select("score_id", "first_contact_at").collect())

@@ -2,12 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from leadlight.functions.scores import is_labelled
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.scoring import load_model, score, score_with_each
 from leadlight.models.training import fit_model
 from leadlight.operators.leads import is_held_out
+from leadlight.plans.rollout.canary import canary_assignment
 from leadlight.sources.tables import read_table
 from leadlight.sources.topic import decode_messages
 from leadlight.streaming import end_to_end, published, runner, scoring, serving
@@ -69,6 +71,37 @@ def test_shadow_scores_are_each_models_batch_scores_after_a_crash(spark, awkward
     assert_same_rows(streamed, batch.selectExpr("message_id", "contacted", *models, *verdict))
 
 
+def test_each_message_is_scored_once_by_its_arm_as_traffic_rises(spark, awkward, tmp_path):
+    feed, out = awkward["lead_feed"], str(tmp_path / "out")
+    data_dir = deliver(tmp_path, leads=awkward["leads"], lead_feed=feed[:120])
+    scoring.stream_canary_scoring(spark, data_dir, out)
+    deliver(tmp_path, lead_feed=feed[120:])
+    streamed = scoring.stream_canary_scoring(spark, data_dir, out, traffic_pct=50)
+
+    arms = {row[:2]: row.arm for row in canary_assignment(spark, data_dir).collect()}
+    models = ModelRegistry(spark, f"{out}/models").load_all(["champion", "challenger"])
+    batch = score_with_each(models, read_table(spark, data_dir, "lead_feed"))
+    messages, expected = {row.message_id: row for row in batch.collect()}, []
+    for position, message in enumerate(feed):
+        row, pct = messages[message["message_id"]], 10 if position < 120 else 50
+        arm = "champion" if row.prospect_id is None else arms[row.prospect_id, pct]
+        priority = "high" if row[arm] > 0.7 else "regular"
+        expected.append((row.message_id, pct, arm, row[arm], priority))
+    assert_same_rows(streamed.drop("prospect_id", "contacted"), expected)
+    assert len({outcome[1:3] for outcome in expected}) == 4
+
+
+def test_a_failing_stream_stops_the_one_that_runs_beside_it(spark):
+    def fail(batch, batch_id):
+        raise ConnectionError("the sink went away")
+
+    ticks = spark.readStream.format("rate").load()
+    endless = ticks.writeStream.format("noop").trigger(processingTime="1 hour").start()
+    with pytest.raises(StreamingQueryException, match="the sink went away"):
+        runner.wait_for(endless, ticks.writeStream.foreachBatch(fail).start())
+    assert not endless.isActive
+
+
 def test_replay_scores_the_holdout_and_stops_only_its_own_stream(spark, sample_dir, capsys):
     bystander = spark.readStream.format("rate").load().writeStream.format("noop")
     bystander.queryName("bystander").trigger(processingTime="1 hour").start()
@@ -109,7 +142,8 @@ def test_serving_survives_a_stop_between_history_and_hot_table(spark, awkward_di
     assert_same_rows(served, expected)
 
     rejected = batch.where("status <> 'ok'").select("topic_offset", "status", "payload")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select(*rejected.columns), rejected)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_same_rows(quarantine.select(*rejected.columns), rejected)
     records = json_records(tmp_path / "batches")
     assert [record["batch_id"] for record in records] == [0, 1, 2]
     assert sum(record["n_rows"] for record in records) == len(expected)
@@ -138,7 +172,8 @@ def test_a_replayed_batch_keeps_its_model_though_another_was_deployed(spark, awk
 
 def test_the_model_is_swapped_once_and_no_message_is_lost(spark, sample_dir, tmp_path):
     rows = serving.stream_model_swap(spark, sample_dir, str(tmp_path)).collect()
-    old, new = ([row.topic_offset for row in rows if row.model_used == used] for used in ("old", "new"))
+    old = [row.topic_offset for row in rows if row.model_used == "old"]
+    new = [row.topic_offset for row in rows if row.model_used == "new"]
     assert max(old) < min(new)
     assert pairwise_auc((row.probability, row.contacted) for row in rows) >= 0.85
 
@@ -160,7 +195,8 @@ def test_an_answer_taken_midway_is_part_of_the_final_one(spark, awkward_dir, tmp
     with crash_in_second_batch(after_writes=1):
         published.monitor_scored_leads(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
     midway = published.query_scored_leads(spark.newSession(), str(tmp_path)).collect()
-    final = published.monitor_scored_leads(spark, awkward_dir, str(tmp_path), FILE_BY_FILE).collect()
+    drained = published.monitor_scored_leads(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
+    final = drained.collect()
     assert 0 < len(midway) < len(final)
     assert all(row in final for row in midway)
 

@@ -156,7 +156,8 @@ def test_cross_validation_saves_the_best_setting(spark, sample_dir, tmp_path):
 
 def test_cross_validation_prefers_the_smallest_of_equal_forests(spark, tmp_path):
     data_dir = deliver(tmp_path, leads=separable_leads(0))
-    rows = experiments.cross_validate_forest(spark, data_dir, tree_counts=(9, 5), depths=(3, 2)).collect()
+    tuned = experiments.cross_validate_forest(spark, data_dir, tree_counts=(9, 5), depths=(3, 2))
+    rows = tuned.collect()
     assert {row.mean_auc for row in rows} == {1.0}
     assert [row[:3] for row in rows if row.best] == [(5, 2, 60)]
 
@@ -164,11 +165,11 @@ def test_cross_validation_prefers_the_smallest_of_equal_forests(spark, tmp_path)
 def test_feature_sets_differ_in_width_as_described(spark, sample_dir):
     def width(*columns):
         labelled = "FROM leads WHERE contacted IN (0, 1)"
-        return 3 + sum(
-            count(sample_dir, f"(SELECT DISTINCT {name} {labelled} AND {name} <> '')") for name in columns
-        )
+        labels = (f"(SELECT DISTINCT {name} {labelled} AND {name} <> '')" for name in columns)
+        return 3 + sum(count(sample_dir, distinct) for distinct in labels)
 
-    rows = {row.variant: row for row in experiments.compare_feature_sets(spark, sample_dir).collect()}
+    compared = experiments.compare_feature_sets(spark, sample_dir)
+    rows = {row.variant: row for row in compared.collect()}
     shared = ("capture_channel", "referral_source", "last_action", "status_tag")
     filled = ("coalesce(referral_source, 'Unknown')", "coalesce(status_tag, 'No Status')")
     assert {name: row.width for name, row in rows.items()} == {
@@ -180,9 +181,33 @@ def test_feature_sets_differ_in_width_as_described(spark, sample_dir):
         assert row.auc >= 0.85 and row.auc_change == row.auc - rows["all"].auc
 
 
+def test_unfamiliar_leads_are_judged_apart_from_familiar_ones(spark, tmp_path):
+    usual = {"city": "Alder", "capture_channel": "form"}
+    groups = [
+        separable_leads(1, n=10, **usual),
+        separable_leads(2, n=6, city="", capture_channel=None, listings_per_session=float("nan")),
+        separable_leads(3, n=8, flipped=True, city="alder", capture_channel="form"),
+        separable_leads(4, n=4, city="Alder", capture_channel="chat", total_visits=2),
+        separable_leads(5, n=1, **usual, total_visits=-1),
+        separable_leads(6, n=3, city="Newtown", contacted=None),
+    ]
+    feed = [lead | {"message_id": lead["record_id"]} for group in groups for lead in group]
+    data_dir = deliver(tmp_path, leads=separable_leads(0, **usual), lead_feed=feed + feed[:5])
+    assert_same_rows(
+        experiments.unfamiliar_lead_performance(spark, data_dir),
+        [
+            ("familiar", 16, 0.5, 1.0, 1.0),
+            ("new_city", 8, 0.5, 0.0, 0.0),
+            ("new_channel", 4, 0.5, 1.0, 1.0),
+            ("unusual_browsing", 5, 0.4, 1.0, 1.0),
+        ],
+    )
+
+
 def test_backtest_shows_a_stale_model_failing_when_behaviour_flips(spark, tmp_path):
     march, april, may, july, august = 0, 31, 61, 122, 153
-    leads = separable_leads(march, n=40) + separable_leads(july, contacted=0) + separable_leads(august)
+    leads = separable_leads(march, n=40)
+    leads += separable_leads(july, contacted=0) + separable_leads(august)
     leads += separable_leads(april, flipped=True) + separable_leads(may, n=20, flipped=True)
     assert_same_rows(
         experiments.monthly_retrain_backtest(spark, deliver(tmp_path, leads=leads)),
