@@ -1,27 +1,22 @@
-"""The feature stages of the contact model: impute, bucketize, index, one-hot encode, assemble.
+"""The feature stages of the contact model: impute, bucketize, one-hot encode, assemble.
 
 The vector holds the visits bucket, browsing time and listings per session, then one block per
-categorical feature. All stages are Spark's own, so a saved model loads without this package. They
-are fitted in two passes, however many features there are.
+categorical feature, most frequent label first. All blocks come from a single vocabulary of
+`feature=label` terms. The vectors are those of an indexer and an encoder per feature, but one plain
+aggregation learns them, and it fetches a bounded number of labels. All stages are Spark's own, so a
+saved model loads without this package.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    Bucketizer,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.functions.numeric import approx_distinct
-from leadlight.operators.encoding import checked_means, frequent_labels, imputed_sql, mean_of
+from leadlight.operators.encoding import imputed_sql, label_order, learn_labels, learn_means
+from leadlight.parallel import together
 from leadlight.policy import VISIT_BORDERS
 from leadlight.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -37,7 +32,7 @@ class FeatureSpec:
     `final_action` is left out by default because it largely repeats `last_action`.
     `missing_names` replaces nulls before encoding. `top_labels` keeps only each feature's most
     frequent labels and treats the others as unseen. A model travels to every task with its labels,
-    so a fit refuses more than about `max_labels` of them.
+    so a fit refuses more than `max_labels` of them.
     """
 
     categorical: tuple[str, ...] = tuple(c for c in CATEGORICAL_FEATURES if c != "final_action")
@@ -45,67 +40,72 @@ class FeatureSpec:
     top_labels: int | None = None
     max_labels: int = 50_000
 
+    def label_sql(self, feature: str) -> str:
+        """SQL for the value that a categorical feature is encoded by."""
+        if feature not in self.missing_names:
+            return feature
+        # In hex, nothing in the name can be taken for a quote or a variable.
+        return f"coalesce({feature}, string(X'{self.missing_names[feature].encode().hex()}'))"
+
+    def with_labels(self, rows: DataFrame) -> DataFrame:
+        """`rows` with each categorical feature replaced by the value that it is encoded by."""
+        return rows.withColumns({name: F.expr(self.label_sql(name)) for name in self.categorical})
+
+    def labels_of(self, rows: DataFrame) -> DataFrame:
+        """The labels that get a slot, as `learn_labels` lists them."""
+        return learn_labels(self.with_labels(rows), self.categorical, self.top_labels)
+
 
 DEFAULT_FEATURES = FeatureSpec()
 
 
 def fit_features(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> PipelineModel:
     """Learn means and labels from `rows`. The result adds a `features` vector to any lead rows."""
-    categories = {name: category_sql(rows, name, spec) for name in spec.categorical}
-    statistics = rows.agg(
-        *(mean_of(name).alias(name) for name in NUMERIC_FEATURES),
-        *(approx_distinct(F.expr(sql)).alias(name) for name, sql in categories.items()),
-    ).first()
-    means = checked_means(statistics)
-    if (n_labels := sum(statistics[name] for name in categories)) > spec.max_labels:
-        raise TooManyLabels(f"about {n_labels} category labels; set top_labels to pool rare ones")
-
-    # A feature without any label has no block.
-    encoded = [name for name in categories if statistics[name] > 0]
-    inputs = {name: imputed_sql(name, means) for name in NUMERIC_FEATURES}
-    inputs |= {name: categories[name] for name in encoded}
-    selected = ", ".join(f"{sql} AS {name}_input" for name, sql in inputs.items())
-    labels, indices, blocks = (
-        [f"{name}_{suffix}" for name in encoded] for suffix in ("input", "index", "block")
+    means, vocabulary = together(
+        rows.sparkSession, lambda: learn_means(rows), lambda: _learn_vocabulary(rows, spec)
     )
+    imputed = ", ".join(f"{imputed_sql(name, means)} AS {name}_input" for name in NUMERIC_FEATURES)
+    terms = ", ".join(f"concat('{name}=', {spec.label_sql(name)})" for name in spec.categorical)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {imputed}, array({terms}) AS terms FROM __THIS__"),
         Bucketizer(
             splits=[0, *VISIT_BORDERS, float("inf")],
             inputCol="total_visits_input",
             outputCol="visits_bucket",
         ),
     ]
-    if encoded:
-        # Null, empty and unseen values get the last index, which the encoder turns into zeros.
-        stages.append(StringIndexer(inputCols=labels, outputCols=indices, handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=indices, outputCols=blocks))
-    slots = ["visits_bucket", "browse_time_input", "listings_per_session_input", *blocks]
-    stages.append(VectorAssembler(inputCols=slots, outputCol="features"))
-    return Pipeline(stages=stages).fit(rows)
-
-
-def category_sql(rows: DataFrame, feature: str, spec: FeatureSpec) -> str:
-    """SQL for the label that a categorical feature is encoded by; null if it has none."""
-    sql = feature
-    if feature in spec.missing_names:
-        sql = f"coalesce({sql}, {_literal(spec.missing_names[feature])})"
-    if spec.top_labels is None:
-        return f"nullif({sql}, '')"
-    kept = frequent_labels(rows.select(F.expr(sql).alias(feature)), feature, spec.top_labels)
-    return f"CASE WHEN {sql} IN ({', '.join(['NULL', *map(_literal, kept)])}) THEN {sql} END"
+    slots = ["visits_bucket", "browse_time_input", "listings_per_session_input"]
+    if vocabulary:
+        # Null, empty and unseen values are not in the vocabulary, and so leave their block zero.
+        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot_blocks"))
+        slots.append("one_hot_blocks")
+    return PipelineModel([*stages, VectorAssembler(inputCols=slots, outputCol="features")])
 
 
 def slot_names(model: PipelineModel) -> list[tuple[str, str | None]]:
     """The (feature, label) of each slot of the model's vector. Numeric features have no label."""
-    names: list[tuple[str, str | None]] = [(name, None) for name in NUMERIC_FEATURES]
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            for column, labels in zip(stage.getInputCols(), stage.labelsArray, strict=True):
-                names += [(column.removesuffix("_input"), label) for label in labels]
-    return names
-
-
-def _literal(text: str) -> str:
-    """Any text as an SQL value. In hex, nothing in it can be taken for a quote or a variable."""
-    return f"string(X'{text.encode().hex()}')"
+    encoders = (stage for stage in model.stages if isinstance(stage, CountVectorizerModel))
+    labelled = [tuple(term.split("=", 1)) for encoder in encoders for term in encoder.vocabulary]
+    return [(name, None) for name in NUMERIC_FEATURES] + labelled
+
+
+def typed_features(model: PipelineModel) -> Column:
+    """The `features` column, marked so that trees split buckets and labels as categories."""
+    width = len(slot_names(model))
+    kinds = {
+        "nominal": [{"idx": 0, "num_vals": len(VISIT_BORDERS) + 1}],
+        "binary": [{"idx": slot} for slot in range(len(NUMERIC_FEATURES), width)],
+    }
+    attributes = {"attrs": {kind: slots for kind, slots in kinds.items() if slots}}
+    metadata = {"ml_attr": {**attributes, "num_attrs": width}}
+    return F.col("features").alias("features", metadata=metadata)
+
+
+def _learn_vocabulary(rows: DataFrame, spec: FeatureSpec) -> list[str]:
+    if not spec.categorical:
+        return []
+    block = F.array_position(F.lit(list(spec.categorical)), F.col("feature"))
+    labels = spec.labels_of(rows).orderBy(block, *label_order()).take(spec.max_labels + 1)
+    if len(labels) > spec.max_labels:
+        raise TooManyLabels(f"over {spec.max_labels} labels; set top_labels to pool the rare ones")
+    return [f"{row.feature}={row.label}" for row in labels]

@@ -1,23 +1,24 @@
 """Fitting contact models so that the same rows always give the same model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import is_labelled
-from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features
-from leadlight.parallel import in_parallel
+from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features, typed_features
+from leadlight.parallel import Item, Result, in_parallel, together
 from leadlight.policy import MAX_DEPTH, N_TREES, SEED
 from leadlight.schema import LABEL, NUMERIC_FEATURES
 from leadlight.sources.storage import cached
 
 _SHALLOW_DEPTH = 5
-_ROWS_PER_PARTITION = 500_000
+_MOST_ROWS_FITTED_AT_ONCE = 500_000
+_ROWS_PER_PARTITION = 250_000
 # Smaller tables are still spread over a few cores, as long as each has enough to do.
 _FEW_PARTITIONS, _LEAST_ROWS_PER_PARTITION = 8, 5_000
 # Declaring both classes keeps the probability a pair even if the rows hold only one of them.
@@ -66,27 +67,38 @@ def fit_models(
     rows: DataFrame, learners: Sequence[Pipeline], spec: FeatureSpec = DEFAULT_FEATURES
 ) -> list[PipelineModel]:
     """As `fit_model` for several learners, which share one feature fit and one set of vectors."""
-    labelled = rows.where(is_labelled())
-    features = fit_features(labelled, spec)
+    spark, labelled = rows.sparkSession, rows.where(is_labelled())
+    features, n_rows = together(spark, lambda: fit_features(labelled, spec), labelled.count)
     label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-    arranged = _in_fixed_layout(labelled, [LABEL, *NUMERIC_FEATURES, *spec.categorical])
-    with cached(features.transform(arranged).select(label, "features")) as vectors:
-        fitted = in_parallel(rows.sparkSession, lambda learner: learner.fit(vectors), learners)
+    arranged = _in_fixed_layout(labelled, n_rows, [LABEL, *NUMERIC_FEATURES, *spec.categorical])
+    with cached(features.transform(arranged).select(label, typed_features(features))) as vectors:
+        fitted = run_fits(spark, n_rows, lambda learner: learner.fit(vectors), learners)
     return [PipelineModel(features.stages + model.stages) for model in fitted]
 
 
+def run_fits(
+    spark: SparkSession, n_rows: int, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a fit of up to `n_rows` rows per item: small fits side by side, and large ones in turn.
+
+    A large fit keeps the cores busy on its own, and every running fit caches its rows.
+    """
+    if n_rows > _MOST_ROWS_FITTED_AT_ONCE:
+        return [fit(item) for item in items]
+    return in_parallel(spark, fit, items)
+
+
 def partitions_for(n_rows: int, least_rows: int = _LEAST_ROWS_PER_PARTITION) -> int:
     """A number of partitions that depends on the row count alone, not on files or cluster."""
     few = min(_FEW_PARTITIONS, math.ceil(n_rows / least_rows))
     return max(1, few, math.ceil(n_rows / _ROWS_PER_PARTITION))
 
 
-def _in_fixed_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _in_fixed_layout(rows: DataFrame, n_rows: int, columns: Sequence[str]) -> DataFrame:
     """Arrange rows by content, as a forest's bootstrap depends on where each row lies."""
-    n_partitions = partitions_for(rows.count())
     if "record_id" not in rows.columns:
         rows = _with_content_ids(rows, columns)
-    arranged = rows.select("record_id", *columns).repartition(n_partitions, "record_id")
+    arranged = rows.select("record_id", *columns).repartition(partitions_for(n_rows), "record_id")
     return arranged.sortWithinPartitions("record_id", *columns)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.functions.text import non_empty
@@ -40,16 +40,11 @@ def mean_of(feature: str) -> Column:
 
 
 def learn_means(rows: DataFrame) -> dict[str, int | float]:
-    """The `checked_means` of the numeric features of `rows`."""
-    means = rows.agg(*(mean_of(name).alias(name) for name in NUMERIC_FEATURES))
-    return checked_means(means.first())
-
-
-def checked_means(statistics: Row) -> dict[str, int | float]:
     """Each numeric feature's mean. Raises `NoUsableValues`, naming those that have none."""
-    if lacking := [name for name in NUMERIC_FEATURES if statistics[name] is None]:
+    means = rows.agg(*(mean_of(name).alias(name) for name in NUMERIC_FEATURES)).first().asDict()
+    if lacking := [name for name, mean in means.items() if mean is None]:
         raise NoUsableValues(f"no usable value to take a mean of in: {', '.join(lacking)}")
-    return {name: statistics[name] for name in NUMERIC_FEATURES}
+    return means
 
 
 def imputed_sql(feature: str, means: Mapping[str, int | float]) -> str:
@@ -69,10 +64,18 @@ def label_order() -> list[Column]:
     return [F.col("label").isNull(), -F.col("n"), F.col("label")]
 
 
+def learn_labels(rows: DataFrame, features: Sequence[str], top: int | None = None) -> DataFrame:
+    """`count_labels` without the null label; with `top`, only that many for each feature."""
+    counts = count_labels(rows, features).where(F.col("label").isNotNull())
+    if top is None:
+        return counts
+    return index_labels(counts).where(F.col("label_index") < top).drop("label_index")
+
+
 def frequent_labels(rows: DataFrame, feature: str, n_labels: int) -> list[str]:
     """The first `n_labels` labels of a feature in `label_order`."""
-    counts = count_labels(rows, [feature]).where(F.col("label").isNotNull())
-    return [row.label for row in counts.orderBy(*label_order()).take(n_labels)]
+    ordered = learn_labels(rows, [feature]).orderBy(*label_order())
+    return [row.label for row in ordered.take(n_labels)]
 
 
 def index_labels(counts: DataFrame) -> DataFrame:
@@ -82,13 +85,12 @@ def index_labels(counts: DataFrame) -> DataFrame:
     return ranked.select("feature", label_index, "label", "n")
 
 
-def one_hot(rows: DataFrame, row_id: str, history: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Encode `rows` with the labels of `history`, however many there are.
+def one_hot(rows: DataFrame, row_id: str, labels: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Encode `rows` with the `labels` that `learn_labels` found, however many there are.
 
     Gives one row per `row_id` and `feature`: the vector's `width` and the `hot_slot` that holds
     its 1, which is null for null, empty and unseen values.
     """
-    labels = count_labels(history, features).where(F.col("label").isNotNull())
     vocabulary = index_labels(labels)
     slots = vocabulary.select("feature", F.col("label").alias("value"), "label_index")
     # One row per feature, and so safe to broadcast.

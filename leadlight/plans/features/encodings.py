@@ -9,7 +9,6 @@ from leadlight.models.features import (
     DEFAULT_FEATURES,
     FeatureSpec,
     TooManyLabels,
-    category_sql,
     fit_features,
     slot_names,
 )
@@ -61,8 +60,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode the categories of arriving leads with the labels of the training history."""
     messages = _messages(spark, data_dir, *CATEGORICAL_FEATURES)
-    leads = read_table(spark, data_dir, "leads")
-    return encoding.one_hot(messages, "message_id", leads, CATEGORICAL_FEATURES)
+    labels = encoding.learn_labels(read_table(spark, data_dir, "leads"), CATEGORICAL_FEATURES)
+    return encoding.one_hot(messages, "message_id", labels, CATEGORICAL_FEATURES)
 
 
 def assemble_features(
@@ -121,9 +120,8 @@ def _entries_by_model(messages: DataFrame, leads: DataFrame, spec: FeatureSpec)
 
 
 def _entries_by_join(messages: DataFrame, leads: DataFrame, spec: FeatureSpec) -> DataFrame:
-    categories = {name: F.expr(category_sql(leads, name, spec)) for name in spec.categorical}
-    arriving, history = messages.withColumns(categories), leads.withColumns(categories)
-    one_hot = encoding.one_hot(arriving, "message_id", history, spec.categorical)
+    labels = spec.labels_of(leads)
+    one_hot = encoding.one_hot(spec.with_labels(messages), "message_id", labels, spec.categorical)
     means = encoding.learn_means(leads)
     numbers = {name: F.expr(encoding.imputed_sql(name, means)) for name in NUMERIC_FEATURES}
     numbers["total_visits"] = bin_index(numbers["total_visits"], VISIT_BORDERS)

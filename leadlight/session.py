@@ -9,6 +9,12 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams cut lineage in every batch; Spark removes those files once they are unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch builds the same plans again: keep their generated code, and skip recording the
+    # Python line behind each expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A small batch that touches many days should not write all their files from one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Per-prospect streaming state belongs on disk, and a batch should upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

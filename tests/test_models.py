@@ -5,11 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import is_labelled
+from leadlight.functions.text import non_empty
+from leadlight.models import training
 from leadlight.models.features import (
     DEFAULT_FEATURES,
     FeatureSpec,
@@ -20,10 +23,12 @@ from leadlight.models.features import (
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.scoring import load_model, save_model, score, score_with_each
 from leadlight.models.training import fit_model, fit_models, forest, logistic_regression
-from leadlight.operators.encoding import NoUsableValues
+from leadlight.operators.encoding import NoUsableValues, usable_value
 from leadlight.operators.metrics import evaluate
 from leadlight.plans.features.encodings import assemble_features
 from leadlight.plans.training.batch_scores import logistic_regression_scores
+from leadlight.policy import VISIT_BORDERS
+from leadlight.schema import NUMERIC_FEATURES
 from leadlight.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, deliver
 
@@ -76,13 +81,32 @@ def test_vector_layout_imputation_and_unseen_values(few_leads):
     assert vectors(features, arriving).tolist() == expected
 
 
+def test_vectors_equal_those_of_sparks_imputer_indexers_and_encoders(spark, tiny_dir):
+    numbers, categories = list(NUMERIC_FEATURES), list(DEFAULT_FEATURES.categorical)
+    indices, blocks = ([f"{name}_{kind}" for name in categories] for kind in ("index", "block"))
+    stock = Pipeline(
+        stages=[
+            Imputer(inputCols=numbers, outputCols=numbers),
+            Bucketizer(splits=[0, *VISIT_BORDERS, math.inf], inputCol=numbers[0], outputCol="bin"),
+            StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indices, outputCols=blocks),
+            VectorAssembler(inputCols=["bin", *numbers[1:], *blocks], outputCol="features"),
+        ]
+    )
+    leads, feed = (read_table(spark, tiny_dir, name) for name in ("leads", "lead_feed"))
+    tidy = {name: usable_value(name) for name in numbers}
+    tidy |= {name: non_empty(F.col(name)) for name in categories}
+    expected = vectors(stock.fit(leads.withColumns(tidy)), feed.withColumns(tidy), "message_id")
+    np.testing.assert_allclose(vectors(fit_features(leads), feed, "message_id"), expected)
+
+
 def test_a_numeric_feature_without_values_is_named(few_leads):
     with pytest.raises(NoUsableValues, match="in: total_visits$"):
         fit_features(few_leads({"total_visits": -1}, {"total_visits": None}))
 
 
 def test_too_many_labels_are_refused_unless_rare_ones_are_pooled(few_leads):
-    frequent = "it's ${odd} \\ __THIS__"
+    frequent = "it's = ${odd} \\ __THIS__"
     leads = few_leads(*({"city": city} for city in [frequent, frequent, "a", "b", "c"]))
     spec = FeatureSpec(("city",), max_labels=3)
     with pytest.raises(TooManyLabels):
@@ -96,6 +120,22 @@ def test_vectors_wider_than_a_model_may_be_are_assembled_by_joins(spark, awkward
     assert_matches_sql(wide, assemble_features, awkward_dir)
 
 
+def test_joins_and_model_stages_agree_on_named_nulls_and_pooled_labels(spark, awkward_dir):
+    spec = FeatureSpec(("city", "status_tag"), {"status_tag": "it's ${odd}"}, top_labels=9)
+    by_joins = assemble_features(spark, awkward_dir, spec=replace(spec, max_labels=17))
+    assert_same_rows(by_joins, assemble_features(spark, awkward_dir, spec=spec))
+    assert by_joins.first().width == 3 + 2 * 9
+
+
+def test_large_fits_take_turns_and_give_the_same_models(leads, monkeypatch):
+    learners, numbers_only = [forest(3, 2), forest(2, 3)], FeatureSpec(categorical=())
+    side_by_side = [scores(model, leads) for model in fit_models(leads, learners, numbers_only)]
+    monkeypatch.setattr(training, "_MOST_ROWS_FITTED_AT_ONCE", 10)
+    monkeypatch.delattr(training, "in_parallel")
+    in_turn = [scores(model, leads) for model in fit_models(leads, learners, numbers_only)]
+    assert in_turn == side_by_side
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_without_categories_still_gives_a_probability(few_leads, label):
     leads = few_leads(*[{"contacted": label}] * 20)
