@@ -67,7 +67,7 @@ def fit_features(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Pipel
     imputed = ", ".join(f"{imputed_sql(name, means)} AS {name}_input" for name in NUMERIC_FEATURES)
     terms = ", ".join(f"concat('{name}=', {spec.label_sql(name)})" for name in spec.categorical)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {imputed}, array({terms}) AS terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {imputed}, array({terms}) AS _terms FROM __THIS__"),
         Bucketizer(
             splits=[0, *VISIT_BORDERS, float("inf")],
             inputCol="total_visits_input",
@@ -77,7 +77,7 @@ def fit_features(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Pipel
     slots = ["visits_bucket", "browse_time_input", "listings_per_session_input"]
     if vocabulary:
         # Null, empty and unseen values are not in the vocabulary, and so leave their block zero.
-        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot_blocks"))
+        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "one_hot_blocks"))
         slots.append("one_hot_blocks")
     return PipelineModel([*stages, VectorAssembler(inputCols=slots, outputCol="features")])
 

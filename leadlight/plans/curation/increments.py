@@ -1,22 +1,29 @@
 """Cutting a backlog into increments by time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def time_slices(
-    rows: DataFrame, time: str, n_slices: int, after: str | None = None
+    rows: DataFrame,
+    time: str,
+    n_slices: int,
+    after: str | None = None,
+    overlap: timedelta = timedelta(0),
 ) -> list[tuple[DataFrame, str]]:
     """Cut the rows later than `after` into up to `n_slices` equal spans of `time`, oldest first.
 
     Gives each span's rows and its end, which it includes, in ISO format. The spans are plain range
-    filters, so each reads only its own part of a table that is laid out by time.
+    filters, so each reads only its own part of a table that is laid out by time. The first span
+    also takes in the `overlap` before `after`.
     """
+    later = rows
     if after is not None:
-        rows = rows.where(F.col(time) > _moment(after))
-    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        later = rows.where(F.col(time) > _moment(after))
+        rows = rows.where(F.col(time) > _moment(after) - F.lit(overlap))
+    first, last = later.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     if last is None:
         return []
     first, last = datetime.fromisoformat(first), datetime.fromisoformat(last)

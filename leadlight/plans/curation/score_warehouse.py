@@ -1,10 +1,14 @@
 """The daily score table for analytics, loaded incrementally from the scoring log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import has_score, is_high
 from leadlight.functions.times import day_of
+from leadlight.operators.joins import join_groups
+from leadlight.parallel import together
 from leadlight.plans.curation.increments import time_slices
 from leadlight.sources.incremental import DailyLog, KeyedTable, days_in
 from leadlight.sources.storage import list_names, new_folder, publish_record, read_record
@@ -43,8 +47,12 @@ class ScoreWarehouse:
         attempts = increment.withColumns(
             {"event_day": day_of("event_time"), "score": F.when(has_score(), F.col("score"))}
         )
-        self._attempts.append(attempts, batch_id)
-        touched = self._attempts.read(days_in(attempts, F.col("event_day"))).distinct()
+        days, _ = together(
+            self.spark,
+            lambda: days_in(attempts, F.col("event_day")),
+            lambda: self._attempts.append(attempts, batch_id),
+        )
+        touched = self._attempts.read(days).distinct()
         figures = touched.groupBy(*_KEY).agg(
             F.count("*").alias("n_attempts"),
             F.count_distinct("prospect_id").alias("n_prospects"),
@@ -52,11 +60,17 @@ class ScoreWarehouse:
             F.count_if(is_high(F.col("score"))).alias("n_high"),
             F.avg("score").alias("mean_score"),
         )
-        self._daily.apply(batch_id, figures)
+        revised = join_groups(figures, self._daily.read(), [*_KEY, "n_attempts"], "left_anti")
+        self._daily.apply(batch_id, revised)
+
+    def catch_up(self, log: DataFrame, n_increments: int, overlap: timedelta) -> None:
+        """Load what the log received since the last recorded increment, oldest first.
 
-    def catch_up(self, log: DataFrame, n_increments: int) -> None:
-        """Load what the log received since the last recorded increment, oldest first."""
-        for increment, until in time_slices(log, "received_at", n_increments, self.loaded_until()):
+        A slow attempt is logged after quicker ones that began later, so the first increment reaches
+        back by `overlap`.
+        """
+        increments = time_slices(log, "received_at", n_increments, self.loaded_until(), overlap)
+        for increment, until in increments:
             self.load(increment)
             record = f"{self._progress}/{self._daily.next_batch_id():08d}.json"
             publish_record(self.spark, record, {"loaded_until": until})
@@ -72,9 +86,14 @@ class ScoreWarehouse:
 
 
 def load_score_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_increments: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_increments: int = 3,
+    overlap: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Load new score history into the daily table, correcting earlier days for late rows."""
     warehouse = ScoreWarehouse(spark, out_dir or new_folder(spark, "score_warehouse"))
-    warehouse.catch_up(read_table(spark, data_dir, "score_log"), n_increments)
+    warehouse.catch_up(read_table(spark, data_dir, "score_log"), n_increments, overlap)
     return warehouse.read()

@@ -34,7 +34,9 @@ def prepare_exports(
     return training.unionByName(stream)
 
 
-def prepare_lead_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_lead_data(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_files: int = STAGED_FILES
+) -> DataFrame:
     """Turn the archived exports into a training table and files staged for streaming."""
     csv_path = unpacked_exports(spark, data_dir)
-    return prepare_exports(spark, csv_path, out_dir or new_folder(spark, "prepared"))
+    return prepare_exports(spark, csv_path, out_dir or new_folder(spark, "prepared"), n_files)

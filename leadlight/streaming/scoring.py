@@ -14,7 +14,7 @@ from leadlight.models.scoring import load_model, score, score_with_each
 from leadlight.models.training import fit_model, fit_models, forest
 from leadlight.operators.leads import created_within, is_held_out, training_window
 from leadlight.parallel import in_parallel, spread
-from leadlight.policy import CANARY_STEPS
+from leadlight.policy import CANARY_STEPS, STAGED_FILES
 from leadlight.schema import EXPORT_SCHEMA, FEATURES, LABEL, WORKING_COLUMNS
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import exists, new_folder
@@ -154,18 +154,28 @@ def stream_canary_scoring(
 
 
 def stream_read_wide_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    n_files: int = STAGED_FILES,
 ) -> DataFrame:
     """Stage the feed's 13 working columns as files and stream them under the full 37 fields."""
     out_dir = out_dir or new_folder(spark, "wide_leads")
     narrow = read_table(spark, data_dir, "lead_feed").select(*WORKING_COLUMNS)
-    wide = runner.stream_files(spark, _staged_once(narrow, out_dir), EXPORT_SCHEMA, pace)
+    wide = runner.stream_files(spark, _staged_once(narrow, out_dir, n_files), EXPORT_SCHEMA, pace)
     runner.wait_for(runner.append_to_files(wide, out_dir, "leads", pace))
     return runner.read_appended(spark, out_dir, "leads", EXPORT_SCHEMA)
 
 
 def replay_into_view(
-    model: PipelineModel, leads: DataFrame, name: str, out_dir: str, pace: Pace = REPLAY
+    model: PipelineModel,
+    leads: DataFrame,
+    name: str,
+    out_dir: str,
+    pace: Pace = REPLAY,
+    n_files: int = STAGED_FILES,
 ) -> None:
     """Stage `leads` as files, score them in a stream called `name`, and stop that stream.
 
@@ -173,7 +183,7 @@ def replay_into_view(
     holds any number of rows.
     """
     spark = leads.sparkSession
-    arriving = runner.stream_files(spark, _staged_once(leads, out_dir), leads.schema, pace)
+    arriving = runner.stream_files(spark, _staged_once(leads, out_dir, n_files), leads.schema, pace)
     scores = scored_leads(model, arriving, keep=["record_id"])
     query = runner.append_to_files(scores, out_dir, SCORED_LEADS, pace, name)
     try:
@@ -190,6 +200,7 @@ def holdout_stream_replay(
     pace: Pace = CATCH_UP,
     *,
     view: str = "holdout_scores",
+    n_files: int = STAGED_FILES,
 ) -> DataFrame:
     """Train on 80% of the leads, replay the others as a stream into a view, and query it by SQL.
 
@@ -198,7 +209,8 @@ def holdout_stream_replay(
     leads = read_table(spark, data_dir, "leads")
     labelled = leads.where(is_labelled()).select("record_id", *WORKING_COLUMNS)
     fit, holdout = labelled.where(~is_held_out(labelled)), labelled.where(is_held_out(labelled))
-    replay_into_view(fit_model(fit), holdout, view, out_dir or new_folder(spark, "replay"), pace)
+    out_dir = out_dir or new_folder(spark, "replay")
+    replay_into_view(fit_model(fit), holdout, view, out_dir, pace, n_files)
     replayed = spark.sql(
         """
         SELECT record_id, prospect_id, contacted, 'holdout' AS side, probability, prediction,
@@ -212,9 +224,9 @@ def holdout_stream_replay(
     return replayed.unionByName(unscored, allowMissingColumns=True)
 
 
-def _staged_once(rows: DataFrame, out_dir: str) -> str:
+def _staged_once(rows: DataFrame, out_dir: str, n_files: int) -> str:
     """Stage rows unless an earlier run has: a resumed stream would take new files for new rows."""
     staged = f"{out_dir}/staged"
     if not exists(rows.sparkSession, f"{out_dir}/checkpoint"):
-        stage_files(rows, staged)
+        stage_files(rows, staged, n_files)
     return staged

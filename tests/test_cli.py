@@ -1,5 +1,7 @@
 """The commands, driven the way an operator would chain them."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -61,3 +63,5 @@ def test_every_job_is_listed_with_its_purpose(run):
     listed = dict(line.split(": ", 1) for line in run("jobs").splitlines())
     assert listed.keys() == jobs().keys()
     assert all(purpose.endswith(".") for purpose in listed.values())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"| `{name}` | {listed[name]} |" not in readme] == []

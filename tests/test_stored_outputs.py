@@ -63,6 +63,18 @@ def test_a_late_row_revises_its_own_day_and_no_other(spark, tmp_path):
     assert (revised["event_day"], revised["n_attempts"]) == (at().date(), 2)
 
 
+def test_an_attempt_that_is_logged_behind_the_loaded_position_is_not_lost(spark, tmp_path):
+    def n_attempts_after(*minutes):
+        live = {"model_version": "v1", "serving": "live", "event_time": at()}
+        log = [live | {"score_id": minute, "received_at": at(minutes=minute)} for minute in minutes]
+        data_dir = deliver(tmp_path, score_log=log)
+        daily = score_warehouse.load_score_warehouse(spark, data_dir, str(tmp_path / "out"))
+        return daily.first().n_attempts
+
+    assert n_attempts_after(10) == 1
+    assert n_attempts_after(9, 20) == 3
+
+
 def test_days_that_leave_the_training_window_leave_the_extract(spark, tmp_path):
     for record_id, day in enumerate((0, 1, 30)):
         lead = {"record_id": record_id, "contacted": 0, "created_at": at(days=day)}
