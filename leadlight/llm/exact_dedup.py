@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.tables import broadcast_if_few, document_key, kept_documents
+from leadlight.llm.tables import broadcast_if_few, document_key, kept_documents, precedence
 from leadlight.operators.joins import lookup
 from leadlight.sources.storage import checkpointed
 
@@ -46,17 +46,14 @@ def find_exact_copies(docs: DataFrame, rows_per_word: float = 1.0) -> DataFrame:
         )
     )
     probed = probe_filter(hashed, rows_per_word)
-    doc_id = F.col("document.doc_id")
-
     suspects = probed.where("suspect")
-    precedence = F.struct(doc_id.isNull(), doc_id, F.col("document.text_hash"), "row_no")
     groups = suspects.groupBy("digest").agg(
-        F.min(precedence).alias("first"), F.count("*").alias("n_rows")
+        F.min(precedence()).alias("first"), F.count("*").alias("n_rows")
     )
     grouped = lookup(suspects, groups.where(F.col("n_rows") > 1), ["digest"])
     return grouped.unionByName(probed.where(~F.col("suspect")), allowMissingColumns=True).select(
         "document",
-        F.coalesce("first.doc_id", doc_id).alias("keep_id"),
+        F.coalesce("first.doc_id", "document.doc_id").alias("keep_id"),
         F.coalesce("n_rows", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("first.row_no") == F.col("row_no"), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),

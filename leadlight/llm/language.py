@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.llm.ranks import uniform
-from leadlight.llm.tables import document_key, whole_text, without_documents
+from leadlight.llm.tables import DOCUMENT_KEY, document_key, whole_text, without_documents
 from leadlight.llm.tasks import flat_map_rows, flat_values, map_groups, on_all_cores
 
 UNDETERMINED = "und"
@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return flat_map_rows(
         on_all_cores(docs.select(document_key(), whole_text()), "document"),
         lambda document, text: [(document, *shared.value.predict(text))],
-        "document struct<doc_id: long, text_hash: long>, lang_pred string, score double",
+        f"{DOCUMENT_KEY}, lang_pred string, score double",
     )
 
 

@@ -3,13 +3,47 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.llm.decontamination import find_contamination
 from leadlight.llm.exact_dedup import find_exact_copies
+from leadlight.llm.jaccard import find_near_copies
 from leadlight.llm.language import fit_languages, identify_languages
 from leadlight.llm.packing import pack_pieces
+from leadlight.llm.page_diff import extract_main_text
 from leadlight.llm.secret_scan import RULES, scan_secrets
 from leadlight.llm.sharding import assign_shards
+from leadlight.llm.substring_dedup import remove_repeats
 from leadlight.llm.tables import read_corpus
 from leadlight.llm.tokens import tokenized_pieces
+from leadlight.llm.warc import log_gaps, read_archives, resolve_revisits, write_archives
+from leadlight.sources.storage import checkpointed, new_folder
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages to `archives`, read them back, and list each page's record.
+
+    Byte ranges that could not be read are logged in `gaps`.
+    """
+    out_dir = out_dir or new_folder(spark, "archived_pages")
+    write_archives(read_corpus(spark, data_dir, "pages"), f"{out_dir}/archives")
+    fields = F.col("fields")
+    summaries = {
+        "page_id": fields["warc-page-id"].try_cast("long"),
+        "record_id": fields["warc-record-id"],
+        "refers_to": fields["warc-refers-to"],
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    entries = checkpointed(
+        read_archives(spark, f"{out_dir}/archives").withColumns(summaries).drop("fields", "payload")
+    )
+    log_gaps(entries, f"{out_dir}/gaps")
+    payload = ["payload_bytes", "payload_digest"]
+    return resolve_revisits(entries.where(F.isnull("reason")), "page_id", *payload).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +87,18 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without the template around it."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's group of near copies: texts that share 80% of their 5-word shingles."""
+    groups = find_near_copies(read_corpus(spark, data_dir, "documents"))
+    return groups.select("document.doc_id", "n_shingles", "component_id")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and digest each document's plain secrets, and list them with the encoded ones."""
     plain = F.filter("findings", lambda finding: F.size(finding.encodings) == 0)
@@ -84,3 +130,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def is_held_out(doc_id: str) -> Column:
     """Whether a document belongs to the quarter that no model learns from. Null ids do not."""
     return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure and digest what is left of each document without the passages of earlier ones."""
+    return remove_repeats(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with up to a fifth of its words edited."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = find_contamination(docs, benchmark)
+    return leaks.select("document.doc_id", "item_id", "item_words", "edits", "end_word")

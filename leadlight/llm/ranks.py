@@ -1,11 +1,17 @@
 """Numbering the rows of groups that may be too large for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlight.sources.storage import checkpointed
+
 _BLOCKS_PER_TASK = 8
+_NEIGHBOURHOOD_ROWS = 64
+# `monotonically_increasing_id` keeps a row's number within its partition below this.
+_PARTITION_STEP = 2**33
 
 
 def uniform(*values: Column | str) -> Column:
@@ -38,3 +44,30 @@ def rank_evenly(
         .withColumn("rank", F.col("_before") + place - 1)
         .drop("_block", "_before")
     )
+
+
+def in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort `rows` across tasks, and add a number that rises with the order, in steps of 1 mostly."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
+def with_neighbours(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
+    """Add the `value` of the `previous` and the `following` row in the order of the whole table.
+
+    Rows are numbered and cut into small blocks, each of which borrows a row from either side.
+    """
+    numbered = checkpointed(in_order(rows, order, "_number"))
+    partition = F.expr(f"int(_number div {_PARTITION_STEP})")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    place = F.get(F.lit(list(before)), partition) + F.col("_number") % _PARTITION_STEP
+    blocks = [F.floor((F.col("_number") + step) / _NEIGHBOURHOOD_ROWS) for step in (0, -1, 1)]
+    block = Window.partitionBy("_block").orderBy("_number")
+    return (
+        numbered.withColumn("_number", place)
+        .withColumn("_block", F.explode(F.array_distinct(F.array(*blocks))))
+        .withColumns({"previous": F.lag(value).over(block), "following": F.lead(value).over(block)})
+        .where(F.col("_block") == blocks[0])
+        .drop("_number", "_block")
+    )

@@ -11,6 +11,7 @@ from leadlight.sources.storage import checkpointed, locate, new_folder
 
 # Rows of a few numbers each: at most about 100 MB as a hash table.
 BROADCAST_ROWS = 1_500_000
+DOCUMENT_KEY = "document struct<doc_id: long, text_hash: long>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,6 +36,22 @@ def document_key() -> Column:
     return F.struct(long_id(), F.xxhash64("text").alias("text_hash")).alias("document")
 
 
+def text_bytes(docs: DataFrame) -> DataFrame:
+    """The `document` key and the `text` in UTF-8, where null is empty."""
+    return docs.select(document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
+def total_bytes(docs: DataFrame) -> int:
+    """The size of all texts, by which a job chooses how finely to divide its work."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def precedence() -> Column:
+    """Orders rows with a `document` key and a unique `row_no` by their id, with null last."""
+    doc_id = F.col("document.doc_id")
+    return F.struct(doc_id.isNull().alias("nameless"), doc_id, "document.text_hash", "row_no")
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark a stored table of fixed-width rows for broadcast if it counts few enough of them."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -70,7 +87,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.folder = new_folder(spark, "scratch")
-        self._numbers = count()
+        self._spark, self._numbers = spark, count()
+        self._paths: dict[DataFrame, str] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, and return them as read from Parquet."""
@@ -78,7 +96,14 @@ class Scratch:
         options = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
         # Rows can be large, so a row group's size is checked from the first row on.
         rows.write.options(**options).option("parquet.page.size.row.check.min", 1).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Free the space of a table that `store` returned and that nothing will read again."""
+        file_system, location = locate(self._spark, self._paths.pop(table))
+        file_system.delete(location, True)
 
 
 @contextmanager
