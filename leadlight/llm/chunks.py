@@ -23,6 +23,23 @@ _RUNS_PER_CHUNK = 5
 _LEAST_DISTANCE, _FORCED_DISTANCE = 16, 160
 
 
+class Runs(NamedTuple):
+    """The runs of some texts. Each has the windows of `data` that start from `first` up to `end`."""
+
+    data: bytes
+    window: int
+    first: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    offset: np.ndarray
+    anchor: np.ndarray
+
+    def contents(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
+        """All bytes of several stretches of windows; those of adjacent stretches overlap."""
+        borders = zip(first.tolist(), (end + self.window - 1).tolist())
+        return [self.data[start:stop] for start, stop in borders]
+
+
 class Chunks(NamedTuple):
     """The chunks of some texts, and their runs."""
 
@@ -36,36 +53,38 @@ class Chunks(NamedTuple):
     run_windows: np.ndarray
 
 
-def cut_into_chunks(texts: Sequence[bytes], window: int) -> Chunks:
-    """Cut texts of `window` bytes or more. A chunk holds all bytes of its windows, so they overlap."""
+def cut_into_runs(texts: Sequence[bytes], window: int) -> Runs:
+    """Cut texts of `window` bytes or more wherever the anchor changes."""
     data, lengths = b"".join(texts), np.array([len(text) for text in texts])
     text_starts = starts_of(lengths)
     hashes, anchors = _anchors(data, window)
-    opens_run = is_new(anchors)
-    opens_run[text_starts] = True
-    starts = np.flatnonzero(opens_run)
-    text = np.searchsorted(text_starts, starts, "right") - 1
-    ends = np.minimum(np.r_[starts[1:], len(anchors)], (text_starts + lengths - window + 1)[text])
-    starts, ends, text = (values[ends > starts] for values in (starts, ends, text))
-    keys = mix(hashes[anchors[starts]])
-
-    opens = is_new(text)
-    marked = np.flatnonzero(keys % _RUNS_PER_CHUNK == 0)
-    opens[marked[np.diff(starts[marked], prepend=-_LEAST_DISTANCE) >= _LEAST_DISTANCE]] = True
-    opens |= is_new((starts - starts[opens][np.cumsum(opens) - 1]) // _FORCED_DISTANCE)
-    first, chunk = starts[opens], np.cumsum(opens) - 1
-    borders = zip(first.tolist(), (ends[np.roll(opens, -1)] + window - 1).tolist())
-    contents = [data[start:end] for start, end in borders]
+    opens = is_new(anchors)
+    opens[text_starts] = True
+    first = np.flatnonzero(opens)
+    text = np.searchsorted(text_starts, first, "right") - 1
+    end = np.minimum(np.r_[first[1:], len(anchors)], (text_starts + lengths - window + 1)[text])
+    first, end, text = (values[end > first] for values in (first, end, text))
+    return Runs(data, window, first, end, text, first - text_starts[text], mix(hashes[anchors[first]]))
+
+
+def cut_into_chunks(texts: Sequence[bytes], window: int) -> Chunks:
+    """Cut texts of `window` bytes or more before some of their runs, chosen by their anchors."""
+    runs = cut_into_runs(texts, window)
+    opens, marked = is_new(runs.text), np.flatnonzero(runs.anchor % _RUNS_PER_CHUNK == 0)
+    opens[marked[np.diff(runs.first[marked], prepend=-_LEAST_DISTANCE) >= _LEAST_DISTANCE]] = True
+    opens |= is_new((runs.first - runs.first[opens][np.cumsum(opens) - 1]) // _FORCED_DISTANCE)
+    first, chunk = runs.first[opens], np.cumsum(opens) - 1
+    contents = runs.contents(first, runs.end[np.roll(opens, -1)])
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64)
     return Chunks(
-        text=text[opens],
-        start=first - text_starts[text[opens]],
+        text=runs.text[opens],
+        start=runs.offset[opens],
         contents=contents,
         digests=digests.reshape(-1, 2).T,
-        run_anchor=keys,
+        run_anchor=runs.anchor,
         run_chunk=chunk,
-        run_offset=starts - first[chunk],
-        run_windows=ends - starts,
+        run_offset=runs.first - first[chunk],
+        run_windows=runs.end - runs.first,
     )
 
 

@@ -1,23 +1,20 @@
 """Removing the passages that an earlier document has too, with a distributed suffix array.
 
 Equal windows are neighbours in the order of suffixes, so comparing adjacent prefixes finds every
-window's earliest document. Sorting costs many bytes per suffix, and the text is first reduced in two
-ways that lose no repeat (see `chunks`). Equal chunks enter the array once, as only their earliest
-document can keep them. And windows whose anchor occurs in no other chunk are left out.
+window's earliest document (see `late_windows`). Sorting costs many bytes per suffix, and the text is
+first reduced in two ways that lose no repeat (see `chunks`). Equal chunks are sorted once, as only
+their earliest document can keep them. And windows whose anchor occurs nowhere else are left out.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.arrays import is_new, ranges, starts_of
 from leadlight.llm.chunks import OFFSET_BITS, SHORTEST_WINDOW, cut_into_chunks
+from leadlight.llm.late_windows import find_late_windows
 from leadlight.llm.shared_keys import Entries, owner_of, shared_keys, tagged
-from leadlight.llm.suffix_array import PLACE_BITS, suffix_ranks
 from leadlight.llm.tables import (
     DOCUMENT_KEY,
     Scratch,
@@ -26,20 +23,12 @@ from leadlight.llm.tables import (
     text_bytes,
     total_bytes,
 )
-from leadlight.llm.tasks import (
-    Columns,
-    flat_map_rows,
-    flat_values,
-    list_column,
-    map_groups,
-    map_slices,
-    on_all_cores,
-)
+from leadlight.llm.tasks import Columns, flat_map_rows, map_slices, on_all_cores
 from leadlight.sources.storage import checkpointed
 
 WINDOW_BYTES = 50
-# Long texts are chunked in parts of so many windows; fragments are sorted in strings of this size.
-PART_WINDOWS, STRING_BYTES = 2**18, 2**17
+# Long texts are chunked in parts of so many windows.
+PART_WINDOWS = 2**18
 
 _TEXT_BYTES_PER_ANCHOR = 12
 _DIGEST = ["digest", "digest_rest"]
@@ -60,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     with scratch_space(docs.sparkSession) as scratch:
         chunks = _chunked(texts, total_bytes(docs), window, scratch)
         fragments = scratch.store(
-            chunks.where(F.col("fragment").isNotNull())
+            chunks.where(F.length("fragment") >= window)
             .groupBy(*_DIGEST, "first", "fragment")
             .agg(F.min(_turn()).alias("turn"))
             .withColumn("fragment_no", F.monotonically_increasing_id())
@@ -119,119 +108,36 @@ def _chunked(texts: DataFrame, n_bytes: int, window: int, scratch: Scratch) -> D
 
 
 def _late_windows(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """For each chunk, the `offsets` of the windows that another chunk has in an earlier document."""
-    n_bytes = fragments.agg(F.sum(F.length("fragment") + 1)).first()[0] or 0
-    string_id = F.pmod("digest", F.lit(1 + n_bytes // STRING_BYTES)).alias("string_id")
+    """For each chunk, the `late` stretches of windows that an earlier document has in another."""
     address = (F.col("fragment_no") * _OFFSETS + F.col("first")).alias("address")
-    strings = scratch.store(
-        map_groups(
-            fragments.select(string_id, address, "turn", "fragment"),
-            ["string_id"],
-            lambda group: _as_string(group, window),
-            "string_id long, symbols array<long>, wanted array<int>, n_windows array<long>, "
-            "addresses array<long>, turns array<long>",
-        )
-    )
-    ranks = suffix_ranks(strings.select("string_id", "symbols", "wanted"), n_bytes, scratch)
-    parcels = map_slices(
-        strings.join(ranks.select("string_id", "ranks"), "string_id").drop("string_id"),
-        lambda slices: _prefixes_by_range(slices, window),
-        "range long, places array<int>, addresses array<long>, turns array<long>, prefixes binary",
-    )
-    compared = scratch.store(
-        map_groups(
-            parcels,
-            ["range"],
-            lambda group: _compare_adjacent(group, window),
-            "address long, turn long, border_prefix binary",
-        )
-    )
-    at_borders = compared.where(F.col("border_prefix").isNotNull())
-    earliest = at_borders.groupBy("border_prefix").agg(F.min("turn").alias("earliest"))
-    late_at_borders = at_borders.join(earliest, "border_prefix").where("turn > earliest")
-    return (
-        compared.where(F.col("border_prefix").isNull())
-        .select("address")
-        .union(late_at_borders.select("address"))
-        .groupBy(F.shiftright("address", OFFSET_BITS).alias("fragment_no"))
-        .agg(F.sort_array(F.collect_list((F.col("address") % _OFFSETS).cast("int"))).alias("offsets"))
+    stretches = find_late_windows(fragments.select(address, "turn", "fragment"), window, scratch)
+    offsets = F.struct(*((F.col(end) % _OFFSETS).alias(end) for end in ("first", "last")))
+    return scratch.store(
+        stretches.groupBy(F.shiftright("first", OFFSET_BITS).alias("fragment_no"))
+        .agg(F.collect_list(offsets).alias("late"))
         .join(fragments.select("fragment_no", *_DIGEST), "fragment_no")
-    )
-
-
-def _as_string(fragments: pa.Table, window: int) -> Columns:
-    """The fragments end to end, each closed by a symbol of its own so that no match crosses it."""
-    fragments = fragments.sort_by("address")
-    contents, addresses = fragments["fragment"].to_pylist(), fragments["address"].to_numpy()
-    lengths = np.array([len(content) + 1 for content in contents])
-    symbols = np.frombuffer(b"\0".join([*contents, b""]), np.uint8).astype(np.int64) + 1
-    symbols[np.cumsum(lengths) - 1] = 257 + addresses
-    n_windows = np.maximum(lengths - window, 0)
-    wanted = ranges(starts_of(lengths), n_windows)
-    lists = symbols, wanted, n_windows, addresses, fragments["turn"].to_numpy()
-    return [fragments["string_id"][0].as_py()], *(list_column(each, [len(each)]) for each in lists)
-
-
-def _prefixes_by_range(slices: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    for piece in slices:
-        for lists in zip(*piece.columns):
-            symbols, wanted, n_windows, addresses, turns, ranks = (
-                each.values.to_numpy() for each in lists
-            )
-            if not len(wanted):
-                continue
-            order = np.argsort(ranks)
-            targets, sizes = np.unique(ranks >> PLACE_BITS, return_counts=True)
-            prefixes = sliding_window_view((symbols - 1).astype(np.uint8), window)[wanted[order]]
-            details = ranks % 2**PLACE_BITS, ranges(addresses, n_windows), np.repeat(turns, n_windows)
-            yield (
-                targets,
-                *(list_column(values[order], sizes) for values in details),
-                [part.tobytes() for part in np.split(prefixes, np.cumsum(sizes)[:-1])],
-            )
-
-
-def _compare_adjacent(parcels: pa.Table, window: int) -> Columns:
-    """The late windows in one range of the suffix array.
-
-    The first and the last run of equal prefixes may go on in other ranges. Their earliest windows
-    are returned too, with their prefix, to be settled among the ranges.
-    """
-    order = np.argsort(flat_values(parcels["places"])[0])
-    addresses, turns = (flat_values(parcels[name])[0][order] for name in ("addresses", "turns"))
-    prefixes = np.frombuffer(b"".join(parcels["prefixes"].to_pylist()), f"S{window}")[order]
-    opens = is_new(prefixes)
-    runs = np.cumsum(opens) - 1
-    is_late = turns > np.minimum.reduceat(turns, np.flatnonzero(opens))[runs]
-    unsettled = np.flatnonzero(~is_late & ((runs == 0) | (runs == runs[-1])))
-    blank = [None] * np.count_nonzero(is_late)
-    return (
-        np.r_[np.sort(addresses[is_late]), addresses[unsettled]],
-        blank + turns[unsettled].tolist(),
-        blank + prefixes[unsettled].tolist(),
+        .drop("fragment_no")
     )
 
 
 def _repeats(chunks: DataFrame, late_windows: DataFrame, window: int) -> DataFrame:
-    """The overlapping `spans` that each document loses: whole chunks, or runs of their windows."""
-    offsets = F.col("offsets")
-    firsts = F.filter(offsets, lambda at, i: ~F.get(offsets, i - 1).eqNullSafe(at - 1))
-    lasts = F.filter(offsets, lambda at, i: ~F.get(offsets, i + 1).eqNullSafe(at + 1))
+    """The overlapping `spans` that each document loses: whole chunks, or stretches of them."""
     verdicts = (
         chunks.groupBy(*_DIGEST)
         .agg(F.min(_turn()).alias("earliest"), F.max(_turn()).alias("latest"))
         .where("earliest < latest")
-        .join(late_windows.select(*_DIGEST, firsts.alias("firsts"), lasts.alias("lasts")), _DIGEST, "full")
+        .join(late_windows, _DIGEST, "full")
     )
 
     def span(start: Column, end: Column) -> Column:
-        return F.struct((F.col("start") + start).alias("start"), (F.col("start") + end).alias("end"))
+        origin = F.col("start")
+        return F.struct((origin + start).alias("start"), (origin + end).alias("end"))
 
     whole = F.array(span(F.lit(0), F.col("length")))
-    runs = F.zip_with("firsts", "lasts", lambda first, last: span(first, last + window))
+    parts = F.transform("late", lambda stretch: span(stretch["first"], stretch["last"] + window))
     return (
         chunks.join(checkpointed(verdicts), _DIGEST)
-        .select("document", F.explode(F.when(_turn() > F.col("earliest"), whole).otherwise(runs)))
+        .select("document", F.explode(F.when(_turn() > F.col("earliest"), whole).otherwise(parts)))
         .groupBy("document")
         .agg(F.collect_set("col").alias("spans"))
     )

@@ -4,11 +4,13 @@ The positions 1 and 2 modulo 3 are the sample. Its triples of symbols are sorted
 repeat, the strings of names are sorted by recursion. Any two suffixes reach sampled positions
 together within two steps, so a few symbols and the sample's ranks then merge in the rest.
 
-The text is a table of strings of bounded length. Both sorts are sample sorts across all of them, in
-which a string's records travel as one array per range of the order.
+`rank_suffixes` sorts a string that fits in one task. `suffix_ranks` takes the same steps over a table
+of such strings: both sorts are then sample sorts across tasks, in which a string's records travel as
+one array per range of the order.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.arrays import starts_of
 from leadlight.llm.tables import Scratch
-from leadlight.llm.tasks import Columns, flat_values, list_column, map_groups, map_slices
+from leadlight.llm.tasks import Columns, list_column, map_groups, map_slices
 
 # A rank is the number of its range of the order, followed by this many bits for its place there.
 PLACE_BITS = 32
@@ -32,6 +34,16 @@ _ORDER_WITHOUT = {0: [_RANK], 1: [_SYMBOL, _NEXT_SYMBOL, _THIRD_RANK], 2: [_SYMB
 Ranking = Callable[[np.ndarray], np.ndarray]
 
 
+def rank_suffixes(symbols: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Ranks from 1 for the suffixes of a string, or only for those at the `wanted` positions.
+
+    The symbols are positive, and the last one occurs nowhere else.
+    """
+    names = _dense_ranks(_triples(symbols)) + 1
+    sample_ranks = names if names.max(initial=0) == len(names) else rank_suffixes(names)
+    return _merged_ranks(_merge_records(sample_ranks, symbols, wanted)) + 1
+
+
 def suffix_ranks(strings: DataFrame, n_symbols: int, scratch: Scratch) -> DataFrame:
     """A stored table of `string_id` and the `ranks` of its suffixes among those of all `strings`.
 
@@ -39,13 +51,12 @@ def suffix_ranks(strings: DataFrame, n_symbols: int, scratch: Scratch) -> DataFr
     symbol of each string occurs nowhere else. If it has a column `wanted`, only the suffixes at
     those positions are merged. Ranks are positive and rise with the suffixes, but have gaps.
     """
-    reduced = scratch.store(
-        _sample_sort(strings.select("string_id", "symbols"), _triples, _dense_ranks, n_symbols * 2 // 3)
-    )
+    text, n_sampled = strings.select("string_id", "symbols"), n_symbols * 2 // 3
+    reduced = scratch.store(_sample_sort(text, _triples, _dense_ranks, n_sampled))
     sample = reduced
     if not reduced.where("tied").isEmpty():
         names = reduced.select("string_id", F.col("ranks").alias("symbols"))
-        sample = suffix_ranks(names, n_symbols * 2 // 3, scratch)
+        sample = suffix_ranks(names, n_sampled, scratch)
         scratch.discard(reduced)
     known = sample.select("string_id", "ranks").join(strings, "string_id")
     merged = scratch.store(_sample_sort(known, _merge_records, _merged_ranks, n_symbols))
@@ -73,6 +84,10 @@ def _merge_records(
 
 def _dense_ranks(records: np.ndarray) -> np.ndarray:
     """Number the distinct records (columns) from 0 in lexicographic order."""
+    n_bits = int(records.max(initial=0)).bit_length()
+    if n_bits * len(records) < 64:
+        packed = reduce(lambda high, low: high << n_bits | low, records)
+        return np.unique(packed, return_inverse=True)[1]
     order = np.lexsort(records[::-1])
     ordered, ranks = records.take(order, axis=1), np.zeros(len(order), np.int64)
     ranks[order[1:]] = np.cumsum((ordered[:, 1:] != ordered[:, :-1]).any(axis=0))
@@ -129,10 +144,12 @@ def _sample_sort(
         if target >= 0:
             parts = [_unpacked(content) for content in replies]
             ranks = rank(np.hstack(parts))
-            tied, borders = ranks.max() + 1 < len(ranks), np.cumsum([part.shape[1] for part in parts])
-            ranks += target + 1 << PLACE_BITS
+            tied = ranks.max() + 1 < len(ranks)
+            borders = np.cumsum([part.shape[1] for part in parts])
+            ranks += (target + 1) << PLACE_BITS
             replies = [_packed(part[None]) for part in np.split(ranks, borders[:-1])]
-        return [target] * len(replies), parcels["string_id"].to_numpy(), replies, [tied] * len(replies)
+        senders = parcels["string_id"].to_numpy()
+        return [target] * len(senders), senders, replies, [tied] * len(senders)
 
     def receive(replies: pa.Table) -> Columns:
         contents = replies.sort_by("target")["content"].to_pylist()
@@ -142,11 +159,15 @@ def _sample_sort(
         return [replies["string_id"][0].as_py()], list_column(ranks[places], [len(places)]), [tied]
 
     parcel = "target long, string_id long, content binary"
-    replies = map_groups(map_slices(strings, send, parcel), ["target"], answer, f"{parcel}, tied boolean")
-    return map_groups(replies, ["string_id"], receive, "string_id long, ranks array<long>, tied boolean")
+    parcels = map_slices(strings, send, parcel)
+    replies = map_groups(parcels, ["target"], answer, f"{parcel}, tied boolean")
+    ranked = "string_id long, ranks array<long>, tied boolean"
+    return map_groups(replies, ["string_id"], receive, ranked)
 
 
-def _splitters(strings: DataFrame, each_string: Callable, rank: Ranking, n_records: int) -> np.ndarray:
+def _splitters(
+    strings: DataFrame, each_string: Callable, rank: Ranking, n_records: int
+) -> np.ndarray:
     """Records that cut the order into even ranges, from a sample of a fixed size per task."""
     n_tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = min(1 + n_records // RANGE_RECORDS, _RANGES_PER_TASK * n_tasks)

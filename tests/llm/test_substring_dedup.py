@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from leadlight.llm import substring_dedup, suffix_array
+from leadlight.llm import late_windows, substring_dedup, suffix_array
 from leadlight.llm.substring_dedup import remove_repeats
-from leadlight.llm.suffix_array import suffix_ranks
+from leadlight.llm.suffix_array import rank_suffixes, suffix_ranks
 from leadlight.llm.tables import scratch_space
 from tests.llm.corpora import documents, edited, stored_rows, words
 from tests.support import assert_same_rows, frame
@@ -28,6 +31,14 @@ def by_dictionary(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([1, 2, 2**40]), max_size=200))
+def test_ranks_order_the_suffixes_of_one_string(body):
+    symbols = [*body, 3]
+    order = np.argsort(rank_suffixes(np.array(symbols))).tolist()
+    assert order == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+
+
 def test_ranks_order_all_suffixes_of_all_strings(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 100)
     chance = random.Random(1)
@@ -43,10 +54,11 @@ def test_ranks_order_all_suffixes_of_all_strings(spark, monkeypatch):
     assert [suffixes[rank] for rank in sorted(suffixes)] == sorted(suffixes.values())
 
 
-@pytest.mark.parametrize("window", [50, 11])
-def test_removal_equals_that_by_a_dictionary(spark, tiny_dir, monkeypatch, window):
+@pytest.mark.parametrize(("window", "task_bytes"), [(50, 10**7), (50, 50_000), (11, 10**7), (99, 0)])
+def test_removal_equals_that_by_a_dictionary(spark, tiny_dir, monkeypatch, window, task_bytes):
+    monkeypatch.setattr(late_windows, "TASK_BYTES", task_bytes)
     monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 2000)
-    monkeypatch.setattr(substring_dedup, "STRING_BYTES", 20_000)
+    monkeypatch.setattr(late_windows, "STRING_BYTES", 20_000)
     monkeypatch.setattr(substring_dedup, "PART_WINDOWS", 3000)
     chance = random.Random(window)
     source, long = words(chance, 150, "abcé😀"), " ".join(words(chance, 40_000))
