@@ -1,63 +1,92 @@
-"""The arithmetic of a small LSTM, which Spark tasks apply to their own rows.
+"""The arithmetic of a gated recurrent network, which Spark tasks apply to their own rows.
 
-Sequences come as a matrix of action tokens, one row each, padded on the right with 0. All weights
-live in one flat vector, so that Spark can average them across tasks.
+Each action keeps a share of the state and adds news to it: `state = keep * state + news`. Two such
+steps in a row are again a step of that form, so any run of actions has an exact *summary*: one
+`keep` and one `news`. A hidden layer reads the final state. This is the quasi-recurrent network of
+Bradbury et al. (2017). All weights live in one flat vector, so that Spark can average them.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 
-HIDDEN = 16
-_GATES = 4 * HIDDEN
+STATE, _HIDDEN = 16, 16
+# An action's gates are the sum of so many rows of the embedding table.
+TOKENS_PER_ACTION = 4
+# The units start with memories from about two actions to many thousands.
+_KEEP_BIAS = np.linspace(0.0, 9.0, STATE)
+_READOUT_SIZES = (1, _HIDDEN, _HIDDEN, STATE * _HIDDEN)
+
+
+class _Run(NamedTuple):
+    """Several segments' actions end to end, with what each adds to its segment's final state."""
+
+    tokens: np.ndarray
+    segment: np.ndarray
+    log_keep: np.ndarray
+    remaining: np.ndarray
+    added_before: np.ndarray
+    keep: np.ndarray
+    news: np.ndarray
 
 
 def initial_weights(n_tokens: int, seed: int) -> np.ndarray:
-    """Small random weights, with the forget gates held open so that early actions matter."""
-    size = 1 + HIDDEN + (HIDDEN + n_tokens) * _GATES
-    weights = np.random.default_rng(seed).normal(0.0, 0.1, size)
-    _parts(weights)[3][:, HIDDEN : 2 * HIDDEN] += 3.0
-    return weights
+    """Small random weights."""
+    chance = np.random.default_rng(seed)
+    readout = chance.normal(0.0, 0.25, sum(_READOUT_SIZES))
+    return np.r_[readout, chance.normal(0.0, 0.02, n_tokens * 2 * STATE)]
+
 
+def count_tokens(weights: np.ndarray) -> int:
+    """The number of rows of the embedding table."""
+    return len(_parts(weights)[-1])
 
-def padded(sequences) -> np.ndarray:
-    """The token matrix of sequences of unequal length."""
-    lengths = np.fromiter(map(len, sequences), int)
-    tokens = np.zeros((len(lengths), lengths.max()), int)
-    tokens[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(list(sequences))
-    return tokens
 
+def summarise(weights: np.ndarray, segments: Iterable[np.ndarray]) -> np.ndarray:
+    """A row per non-empty segment of tokens: its `keep`, followed by its `news`."""
+    run = _run(weights, segments)
+    return np.hstack([run.keep, run.news])
 
-def predict(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each sequence's probability of contact."""
-    return _forward(weights, tokens, None)[0]
+
+def predict(weights: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+    """The probability of contact after each whole history, which starts from a state of zero."""
+    return _read_out(weights, summaries[:, STATE:])[0]
 
 
 def gradient(
-    weights: np.ndarray, tokens: np.ndarray, labels: np.ndarray, importance: np.ndarray
+    weights: np.ndarray,
+    segments: Iterable[np.ndarray],
+    before: np.ndarray,
+    after: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray,
 ) -> np.ndarray:
-    """The gradient of the mean importance-weighted log loss, by backpropagation through time."""
-    trace: list[tuple] = []
-    probability, hidden = _forward(weights, tokens, trace)
-    _, output, recurrent, _ = _parts(weights)
-    result = np.zeros_like(weights)
-    d_bias, d_output, d_recurrent, d_embedding = _parts(result)
-
-    d_logit = importance * (probability - labels) / len(labels)
-    d_bias += d_logit.sum()
-    d_output += d_logit @ hidden
-    d_hidden, d_cell = np.outer(d_logit, output), np.zeros_like(hidden)
-    for rows, token, last_hidden, last_cell, admit, keep, show, news, squashed in reversed(trace):
-        d_state = d_cell[rows] + d_hidden[rows] * show * (1 - squashed**2)
-        d_gates = np.hstack(
-            [
-                d_state * news * admit * (1 - admit),
-                d_state * last_cell * keep * (1 - keep),
-                d_hidden[rows] * squashed * show * (1 - show),
-                d_state * admit * (1 - news**2),
-            ]
-        )
-        d_embedding += (np.arange(len(d_embedding))[:, None] == token) @ d_gates
-        d_recurrent += last_hidden.T @ d_gates
-        d_hidden[rows], d_cell[rows] = d_gates @ recurrent.T, d_state * keep
+    """What some segments add to the gradient of their histories' log losses.
+
+    `before` and `after` summarise the rest of each segment's history, of which the segment makes up
+    its entry in `shares`. Summed over a history's segments, this is its exact gradient.
+    """
+    run, result = _run(weights, segments), np.zeros_like(weights)
+    _, output, _, dense, _ = _parts(weights)
+    d_bias, d_output, d_hidden_bias, d_dense, d_embedding = _parts(result)
+    inherited = run.keep * before[:, STATE:]
+    state = after[:, :STATE] * (inherited + run.news) + after[:, STATE:]
+    probability, hidden = _read_out(weights, state)
+
+    d_logit = probability - labels
+    d_hidden = np.outer(d_logit, output) * (1 - hidden**2)
+    d_bias += shares @ d_logit
+    d_output += (shares * d_logit) @ hidden
+    d_hidden_bias += shares @ d_hidden
+    d_dense += (shares * np.arcsinh(state).T) @ d_hidden
+
+    d_end = (d_hidden @ dense.T / np.hypot(1, state) * after[:, :STATE])[run.segment]
+    d_keep = d_end * (inherited[run.segment] + run.added_before) * -np.expm1(run.log_keep)
+    d_gates = np.hstack([d_keep, d_end * run.remaining])
+    for tokens in run.tokens.T:
+        cells = tokens[:, None] * 2 * STATE + np.arange(2 * STATE)
+        np.add.at(d_embedding.reshape(-1), cells.ravel(), d_gates.ravel())
     return result
 
 
@@ -77,28 +106,32 @@ class Adam:
         self.weights -= self.rate * self._mean / (1 - 0.9**self.steps) / scale
 
 
-def _forward(weights: np.ndarray, tokens: np.ndarray, trace: list | None):
-    bias, output, recurrent, embedding = _parts(weights)
-    hidden, cell = np.zeros((2, len(tokens), HIDDEN))
-    for column in tokens.T:
-        rows = np.flatnonzero(column)
-        token, last_hidden, last_cell = column[rows], hidden[rows], cell[rows]
-        gates = embedding[token] + last_hidden @ recurrent
-        admit, keep, show = np.hsplit(_sigmoid(gates[:, : 3 * HIDDEN]), 3)
-        news = np.tanh(gates[:, 3 * HIDDEN :])
-        cell[rows] = keep * last_cell + admit * news
-        squashed = np.tanh(cell[rows])
-        hidden[rows] = show * squashed
-        if trace is not None:
-            trace.append((rows, token, last_hidden, last_cell, admit, keep, show, news, squashed))
-    return _sigmoid(hidden @ output + bias), hidden
+def _run(weights: np.ndarray, segments: Iterable[np.ndarray]) -> _Run:
+    segments = list(segments)
+    tokens = np.concatenate(segments).reshape(-1, TOKENS_PER_ACTION)
+    lengths = np.array([len(each) // TOKENS_PER_ACTION for each in segments])
+    gates, ends = _parts(weights)[-1][tokens].sum(axis=1), np.cumsum(lengths)
+    segment = np.repeat(np.arange(len(lengths)), lengths)
 
+    def so_far(values: np.ndarray) -> np.ndarray:
+        return np.vstack([np.cumsum(part, axis=0) for part in np.split(values, ends[:-1])])
+
+    log_keep = -np.logaddexp(0, -gates[:, :STATE] - _KEEP_BIAS)
+    log_kept = so_far(log_keep)
+    remaining = np.exp(log_kept[ends - 1][segment] - log_kept)
+    added = gates[:, STATE:] * remaining
+    total = so_far(added)
+    keep, news = np.exp(log_kept[ends - 1]), total[ends - 1]
+    return _Run(tokens, segment, log_keep, remaining, total - added, keep, news)
 
-def _parts(weights: np.ndarray):
-    """Views of the output bias, output weights, recurrent weights and token embeddings."""
-    bias, output, recurrent, embedding = np.split(weights, np.cumsum([1, HIDDEN, HIDDEN * _GATES]))
-    return bias, output, recurrent.reshape(HIDDEN, _GATES), embedding.reshape(-1, _GATES)
 
+def _read_out(weights: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bias, output, hidden_bias, dense, _ = _parts(weights)
+    hidden = np.tanh(np.arcsinh(state) @ dense + hidden_bias)
+    return 0.5 * (1 + np.tanh(0.5 * (hidden @ output + bias))), hidden
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * values))
+
+def _parts(weights: np.ndarray):
+    """Views of the output's bias and weights, the hidden layer's, and the token embeddings."""
+    bias, output, hidden_bias, dense, embedding = np.split(weights, np.cumsum(_READOUT_SIZES))
+    return bias, output, hidden_bias, dense.reshape(STATE, -1), embedding.reshape(-1, 2 * STATE)

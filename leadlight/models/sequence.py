@@ -1,11 +1,12 @@
 """A recurrent model of the order of a prospect's site actions, trained across the cluster.
 
-Each history is cut into consecutive segments of bounded length, so no prospect has to fit in one
-row and no event is left out. A prospect's score is the mean of its segments' scores, weighted by
-their lengths; the same weights make every prospect count once in training.
+Each history is cut into segments of bounded length, so no prospect has to fit in one row or task.
+The segments' summaries (see `recurrence`) are composed in order, a few at a time, which gives
+exactly the state after the whole history: the length of a segment has no effect on a score.
 
-Training is data-parallel (local SGD): in each epoch every task runs mini-batch steps over its own
-partition, starting from the shared weights, and Spark averages the results.
+Training is data-parallel (local SGD): in each epoch every replica runs mini-batch steps over its
+own segments, starting from the shared weights, and Spark averages the results. A segment learns
+within its whole history, whose other parts are summarised anew before each epoch.
 """
 
 from collections.abc import Iterator
@@ -14,28 +15,41 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.draws import draw
-from leadlight.models import lstm
-from leadlight.models.training import partitions_for
-from leadlight.operators.encoding import frequent_labels
+from leadlight.models import recurrence
+from leadlight.models.recurrence import STATE, TOKENS_PER_ACTION
 from leadlight.operators.running import numbered
 from leadlight.policy import SEED
 from leadlight.schema import LABEL
 from leadlight.sources.storage import cached, read_record, write_record
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(lstm)
+cloudpickle.register_pickle_by_value(recurrence)
 
-SEGMENT_LENGTH = 48
-_MOST_ACTIONS = 250
-# Token 0 is padding and token 1 stands for any null, rare or unseen action.
-_OTHER_TOKEN = 1
-# Mini-batches grow with a task's rows, between these sizes, to keep to about this many steps.
-_STEPS_PER_EPOCH, _LEAST_BATCH, _MOST_BATCH = 100, 64, 1024
-_LEAST_SEGMENTS_PER_TASK = 1_500
+SEGMENT_LENGTH = 256
+# So many summaries are composed in one row.
+FAN_IN = 32
+_SEGMENTS_AT_ONCE = 256
+_SEGMENT = ["prospect_id", "segment"]
+
+
+@dataclass(frozen=True)
+class Training:
+    """The settings of a fit. `replicas` train side by side; None means one per core.
+
+    Every action, null and unseen ones included, is embedded by its own hashed choice of four among
+    the `n_tokens` rows of a table. The model thus tells actions apart without a vocabulary.
+    """
+
+    epochs: int = 6
+    rate: float = 0.02
+    batch_size: int = 16
+    replicas: int | None = None
+    n_tokens: int = 1024
+    seed: int = SEED
 
 
 def action_segments(events: DataFrame, length: int = SEGMENT_LENGTH) -> DataFrame:
@@ -57,95 +71,157 @@ def action_segments(events: DataFrame, length: int = SEGMENT_LENGTH) -> DataFram
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """The actions that the model tells apart, and its LSTM's weights."""
+    """The weights of the network."""
 
-    actions: list[str]
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, segments: DataFrame, epochs: int = 6, rate: float = 0.02, seed: int = SEED
-    ) -> "SequenceModel":
+    def fit(cls, segments: DataFrame, training: Training = Training()) -> "SequenceModel":
         """Train on `action_segments` that carry their prospect's label."""
-        performed = segments.select(F.explode("actions").alias("action"))
-        actions = frequent_labels(performed, "action", _MOST_ACTIONS)
-        n_segments = segments.count()
-        n_tasks = partitions_for(n_segments, _LEAST_SEGMENTS_PER_TASK)
-        batch_size = min(max(n_segments // n_tasks // _STEPS_PER_EPOCH, _LEAST_BATCH), _MOST_BATCH)
-        shuffled = (
-            _tokenised(segments, actions)
-            .withColumn("turn", draw("sequence order", "prospect_id", "segment", seed=seed))
-            .repartition(n_tasks, "turn")
-            .sortWithinPartitions("turn")
-        )
-        weights = lstm.initial_weights(_OTHER_TOKEN + 1 + len(actions), seed)
-        with cached(shuffled.select("tokens", F.col(LABEL).alias("label"), "share")) as examples:
-            for epoch in range(epochs):
-                weights = _train_epoch(examples, weights, rate / (1 + epoch), batch_size)
-        return cls(actions, weights)
+        model = cls(recurrence.initial_weights(training.n_tokens, training.seed))
+        replicas = training.replicas or segments.sparkSession.sparkContext.defaultParallelism
+        depth, is_whole = _depth(segments), F.col("share") == 1
+        with cached(model._tokenised(segments)) as examples:
+            for epoch in range(training.epochs):
+                placed = examples.where(is_whole).withColumns(_alone())
+                if depth:
+                    parts = examples.where(~is_whole)
+                    around = _surroundings(model._summaries(parts), depth)
+                    placed = placed.unionByName(parts.join(around, _SEGMENT))
+                turn = draw("sequence order", *_SEGMENT, seed=training.seed + epoch)
+                shuffled = placed.withColumn("turn", turn).repartition(replicas, "turn")
+                rate = training.rate * (1 - epoch / training.epochs)
+                model = model._trained(shuffled.sortWithinPartitions("turn"), rate, training)
+        return model
 
     def score(self, segments: DataFrame) -> DataFrame:
         """Per prospect of `action_segments`: `n_events` and the `probability` of contact."""
         weights = self.weights
 
-        @F.pandas_udf("double")
-        def predicted(tokens: pd.Series) -> pd.Series:
-            return pd.Series(lstm.predict(weights, lstm.padded(tokens)))
-
-        length = F.size("tokens")
-        return (
-            _tokenised(segments, self.actions)
-            .withColumn("weighted", predicted("tokens") * length)
-            .groupBy("prospect_id")
-            .agg(
-                F.sum(length).alias("n_events"),
-                (F.sum("weighted") / F.sum(length)).alias("probability"),
-            )
+        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                histories = np.stack(batch.pop("summary"))
+                yield batch.assign(probability=recurrence.predict(weights, histories))
+
+        summaries = self._summaries(self._tokenised(segments))
+        for _ in range(_depth(segments)):
+            summaries = _composed(summaries)
+        return summaries.select("prospect_id", "n_events", "summary").mapInPandas(
+            predict, "prospect_id string, n_events bigint, probability double"
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON file."""
-        write_record(spark, path, {"actions": self.actions, "weights": self.weights.tolist()})
+        write_record(spark, path, {"weights": self.weights.tolist()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SequenceModel":
         """Read a model written by `save`."""
-        record = read_record(spark, path)
-        return cls(record["actions"], np.array(record["weights"]))
+        return cls(np.array(read_record(spark, path)["weights"]))
+
+    def _tokenised(self, segments: DataFrame) -> DataFrame:
+        n_tokens = F.lit(recurrence.count_tokens(self.weights))
+
+        def tokens_of(action: Column) -> Column:
+            hashes = (F.xxhash64(action, F.lit(number)) for number in range(TOKENS_PER_ACTION))
+            return F.array(*(F.pmod(hashed, n_tokens).cast("int") for hashed in hashes))
+
+        tokens = F.flatten(F.transform("actions", tokens_of))
+        return segments.withColumn("tokens", tokens).drop("actions")
+
+    def _summaries(self, tokenised: DataFrame) -> DataFrame:
+        weights = self.weights
+
+        @F.pandas_udf("array<double>")
+        def summarised(tokens: pd.Series) -> pd.Series:
+            parts = np.array_split(tokens.to_numpy(), 1 + len(tokens) // _SEGMENTS_AT_ONCE)
+            return pd.Series([row for part in parts for row in recurrence.summarise(weights, part)])
+
+        n_events = F.expr(f"size(tokens) div {TOKENS_PER_ACTION}").alias("n_events")
+        return tokenised.select(*_SEGMENT, n_events, summarised("tokens").alias("summary"))
+
+    def _trained(self, examples: DataFrame, rate: float, training: Training) -> "SequenceModel":
+        """The model after one epoch, in which each partition of `examples` is a replica."""
+        weights, batch_size = self.weights, training.batch_size
+
+        def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            optimiser, prospects = recurrence.Adam(weights, rate), 0.0
+            for batch in batches:
+                columns = [batch["tokens"].to_numpy()]
+                columns += [np.stack(batch[name]) for name in ("before", "after", LABEL, "share")]
+                for start in range(0, len(batch), batch_size):
+                    part = (column[start : start + batch_size] for column in columns)
+                    optimiser.step(recurrence.gradient(optimiser.weights, *part))
+                prospects += batch["share"].sum()
+            moves = optimiser.weights - weights
+            slots = np.flatnonzero(moves)
+            yield pd.DataFrame({"slot": slots, "move": moves[slots], "prospects": prospects})
+
+        averaged = (
+            examples.mapInPandas(descend, "slot bigint, move double, prospects double")
+            .groupBy("slot")
+            .agg(F.sum(F.col("move") * F.col("prospects")) / F.sum("prospects"))
+        )
+        # At most one row per weight of the model comes back, however many tasks trained.
+        updated = weights.copy()
+        for slot, move in averaged.collect():
+            updated[slot] += move
+        return SequenceModel(updated)
+
+
+def _depth(segments: DataFrame) -> int:
+    """How often summaries must be composed until the longest history has only one."""
+    last, depth = segments.agg(F.max("segment")).first()[0], 0
+    while last:
+        last, depth = last // FAN_IN, depth + 1
+    return depth
+
+
+def _no_actions() -> Column:
+    return F.lit([1.0] * STATE + [0.0] * STATE)
+
+
+def _alone() -> dict[str, Column]:
+    return {"before": _no_actions(), "after": _no_actions()}
 
 
-def _tokenised(segments: DataFrame, actions: list[str]) -> DataFrame:
-    known = F.lit(actions).cast("array<string>")
-    tokens = F.transform(
-        "actions", lambda action: F.zeroifnull(F.array_position(known, action)) + _OTHER_TOKEN
+def _in_sequence(summaries: Column) -> Column:
+    """The summary of an array of summaries, of runs that follow each other."""
+
+    def then(first: Column, second: Column) -> Column:
+        def entry(value: Column, place: Column) -> Column:
+            news = F.when(place >= STATE, second[place]).otherwise(0.0)
+            return value * second[place % STATE] + news
+
+        return F.transform(first, entry)
+
+    return F.aggregate(summaries, _no_actions().cast("array<double>"), then)
+
+
+def _composed(summaries: DataFrame) -> DataFrame:
+    """Join each `FAN_IN` consecutive segments, its `parts`, into a longer one."""
+    parts = F.sort_array(F.collect_list(F.struct("segment", "summary")))
+    return (
+        summaries.groupBy("prospect_id", F.expr(f"segment div {FAN_IN}").alias("longer"))
+        .agg(parts.alias("parts"), F.sum("n_events").alias("n_events"))
+        .withColumnRenamed("longer", "segment")
+        .withColumn("summary", _in_sequence(F.col("parts.summary")))
     )
-    return segments.withColumn("tokens", tokens.cast("array<int>")).drop("actions")
-
-
-def _train_epoch(
-    examples: DataFrame, weights: np.ndarray, rate: float, batch_size: int
-) -> np.ndarray:
-    def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        optimiser, prospects = lstm.Adam(weights, rate), 0.0
-        for batch in batches:
-            tokens = lstm.padded(batch["tokens"])
-            labels, shares = batch["label"].to_numpy(), batch["share"].to_numpy()
-            for start in range(0, len(batch), batch_size):
-                part = slice(start, start + batch_size)
-                slope = lstm.gradient(optimiser.weights, tokens[part], labels[part], shares[part])
-                optimiser.step(slope)
-            prospects += shares.sum()
-        if prospects:
-            slots = np.arange(len(weights))
-            yield pd.DataFrame({"slot": slots, "weight": optimiser.weights, "prospects": prospects})
-
-    averaged = (
-        examples.mapInPandas(descend, "slot bigint, weight double, prospects double")
-        .groupBy("slot")
-        .agg(F.sum(F.col("weight") * F.col("prospects")) / F.sum("prospects"))
+
+
+def _surroundings(summaries: DataFrame, depth: int) -> DataFrame:
+    """For each segment, the summaries of all that comes `before` and `after` it in its history."""
+    longer = _composed(summaries)
+    if depth > 1:
+        placed = longer.join(_surroundings(longer, depth - 1), _SEGMENT)
+    else:
+        placed = longer.withColumns(_alone())
+    siblings, place = F.col("parts.summary"), F.col("pos")
+    earlier = F.array_prepend(F.slice(siblings, 1, place), F.col("before"))
+    later = F.array_append(F.slice(siblings, place + 2, FAN_IN), F.col("after"))
+    return placed.select("*", F.posexplode("parts.segment")).select(
+        "prospect_id",
+        F.col("col").alias("segment"),
+        _in_sequence(earlier).alias("before"),
+        _in_sequence(later).alias("after"),
     )
-    # One row per weight of the model comes back, however many tasks trained.
-    updated = weights.copy()
-    for slot, weight in averaged.collect():
-        updated[slot] = weight
-    return updated

@@ -5,52 +5,78 @@ import random
 import numpy as np
 import pytest
 
-from leadlight.models import lstm
-from leadlight.models.sequence import SequenceModel, action_segments
+from leadlight.models import recurrence, sequence
+from leadlight.models.sequence import SequenceModel, Training, action_segments
 from leadlight.plans.training.batch_scores import sequence_model_scores
 from leadlight.sources.tables import read_table
 from tests.support import assert_same_rows, at, deliver, frame, json_records, pairwise_auc, run_sql
 
+EVENT = "prospect_id string, event_time timestamp_ntz, event_id bigint, activity string"
+NOTHING = np.repeat([1.0, 0.0], recurrence.STATE)
 
-def test_gradient_equals_finite_differences():
-    weights = lstm.initial_weights(n_tokens=4, seed=1)
-    tokens = lstm.padded([[1, 2, 3, 1], [3], [2, 2]])
-    labels, importance = np.array([1, 0, 1]), np.array([1.0, 0.5, 0.25])
+
+def scores_of(spark, histories: dict[str, list[str]], segment_length: int) -> dict[str, float]:
+    events = [
+        (prospect, at(seconds=place), place, action)
+        for prospect, actions in histories.items()
+        for place, action in enumerate(actions)
+    ]
+    segments = action_segments(frame(spark, EVENT, events), segment_length)
+    scored = SequenceModel(recurrence.initial_weights(1024, seed=1)).score(segments)
+    return dict(scored.select("prospect_id", "probability").collect())
+
+
+def test_the_gradients_of_the_segments_add_up_to_that_of_the_history():
+    weights = 3 * recurrence.initial_weights(n_tokens=4, seed=1)
+    history = np.random.default_rng(1).integers(4, size=24)
 
     def loss(at_weights):
-        p = lstm.predict(at_weights, tokens)
-        return -np.mean(importance * np.log(np.where(labels == 1, p, 1 - p)))
+        summary = recurrence.summarise(at_weights, [history])
+        return -np.log(recurrence.predict(at_weights, summary)[0])
 
+    before = np.vstack([NOTHING, recurrence.summarise(weights, [history[:12], history[:16]])])
+    after = np.vstack([recurrence.summarise(weights, [history[12:], history[16:]]), NOTHING])
+    shares = np.array([3, 1, 2]) / 6
+    analytic = recurrence.gradient(weights, np.split(history, [12, 16]), before, after, 1, shares)
     numeric = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    analytic = lstm.gradient(weights, tokens, labels, importance)
-    np.testing.assert_allclose(analytic, numeric, atol=1e-8)
+    np.testing.assert_allclose(analytic, numeric, atol=1e-7)
+
+
+def test_order_counts_across_segments_and_their_length_does_not(spark):
+    histories = {"a first": ["a"] * 48 + ["b"] * 48, "b first": ["b"] * 48 + ["a"] * 48}
+    whole = scores_of(spark, histories, 96)
+    assert abs(whole["a first"] - whole["b first"]) > 1e-3
+    for length in (48, 1):
+        assert scores_of(spark, histories, length) == pytest.approx(whole)
 
 
-def test_padding_does_not_change_a_prediction():
-    weights = lstm.initial_weights(n_tokens=4, seed=1)
-    alone, beside_longer = lstm.padded([[2, 3]]), lstm.padded([[2, 3], [1] * 9])
-    assert lstm.predict(weights, alone)[0] == pytest.approx(lstm.predict(weights, beside_longer)[0])
+def test_hundreds_of_actions_are_all_told_apart(spark):
+    scores = scores_of(spark, {f"p{n}": [f"action {n}"] for n in range(400)}, 48)
+    assert len(set(scores.values())) == 400
 
 
 def test_a_long_history_is_cut_into_ordered_segments_without_loss(spark, as_if_large):
     events = [("p", at(minutes=i // 2), i, None if i == 3 else str(i)) for i in reversed(range(10))]
-    schema = "prospect_id string, event_time timestamp_ntz, event_id bigint, activity string"
     assert_same_rows(
-        action_segments(frame(spark, schema, events), length=4),
+        action_segments(frame(spark, EVENT, events), length=4),
         [("p", 0, [*"012", None], 0.4), ("p", 1, [*"4567"], 0.4), ("p", 2, [*"89"], 0.2)],
     )
 
 
-def test_the_model_learns_what_only_the_order_reveals(spark, tmp_path):
+@pytest.mark.parametrize("distance", [1, 60])
+def test_the_model_learns_what_only_the_order_reveals(spark, tmp_path, monkeypatch, distance):
+    monkeypatch.setattr(sequence, "FAN_IN", 2)
     chance = random.Random(1)
     leads, activity = [], []
     for number in range(1500):
-        actions = chance.sample(["searched", "viewed", "viewed", "saved", "toured"], 5)
+        actions = chance.choices(["searched", "viewed"], k=distance + 4)
+        first = chance.randrange(4)
+        actions[first], actions[first + distance] = chance.sample(["saved", "toured"], 2)
         contacted = int(actions.index("saved") < actions.index("toured"))
         leads.append({"record_id": number, "prospect_id": f"p{number}", "contacted": contacted})
         activity += [
             {
-                "event_id": 5 * number + i,
+                "event_id": 100 * number + i,
                 "prospect_id": f"p{number}",
                 "activity": action,
                 "event_time": at(minutes=i),
@@ -58,7 +84,8 @@ def test_the_model_learns_what_only_the_order_reveals(spark, tmp_path):
             for i, action in enumerate(actions)
         ]
     data_dir = deliver(tmp_path / "data", leads=leads, site_activity=activity)
-    scored = sequence_model_scores(spark, data_dir, str(tmp_path))
+    options = {"training": Training(replicas=4), "segment_length": 24}
+    scored = sequence_model_scores(spark, data_dir, str(tmp_path), **options)
     holdout = scored.where("side = 'holdout'").select("probability", "contacted")
     assert pairwise_auc(holdout.collect()) > 0.95
 
