@@ -16,22 +16,32 @@ _CELLS_SCHEMA = ", ".join(f"{name} string" for name in FIELD_TYPES)
 _DIALECT = {"escape": '"', "lineSep": "\n"}
 _TRIMMED = {**_DIALECT, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 _VERBATIM = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# No line holds a line break, so this dialect takes each whole line for one cell.
+_WHOLE_LINES = {"lineSep": "\n", "sep": "\x1f\n", "quote": "", "escape": ""}
 
 _NUMBER_PATTERNS = {
     BIGINT: r"\A[+-]?[0-9]+\z",
     DOUBLE: r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z",
 }
-_QUOTED_CELL = r'(^|,)[ \t]*(?:"[^"]*+")++'
+_QUOTED = r'[ \t]*+(?:"[^"]*+")++'
+_QUOTED_CELL = f"(^|,){_QUOTED}"
+_CELL = f"(?:{_QUOTED})?+[^,]*+"
+_DECLARED_CELLS = rf"\A{_CELL}(?:,{_CELL}){{0,{len(FIELD_TYPES) - 1}}}"
+# The parser gives up at 20,480 cells, so lines of more bytes than this lose their extra cells
+# first.
+_LONG_LINE_BYTES = 20_000
+_ONLY_CONTROL_CHARACTERS = r"\A[ \t]*([\x00-\x20]*?)[ \t]*\z"
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder under the declared 37 fields, matched by position.
 
-    Headers and blank lines are skipped and unquoted cells are trimmed. Empty, missing and
-    ill-typed cells become null and extra cells are ignored, so no data line is lost.
+    Headers and lines without a visible character are skipped, and unquoted cells are trimmed.
+    Empty, missing and ill-typed cells become null and extra cells, however many, are ignored.
     """
-    cells = spark.read.options(header=True, **_TRIMMED).schema(_CELLS_SCHEMA).csv(path)
-    return cells.select(*(typed_cell(cells[name], name) for name in FIELD_TYPES))
+    lines = spark.read.options(header=True, **_WHOLE_LINES).schema("line string").csv(path)
+    split = lines.select(split_cells(F.col("line")).alias("cells"))
+    return split.select(*(typed_cell(split.cells[name], name) for name in FIELD_TYPES))
 
 
 def typed_cell(cell: Column, field: str) -> Column:
@@ -53,8 +63,10 @@ def data_lines(archive: DataFrame) -> DataFrame:
 
 
 def split_cells(line: Column) -> Column:
-    """A struct of the line's 37 cells as text, split exactly as `read_exports` splits them."""
-    return F.from_csv(line, _CELLS_SCHEMA, _TRIMMED)
+    """A struct of the line's first 37 cells as text."""
+    is_long = F.octet_length(line) > _LONG_LINE_BYTES
+    declared = F.when(is_long, F.regexp_extract(line, _DECLARED_CELLS, 0)).otherwise(line)
+    return F.from_csv(declared, _CELLS_SCHEMA, _TRIMMED)
 
 
 def count_cells(line: Column) -> Column:
@@ -88,12 +100,14 @@ def unpack_archive(archive: DataFrame, path: str) -> str:
     """Restore a line archive to a folder of CSV files and return its path.
 
     Every task writes the lines it holds, byte for byte, under a header of its own. A huge export
-    thus becomes many files, and nothing is shuffled.
+    thus becomes many files, and nothing is shuffled. Only a line of nothing but control characters
+    is put in quotes, as it would otherwise be read as blank.
     """
     # The lower 33 bits of this id number the rows of one task from 0.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     header = F.when(opens_file, ",".join(FIELD_TYPES))
-    text = data_lines(archive).select(F.concat_ws("\n", header, "line"))
+    line = F.regexp_replace("line", _ONLY_CONTROL_CHARACTERS, '"$1"')
+    text = data_lines(archive).select(F.concat_ws("\n", header, line))
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     return path
 
