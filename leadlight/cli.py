@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlight import catalog, policy
+from leadlight.functions.scores import is_labelled
+from leadlight.models.features import FeatureSpec
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.training import forest
 from leadlight.plans.ingest.prepare import prepare_exports
@@ -14,11 +16,13 @@ from leadlight.plans.profiling.report import explore_exports
 from leadlight.plans.training.batch_scores import score_table
 from leadlight.plans.training.train import retrain_and_promote, train_and_save
 from leadlight.session import build_session
+from leadlight.sources.incremental import KeyedTable
+from leadlight.sources.storage import list_names
 from leadlight.sources.tables import write_table
 from leadlight.streaming import end_to_end
 from leadlight.streaming.published import query_scored_leads
 from leadlight.streaming.runner import CATCH_UP, LIVE, Pace, stream_table
-from leadlight.streaming.scoring import SCORED_LEADS, score_folder
+from leadlight.streaming.scoring import REPLAY, SCORED_LEADS, holdout_stream_replay, score_folder
 from leadlight.streaming.serving import TopicServer
 
 Arguments = argparse.Namespace
@@ -33,6 +37,15 @@ _PATHS = {
     "registry": "the folder of the model registry",
     "out_dir": "the folder of the job's output",
 }
+_OPTIONS = {
+    "--threshold": {
+        "type": float,
+        "default": policy.HIGH_PRIORITY_THRESHOLD,
+        "help": "the probability above which a lead is high-priority",
+    },
+    "--top-labels": {"type": int, "help": "encode only so many labels of each category"},
+    "--registry": {"help": "a model registry to roll back if the latest rollout step fails"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,13 +73,14 @@ def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and evaluate the forest, and save model and metrics."""
     learner = forest(args.trees, args.depth, args.seed)
-    leads = spark.read.parquet(args.table)
-    return train_and_save(leads, args.model, args.metrics, learner, seed=args.seed)
+    leads, spec = spark.read.parquet(args.table), FeatureSpec(top_labels=args.top_labels)
+    return train_and_save(leads, args.model, args.metrics, learner, spec, args.seed)
 
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a table of leads with a saved model."""
-    return score_table(spark.read.parquet(args.table), args.model, args.out_dir, ["lead_number"])
+    leads = spark.read.parquet(args.table)
+    return score_table(leads, args.model, args.out_dir, ["lead_number"], args.threshold)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,20 +93,40 @@ def _end_to_end(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.stage == "prepare":
         return prepare_exports(spark, args.csv, args.out_dir)
     if args.stage == "train":
-        return end_to_end.train_prepared(spark, args.out_dir)
+        return end_to_end.train_prepared(spark, args.out_dir, args.top_labels)
     if args.stage == "stream":
         return end_to_end.score_prepared(spark, args.out_dir, _pace(args))
-    return end_to_end.run_all_stages(spark, args.csv, args.out_dir, _pace(args))
+    return end_to_end.run_all_stages(spark, args.csv, args.out_dir, _pace(args), args.top_labels)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train, replay the holdout as a stream into a named table, and report its accuracy."""
+    options = {"n_files": args.files, "top_labels": args.top_labels}
+    return holdout_stream_replay(spark, args.data_dir, args.out_dir, _pace(args), **options)
+
+
+def _leftovers(spark: SparkSession, args: Arguments) -> None:
+    """List the superseded folders that earlier runs of a job left; they are safe to remove."""
+    for name in list_names(spark, args.out_dir):
+        if table := KeyedTable.open(spark, f"{args.out_dir}/{name}"):
+            for folder in table.superseded():
+                print(folder)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Query a stream's scored leads by SQL."""
+    """Query a stream's scored leads, or another of its tables, by SQL."""
     return query_scored_leads(spark, args.out_dir, args.name, args.sql)
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Retrain on recent leads and deploy the model if it passes; meant for a daily schedule."""
-    return retrain_and_promote(spark, args.data_dir, args.registry)
+    return retrain_and_promote(spark, args.data_dir, args.registry, top_labels=args.top_labels)
+
+
+def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare the settings of all saved model versions, and their metrics on a table of leads."""
+    labelled = spark.read.parquet(args.table).where(is_labelled())
+    return ModelRegistry(spark, args.registry).compare(labelled).orderBy("model")
 
 
 def _rollback(spark: SparkSession, args: Arguments) -> None:
@@ -102,15 +136,20 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Score the topic with whichever model is in production."""
-    server = TopicServer(spark, ModelRegistry(spark, args.registry), args.out_dir)
+    server = TopicServer(spark, ModelRegistry(spark, args.registry), args.out_dir, args.threshold)
     server.serve(stream_table(spark, args.data_dir, "topic_messages", _pace(args)), _pace(args))
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job on the warehouse, and store its result in OUT_DIR/result."""
     job = catalog.jobs()[args.job]
-    offered = {"out_dir": args.out_dir, "pace": _pace(args)}
-    accepted = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    options = {name: vars(args)[name] for name in ("threshold", "top_labels", "registry")}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - parameters:
+        raise SystemExit(f"{args.job} has no option {', '.join(sorted(unknown))}")
+    offered = {"out_dir": args.out_dir, "pace": _pace(args), **given}
+    accepted = {name: offered[name] for name in offered.keys() & parameters}
     return write_table(job(spark, args.data_dir, **accepted), f"{args.out_dir}/result")
 
 
@@ -118,12 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadlight", description="Lead scoring on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         if name == "run":
             added.add_argument("job", choices=catalog.jobs(), metavar="job", help="see `jobs`")
-        for path in paths:
-            added.add_argument(path, help=_PATHS[path])
+        for argument in arguments:
+            added.add_argument(argument, **_OPTIONS.get(argument) or {"help": _PATHS[argument]})
         added.add_argument("--rows", type=int, default=20, help="result rows to print")
         added.set_defaults(handler=handler)
         return added
@@ -134,27 +173,33 @@ def _parser() -> argparse.ArgumentParser:
 
     command("explore", _explore, "csv").set_defaults(rows=500)
 
-    train = command("train", _train, "table", "model", "metrics")
+    train = command("train", _train, "table", "model", "metrics", "--top-labels")
     train.add_argument("--trees", type=int, default=policy.N_TREES)
     train.add_argument("--depth", type=int, default=policy.MAX_DEPTH)
     train.add_argument("--seed", type=int, default=policy.SEED)
 
-    command("score", _score, "model", "table", "out_dir")
+    command("score", _score, "model", "table", "out_dir", "--threshold")
 
     stream = _paced(command("stream", _stream, "model", "inbox", "out_dir"), LIVE)
     stream.add_argument("--console", action="store_true", help="also print every batch")
 
-    stages = _paced(command("end-to-end", _end_to_end, "csv", "out_dir"), CATCH_UP)
+    stages = _paced(command("end-to-end", _end_to_end, "csv", "out_dir", "--top-labels"), CATCH_UP)
     stages.add_argument("--stage", choices=("prepare", "train", "stream"), help="run only this")
 
+    replay = _paced(command("replay", _replay, "data_dir", "out_dir", "--top-labels"), REPLAY)
+    replay.add_argument("--files", type=int, default=policy.STAGED_FILES, help="files to stage")
+
     monitor = command("monitor", _monitor, "out_dir")
     monitor.add_argument("--name", default=SCORED_LEADS, help="the table's name")
     monitor.add_argument("--sql", help="the query (default: select everything)")
 
-    command("retrain", _retrain, "data_dir", "registry")
+    command("leftovers", _leftovers, "out_dir")
+    command("retrain", _retrain, "data_dir", "registry", "--top-labels")
+    command("compare", _compare, "registry", "table")
     command("rollback", _rollback, "registry")
-    _paced(command("serve", _serve, "data_dir", "registry", "out_dir"), LIVE)
-    _paced(command("run", _run, "data_dir", "out_dir"), CATCH_UP)
+    _paced(command("serve", _serve, "data_dir", "registry", "out_dir", "--threshold"), LIVE)
+    run = _paced(command("run", _run, "data_dir", "out_dir", *_OPTIONS), CATCH_UP)
+    run.set_defaults(threshold=None)
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
     return parser
 

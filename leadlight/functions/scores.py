@@ -38,14 +38,14 @@ def probability_pair(probability: Column) -> Column:
     return F.array(1 - probability, probability)
 
 
-def is_high(probability: Column) -> Column:
+def is_high(probability: Column, threshold: float = HIGH_PRIORITY_THRESHOLD) -> Column:
     """The probability makes a lead high-priority."""
-    return probability > HIGH_PRIORITY_THRESHOLD
+    return probability > threshold
 
 
-def priority(probability: Column) -> Column:
+def priority(probability: Column, threshold: float = HIGH_PRIORITY_THRESHOLD) -> Column:
     """'high' or 'regular'; null for null."""
-    return F.when(is_high(probability), "high").when(probability.isNotNull(), "regular")
+    return F.when(is_high(probability, threshold), "high").when(probability.isNotNull(), "regular")
 
 
 def latency_ms() -> Column:

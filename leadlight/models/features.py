@@ -3,8 +3,9 @@
 The vector holds the visits bucket, browsing time and listings per session, then one block per
 categorical feature, most frequent label first. All blocks come from a single vocabulary of
 `feature=label` terms. The vectors are those of an indexer and an encoder per feature, but one plain
-aggregation learns them, and it fetches a bounded number of labels. All stages are Spark's own, so a
-saved model loads without this package.
+aggregation learns them. A vocabulary of ordinary size travels inside the model, whose stages are
+then all Spark's own, so that it loads without this package. A larger one stays a table and is
+joined; the vectors are the same.
 """
 
 from collections.abc import Mapping
@@ -12,33 +13,31 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.models.label_table import ONE_HOT_BLOCKS, TERMS, LabelTable
 from leadlight.operators.encoding import imputed_sql, label_order, learn_labels, learn_means
+from leadlight.operators.rows import from_records
 from leadlight.parallel import together
 from leadlight.policy import VISIT_BORDERS
 from leadlight.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
-class TooManyLabels(ValueError):
-    """The categories are too many to be one-hot encoded inside a model."""
-
-
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which categories a model encodes, and how.
 
     `final_action` is left out by default because it largely repeats `last_action`.
     `missing_names` replaces nulls before encoding. `top_labels` keeps only each feature's most
-    frequent labels and treats the others as unseen. A model travels to every task with its labels,
-    so a fit refuses more than `max_labels` of them.
+    frequent labels and treats the others as unseen. Up to `inline_labels` labels travel to every
+    task with the model; more than that are looked up in a table.
     """
 
     categorical: tuple[str, ...] = tuple(c for c in CATEGORICAL_FEATURES if c != "final_action")
     missing_names: Mapping[str, str] = field(default_factory=dict)
     top_labels: int | None = None
-    max_labels: int = 50_000
+    inline_labels: int = 50_000
 
     def label_sql(self, feature: str) -> str:
         """SQL for the value that a categorical feature is encoded by."""
@@ -62,12 +61,12 @@ DEFAULT_FEATURES = FeatureSpec()
 def fit_features(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> PipelineModel:
     """Learn means and labels from `rows`. The result adds a `features` vector to any lead rows."""
     means, vocabulary = together(
-        rows.sparkSession, lambda: learn_means(rows), lambda: _learn_vocabulary(rows, spec)
+        rows.sparkSession, lambda: learn_means(rows), lambda: _first_terms(rows, spec)
     )
     imputed = ", ".join(f"{imputed_sql(name, means)} AS {name}_input" for name in NUMERIC_FEATURES)
     terms = ", ".join(f"concat('{name}=', {spec.label_sql(name)})" for name in spec.categorical)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {imputed}, array({terms}) AS _terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {imputed}, array({terms}) AS {TERMS} FROM __THIS__"),
         Bucketizer(
             splits=[0, *VISIT_BORDERS, float("inf")],
             inputCol="total_visits_input",
@@ -77,35 +76,61 @@ def fit_features(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Pipel
     slots = ["visits_bucket", "browse_time_input", "listings_per_session_input"]
     if vocabulary:
         # Null, empty and unseen values are not in the vocabulary, and so leave their block zero.
-        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "one_hot_blocks"))
-        slots.append("one_hot_blocks")
+        if len(vocabulary) <= spec.inline_labels:
+            stages.append(CountVectorizerModel.from_vocabulary(vocabulary, TERMS, ONE_HOT_BLOCKS))
+        else:
+            stages.append(LabelTable.of(spec.labels_of(rows), spec.categorical))
+        slots.append(ONE_HOT_BLOCKS)
     return PipelineModel([*stages, VectorAssembler(inputCols=slots, outputCol="features")])
 
 
-def slot_names(model: PipelineModel) -> list[tuple[str, str | None]]:
-    """The (feature, label) of each slot of the model's vector. Numeric features have no label."""
-    encoders = (stage for stage in model.stages if isinstance(stage, CountVectorizerModel))
-    labelled = [tuple(term.split("=", 1)) for encoder in encoders for term in encoder.vocabulary]
-    return [(name, None) for name in NUMERIC_FEATURES] + labelled
+def label_table(model: PipelineModel) -> LabelTable | None:
+    """The stage that encodes labels by joins, if the model has one."""
+    return next((stage for stage in model.stages if isinstance(stage, LabelTable)), None)
+
+
+def width_of(model: PipelineModel) -> int:
+    """The length of the model's feature vector."""
+    table = label_table(model)
+    n_labels = table.getOrDefault(table.width) if table else len(_inline_terms(model))
+    return len(NUMERIC_FEATURES) + n_labels
+
 
+def slots_of(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The `feature` and `label` of each `slot` of the model's vector. Numbers have no label."""
+    names = [*zip(NUMERIC_FEATURES), *(term.split("=", 1) for term in _inline_terms(model))]
+    records = [dict(zip(("feature", "label"), name), slot=slot) for slot, name in enumerate(names)]
+    inline = from_records(spark, records, "feature string, label string, slot int")
+    if table := label_table(model):
+        return inline.union(table.slots.withColumn("slot", F.col("slot") + len(names)))
+    return inline
 
-def typed_features(model: PipelineModel) -> Column:
-    """The `features` column, marked so that trees split buckets and labels as categories."""
-    width = len(slot_names(model))
+
+def typed_features(model: PipelineModel, n_rows: int) -> Column:
+    """The `features` column, marked so that trees split buckets and labels as categories.
+
+    Spark's trees refuse a category with more values than there are rows, so a fit on a handful of
+    rows takes all slots as numbers.
+    """
+    width = width_of(model)
     kinds = {
         "nominal": [{"idx": 0, "num_vals": len(VISIT_BORDERS) + 1}],
         "binary": [{"idx": slot} for slot in range(len(NUMERIC_FEATURES), width)],
     }
-    attributes = {"attrs": {kind: slots for kind, slots in kinds.items() if slots}}
-    metadata = {"ml_attr": {**attributes, "num_attrs": width}}
+    marks = {kind: slots for kind, slots in kinds.items() if slots and n_rows > len(VISIT_BORDERS)}
+    metadata = {"ml_attr": {"attrs": marks, "num_attrs": width}}
     return F.col("features").alias("features", metadata=metadata)
 
 
-def _learn_vocabulary(rows: DataFrame, spec: FeatureSpec) -> list[str]:
+def _inline_terms(model: PipelineModel) -> list[str]:
+    encoders = (stage for stage in model.stages if isinstance(stage, CountVectorizerModel))
+    return [term for encoder in encoders for term in encoder.vocabulary]
+
+
+def _first_terms(rows: DataFrame, spec: FeatureSpec) -> list[str]:
+    """The vocabulary in order, up to one term more than may travel with a model."""
     if not spec.categorical:
         return []
     block = F.array_position(F.lit(list(spec.categorical)), F.col("feature"))
-    labels = spec.labels_of(rows).orderBy(block, *label_order()).take(spec.max_labels + 1)
-    if len(labels) > spec.max_labels:
-        raise TooManyLabels(f"over {spec.max_labels} labels; set top_labels to pool the rare ones")
+    labels = spec.labels_of(rows).orderBy(block, *label_order()).take(spec.inline_labels + 1)
     return [f"{row.feature}={row.label}" for row in labels]

@@ -6,10 +6,15 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlight.models.scoring import load_model, save_model
+from leadlight.models.features import FeatureSpec, width_of
+from leadlight.models.scoring import evaluate_each, load_model, save_model
 from leadlight.models.training import fit_model
+from leadlight.operators.rows import from_records
 from leadlight.parallel import in_parallel
-from leadlight.sources.storage import exists, list_names, publish_record, read_record
+from leadlight.sources.storage import exists, list_names, publish_record, read_record, write_record
+
+# The settings that are recorded with a version, by the names that Spark's learners have for them.
+_SETTINGS = {"numTrees": "n_trees", "maxDepth": "max_depth", "seed": "seed"}
 
 
 class ModelRegistry:
@@ -29,6 +34,7 @@ class ModelRegistry:
         if self.has(version):
             raise FileExistsError(f"model version {version} exists already")
         save_model(self.spark, model, self.model_path(version))
+        write_record(self.spark, self._settings_path(version), _settings_of(model))
         publish_record(self.spark, self._metrics_path(version), metrics or {})
 
     def has(self, version: str) -> bool:
@@ -55,6 +61,22 @@ class ModelRegistry:
         """The metrics that a version was saved with."""
         return read_record(self.spark, self._metrics_path(version))
 
+    def compare(self, labelled: DataFrame) -> DataFrame:
+        """Every version's settings and standing, and its metrics on the same labelled leads."""
+        versions, production = self.versions(), self.production()
+        if not versions:
+            raise LookupError(f"there is no model version in {self.path}")
+        records = [
+            read_record(self.spark, self._settings_path(version))
+            | {"model": version, "in_production": version == production}
+            for version in versions
+        ]
+        settings = "learner string, n_trees int, max_depth int, seed bigint, width int"
+        schema = f"model string, in_production boolean, {settings}"
+        listed = from_records(self.spark, records, schema)
+        metrics = evaluate_each(self.load_all(versions), labelled)
+        return listed.join(metrics.select("model", "n", "auc", "accuracy"), "model", "left")
+
     def production(self) -> str | None:
         """The version in production, if any."""
         releases = self._releases()
@@ -71,16 +93,24 @@ class ModelRegistry:
         if self.production() != version:
             self._publish({"version": version, "replaces": max(self._releases(), default=None)})
 
-    def roll_back(self) -> str:
+    def roll_back(self, cause: str | None = None) -> str:
         """Return to the version that the current one replaced, and name it."""
         releases = self._releases()
         replaced = self._release(releases[-1])["replaces"] if releases else None
         if replaced is None:
             raise LookupError("there is no earlier release to roll back to")
         earlier = self._release(replaced)
-        self._publish(earlier)
+        self._publish(earlier | {"cause": cause})
         return earlier["version"]
 
+    def withdraw(self, version: str, cause: str) -> bool:
+        """Roll back if `version` is in production and this `cause` has not done so before."""
+        releases = [self._release(name) for name in self._releases()]
+        if self.production() != version or any(each.get("cause") == cause for each in releases):
+            return False
+        self.roll_back(cause)
+        return True
+
     def _publish(self, release: Mapping[str, Any]) -> None:
         number = len(self._releases()) + 1
         publish_record(self.spark, f"{self.path}/releases/{number:08d}.json", release)
@@ -94,8 +124,23 @@ class ModelRegistry:
     def _metrics_path(self, version: str) -> str:
         return f"{self.path}/versions/{version}/metrics.json"
 
+    def _settings_path(self, version: str) -> str:
+        return f"{self.path}/versions/{version}/settings.json"
+
 
-def fit_missing_versions(registry: ModelRegistry, leads: Mapping[str, DataFrame]) -> None:
+def fit_missing_versions(
+    registry: ModelRegistry, leads: Mapping[str, DataFrame], top_labels: int | None = None
+) -> None:
     """Fit and add a forest for each version in `leads`, unless an earlier run has saved it."""
-    missing = [version for version in leads if not registry.has(version)]
-    in_parallel(registry.spark, lambda name: registry.add(name, fit_model(leads[name])), missing)
+
+    def add(version: str) -> None:
+        registry.add(version, fit_model(leads[version], spec=FeatureSpec(top_labels=top_labels)))
+
+    in_parallel(registry.spark, add, [version for version in leads if not registry.has(version)])
+
+
+def _settings_of(model: PipelineModel) -> dict[str, Any]:
+    learner = model.stages[-1]
+    known = {ours: name for name, ours in _SETTINGS.items() if learner.hasParam(name)}
+    settings = {ours: learner.getOrDefault(name) for ours, name in known.items()}
+    return {"learner": type(learner).__name__, "width": width_of(model), **settings}

@@ -1,18 +1,15 @@
 """Applying, saving and loading a fitted contact model."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.pipeline import PipelineModelWriter, PipelineSharedReadWrite
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlight.operators.metrics import evaluate
 from leadlight.operators.rows import to_long
-from leadlight.parallel import in_parallel
 from leadlight.schema import LABEL
 from leadlight.sources.storage import list_names
 
@@ -42,41 +39,22 @@ def score_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> Dat
 
 def evaluate_each(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFrame:
     """The metrics of each `model`, named by its key, on the same labelled rows."""
-    scores = to_long(score_with_each(models, labelled), list(models), keep=[LABEL])
-    return evaluate(scores.withColumnRenamed("feature", "model"), "value", by=["model"])
+    columns = {f"model_{number}": model for number, model in enumerate(models.values())}
+    scores = to_long(score_with_each(columns, labelled), list(columns), keep=[LABEL])
+    name = F.map_from_arrays(F.lit(list(columns)), F.lit(list(models)))[F.col("feature")]
+    return evaluate(scores.withColumn("model", name), "value", by=["model"])
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save features and learner as one model. Replaces an earlier model, but nothing else."""
     if not set(list_names(spark, path)) <= _MODEL_PARTS:
         raise FileExistsError(f"{path} holds something other than a saved model")
-    _SideBySideWriter(model).session(spark).overwrite().save(path)
+    model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline, as `PipelineModel.load` does, but with its stages side by side."""
-    spark = SparkSession.active()
-    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
-    load_stage = partial(DefaultParamsReader.loadParamsInstance, sc=spark)
-    return PipelineModel(in_parallel(spark, load_stage, _stage_paths(path, uids).values()))
-
-
-class _SideBySideWriter(PipelineModelWriter):
-    """Writes Spark's own pipeline format. Each stage takes several tiny jobs, so they overlap."""
-
-    def saveImpl(self, path: str) -> None:
-        spark, stages = self.sparkSession, self.instance.stages
-        uids = [stage.uid for stage in stages]
-        paths = _stage_paths(path, uids)
-        in_parallel(spark, lambda stage: stage.save(paths[stage.uid]), stages)
-        DefaultParamsWriter.saveMetadata(self.instance, path, spark, paramMap={"stageUids": uids})
-
-
-def _stage_paths(path: str, uids: Sequence[str]) -> dict[str, str]:
-    return {
-        uid: PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages")
-        for index, uid in enumerate(uids)
-    }
+    """Load a model that `save_model` wrote."""
+    return PipelineModel.load(path)
 
 
 def _features_and_learner(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import is_labelled
-from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features, typed_features
-from leadlight.parallel import Item, Result, in_parallel, together
+from leadlight.models.features import (
+    DEFAULT_FEATURES,
+    FeatureSpec,
+    fit_features,
+    label_table,
+    typed_features,
+)
+from leadlight.parallel import CONCURRENT_JOBS, Item, Result, in_parallel, together
 from leadlight.policy import MAX_DEPTH, N_TREES, SEED
 from leadlight.schema import LABEL, NUMERIC_FEATURES
 from leadlight.sources.storage import cached
 
 _SHALLOW_DEPTH = 5
-_MOST_ROWS_FITTED_AT_ONCE = 500_000
-_ROWS_PER_PARTITION = 250_000
+_ROWS_PER_PARTITION = 40_000
 # Smaller tables are still spread over a few cores, as long as each has enough to do.
 _FEW_PARTITIONS, _LEAST_ROWS_PER_PARTITION = 8, 5_000
 # Declaring both classes keeps the probability a pair even if the rows hold only one of them.
@@ -71,7 +76,11 @@ def fit_models(
     features, n_rows = together(spark, lambda: fit_features(labelled, spec), labelled.count)
     label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
     arranged = _in_fixed_layout(labelled, n_rows, [LABEL, *NUMERIC_FEATURES, *spec.categorical])
-    with cached(features.transform(arranged).select(label, typed_features(features))) as vectors:
+    encoded = features.transform(arranged)
+    if label_table(features):
+        # Its joins have moved the rows.
+        encoded = _in_fixed_layout(encoded, n_rows, [LABEL, "features"])
+    with cached(encoded.select(label, typed_features(features, n_rows))) as vectors:
         fitted = run_fits(spark, n_rows, lambda learner: learner.fit(vectors), learners)
     return [PipelineModel(features.stages + model.stages) for model in fitted]
 
@@ -79,18 +88,18 @@ def fit_models(
 def run_fits(
     spark: SparkSession, n_rows: int, fit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a fit of up to `n_rows` rows per item: small fits side by side, and large ones in turn.
+    """Run a fit of up to `n_rows` rows per item, as many side by side as fill the cores.
 
-    A large fit keeps the cores busy on its own, and every running fit caches its rows.
+    A fit pauses between the levels of its trees, so a few tasks are kept waiting for each core. A
+    fit with more tasks than that runs alone, as every running fit caches its rows.
     """
-    if n_rows > _MOST_ROWS_FITTED_AT_ONCE:
-        return [fit(item) for item in items]
-    return in_parallel(spark, fit, items)
+    wanted_tasks = CONCURRENT_JOBS * spark.sparkContext.defaultParallelism
+    return in_parallel(spark, fit, items, math.ceil(wanted_tasks / partitions_for(n_rows)))
 
 
-def partitions_for(n_rows: int, least_rows: int = _LEAST_ROWS_PER_PARTITION) -> int:
+def partitions_for(n_rows: int) -> int:
     """A number of partitions that depends on the row count alone, not on files or cluster."""
-    few = min(_FEW_PARTITIONS, math.ceil(n_rows / least_rows))
+    few = min(_FEW_PARTITIONS, math.ceil(n_rows / _LEAST_ROWS_PER_PARTITION))
     return max(1, few, math.ceil(n_rows / _ROWS_PER_PARTITION))
 
 

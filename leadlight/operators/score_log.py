@@ -28,6 +28,7 @@ def latest_scores(log: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(scores, ["prospect_id"], RECENCY)
 
 
-def hot_prospects(log: DataFrame) -> DataFrame:
+def hot_prospects(log: DataFrame, threshold: float) -> DataFrame:
     """`prospect_id` and `score` of the prospects whose latest live score is high-priority."""
-    return latest_scores(log).where(is_high(F.col("score"))).select("prospect_id", "score")
+    hot = latest_scores(log).where(is_high(F.col("score"), threshold))
+    return hot.select("prospect_id", "score")

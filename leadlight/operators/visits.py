@@ -16,6 +16,7 @@ from leadlight.functions.times import minute_of
 from leadlight.operators.rows import Folds
 
 GAP_MINUTES = 30
+SECONDS_TYPE = "decimal(38, 0)"
 VISIT_KEY = ("prospect_id", "visit_start", "visit_end")
 BEHAVIOUR = ("total_visits", "browse_time", "listings_per_session", "last_action")
 
@@ -35,14 +36,20 @@ def slot_of(time: str) -> Column:
     return minute_of(time, every=GAP_MINUTES).alias("slot")
 
 
-def event_spans(events: DataFrame) -> DataFrame:
-    """Each event as a span of its own."""
+def browse_seconds() -> Column:
+    """An event's positive dwell time, in a type in which no sum of them overflows."""
+    return positive_part(F.col("dwell_seconds")).cast(SECONDS_TYPE)
+
+
+def event_spans(events: DataFrame, *extra: Column) -> DataFrame:
+    """Each event as a span of its own, with any `extra` columns."""
     return events.select(
+        *extra,
         "prospect_id",
         F.col("event_time").alias("visit_start"),
         F.col("event_time").alias("visit_end"),
         F.lit(1).cast("bigint").alias("n_events"),
-        positive_part(F.col("dwell_seconds")).alias("browse_seconds"),
+        browse_seconds().alias("browse_seconds"),
     )
 
 
@@ -52,13 +59,17 @@ def event_sightings(events: DataFrame) -> DataFrame:
     return viewed.select("prospect_id", slot_of("event_time"), "listing_id")
 
 
-def link_spans(spans: DataFrame) -> DataFrame:
-    """One row per prospect and `slot` in which a span starts, with the borders of its visit."""
+def link_spans(spans: DataFrame, *maxima: str) -> DataFrame:
+    """One row per prospect and `slot` in which a span starts, with the borders of its visit.
+
+    Each slot also keeps the greatest value of the columns named in `maxima`.
+    """
     slots = spans.groupBy("prospect_id", slot_of("visit_start")).agg(
         F.min("visit_start").alias("start"),
         F.max("visit_end").alias("end"),
         F.sum("n_events").alias("n_events"),
         F.sum("browse_seconds").alias("browse_seconds"),
+        *(F.max(name).alias(name) for name in maxima),
     )
     timeline = Window.partitionBy("prospect_id").orderBy("slot")
     last_end = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -68,7 +79,7 @@ def link_spans(spans: DataFrame) -> DataFrame:
         slots.withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("start")))
         .withColumn("visit_start", F.max("opening").over(timeline))
         .withColumn("visit_end", F.max("end").over(visit))
-        .select(*VISIT_KEY, "slot", "n_events", "browse_seconds")
+        .select(*VISIT_KEY, "slot", "n_events", "browse_seconds", *maxima)
     )
 
 

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 4
 _MOST_PIECES_PER_PARTITION = 8
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """Run a Spark job per item, a few at a time, so that one's pauses are another's turn.
 
     A failure is raised only after all jobs have ended, so none of them outlives the call.
     """
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in pending]
 

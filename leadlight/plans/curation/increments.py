@@ -1,39 +1,23 @@
 """Cutting a backlog into increments by time."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def time_slices(
-    rows: DataFrame,
-    time: str,
-    n_slices: int,
-    after: str | None = None,
-    overlap: timedelta = timedelta(0),
-) -> list[tuple[DataFrame, str]]:
-    """Cut the rows later than `after` into up to `n_slices` equal spans of `time`, oldest first.
+def time_slices(rows: DataFrame, time: str, n_slices: int) -> list[DataFrame]:
+    """Cut all `rows` into up to `n_slices` equal spans of `time`, oldest first and nulls last.
 
-    Gives each span's rows and its end, which it includes, in ISO format. The spans are plain range
-    filters, so each reads only its own part of a table that is laid out by time. The first span
-    also takes in the `overlap` before `after`.
+    The spans are plain range filters, so each reads only its own part of a table that is laid out
+    by time.
     """
-    later = rows
-    if after is not None:
-        later = rows.where(F.col(time) > _moment(after))
-        rows = rows.where(F.col(time) > _moment(after) - F.lit(overlap))
-    first, last = later.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    if last is None:
-        return []
-    first, last = datetime.fromisoformat(first), datetime.fromisoformat(last)
-    slices = []
-    for end in sorted({first + (last - first) * (i + 1) // n_slices for i in range(n_slices)}):
-        border = end.isoformat()
-        slices.append((rows.where(F.col(time) <= _moment(border)), border))
-        rows = rows.where(F.col(time) > _moment(border))
-    return slices
-
-
-def _moment(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+    slices, moment = [], F.col(time)
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    if first != last:
+        first, last = datetime.fromisoformat(first), datetime.fromisoformat(last)
+        for end in sorted({first + (last - first) // n_slices * i for i in range(1, n_slices)}):
+            border = F.lit(end.isoformat()).cast("timestamp_ntz")
+            slices.append(rows.where(moment <= border))
+            rows = rows.where((moment > border) | moment.isNull())
+    return [*slices, rows]

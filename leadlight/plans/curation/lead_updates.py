@@ -69,7 +69,7 @@ def upsert_leads_from_feed(
     states = ProspectStates(spark, f"{out_dir or new_folder(spark, 'upsert')}/prospects")
     states.start_from(read_table(spark, data_dir, "leads"))
     feed = read_table(spark, data_dir, "lead_feed")
-    for messages, _ in time_slices(feed, "arrived_at", n_batches):
+    for messages in time_slices(feed, "arrived_at", n_batches):
         states.merge(messages)
     return states.read()
 

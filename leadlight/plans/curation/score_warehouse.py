@@ -1,99 +1,90 @@
 """The daily score table for analytics, loaded incrementally from the scoring log."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.scores import has_score, is_high
 from leadlight.functions.times import day_of
-from leadlight.operators.joins import join_groups
-from leadlight.parallel import together
+from leadlight.operators.joins import broadcast_if_small, join_groups
 from leadlight.plans.curation.increments import time_slices
 from leadlight.sources.incremental import DailyLog, KeyedTable, days_in
-from leadlight.sources.storage import list_names, new_folder, publish_record, read_record
-from leadlight.sources.tables import read_table
+from leadlight.sources.storage import checkpointed, new_folder
+from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
 
 _KEY = ("event_day", "model_version", "serving")
 _KEY_SCHEMA = "event_day date, model_version string, serving string"
+_COUNTS = ("n_attempts", "n_prospects", "n_scored", "n_high")
 
 
 class ScoreWarehouse:
     """Daily figures per model version and serving mode, with the attempts behind them.
 
-    Distinct counts cannot be added up, so attempts are kept by event day, and an increment
-    recomputes the days that it touches, however old they are, and no others.
+    Attempts are kept by event day. An increment adds to the figures only what is new to its days,
+    however old those are: the attempts with an unseen id, and the prospects not counted yet.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self._progress = spark, f"{path}/progress"
-        self._attempts = DailyLog(
-            spark,
-            f"{path}/attempts",
-            f"{_KEY_SCHEMA}, score_id bigint, prospect_id string, score double",
-            "event_day",
-        )
-        self._daily = KeyedTable(
-            spark,
-            f"{path}/daily",
-            f"{_KEY_SCHEMA}, n_attempts bigint, n_prospects bigint, n_scored bigint, "
-            "n_high bigint, mean_score double",
-            _KEY,
-        )
+        attempt = f"score_id bigint, {_KEY_SCHEMA}, prospect_id string, score double"
+        figures = ", ".join([_KEY_SCHEMA, *(f"{name} bigint" for name in _COUNTS)])
+        self._attempts = DailyLog(spark, f"{path}/attempts", attempt, "event_day")
+        self._daily = KeyedTable(spark, f"{path}/daily", f"{figures}, score_sum double", _KEY)
 
     def load(self, increment: DataFrame) -> None:
         """Add rows of the scoring log. Rows that were loaded before change nothing."""
         batch_id = self._daily.next_batch_id()
         attempts = increment.withColumns(
             {"event_day": day_of("event_time"), "score": F.when(has_score(), F.col("score"))}
-        )
-        days, _ = together(
-            self.spark,
-            lambda: days_in(attempts, F.col("event_day")),
-            lambda: self._attempts.append(attempts, batch_id),
-        )
-        touched = self._attempts.read(days).distinct()
-        figures = touched.groupBy(*_KEY).agg(
+        ).select(*self._attempts.columns)
+        self._attempts.append(self._attempts.unseen(attempts, "score_id", batch_id), batch_id)
+
+        # Counting what is stored also covers whatever an interrupted load left under this id.
+        stored = self._attempts.read_batch(batch_id)
+        counted = stored.groupBy(*_KEY).agg(
             F.count("*").alias("n_attempts"),
-            F.count_distinct("prospect_id").alias("n_prospects"),
             F.count("score").alias("n_scored"),
             F.count_if(is_high(F.col("score"))).alias("n_high"),
-            F.avg("score").alias("mean_score"),
+            F.sum("score").alias("score_sum"),
         )
-        revised = join_groups(figures, self._daily.read(), [*_KEY, "n_attempts"], "left_anti")
-        self._daily.apply(batch_id, revised)
-
-    def catch_up(self, log: DataFrame, n_increments: int, overlap: timedelta) -> None:
-        """Load what the log received since the last recorded increment, oldest first.
-
-        A slow attempt is logged after quicker ones that began later, so the first increment reaches
-        back by `overlap`.
-        """
-        increments = time_slices(log, "received_at", n_increments, self.loaded_until(), overlap)
-        for increment, until in increments:
-            self.load(increment)
-            record = f"{self._progress}/{self._daily.next_batch_id():08d}.json"
-            publish_record(self.spark, record, {"loaded_until": until})
-
-    def loaded_until(self) -> str | None:
-        """The `received_at`, in ISO format, up to which the log is loaded."""
-        last = max(list_names(self.spark, self._progress), default=None)
-        return last and read_record(self.spark, f"{self._progress}/{last}")["loaded_until"]
+        newcomers = self._newcomers(stored, batch_id).select(*_KEY, F.lit(1).alias("n_prospects"))
+        news = counted.unionByName(newcomers, allowMissingColumns=True).fillna(0)
+        sums = {name: (F.sum, F.col(name)) for name in (*_COUNTS, "score_sum")}
+        self._daily.apply(batch_id, self._daily.folded(news, batch_id, sums))
 
     def read(self) -> DataFrame:
         """The daily table."""
-        return self._daily.read()
+        mean = F.try_divide("score_sum", "n_scored").alias("mean_score")
+        return self._daily.read().select(*_KEY, *_COUNTS, mean)
+
+    def _newcomers(self, attempts: DataFrame, batch_id: int) -> DataFrame:
+        """The prospects of `attempts`, once per key, that earlier batches have not seen there."""
+        prospects = attempts.select(*_KEY, "prospect_id").dropna(subset="prospect_id").distinct()
+        if batch_id == 0:
+            return prospects
+        prospects, on = checkpointed(prospects), prospects.columns
+        earlier = self._attempts.look_back(days_in(prospects, F.col("event_day")), batch_id)
+        known = join_groups(earlier.select(*on), broadcast_if_small(prospects), on, "left_semi")
+        return join_groups(prospects, known.distinct(), on, "left_anti")
 
 
 def load_score_warehouse(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
     *,
     n_increments: int = 3,
-    overlap: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Load new score history into the daily table, correcting earlier days for late rows."""
-    warehouse = ScoreWarehouse(spark, out_dir or new_folder(spark, "score_warehouse"))
-    warehouse.catch_up(read_table(spark, data_dir, "score_log"), n_increments, overlap)
+    """Load new score history into the daily table, correcting earlier days for late rows.
+
+    A checkpoint remembers which files of the log are loaded, so it does not matter how far behind
+    a row is logged. Each batch of files is loaded in `n_increments`, in order of `received_at`.
+    """
+    out_dir = out_dir or new_folder(spark, "score_warehouse")
+    warehouse = ScoreWarehouse(spark, out_dir)
+
+    def load_files(log: DataFrame, batch_id: int) -> None:
+        for increment in time_slices(log, "received_at", n_increments):
+            warehouse.load(increment)
+
+    run_batches(stream_table(spark, data_dir, "score_log", pace), load_files, out_dir, pace)
     return warehouse.read()

@@ -7,7 +7,7 @@ from leadlight.functions.numeric import positive_part
 from leadlight.functions.scores import is_live
 from leadlight.operators import visits
 from leadlight.operators.asof import as_of
-from leadlight.operators.rows import fold, without_copies
+from leadlight.operators.rows import without_copies
 from leadlight.sources.storage import checkpointed
 from leadlight.sources.tables import read_table
 
@@ -15,12 +15,23 @@ from leadlight.sources.tables import read_table
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each prospect's visits, minutes on site, listings per visit and last action."""
     activity = visits.trackable(read_table(spark, data_dir, "site_activity"))
-    # Copies would inflate only the sums; distinct listings and the last action ignore them.
-    events = without_copies(activity, "event_id", "prospect_id", "event_time", "dwell_seconds")
-    linked = checkpointed(visits.link_spans(visits.event_spans(events)))
+    # Copies would inflate only the sums; distinct listings ignore them.
+    events = without_copies(
+        activity, "event_id", "prospect_id", "event_time", "dwell_seconds", "activity"
+    )
+    spans = visits.event_spans(events, visits.timed_action().alias("latest_action"))
+    linked = checkpointed(visits.link_spans(spans, "latest_action"))
     listings = visits.visit_listings(linked, visits.event_sightings(activity))
-    parts = visits.contributions(visits.summarise_visits(linked, listings), activity, F.lit(1))
-    totals = fold(parts, ["prospect_id"], visits.total_folds())
+    totals = (
+        linked.unionByName(listings, allowMissingColumns=True)
+        .groupBy("prospect_id")
+        .agg(
+            F.count_if(F.col("slot") <= F.col("visit_start")).alias("total_visits"),
+            F.count("listing_id").alias("n_listings"),
+            F.sum("browse_seconds").alias("browse_seconds"),
+            F.max("latest_action").alias("latest_action"),
+        )
+    )
     return visits.with_behaviour(totals).select("prospect_id", *visits.BEHAVIOUR)
 
 

@@ -1,19 +1,13 @@
 """Each step from lead columns to feature vectors. The feed never influences a statistic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import bin_index
 from leadlight.functions.text import non_empty
-from leadlight.models.features import (
-    DEFAULT_FEATURES,
-    FeatureSpec,
-    TooManyLabels,
-    fit_features,
-    slot_names,
-)
+from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features, width_of
 from leadlight.operators import encoding
-from leadlight.operators.rows import overall, to_long, without_copies
+from leadlight.operators.rows import overall, without_copies
 from leadlight.policy import VISIT_BORDERS
 from leadlight.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from leadlight.sources.tables import read_table
@@ -67,20 +61,18 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(
     spark: SparkSession, data_dir: str, *, spec: FeatureSpec = DEFAULT_FEATURES
 ) -> DataFrame:
-    """Turn arriving leads into the model's feature vectors, listed by their non-zero slots.
-
-    Uses the model's own stages, or joins if there are more labels than a model may carry.
-    """
-    leads = read_table(spark, data_dir, "leads")
-    messages = _messages(spark, data_dir, *NUMERIC_FEATURES, *spec.categorical)
-    try:
-        vectors = _entries_by_model(messages, leads, spec)
-    except TooManyLabels:
-        vectors = _entries_by_join(messages, leads, spec)
-    non_zero = F.filter("entries", lambda entry: entry["slot"].isNotNull() & (entry["value"] != 0))
+    """Turn arriving leads into the model's feature vectors, listed by their non-zero slots."""
+    features = fit_features(read_table(spark, data_dir, "leads"), spec)
+    vectors = features.transform(_messages(spark, data_dir, *NUMERIC_FEATURES, *spec.categorical))
+    # A vector is stored with `indices` if it is sparse and without if it is dense.
+    vector = F.unwrap_udt("features")
+    entries = F.transform(
+        vector["values"], lambda value, i: _entry(F.coalesce(vector["indices"][i], i), value)
+    )
+    non_zero = F.filter(entries, lambda entry: entry["value"] != 0)
     return vectors.withColumn("entries", non_zero).select(
         "message_id",
-        "width",
+        F.lit(width_of(features)).alias("width"),
         F.col("entries.slot").alias("slots"),
         F.col("entries.value").alias("slot_values"),
     )
@@ -104,40 +96,3 @@ def _messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _entry(slot: Column, value: Column) -> Column:
     return F.struct(slot.cast("int").alias("slot"), value.alias("value"))
-
-
-def _entries_by_model(messages: DataFrame, leads: DataFrame, spec: FeatureSpec) -> DataFrame:
-    features = fit_features(leads, spec)
-    # A vector is stored with `indices` if it is sparse and without if it is dense.
-    vector = F.unwrap_udt("features")
-    entries = F.transform(
-        vector["values"], lambda value, i: _entry(F.coalesce(vector["indices"][i], i), value)
-    )
-    width = F.lit(len(slot_names(features)))
-    return features.transform(messages).select(
-        "message_id", width.alias("width"), entries.alias("entries")
-    )
-
-
-def _entries_by_join(messages: DataFrame, leads: DataFrame, spec: FeatureSpec) -> DataFrame:
-    labels = spec.labels_of(leads)
-    one_hot = encoding.one_hot(spec.with_labels(messages), "message_id", labels, spec.categorical)
-    means = encoding.learn_means(leads)
-    numbers = {name: F.expr(encoding.imputed_sql(name, means)) for name in NUMERIC_FEATURES}
-    numbers["total_visits"] = bin_index(numbers["total_visits"], VISIT_BORDERS)
-    blocks = (
-        to_long(messages, numbers, keep=["message_id"])
-        .withColumns({"width": F.lit(1), "hot_slot": F.lit(0)})
-        .unionByName(one_hot.withColumn("value", F.lit(1.0)))
-    )
-    position = F.array_position(F.lit([*NUMERIC_FEATURES, *spec.categorical]), F.col("feature"))
-    in_order = Window.partitionBy("message_id").orderBy(position)
-    offset = F.sum("width").over(in_order) - F.col("width")
-    return (
-        blocks.withColumn("entry", _entry(offset + F.col("hot_slot"), F.col("value")))
-        .groupBy("message_id")
-        .agg(
-            F.sum("width").cast("int").alias("width"),
-            F.sort_array(F.collect_list("entry")).alias("entries"),
-        )
-    )

@@ -10,10 +10,12 @@ from leadlight import policy
 from leadlight.functions.draws import canary_arm
 from leadlight.functions.numeric import sum_if
 from leadlight.functions.scores import has_score, is_high, is_labelled, is_live
+from leadlight.models.registry import ModelRegistry
 from leadlight.operators.joins import join_periods
 from leadlight.operators.rows import without_copies
 from leadlight.schema import LABEL
-from leadlight.sources.tables import read_table
+from leadlight.sources.storage import checkpointed, new_folder
+from leadlight.sources.tables import read_table, write_alerts
 
 
 def canary_assignment(
@@ -36,10 +38,14 @@ def canary_assignment(
     )
 
 
-def canary_traffic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def canary_traffic_audit(
+    spark: SparkSession, data_dir: str, *, tolerance_pct: int = 5
+) -> DataFrame:
     """Check that each canary step reached its planned share of prospects and kept the arms apart.
 
-    Prospects that both models scored during a step, `n_in_both_arms`, blur that step's A/B test.
+    Prospects that both models scored during a step, `n_in_both_arms`, blur that step's A/B test. A
+    step is `on_plan` if its share is within `tolerance_pct` points of the plan; null without
+    traffic.
     """
     canaries = _canary_steps(spark, data_dir)
     live = read_table(spark, data_dir, "score_log").where(is_live())
@@ -54,23 +60,31 @@ def canary_traffic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("ever") & ~F.col("always")).alias("n_in_both_arms"),
         )
     )
+    observed = F.try_divide(100 * F.col("n_challenger"), "n_prospects")
     return _with_counts(canaries, counts).select(
         "release_id",
         "model_version",
         "traffic_pct",
         "n_prospects",
         "n_challenger",
-        F.try_divide(100 * F.col("n_challenger"), "n_prospects").alias("observed_pct"),
+        observed.alias("observed_pct"),
         "n_in_both_arms",
+        (F.abs(observed - F.col("traffic_pct")) <= tolerance_pct).alias("on_plan"),
     )
 
 
 def ab_test_conversion(
-    spark: SparkSession, data_dir: str, *, critical_z: float = 1.96
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    critical_z: float = 1.96,
+    registry: str | None = None,
 ) -> DataFrame:
     """Test at each canary step whether the new model's hot leads convert worse than the others'.
 
-    Arms are counted in prospects and compared by a pooled two-proportion z-test.
+    Arms are counted in prospects and compared by a pooled two-proportion z-test. A 'rollback' is
+    followed up as `act_on_rollbacks` describes.
     """
     canaries = _canary_steps(spark, data_dir)
     counts = (
@@ -85,7 +99,7 @@ def ab_test_conversion(
     variance = sum(F.try_divide(pooled * (1 - pooled), n) for n in (n_new, n_old))
     z = F.try_divide(_rate("new") - _rate("old"), F.sqrt(variance))
     decision = F.when(z.isNull(), "undecided").when(z < -critical_z, "rollback")
-    return _with_counts(canaries, counts).select(
+    verdicts = _with_counts(canaries, counts).select(
         "release_id",
         "model_version",
         n_new.alias("challenger_n"),
@@ -95,15 +109,23 @@ def ab_test_conversion(
         z.alias("z"),
         decision.otherwise("continue").alias("decision"),
     )
+    releases = read_table(spark, data_dir, "model_releases")
+    return act_on_rollbacks(verdicts, releases, out_dir, registry)
 
 
 def post_deploy_check(
-    spark: SparkSession, data_dir: str, *, hours: int = 24, least_percent: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    hours: int = 24,
+    least_percent: int = 90,
+    registry: str | None = None,
 ) -> DataFrame:
     """Watch conversion for a day after each full deployment: complete it, or roll it back.
 
     A deployment is rolled back if hot leads convert at less than `least_percent` % of their rate
-    in the same number of hours before it.
+    in the same number of hours before it. That is followed up as `act_on_rollbacks` describes.
     """
     deployments = read_table(spark, data_dir, "model_releases").where(F.col("stage") == "full")
     started, span = F.col("started_at"), F.lit(timedelta(hours=hours))
@@ -124,7 +146,7 @@ def post_deploy_check(
         .when(after * 100 < before * least_percent, "rollback")
         .otherwise("complete")
     )
-    return _with_counts(deployments, counts).select(
+    verdicts = _with_counts(deployments, counts).select(
         "release_id",
         "model_version",
         "n_before",
@@ -133,6 +155,26 @@ def post_deploy_check(
         _rate("after").alias("rate_after"),
         decision.alias("decision"),
     )
+    releases = read_table(spark, data_dir, "model_releases")
+    return act_on_rollbacks(verdicts, releases, out_dir, registry)
+
+
+def act_on_rollbacks(
+    verdicts: DataFrame, releases: DataFrame, out_dir: str | None, registry: str | None
+) -> DataFrame:
+    """Write an alert for each of the `verdicts` that says 'rollback', and return them all.
+
+    Given the folder of a model `registry`, a failure of the latest rollout step also takes that
+    version out of production. It does so once: neither a rerun nor a new release repeats it.
+    """
+    spark, verdicts = verdicts.sparkSession, checkpointed(verdicts)
+    failed = verdicts.where(F.col("decision") == "rollback")
+    write_alerts(failed, out_dir or new_folder(spark, "rollout"))
+    latest = releases.orderBy(F.desc("started_at"), F.desc("release_id")).limit(1)
+    if registry and (step := failed.join(latest, "release_id", "left_semi").first()):
+        cause = f"rollout step {step.release_id}"
+        ModelRegistry(spark, registry).withdraw(step.model_version, cause)
+    return verdicts
 
 
 def release_periods(releases: DataFrame) -> DataFrame:

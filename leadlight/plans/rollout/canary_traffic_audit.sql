@@ -23,5 +23,6 @@ arms AS (
 )
 SELECT release_id, model_version, traffic_pct, n_prospects, n_challenger,
     100 * n_challenger / nullif(n_prospects, 0) AS observed_pct,
-    n_challenger + n_champion - n_prospects AS n_in_both_arms
+    n_challenger + n_champion - n_prospects AS n_in_both_arms,
+    abs(observed_pct - traffic_pct) <= 5 AS on_plan
 FROM arms

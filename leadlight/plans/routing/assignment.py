@@ -7,6 +7,7 @@ from leadlight.operators.asof import as_of
 from leadlight.operators.leads import current_leads
 from leadlight.operators.running import numbered, running
 from leadlight.operators.score_log import hot_prospects
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
 from leadlight.sources.storage import checkpointed
 from leadlight.sources.tables import read_table
 
@@ -33,8 +34,10 @@ def assign(prospects: DataFrame, agents: DataFrame) -> DataFrame:
     return matched.select("prospect_id", "city", "score", assigned, "agent_id")
 
 
-def assign_leads_to_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_leads_to_agents(
+    spark: SparkSession, data_dir: str, *, threshold: float = HIGH_PRIORITY_THRESHOLD
+) -> DataFrame:
     """Match high-priority prospects with available agents, best scores first, within capacity."""
     cities = current_leads(read_table(spark, data_dir, "leads"), "city").drop("record_id")
-    hot = hot_prospects(read_table(spark, data_dir, "score_log"))
+    hot = hot_prospects(read_table(spark, data_dir, "score_log"), threshold)
     return assign(hot.join(cities, "prospect_id", "left"), read_table(spark, data_dir, "agents"))

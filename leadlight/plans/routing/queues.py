@@ -7,11 +7,18 @@ from leadlight.functions.scores import priority
 from leadlight.functions.text import says_yes
 from leadlight.operators.leads import current_leads
 from leadlight.operators.score_log import hot_prospects, latest_scores
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
 from leadlight.sources.storage import new_folder
 from leadlight.sources.tables import read_table, write_table
 
 
-def route_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_leads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+) -> DataFrame:
     """Route each prospect to the high-priority or the regular queue.
 
     The queues are written as `queues/priority=high` and `queues/priority=regular`.
@@ -22,17 +29,23 @@ def route_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "model_version",
         "score",
         "received_at",
-        priority(F.col("score")).alias("priority"),
+        priority(F.col("score"), threshold).alias("priority"),
     )
     return write_table(routed, f"{out_dir or new_folder(spark, 'routing')}/queues", ["priority"])
 
 
-def top_leads_per_city(spark: SparkSession, data_dir: str, *, n_places: int = 10) -> DataFrame:
+def top_leads_per_city(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_places: int = 10,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+) -> DataFrame:
     """Give each city on the sales map a call list of its best high-priority prospects.
 
     Prospects who opted out of calls are left off.
     """
-    leads = _hot_leads(spark, data_dir, "city", "lead_number", "opt_out_call")
+    leads = _hot_leads(spark, data_dir, threshold, "city", "lead_number", "opt_out_call")
     # Spark applies a rank limit before the shuffle as well, so a large city sends on only each
     # task's best few.
     place = F.row_number().over(Window.partitionBy("city").orderBy(F.desc("score"), "prospect_id"))
@@ -46,12 +59,16 @@ def top_leads_per_city(spark: SparkSession, data_dir: str, *, n_places: int = 10
 
 
 def email_campaign_audience(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
 ) -> DataFrame:
     """Write the table `audience`: hot leads who allow e-mail and have not contacted an agent."""
     in_touch = read_table(spark, data_dir, "agent_contacts").select("prospect_id").distinct()
     audience = (
-        _hot_leads(spark, data_dir, "lead_number", "city", "opt_out_email")
+        _hot_leads(spark, data_dir, threshold, "lead_number", "city", "opt_out_email")
         .where(~says_yes(F.col("opt_out_email")))
         .join(in_touch, "prospect_id", "left_anti")
         .select("prospect_id", "lead_number", "city", "score")
@@ -59,7 +76,8 @@ def email_campaign_audience(
     return write_table(audience, f"{out_dir or new_folder(spark, 'campaign')}/audience")
 
 
-def _hot_leads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _hot_leads(spark: SparkSession, data_dir: str, threshold: float, *columns: str) -> DataFrame:
     # Both sides are already reduced to one row per prospect and partitioned by it.
     profiles = current_leads(read_table(spark, data_dir, "leads"), *columns)
-    return hot_prospects(read_table(spark, data_dir, "score_log")).join(profiles, "prospect_id")
+    hot = hot_prospects(read_table(spark, data_dir, "score_log"), threshold)
+    return hot.join(profiles, "prospect_id")

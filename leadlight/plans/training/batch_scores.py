@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.draws import draw
 from leadlight.functions.scores import is_labelled, prediction, priority, probability_pair
+from leadlight.models.features import FeatureSpec
 from leadlight.models.scoring import load_model, save_model, score, score_with_each
-from leadlight.models.sequence import SequenceModel, action_segments
+from leadlight.models.sequence import SEGMENT_LENGTH, SequenceModel, Training, action_segments
 from leadlight.models.training import (
     boosted_trees,
     fit_model,
@@ -22,23 +23,37 @@ from leadlight.operators.metrics import evaluate
 from leadlight.operators.rows import without_copies
 from leadlight.operators.visits import trackable
 from leadlight.parallel import spread
-from leadlight.policy import HOLDOUT_SHARE
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD, HOLDOUT_SHARE
 from leadlight.schema import LABEL, WORKING_COLUMNS
 from leadlight.sources.storage import checkpointed, new_folder, write_record
 from leadlight.sources.tables import read_table, write_table
 
 
-def batch_score_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_score_leads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+    top_labels: int | None = None,
+) -> DataFrame:
     """Score the whole feed with a saved and reloaded forest, and write the table `scored_leads`.
 
     `probability` is the pair [no contact, contact].
     """
     out_dir = out_dir or new_folder(spark, "batch_scores")
-    save_model(spark, fit_model(read_table(spark, data_dir, "leads")), f"{out_dir}/model")
-    return score_table(_messages(spark, data_dir), f"{out_dir}/model", out_dir, ["message_id"])
+    leads, spec = read_table(spark, data_dir, "leads"), FeatureSpec(top_labels=top_labels)
+    save_model(spark, fit_model(leads, spec=spec), model_path := f"{out_dir}/model")
+    return score_table(_messages(spark, data_dir), model_path, out_dir, ["message_id"], threshold)
 
 
-def score_table(leads: DataFrame, model_path: str, out_dir: str, keep: Sequence[str]) -> DataFrame:
+def score_table(
+    leads: DataFrame,
+    model_path: str,
+    out_dir: str,
+    keep: Sequence[str],
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+) -> DataFrame:
     """Score any lead rows with a saved model into `<out_dir>/scored_leads`, keeping `keep`."""
     contact = F.col("probability")
     scored = score(load_model(model_path), leads).select(
@@ -47,23 +62,31 @@ def score_table(leads: DataFrame, model_path: str, out_dir: str, keep: Sequence[
         LABEL,
         probability_pair(contact).alias("probability"),
         prediction(contact).alias("prediction"),
-        priority(contact).alias("priority"),
+        priority(contact, threshold).alias("priority"),
     )
     return write_table(scored, f"{out_dir}/scored_leads")
 
 
 def logistic_regression_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Score the feed with a logistic regression on scaled features, and save that model."""
-    model = fit_model(read_table(spark, data_dir, "leads"), logistic_regression())
+    leads, spec = read_table(spark, data_dir, "leads"), FeatureSpec(top_labels=top_labels)
+    model = fit_model(leads, logistic_regression(), spec)
     save_model(spark, model, f"{out_dir or new_folder(spark, 'logistic')}/model")
     return score(model, _messages(spark, data_dir)).select("message_id", LABEL, "probability")
 
 
-def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_scores(
+    spark: SparkSession, data_dir: str, *, top_labels: int | None = None
+) -> DataFrame:
     """Score the feed with the mean of a random forest and gradient-boosted trees."""
-    bagged, boosted = fit_models(read_table(spark, data_dir, "leads"), [forest(), boosted_trees()])
+    leads, spec = read_table(spark, data_dir, "leads"), FeatureSpec(top_labels=top_labels)
+    bagged, boosted = fit_models(leads, [forest(), boosted_trees()], spec)
     members = {"forest_probability": bagged, "boosted_probability": boosted}
     mean = sum(F.col(name) for name in members) / len(members)
     scored = score_with_each(members, _messages(spark, data_dir))
@@ -73,9 +96,14 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_model_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, epochs: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    training: Training = Training(),
+    segment_length: int = SEGMENT_LENGTH,
 ) -> DataFrame:
-    """Predict contact from the order of each tracked prospect's site actions, with an LSTM.
+    """Predict contact from the order of each prospect's site actions, with a recurrent network.
 
     The label is that of the prospect's current lead. `side` is 'fit' or 'holdout' for labelled
     prospects and 'unlabelled' for the rest. The model and its holdout metrics are saved.
@@ -83,7 +111,7 @@ def sequence_model_scores(
     out_dir = out_dir or new_folder(spark, "sequence")
     activity = trackable(read_table(spark, data_dir, "site_activity"))
     events = without_copies(activity, "event_id", "prospect_id", "event_time", "activity")
-    segments = checkpointed(action_segments(events))
+    segments = checkpointed(action_segments(events, segment_length))
     side = F.when(draw("holdout", "prospect_id") < HOLDOUT_SHARE, "holdout").otherwise("fit")
     labels = checkpointed(
         current_leads(read_table(spark, data_dir, "leads"), LABEL)
@@ -91,7 +119,7 @@ def sequence_model_scores(
         .select("prospect_id", LABEL, side.alias("side"))
     )
     examples = salted_lookup(segments, labels, ["prospect_id"]).where(F.col("side") == "fit")
-    model = SequenceModel.fit(checkpointed(examples), epochs)
+    model = SequenceModel.fit(checkpointed(examples), training)
     model.save(spark, f"{out_dir}/model.json")
 
     scored = checkpointed(model.score(segments).join(labels, "prospect_id", "left"))

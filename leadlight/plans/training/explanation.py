@@ -1,11 +1,10 @@
 """Looking inside the fitted forest."""
 
-from collections import Counter
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlight.models.features import slot_names
+from leadlight.models.features import FeatureSpec, slots_of, width_of
 from leadlight.models.training import fit_model
 from leadlight.operators.rows import from_records
 from leadlight.sources.tables import read_table
@@ -13,37 +12,36 @@ from leadlight.sources.tables import read_table
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Per vector slot of a tree model: its share of the impurity decrease, and its feature's."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    slots = list(zip(slot_names(model), shares, strict=True))
-    totals = Counter()
-    for (feature, _), share in slots:
-        totals[feature] += share
-    records = [
-        {"feature": feature, "label": label, "importance": share, "feature_total": totals[feature]}
-        for (feature, label), share in slots
-    ]
-    return from_records(
-        spark, records, "feature string, label string, importance double, feature_total double"
-    )
-
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    shares = model.stages[-1].featureImportances.toArray()
+    # The slots that some tree splits on, and the features: both are few.
+    records = [{"slot": int(slot), "importance": shares[slot]} for slot in shares.nonzero()[0]]
+    used = F.broadcast(from_records(spark, records, "slot int, importance double"))
+    slots = slots_of(spark, model).join(used, "slot", "left").fillna({"importance": 0.0})
+    totals = slots.groupBy("feature").agg(F.sum("importance").alias("feature_total"))
+    return slots.drop("slot").join(F.broadcast(totals), "feature")
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, *, top_labels: int | None = None
+) -> DataFrame:
     """Report which features and category values the forest relies on."""
-    return importances(spark, fit_model(read_table(spark, data_dir, "leads")))
+    return importances(spark, _forest(spark, data_dir, top_labels))
 
 
-def forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_summary(
+    spark: SparkSession, data_dir: str, *, top_labels: int | None = None
+) -> DataFrame:
     """Describe each tree of the fitted forest: depth, size and the slot it relies on most."""
-    model = fit_model(read_table(spark, data_dir, "leads"))
-    names = slot_names(model)
-    records = []
+    model, records = _forest(spark, data_dir, top_labels), []
+    width = width_of(model)
     for number, tree in enumerate(model.stages[-1].trees):
         shares = tree.featureImportances.toArray()
-        feature, label = names[shares.argmax()] if shares.any() else (None, None)
-        shape = {"tree": number, "depth": tree.depth, "n_nodes": tree.numNodes, "width": len(names)}
-        records.append(shape | {"main_feature": feature, "main_label": label})
-    return from_records(
-        spark,
-        records,
-        "tree int, depth int, n_nodes int, width int, main_feature string, main_label string",
-    )
+        shape = {"tree": number, "depth": tree.depth, "n_nodes": tree.numNodes, "width": width}
+        records.append(shape | {"slot": int(shares.argmax()) if shares.any() else None})
+    trees = from_records(spark, records, "tree int, depth int, n_nodes int, width int, slot int")
+    names = slots_of(spark, model).toDF("main_feature", "main_label", "slot")
+    return trees.join(names, "slot", "left").drop("slot")
+
+
+def _forest(spark: SparkSession, data_dir: str, top_labels: int | None) -> PipelineModel:
+    return fit_model(read_table(spark, data_dir, "leads"), spec=FeatureSpec(top_labels=top_labels))

@@ -49,11 +49,17 @@ def train_and_save(
     )
 
 
-def train_lead_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_lead_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    top_labels: int | None = None,
+) -> DataFrame:
     """Train the forest on the leads, evaluate it on a holdout, and save model and metrics."""
     out_dir = out_dir or new_folder(spark, "training")
-    leads = read_table(spark, data_dir, "leads")
-    return train_and_save(leads, f"{out_dir}/model", f"{out_dir}/metrics.json")
+    leads, spec = read_table(spark, data_dir, "leads"), FeatureSpec(top_labels=top_labels)
+    return train_and_save(leads, f"{out_dir}/model", f"{out_dir}/metrics.json", spec=spec)
 
 
 def retrain_and_promote(
@@ -63,6 +69,7 @@ def retrain_and_promote(
     *,
     days: int = policy.TRAINING_WINDOW_DAYS,
     deploy_auc: float = policy.DEPLOY_AUC,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Retrain on the last 30 days, and deploy the new model only if it passes the holdout gate.
 
@@ -77,7 +84,8 @@ def retrain_and_promote(
     if registry.has(version):
         outcome = registry.metrics(version)
     else:
-        outcome = _add_candidate(registry, version, created_within(leads, first, last))
+        window = created_within(leads, first, last)
+        outcome = _add_candidate(registry, version, window, FeatureSpec(top_labels=top_labels))
 
     passed = outcome["auc"] is not None and outcome["auc"] > deploy_auc
     decision = "deploy" if passed else "keep_current"
@@ -94,7 +102,9 @@ def retrain_and_promote(
     )
 
 
-def _add_candidate(registry: ModelRegistry, version: str, window: DataFrame) -> dict[str, Any]:
+def _add_candidate(
+    registry: ModelRegistry, version: str, window: DataFrame, spec: FeatureSpec
+) -> dict[str, Any]:
     """Train and register a version, unless a side lacks a class. Returns its sizes and metrics."""
     labelled = window.where(is_labelled())
     held_out = is_held_out(labelled)
@@ -103,7 +113,7 @@ def _add_candidate(registry: ModelRegistry, version: str, window: DataFrame) ->
     ).first()
     outcome = {"n_window": n_window, "n_holdout": n_holdout, "auc": None}
     if sides_and_classes == 4:
-        model = fit_model(labelled.where(~held_out))
+        model = fit_model(labelled.where(~held_out), spec=spec)
         outcome |= _metrics_record(_metrics(model, labelled.where(held_out)))
         registry.add(version, model, outcome)
     return outcome

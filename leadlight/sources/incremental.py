@@ -3,21 +3,41 @@
 After a crash, Spark hands `foreachBatch` the same batch again under the same id. Two rules make
 that harmless: a batch writes only to folders named after its id, and it reads only what earlier
 batches wrote (`before=batch_id`). A replay therefore sees the same state and leaves the same rows.
+
+Earlier batches are merged into ever larger, sorted parts. A batch that looks back thus opens a few
+files however old the stream is, and a row is rewritten only a logarithmic number of times.
 """
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.operators.joins import broadcast_if_small, join_groups
 from leadlight.operators.rows import Folds, fold, latest_per_key
-from leadlight.sources.storage import checkpointed, exists, list_names, locate
+from leadlight.sources.storage import (
+    checkpointed,
+    exists,
+    list_names,
+    locate,
+    publish_record,
+    read_record,
+    size_of,
+)
 from leadlight.sources.tables import read_folders
 
-# The most 64-bit ids that a batch may broadcast.
+# The most 64-bit ids that a batch may broadcast, and the most keys that it looks up one by one.
 _BROADCAST_IDS = 1_000_000
+_POINT_LOOKUPS = 500
+# A large part is divided into buckets of about so many rows. A smaller part is cheap to rewrite.
+BUCKET_ROWS = 500_000
+SMALL_PART_BYTES = 8 * 2**20
+_PAGE_ROWS = 2_000
+
+_CHANGE, _CHANGE_ORDER = "changed_in bigint, present boolean", ("changed_in", "present")
+_LAYOUT_FILE = "_layout.json"
 
 
 def day_name(time: Column) -> Column:
@@ -31,16 +51,60 @@ def days_in(rows: DataFrame, *times: Column) -> set[str]:
     return {day for (day,) in days.collect()}
 
 
+class _Part(NamedTuple):
+    """A folder with the rows of the batches `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
+
+class _Folders:
+    """Writes the parts of a table, and removes superseded ones if it wrote them itself."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._own = spark, set()
+
+    def write(self, writer: DataFrameWriter, folder: str) -> None:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+        self._own.add(folder)
+
+    def expire(self, superseded: Collection[str]) -> None:
+        for folder in self._own.intersection(superseded):
+            file_system, location = locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._own.remove(folder)
+
+    def parts_in(self, parent: str) -> list[_Part]:
+        """The parts in a folder, where they are named `batch_id=<n>` or `<first>-<last>`."""
+        spans = {name: name.split("=")[-1].split("-") for name in list_names(self.spark, parent)}
+        return [_Part(int(ids[0]), int(ids[-1]), f"{parent}/{name}") for name, ids in spans.items()]
+
+    def chain(self, parts: list[_Part], before: int | None) -> list[_Part]:
+        """The fewest complete parts, oldest first, that hold the batches below `before`."""
+        chain = []
+        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+            is_earlier = before is None or part.last < before
+            if is_earlier and exists(self.spark, f"{part.folder}/_SUCCESS"):
+                chain, before = [part, *chain], part.first
+        return chain
+
+
 class DailyLog:
     """An append-only table in folders `day=<date>/batch_id=<n>`, readable as plain Parquet.
 
     A row's day is that of its `time` column, which is stored only if `schema` lists it. A batch
-    that looks back reads just the days it touches, so its cost does not grow with the table's age.
+    that looks back reads just the days it touches. Once it finds `merge_every` loose batches in a
+    day, it copies them into a part under `_merged`, sorted by the first column, for later batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, merge_every: int = 16
+    ):
         self.spark, self.path, self.schema, self.time = spark, path, schema, time
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self.merge_every, self._folders = merge_every, _Folders(spark)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of whatever an interrupted attempt left."""
@@ -54,16 +118,19 @@ class DailyLog:
             .parquet(self.path)
         )
 
-    def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of `days` (default: all) that batches below `before` (default: all) wrote."""
-        return self.read_with_batch_ids(days, before).select(*self.columns)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read_partitions([f"{self.path}/day={day}" for day in self.days()])
 
-    def read_with_batch_ids(self, days: Collection[str] | None, before: int | None) -> DataFrame:
-        """As `read`, with each row's `batch_id`."""
-        folders = [f"{self.path}/day={day}" for day in self.days() if days is None or day in days]
-        logged = f"{self.schema}, day string, batch_id bigint"
-        rows = read_folders(self.spark, logged, folders, root=self.path)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("day")
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        folders = (f"{self.path}/day={day}/batch_id={batch_id}" for day in self.days())
+        return self._read_partitions([folder for folder in folders if exists(self.spark, folder)])
+
+    def look_back(self, days: Collection[str], before: int) -> DataFrame:
+        """The rows of `days` that the batches below `before`, which must all be finished, wrote."""
+        folders = [part.folder for day in days for part in self._parts_of(day, before)]
+        return read_folders(self.spark, self.schema, folders)
 
     def days(self) -> list[str]:
         """The days that hold rows, in order."""
@@ -81,11 +148,32 @@ class DailyLog:
         days, lowest, highest, n_rows = rows.agg(
             F.collect_set(day_name(F.col(self.time))), F.min(row_id), F.max(row_id), F.count("*")
         ).first()
-        seen = self.read(days, before=batch_id).where(F.col(row_id).between(lowest, highest))
+        seen = self.look_back(days, batch_id).where(F.col(row_id).between(lowest, highest))
         if n_rows <= _BROADCAST_IDS:
             seen = seen.join(F.broadcast(rows.select(row_id)), row_id, "left_semi")
         return rows.distinct().join(seen.select(row_id), row_id, "left_anti")
 
+    def _read_partitions(self, folders: list[str]) -> DataFrame:
+        logged = f"{self.schema}, day string, batch_id bigint"
+        return read_folders(self.spark, logged, folders, root=self.path).select(*self.columns)
+
+    def _parts_of(self, day: str, before: int) -> list[_Part]:
+        home = f"{self.path}/_merged/{day}"
+        parts = self._folders.chain(self._folders.parts_in(home), before)
+        first = parts[-1].last + 1 if parts else 0
+        batches = self._folders.parts_in(f"{self.path}/day={day}")
+        loose = sorted(batch for batch in batches if first <= batch.last < before)
+        if len(loose) < self.merge_every:
+            return parts + loose
+        while parts and parts[-1].last - parts[-1].first <= 2 * (loose[-1].last - loose[0].first):
+            loose.insert(0, parts.pop())
+        first, last, sources = loose[0].first, loose[-1].last, [part.folder for part in loose]
+        rows = read_folders(self.spark, self.schema, sources).repartitionByRange(*self.columns)
+        merged = _Part(first, last, f"{home}/{first}-{last}")
+        self._folders.write(rows.sortWithinPartitions(self.columns[0]).write, merged.folder)
+        self._folders.expire(sources)
+        return [*parts, merged]
+
 
 class DailyKeyedTable:
     """A table with one row per `key`, for rows that only change within days of their `time`.
@@ -96,19 +184,21 @@ class DailyKeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
         self.key = key
-        self._changes = DailyLog(spark, path, f"{schema}, present boolean", time)
+        self._changes = DailyLog(spark, path, f"{schema}, {_CHANGE}", time)
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the rows `deletes`, then insert or replace the rows `upserts`."""
-        self._changes.append(_as_changes(upserts, deletes), batch_id)
+        self._changes.append(_as_changes(batch_id, upserts, deletes), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stood before batch `before` (default: now)."""
-        return _surviving_rows(self._changes.read_with_batch_ids(None, before), self.key)
+        changes = self._changes.read()
+        earlier = changes if before is None else changes.where(F.col("changed_in") < before)
+        return _surviving_rows(earlier, self.key)
 
     def rows_of(self, wanted: DataFrame, days: Collection[str], before: int) -> DataFrame:
         """As `read`, for the rows of `days` that match a row of `wanted` in all of its columns."""
-        changes = self._changes.read_with_batch_ids(days, before)
+        changes = self._changes.look_back(days, before)
         matching = changes.join(wanted, wanted.columns, "left_semi").select(*changes.columns)
         return _surviving_rows(matching, self.key)
 
@@ -120,9 +210,10 @@ class DailyKeyedTable:
 class KeyedTable:
     """A table with one row per `key`, any of which a batch may insert, replace or delete.
 
-    A batch writes only its changes. Every `compact_every` batches the whole table is also written
-    as a snapshot, so a read combines one snapshot with a few small change sets. A batch shows
-    only once its folder is complete.
+    A batch writes only its changes, and shows only once its folder is complete. Every
+    `compact_every` batches are merged, together with the earlier parts that are not much larger; a
+    merge that reaches the oldest part is a new snapshot. Merged parts are bucketed and sorted by a
+    hash of the key, so a small batch reads only the pages that hold its keys.
     """
 
     def __init__(
@@ -131,40 +222,54 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_every: int = 50,
+        compact_every: int = 16,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self.compact_every = compact_every
-        self._own_folders: list[str] = []
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.compact_every, self._folders = compact_every, _Folders(spark)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table that some job keeps at `path`, or None if something else lies there."""
+        layout = f"{path}/{_LAYOUT_FILE}"
+        return cls(spark, path, **read_record(spark, layout)) if exists(spark, layout) else None
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the rows `deletes`, then insert or replace `upserts`, which hold one row per key.
 
         A batch that was applied before is skipped.
         """
+        if not exists(self.spark, layout := f"{self.path}/{_LAYOUT_FILE}"):
+            publish_record(self.spark, layout, {"schema": self.schema, "key": self.key})
         chain = self._chain()
+        changes = _as_changes(batch_id, upserts, deletes if chain else None).select(
+            *(F.col(name).cast(kind) for name, kind in self._types.items()),
+            "changed_in",
+            "present",
+            self._key_hash(),
+        )
         if not chain:
-            self._write(upserts.select(*self.columns), self._folder("snapshots", batch_id))
-        elif batch_id > max(chain):
-            changes = _as_changes(upserts, deletes).select(*self.columns, "present")
-            self._write(changes, self._folder("changes", batch_id))
-            if len(chain) >= self.compact_every:
-                self._expire(keep=self._chain().values())
-                self._write(self.read(), self._folder("snapshots", batch_id))
+            self._write_sorted(changes, f"{self.path}/snapshots/batch_id={batch_id}")
+        elif batch_id > chain[-1].last:
+            self._folders.write(changes.write, f"{self.path}/changes/batch_id={batch_id}")
+            self._merge_if_due()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stood before batch `before` (default: now)."""
-        snapshot, changes = self._parts(before)
+        chain = self._chain(before)
+        snapshot, changes = self._changes_in(chain[:1]), self._changes_in(chain[1:])
         untouched = join_groups(snapshot, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(_surviving_rows(changes, self.key))
+        return untouched.select(*self._types).union(self._surviving(changes))
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """As `read`, for the keys of `wanted`. If they are few, no other row is shuffled."""
-        snapshot, changes = self._parts(before)
-        history = _as_changes(snapshot, None).withColumn("batch_id", F.lit(-1)).unionByName(changes)
-        keys = broadcast_if_small(wanted.select(*self.key))
-        return _surviving_rows(join_groups(history, keys, self.key, "left_semi"), self.key)
+        keys, chain = wanted.select(*self.key), self._chain(before)
+        hashes = [row.key_hash for row in keys.select(self._key_hash()).take(_POINT_LOOKUPS + 1)]
+        if len(hashes) <= _POINT_LOOKUPS:
+            history, keys = self._changes_in(chain, hashes), F.broadcast(keys)
+        else:
+            history, keys = self._changes_in(chain), broadcast_if_small(keys)
+        return self._surviving(join_groups(history, keys, self.key, "left_semi"))
 
     def folded(self, rows: DataFrame, batch_id: int, folds: Folds) -> DataFrame:
         """The new figures of the keys in `rows`: the batch's aggregates merged with the stored."""
@@ -178,57 +283,89 @@ class KeyedTable:
 
     def next_batch_id(self) -> int:
         """The id after that of the last complete batch, for writers that are not streams."""
-        return max(self._chain(), default=-1) + 1
-
-    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        """The rows of the last snapshot, and the changes since with `present` and `batch_id`."""
-        folders = list(self._chain(before).values())
-        logged = f"{self.schema}, present boolean, batch_id bigint"
-        return (
-            read_folders(self.spark, self.schema, folders[:1]),
-            read_folders(self.spark, logged, folders[1:], root=f"{self.path}/changes"),
-        )
+        return max((part.last for part in self._chain()), default=-1) + 1
 
-    def _chain(self, before: int | None = None) -> dict[int, str]:
-        """By batch id, the folders of the last complete snapshot and of the changes since."""
-        batches = [
-            (int(name.removeprefix("batch_id=")), kind)
-            for kind in ("snapshots", "changes")
-            for name in list_names(self.spark, f"{self.path}/{kind}")
-        ]
-        chain = {}
-        for batch_id, kind in sorted(batches, reverse=True):
-            folder = self._folder(kind, batch_id)
-            if (before is None or batch_id < before) and exists(self.spark, f"{folder}/_SUCCESS"):
-                chain[batch_id] = folder
-                if kind == "snapshots":
-                    break
-        return dict(sorted(chain.items()))
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}/batch_id={batch_id}"
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(folder)
-        self._own_folders.append(folder)
-
-    def _expire(self, keep: Collection[str]) -> None:
-        """Remove superseded folders, but only those that this very object wrote."""
-        for folder in [folder for folder in self._own_folders if folder not in keep]:
-            file_system, location = locate(self.spark, folder)
-            file_system.delete(location, True)
-            self._own_folders.remove(folder)
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs.
 
+        A run removes those that it wrote itself. What earlier runs left is the operator's to
+        remove.
+        """
+        last = self.next_batch_id() - 1
+        needed = {*self._chain(), *self._chain(before=last)}
+        return [part.folder for part in self._parts() if part.last < last and part not in needed]
 
-def _as_changes(upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
+    def _key_hash(self) -> Column:
+        parts = (F.col(name).cast(self._types[name]) for name in self.key)
+        return F.xxhash64(*parts).alias("key_hash")
+
+    def _surviving(self, changes: DataFrame) -> DataFrame:
+        return _surviving_rows(changes.drop("key_hash"), self.key)
+
+    def _parts(self) -> list[_Part]:
+        snapshots, merged, changes = (
+            self._folders.parts_in(f"{self.path}/{kind}")
+            for kind in ("snapshots", "merged", "changes")
+        )
+        return [*(snapshot._replace(first=0) for snapshot in snapshots), *merged, *changes]
+
+    def _chain(self, before: int | None = None) -> list[_Part]:
+        """The last complete snapshot, and the parts with the changes since."""
+        return self._folders.chain(self._parts(), before)
+
+    def _changes_in(self, parts: list[_Part], hashes: list[int] | None = None) -> DataFrame:
+        folders = [folder for part in parts for folder in self._buckets_of(part, hashes)]
+        rows = read_folders(self.spark, f"{self.schema}, {_CHANGE}, key_hash bigint", folders)
+        if hashes is None:
+            return rows
+        return rows.where(f"key_hash IN ({', '.join(map(str, hashes)) or 'NULL'})")
+
+    def _buckets_of(self, part: _Part, hashes: list[int] | None) -> list[str]:
+        """The folders of a part that can hold `hashes`; a bucket is named `<number>-of-<count>`."""
+        names = {name for name in list_names(self.spark, part.folder) if name.startswith("bucket=")}
+        if not names:
+            return [part.folder]
+        if hashes is not None:
+            n_buckets = int(min(names).rpartition("-")[2])
+            names &= {f"bucket={key_hash % n_buckets}-of-{n_buckets}" for key_hash in hashes}
+        return [f"{part.folder}/{name}" for name in sorted(names)]
+
+    def _merge_if_due(self) -> None:
+        snapshot, *since = self._chain()
+        taken = [part for part in since if part.folder.startswith(f"{self.path}/changes/")]
+        if len(taken) < self.compact_every:
+            return
+        earlier = [snapshot, *since[: -len(taken)]]
+        n_bytes = sum(size_of(self.spark, part.folder) for part in taken)
+        while earlier:
+            next_bytes = size_of(self.spark, earlier[-1].folder)
+            if next_bytes > max(2 * n_bytes, SMALL_PART_BYTES):
+                break
+            taken, n_bytes = [earlier.pop(), *taken], n_bytes + next_bytes
+        first, last = taken[0].first, taken[-1].last
+        latest = latest_per_key(self._changes_in(taken), self.key, _CHANGE_ORDER)
+        if earlier:
+            self._write_sorted(latest, f"{self.path}/merged/{first}-{last}")
+        else:
+            self._write_sorted(latest.where("present"), f"{self.path}/snapshots/batch_id={last}")
+        self._folders.expire(self.superseded())
+
+    def _write_sorted(self, changes: DataFrame, folder: str) -> None:
+        changes = checkpointed(changes)
+        n_buckets = 1 + changes.count() // BUCKET_ROWS
+        bucket = F.format_string(f"%d-of-{n_buckets}", F.pmod("key_hash", F.lit(n_buckets)))
+        bucketed = changes.withColumn("bucket", bucket).repartition(n_buckets, "bucket")
+        writer = bucketed.sortWithinPartitions("bucket", "key_hash").write.partitionBy("bucket")
+        self._folders.write(writer.option("parquet.page.row.count.limit", _PAGE_ROWS), folder)
+
+
+def _as_changes(batch_id: int, upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
     changes = upserts.withColumn("present", F.lit(True))
-    if deletes is None:
-        return changes
-    removals = deletes.withColumn("present", F.lit(False))
-    return changes.unionByName(removals, allowMissingColumns=True)
+    if deletes is not None:
+        removals = deletes.withColumn("present", F.lit(False))
+        changes = changes.unionByName(removals, allowMissingColumns=True)
+    return changes.withColumn("changed_in", F.lit(batch_id).cast("bigint"))
 
 
 def _surviving_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    last_changes = latest_per_key(changes, key, ["batch_id", "present"])
-    return last_changes.where("present").drop("batch_id", "present")
+    return latest_per_key(changes, key, _CHANGE_ORDER).where("present").drop(*_CHANGE_ORDER)

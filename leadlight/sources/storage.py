@@ -65,8 +65,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # The paths cross over from the JVM as one string, not with several calls each.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    names = (path.rpartition("/")[2] for path in listed)
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> None:
@@ -108,5 +118,5 @@ def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> An
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` that serves a path, and the path as a Hadoop `Path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

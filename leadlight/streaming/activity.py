@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlight.functions.numeric import positive_part
 from leadlight.functions.scores import priority
+from leadlight.functions.times import day_of
 from leadlight.models.features import DEFAULT_FEATURES
 from leadlight.models.scoring import load_model, score
 from leadlight.operators import visits
 from leadlight.operators.joins import broadcast_if_small
-from leadlight.operators.leads import current_leads
 from leadlight.parallel import together
-from leadlight.sources.incremental import DailyKeyedTable, DailyLog, KeyedTable, day_name
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
+from leadlight.sources.incremental import DailyKeyedTable, DailyLog, KeyedTable, days_in
 from leadlight.sources.storage import checkpointed, new_folder
-from leadlight.sources.tables import read_table, write_table
 from leadlight.streaming.runner import CATCH_UP, Pace, run_first_deliveries, stream_table
 from leadlight.streaming.scoring import saved_forest
 
 _VISIT = "prospect_id string, visit_start timestamp_ntz, visit_end timestamp_ntz"
+_SECONDS = f"browse_seconds {visits.SECONDS_TYPE}"
 _LATEST_ACTION = "latest_action struct<event_time timestamp_ntz, event_id bigint, activity string>"
 
 
@@ -28,8 +28,8 @@ class VisitTable:
 
     Spark's `session_window` cannot do this: it withholds a visit until the watermark has passed
     it, and one event dated in the future would move that watermark past everybody's open visits.
-    Visits are filed under the day on which they end, so a batch reads only the days from its
-    earliest event on.
+    Visits are filed under the day on which they end, so a batch reads only the days around its
+    events. The few visits that last for days are also noted in a list, which tells where they end.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -37,7 +37,7 @@ class VisitTable:
         self._visits = DailyKeyedTable(
             spark,
             f"{out_dir}/visits",
-            f"{_VISIT}, n_events bigint, n_listings bigint, browse_seconds bigint",
+            f"{_VISIT}, n_events bigint, n_listings bigint, {_SECONDS}",
             visits.VISIT_KEY,
             "visit_end",
         )
@@ -47,6 +47,8 @@ class VisitTable:
             "prospect_id string, visit_start timestamp_ntz, listing_id bigint, last_day date",
             "last_day",
         )
+        long_visit = "prospect_id string, first_day date, last_day date"
+        self._long_visits = DailyLog(spark, f"{out_dir}/long_visits", long_visit, "undated")
 
     def add(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Work in events that were not added before.
@@ -65,8 +67,15 @@ class VisitTable:
         filed = listings.withColumn("last_day", F.col("visit_end").cast("date"))
         new_listings = filed.join(old_listings, old_listings.columns, "left_anti")
         added, removed = changes.where("change > 0"), changes.where("change < 0")
+        long_visits = added.select(
+            "prospect_id",
+            day_of("visit_start").alias("first_day"),
+            day_of("visit_end").alias("last_day"),
+            F.lit(None).alias("undated"),
+        ).where(F.datediff("last_day", "first_day") > 1)
         together(
             self.spark,
+            lambda: self._long_visits.append(long_visits, batch_id),
             lambda: self._listings.append(new_listings, batch_id),
             lambda: self._visits.apply(batch_id, upserts=added, deletes=removed),
         )
@@ -74,21 +83,36 @@ class VisitTable:
 
     def read(self) -> DataFrame:
         """All visits, those still open included."""
-        return self._visits.read()
+        return _with_plain_seconds(self._visits.read())
 
     def _within_reach(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The stored visits that `events` could extend or join, and the listings seen in them."""
         prospects = events.select("prospect_id").distinct()
-        days = self._visits.days()
-        if days:
-            reach = F.min("event_time") - F.lit(timedelta(minutes=visits.GAP_MINUTES))
-            first_day = events.agg(day_name(reach)).first()[0]
-            days = [day for day in days if day >= first_day]
+        days = set()
+        if batch_id > 0:
             prospects = broadcast_if_small(checkpointed(prospects))
+            time, gap = F.col("event_time"), F.lit(timedelta(minutes=visits.GAP_MINUTES))
+            days = days_in(events, time - gap, time + gap, F.date_add(time + gap, 1))
+            days |= self._ends_of_long_visits(prospects, days, batch_id)
         old_visits = self._visits.rows_of(prospects, days, before=batch_id)
-        old_listings = self._listings.read(days, before=batch_id)
+        old_listings = self._listings.look_back(days, batch_id)
         return checkpointed(old_visits), old_listings.join(prospects, "prospect_id", "left_semi")
 
+    def _ends_of_long_visits(self, prospects: DataFrame, days: set[str], batch_id: int) -> set[str]:
+        """The last days of the `prospects`' long visits that run through any of `days`."""
+        if not (days and (noted := self._long_visits.days())):
+            return set()
+        touched = F.lit(sorted(days)).cast("array<date>")
+        first_day, last_day = F.col("first_day"), F.col("last_day")
+        crossing = (
+            self._long_visits.look_back(noted, batch_id)
+            .where(F.exists(touched, lambda day: day.between(first_day, last_day)))
+            .join(prospects, "prospect_id", "left_semi")
+            .groupBy("prospect_id", "first_day")
+            .agg(F.max("last_day").alias("last_day"))
+        )
+        return days_in(crossing, last_day)
+
 
 def stream_visits(
     spark: SparkSession,
@@ -115,14 +139,14 @@ def stream_feature_store(
     table = KeyedTable(
         spark,
         f"{out_dir}/features",
-        "prospect_id string, n_events bigint, n_listing_events bigint, browse_seconds bigint, "
+        f"prospect_id string, n_events bigint, n_listing_events bigint, {_SECONDS}, "
         f"first_seen timestamp_ntz, last_seen timestamp_ntz, {_LATEST_ACTION}",
         ["prospect_id"],
     )
     counters = {
         "n_events": (F.sum, F.lit(1)),
         "n_listing_events": (F.sum, F.col("listing_id").isNotNull().cast("int")),
-        "browse_seconds": (F.sum, positive_part(F.col("dwell_seconds"))),
+        "browse_seconds": (F.sum, visits.browse_seconds()),
         "first_seen": (F.min, F.col("event_time")),
         "last_seen": (F.max, F.col("event_time")),
         "latest_action": (F.max, visits.timed_action()),
@@ -134,45 +158,61 @@ def stream_feature_store(
     events = _activity(spark, data_dir, pace).where(F.col("prospect_id").isNotNull())
     run_first_deliveries(events, "event_id", "arrived_at", count, out_dir, pace)
     features = table.read().withColumn("last_action", F.col("latest_action.activity"))
-    return features.drop("latest_action")
+    return _with_plain_seconds(features.drop("latest_action"))
 
 
 def stream_score_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Rescore prospects as their activity arrives, from running features and their lead profile.
 
-    The first run trains the model. Profiles are taken from the leads when the stream starts.
+    The first run trains the model. The leads are streamed as well, and each prospect's current
+    profile is stored with its counters, so a new or changed lead also rescores its prospect.
     """
     out_dir = out_dir or new_folder(spark, "activity_scores")
+    model = load_model(saved_forest(spark, data_dir, out_dir, top_labels))
     from_profile = [name for name in DEFAULT_FEATURES.categorical if name != "last_action"]
-    current = current_leads(read_table(spark, data_dir, "leads"), *from_profile)
-    model, profiles = together(
-        spark,
-        lambda: load_model(saved_forest(spark, data_dir, out_dir)),
-        lambda: write_table(current, f"{out_dir}/profiles"),
-    )
+    profile = ", ".join(["record_id bigint", *(f"{name} string" for name in from_profile)])
     visit_table = VisitTable(spark, out_dir)
     scores = KeyedTable(
         spark,
         f"{out_dir}/scores",
         "prospect_id string, total_visits bigint, browse_time bigint, listings_per_session double, "
         "last_action string, probability double, priority string, "
-        f"n_listings bigint, browse_seconds bigint, {_LATEST_ACTION}",
+        f"n_listings bigint, {_SECONDS}, {_LATEST_ACTION}, profile struct<{profile}>",
         ["prospect_id"],
     )
+    folds = {**visits.total_folds(), "profile": (F.max, F.col("profile"))}
+    is_lead, is_active = F.col("profile").isNotNull(), F.col("total_visits").isNotNull()
+    probability = F.when(is_active, F.col("probability"))
+    verdict = {"probability": probability, "priority": priority(probability, threshold)}
 
-    def rescore(events: DataFrame, batch_id: int) -> None:
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        events, leads = batch.where(~is_lead), batch.where(is_lead).select("prospect_id", "profile")
         news = visits.contributions(visit_table.add(events, batch_id), events, F.col("change"))
-        totals = checkpointed(scores.folded(news, batch_id, visits.total_folds()))
-        touched = broadcast_if_small(totals.select("prospect_id"))
-        known = profiles.join(touched, "prospect_id", "left_semi")
-        scored = score(model, visits.with_behaviour(totals).join(known, "prospect_id", "left"))
-        scores.apply(batch_id, scored.withColumn("priority", priority(F.col("probability"))))
-
-    activity = visits.trackable(_activity(spark, data_dir, pace))
-    run_first_deliveries(activity, "event_id", "arrived_at", rescore, out_dir, pace)
-    return scores.read().drop("n_listings", "browse_seconds", "latest_action")
+        totals = scores.folded(news.unionByName(leads, allowMissingColumns=True), batch_id, folds)
+        inputs = visits.with_behaviour(totals).select("*", "profile.*")
+        scores.apply(batch_id, score(model, inputs).withColumns(verdict))
+
+    profiles = stream_table(spark, data_dir, "leads", pace).select(
+        "prospect_id", F.struct("record_id", *from_profile).alias("profile")
+    )
+    arrivals = visits.trackable(_activity(spark, data_dir, pace)).unionByName(
+        profiles.dropna(subset="prospect_id"), allowMissingColumns=True
+    )
+    run_first_deliveries(arrivals, "event_id", "arrived_at", rescore, out_dir, pace)
+    return scores.read().where(is_active).select("prospect_id", *visits.BEHAVIOUR, *verdict)
+
+
+def _with_plain_seconds(rows: DataFrame) -> DataFrame:
+    """`rows` with `browse_seconds` as a bigint, or null where the sum is too large for one."""
+    return rows.withColumn("browse_seconds", F.col("browse_seconds").try_cast("bigint"))
 
 
 def _activity(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -9,6 +9,7 @@ from leadlight.functions.scores import has_score, is_high, is_live
 from leadlight.operators.asof import with_first_contact
 from leadlight.operators.joins import broadcast_if_small
 from leadlight.parallel import together
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
 from leadlight.sources.incremental import DailyKeyedTable, DailyLog, days_in
 from leadlight.sources.storage import checkpointed, new_folder
 from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
@@ -47,7 +48,7 @@ class ConversionTable:
         if batch_id > 0:
             affected = self._scores_before(contacts, batch_id)
             open_scores = checkpointed(open_scores.unionByName(affected).distinct())
-            stored = self._contacts.read(days_in(open_scores, received, deadline), batch_id)
+            stored = self._contacts.look_back(days_in(open_scores, received, deadline), batch_id)
             relevant = stored.join(_prospects_of(open_scores), "prospect_id", "left_semi")
             known_contacts = checkpointed(contacts.unionByName(relevant))
 
@@ -74,13 +75,19 @@ class ConversionTable:
 
 
 def stream_hot_lead_conversions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
 ) -> DataFrame:
     """Track which high scores led to a contact within 24 hours, whichever side arrives first."""
     out_dir = out_dir or new_folder(spark, "conversions")
     table = ConversionTable(spark, out_dir)
     log = stream_table(spark, data_dir, "score_log", pace)
-    scores = log.where(is_live() & has_score() & is_high(F.col("score"))).select(*_SCORE_COLUMNS)
+    is_hot = is_live() & has_score() & is_high(F.col("score"), threshold)
+    scores = log.where(is_hot).select(*_SCORE_COLUMNS)
     reported = stream_table(spark, data_dir, "agent_contacts", pace)
     contacts = reported.select("prospect_id", "contacted_at").dropna()
 

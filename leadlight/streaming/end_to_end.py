@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.models.features import FeatureSpec
 from leadlight.plans.ingest.exports import unpacked_exports
 from leadlight.plans.ingest.prepare import prepare_exports
 from leadlight.plans.training.train import train_and_save
@@ -17,10 +18,10 @@ from leadlight.streaming.runner import CATCH_UP, Pace
 from leadlight.streaming.scoring import score_folder
 
 
-def train_prepared(spark: SparkSession, out_dir: str) -> DataFrame:
+def train_prepared(spark: SparkSession, out_dir: str, top_labels: int | None = None) -> DataFrame:
     """Second stage: train on the prepared table, saving `model` and `metrics.json` beside it."""
-    leads = _training_table(spark, out_dir)
-    return train_and_save(leads, f"{out_dir}/model", f"{out_dir}/metrics.json")
+    leads, spec = _training_table(spark, out_dir), FeatureSpec(top_labels=top_labels)
+    return train_and_save(leads, f"{out_dir}/model", f"{out_dir}/metrics.json", spec=spec)
 
 
 def score_prepared(spark: SparkSession, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -36,11 +37,15 @@ def score_prepared(spark: SparkSession, out_dir: str, pace: Pace = CATCH_UP) ->
 
 
 def run_all_stages(
-    spark: SparkSession, csv_path: str, out_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str,
+    pace: Pace = CATCH_UP,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Run the three stages. Returns every prepared row; those of the stream side have scores."""
     prepare_exports(spark, csv_path, out_dir)
-    train_prepared(spark, out_dir)
+    train_prepared(spark, out_dir, top_labels)
     scored = score_prepared(spark, out_dir, pace).withColumn("side", F.lit("stream"))
     trained_on = _training_table(spark, out_dir).select(
         "prospect_id", "lead_number", LABEL, F.lit("training").alias("side")
@@ -49,11 +54,16 @@ def run_all_stages(
 
 
 def csv_to_scores_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Prepare the archived exports, train on one side and score the other as a stream."""
     out_dir = out_dir or new_folder(spark, "end_to_end")
-    return run_all_stages(spark, unpacked_exports(spark, data_dir), out_dir, pace)
+    return run_all_stages(spark, unpacked_exports(spark, data_dir), out_dir, pace, top_labels)
 
 
 def _training_table(spark: SparkSession, out_dir: str) -> DataFrame:

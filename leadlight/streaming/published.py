@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.scores import has_score, is_high, is_live, prediction, probability_pair
 from leadlight.operators.score_log import latest_scores
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
 from leadlight.schema import LABEL
 from leadlight.sources.incremental import DailyLog, KeyedTable
 from leadlight.sources.storage import exists, list_names, new_folder
@@ -47,10 +48,13 @@ def query_scored_leads(
 ) -> DataFrame:
     """Answer SQL (default: select everything) over what a stream has written to a table so far.
 
-    Any session that can read `out_dir` may ask, while the stream runs or after it has ended.
+    Any session that can read `out_dir` may ask, while the stream runs or after it has ended. A
+    table of upserts, such as `hot_leads` or `features`, is shown with its changes merged in.
     """
     path = f"{out_dir}/{table}"
-    if list_names(spark, path):
+    if keyed := KeyedTable.open(spark, path):
+        rows = keyed.read()
+    elif list_names(spark, path):
         rows = spark.read.parquet(path).drop("day", "batch_id")
     elif exists(spark, f"{out_dir}/checkpoint"):
         rows = read_folders(spark, _SCORED_LEAD, [])
@@ -75,7 +79,12 @@ def hot_leads_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def stream_hot_leads_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
 ) -> DataFrame:
     """Keep the hot-lead table current: insert, update and remove prospects as scores change.
 
@@ -84,7 +93,7 @@ def stream_hot_leads_upsert(
     """
     out_dir = out_dir or new_folder(spark, "hot_leads")
     table = hot_leads_table(spark, out_dir)
-    is_hot = is_high(F.col("score"))
+    is_hot = is_high(F.col("score"), threshold)
 
     def apply(touched: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, upserts=touched.where(is_hot), deletes=touched.where(~is_hot))

@@ -79,14 +79,15 @@ def run_first_deliveries(
     """As `run_batches`, but `handle` gets each row only once, however far apart its copies come.
 
     Copies are rows equal in `row_id`. Ids are remembered under the day of their `arrival` time, and
-    a replayed batch is handed the same rows again.
+    a replayed batch is handed the same rows again. Rows without an id are always handed on.
     """
     spark = stream.sparkSession
     seen = DailyLog(spark, f"{out_dir}/seen_ids", f"{row_id} bigint", arrival)
 
     def handle_unseen(batch: DataFrame, batch_id: int) -> None:
         fresh = checkpointed(seen.unseen(batch, row_id, batch_id))
-        together(spark, lambda: seen.append(fresh, batch_id), lambda: handle(fresh, batch_id))
+        named = fresh.where(fresh[row_id].isNotNull())
+        together(spark, lambda: seen.append(named, batch_id), lambda: handle(fresh, batch_id))
 
     run_batches(stream, handle_unseen, out_dir, pace)
 

@@ -5,26 +5,34 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from leadlight.functions.draws import canary_arm
 from leadlight.functions.numeric import share_of
 from leadlight.functions.scores import is_high, is_labelled, prediction, priority
+from leadlight.models.features import FeatureSpec
 from leadlight.models.registry import ModelRegistry, fit_missing_versions
 from leadlight.models.scoring import load_model, score, score_with_each
 from leadlight.models.training import fit_model, fit_models, forest
 from leadlight.operators.leads import created_within, is_held_out, training_window
 from leadlight.parallel import in_parallel, spread
-from leadlight.policy import CANARY_STEPS, STAGED_FILES
+from leadlight.policy import CANARY_STEPS, HIGH_PRIORITY_THRESHOLD, STAGED_FILES
 from leadlight.schema import EXPORT_SCHEMA, FEATURES, LABEL, WORKING_COLUMNS
 from leadlight.sources.incremental import DailyLog
 from leadlight.sources.storage import exists, new_folder
-from leadlight.sources.tables import read_table, stage_files
+from leadlight.sources.tables import read_folders, read_table, stage_files, write_table
 from leadlight.streaming import runner
 from leadlight.streaming.runner import CATCH_UP, LIVE, Pace
 
 SCORED_LEADS = "scored_leads"
 REPLAY = Pace(files_per_batch=1, interval="5 seconds")
 
+_REPLAYED_HOLDOUT = """
+    SELECT record_id, prospect_id, contacted, 'holdout' AS side, probability, prediction,
+           prediction = contacted AS hit
+    FROM IDENTIFIER(:view)
+"""
+
 
 def scored_leads(model: PipelineModel, leads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, prospect and label of each lead, with its `prediction` and `probability`."""
@@ -74,30 +82,40 @@ def stream_score_leads(
     pace: Pace = CATCH_UP,
     *,
     console: bool = False,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Score the feed as a stream with a saved forest, which the first run trains."""
     out_dir = out_dir or new_folder(spark, "stream_scores")
-    model_path = saved_forest(spark, data_dir, out_dir)
+    model_path = saved_forest(spark, data_dir, out_dir, top_labels)
     feed = runner.stream_table(spark, data_dir, "lead_feed", pace)
     return score_stream(feed, model_path, out_dir, pace, ["message_id"], console)
 
 
-def saved_forest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def saved_forest(
+    spark: SparkSession, data_dir: str, out_dir: str, top_labels: int | None = None
+) -> str:
     """The path of a stream's forest, fitted on all leads unless an earlier run has saved it."""
     registry = ModelRegistry(spark, f"{out_dir}/models")
-    fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")})
+    fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")}, top_labels)
     return registry.model_path("forest")
 
 
 def stream_shadow_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Run a larger forest in shadow beside the live one. Only the live score sets the priority."""
     out_dir = out_dir or new_folder(spark, "shadow_scores")
     registry = ModelRegistry(spark, f"{out_dir}/models")
     learners = {"champion": forest(), "challenger": forest(n_trees=100, max_depth=10)}
     if missing := {role: learner for role, learner in learners.items() if not registry.has(role)}:
-        fitted = fit_models(read_table(spark, data_dir, "leads"), list(missing.values()))
+        leads, spec = read_table(spark, data_dir, "leads"), FeatureSpec(top_labels=top_labels)
+        fitted = fit_models(leads, list(missing.values()), spec)
         in_parallel(spark, lambda added: registry.add(*added), zip(missing, fitted, strict=True))
     models = {f"{role}_probability": model for role, model in registry.load_all(learners).items()}
 
@@ -109,7 +127,10 @@ def stream_shadow_scoring(
         "arrived_at",
     )
     champion, challenger = (F.col(name) for name in models)
-    verdict = {"priority": priority(champion), "disagree": is_high(champion) != is_high(challenger)}
+    verdict = {
+        "priority": priority(champion, threshold),
+        "disagree": is_high(champion, threshold) != is_high(challenger, threshold),
+    }
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         messages = comparisons.unseen(spread(batch, "message_id"), "message_id", batch_id)
@@ -128,6 +149,8 @@ def stream_canary_scoring(
     pace: Pace = CATCH_UP,
     *,
     traffic_pct: int = CANARY_STEPS[0],
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Let a retrained forest score a share of the feed's prospects, and the current one the rest.
 
@@ -138,7 +161,7 @@ def stream_canary_scoring(
     registry = ModelRegistry(spark, f"{out_dir}/models")
     leads = read_table(spark, data_dir, "leads")
     arms = {"champion": leads, "challenger": created_within(leads, *training_window(leads))}
-    fit_missing_versions(registry, arms)
+    fit_missing_versions(registry, arms, top_labels)
 
     feed = runner.stream_table(spark, data_dir, "lead_feed", pace)
     arm = canary_arm(F.lit(traffic_pct))
@@ -147,7 +170,7 @@ def stream_canary_scoring(
         score_with_each(registry.load_all(arms), feed)
         .withColumns({"traffic_pct": F.lit(traffic_pct), "arm": arm, "probability": probability})
         .select("message_id", "prospect_id", LABEL, "traffic_pct", "arm", "probability")
-        .withColumn("priority", priority(F.col("probability")))
+        .withColumn("priority", priority(F.col("probability"), threshold))
     )
     runner.wait_for(runner.append_to_files(scores, out_dir, SCORED_LEADS, pace))
     return runner.read_appended(spark, out_dir, SCORED_LEADS, scores.schema)
@@ -169,28 +192,34 @@ def stream_read_wide_schema(
     return runner.read_appended(spark, out_dir, "leads", EXPORT_SCHEMA)
 
 
-def replay_into_view(
+def start_replay(
     model: PipelineModel,
     leads: DataFrame,
     name: str,
     out_dir: str,
     pace: Pace = REPLAY,
     n_files: int = STAGED_FILES,
-) -> None:
-    """Stage `leads` as files, score them in a stream called `name`, and stop that stream.
+) -> StreamingQuery:
+    """Stage `leads` as files, and start scoring them in a stream called `name`.
 
-    The scores become the session's view `name`. It is backed by files, so unlike a memory sink it
-    holds any number of rows.
+    From the start, the session's view `name` shows the scores of all batches finished so far. It is
+    backed by files, so unlike a memory sink it holds any number of rows.
     """
-    spark = leads.sparkSession
+    spark, table = leads.sparkSession, f"{out_dir}/{SCORED_LEADS}"
     arriving = runner.stream_files(spark, _staged_once(leads, out_dir, n_files), leads.schema, pace)
     scores = scored_leads(model, arriving, keep=["record_id"])
-    query = runner.append_to_files(scores, out_dir, SCORED_LEADS, pace, name)
-    try:
-        query.processAllAvailable()
-    finally:
-        runner.stop_by_name(spark, name)
-    runner.read_appended(spark, out_dir, SCORED_LEADS, scores.schema).createOrReplaceTempView(name)
+
+    def refresh_view() -> None:
+        stored = read_folders(spark, scores.schema, [table] if exists(spark, table) else [])
+        stored.select(*scores.columns).createOrReplaceTempView(name)
+
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{table}/batch_id={batch_id}")
+        refresh_view()
+
+    refresh_view()
+    writer = scores.writeStream.queryName(name).foreachBatch(collect)
+    return runner.start(writer, f"{out_dir}/checkpoint", pace)
 
 
 def holdout_stream_replay(
@@ -201,25 +230,25 @@ def holdout_stream_replay(
     *,
     view: str = "holdout_scores",
     n_files: int = STAGED_FILES,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Train on 80% of the leads, replay the others as a stream into a view, and query it by SQL.
 
     Prints the holdout's accuracy. Returns every labelled lead, those of the holdout with scores.
+    The `replay` command runs this at the pace `REPLAY`, which is slow enough to watch.
     """
     leads = read_table(spark, data_dir, "leads")
     labelled = leads.where(is_labelled()).select("record_id", *WORKING_COLUMNS)
     fit, holdout = labelled.where(~is_held_out(labelled)), labelled.where(is_held_out(labelled))
     out_dir = out_dir or new_folder(spark, "replay")
-    replay_into_view(fit_model(fit), holdout, view, out_dir, pace, n_files)
-    replayed = spark.sql(
-        """
-        SELECT record_id, prospect_id, contacted, 'holdout' AS side, probability, prediction,
-               prediction = contacted AS hit
-        FROM IDENTIFIER(:view)
-        """,
-        args={"view": view},
-    )
-    print(f"holdout accuracy: {replayed.agg(share_of(F.col('hit'))).first()[0]}")
+    model = fit_model(fit, spec=FeatureSpec(top_labels=top_labels))
+    query = start_replay(model, holdout, view, out_dir, pace, n_files)
+    try:
+        query.processAllAvailable()
+        replayed = spark.sql(_REPLAYED_HOLDOUT, args={"view": view})
+        print(f"holdout accuracy: {replayed.agg(share_of(F.col('hit'))).first()[0]}")
+    finally:
+        runner.stop_by_name(spark, view)
     unscored = fit.select("record_id", "prospect_id", LABEL, F.lit("fit").alias("side"))
     return replayed.unionByName(unscored, allowMissingColumns=True)
 

@@ -4,6 +4,11 @@ The batch handlers take any stream of `topic_offset`, `payload` and `arrived_at`
 needs only to be renamed to those columns.
 """
 
+import math
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +18,20 @@ from leadlight.models.registry import ModelRegistry, fit_missing_versions
 from leadlight.models.scoring import score
 from leadlight.operators.leads import created_within, training_window
 from leadlight.parallel import spread, together
+from leadlight.policy import HIGH_PRIORITY_THRESHOLD
 from leadlight.schema import LABEL, WORKING_COLUMNS, WORKING_SCHEMA, ddl
 from leadlight.sources.incremental import DailyLog
-from leadlight.sources.storage import cached, decide_once, exists, new_folder, write_record
-from leadlight.sources.tables import read_table, write_table
+from leadlight.sources.storage import (
+    cached,
+    decide_once,
+    exists,
+    new_folder,
+    publish_record,
+    write_record,
+)
+from leadlight.sources.tables import read_table
 from leadlight.sources.topic import decode_messages
-from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_files, stream_table
+from leadlight.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
 
 _MESSAGE = "topic_offset bigint, arrived_at timestamp_ntz"
 _LEAD = f"{_MESSAGE}, {ddl(WORKING_SCHEMA)}"
@@ -26,6 +39,7 @@ _SCORE = (
     f"{_MESSAGE}, prospect_id string, contacted bigint, model_version string, "
     "probability double, priority string"
 )
+_RANGE_BY_RANGE = Pace(files_per_batch=1, interval=None)
 
 
 class TopicServer:
@@ -36,8 +50,15 @@ class TopicServer:
     consulted between batches, so a deployment or rollback takes effect without a restart.
     """
 
-    def __init__(self, spark: SparkSession, registry: ModelRegistry, out_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry: ModelRegistry,
+        out_dir: str,
+        threshold: float = HIGH_PRIORITY_THRESHOLD,
+    ):
         self.spark, self.registry, self.out_dir = spark, registry, out_dir
+        self._priority = priority(F.col("probability"), threshold)
         self.history = DailyLog(spark, f"{out_dir}/history", _SCORE, "arrived_at")
         self.hot = DailyLog(spark, f"{out_dir}/hot", _SCORE, "arrived_at")
         self.quarantine = _quarantine(spark, out_dir)
@@ -57,7 +78,7 @@ class TopicServer:
         if version not in self._loaded:
             self._loaded = {version: self.registry.load(version)}
         scored = score(self._loaded[version], _decoded(messages)).withColumns(
-            {"model_version": F.lit(version), "priority": priority(F.col("probability"))}
+            {"model_version": F.lit(version), "priority": self._priority}
         )
         is_hot = _is_ok() & (F.col("priority") == "high")
         with cached(scored.select(*self.history.columns, "status", "payload")) as batch:
@@ -99,7 +120,13 @@ def stream_decode_topic(
 
 
 def serve_topic_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    threshold: float = HIGH_PRIORITY_THRESHOLD,
+    top_labels: int | None = None,
 ) -> DataFrame:
     """Serve the topic: keep every score in the history and copy high ones to the hot table.
 
@@ -109,9 +136,9 @@ def serve_topic_scores(
     out_dir = out_dir or new_folder(spark, "serving")
     registry = ModelRegistry(spark, f"{out_dir}/models")
     if registry.production() is None:
-        fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")})
+        fit_missing_versions(registry, {"forest": read_table(spark, data_dir, "leads")}, top_labels)
         registry.promote("forest")
-    server = TopicServer(spark, registry, out_dir)
+    server = TopicServer(spark, registry, out_dir, threshold)
     server.serve(stream_table(spark, data_dir, "topic_messages", pace), pace)
 
     outcome = ["prospect_id", LABEL, "probability", "priority"]
@@ -127,36 +154,59 @@ def serve_topic_scores(
     )
 
 
-def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_swap(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = _RANGE_BY_RANGE,
+    *,
+    range_rows: int = 5_000_000,
+    top_labels: int | None = None,
+) -> DataFrame:
     """Replay the topic and deploy a retrained model halfway, losing and rescoring nothing.
 
-    'old' is fitted on all leads and 'new' on the last 30 days. The topic is delivered in two parts
-    split at its median offset; the stream continues from its saved position after the switch.
+    'old' is fitted on all leads and 'new' on the last 30 days. The topic is read in place, in
+    ranges of offsets with up to about `range_rows` messages. The stream is fed one small file per
+    range, so `pace` counts ranges, and it continues from its saved position after the switch.
     """
     out_dir = out_dir or new_folder(spark, "model_swap")
     leads = read_table(spark, data_dir, "leads")
     registry = ModelRegistry(spark, f"{out_dir}/models")
     recent = created_within(leads, *training_window(leads))
-    fit_missing_versions(registry, {"old": leads, "new": recent})
+    fit_missing_versions(registry, {"old": leads, "new": recent}, top_labels)
 
     topic = read_table(spark, data_dir, "topic_messages")
-    median = topic.agg(F.percentile_approx("topic_offset", 0.5))
-    last_old = decide_once(spark, f"{out_dir}/last_old_offset.json", lambda: median.first()[0])
-    is_early = F.col("topic_offset") <= last_old
-    whole_parts = Pace(files_per_batch=None, interval=None)
+    ranges = decide_once(spark, f"{out_dir}/ranges.json", lambda: _offset_ranges(topic, range_rows))
     server = TopicServer(spark, registry, out_dir)
-    for version, part in (("old", topic.where(is_early)), ("new", topic.where(~is_early))):
+    inbox, half = f"{out_dir}/inbox", len(ranges) // 2
+
+    def serve_ranges(batch: DataFrame, batch_id: int) -> None:
+        within = (F.col("topic_offset").between(*offsets) for offsets in batch.collect())
+        server.handle(topic.where(reduce(or_, within)), batch_id)
+
+    for version, numbers in (("old", range(half)), ("new", range(half, len(ranges)))):
         if not registry.was_released(version):
             registry.promote(version)
-        if not exists(spark, f"{out_dir}/inbox/{version}/_SUCCESS"):
-            write_table(part, f"{out_dir}/inbox/{version}")
-        inbox = stream_files(spark, f"{out_dir}/inbox/*", topic.schema, whole_parts)
-        server.serve(inbox, whole_parts)
+        for number in numbers:
+            if not exists(spark, announcement := f"{inbox}/{number:08d}.json"):
+                publish_record(spark, announcement, ranges[number])
+        reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch or len(ranges))
+        announced = reader.json(inbox, "first bigint, last bigint")
+        run_batches(announced, serve_ranges, out_dir, Pace(pace.files_per_batch, interval=None))
     return server.history.read().select(
         "topic_offset", LABEL, F.col("model_version").alias("model_used"), "probability"
     )
 
 
+def _offset_ranges(topic: DataFrame, range_rows: int) -> list[dict[str, int]]:
+    """An even number of ranges, from `first` to `last`, with about equally many messages."""
+    n_ranges = 2 * max(1, math.ceil(topic.count() / range_rows / 2))
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    borders = F.percentile_approx("topic_offset", shares, accuracy=100 * n_ranges)
+    starts = [-(2**63), *(topic.agg(borders).first()[0] or [0]), 2**63]
+    return [{"first": first, "last": following - 1} for first, following in pairwise(starts)]
+
+
 def _decoded(messages: DataFrame) -> DataFrame:
     """A decoded batch. Only rejected messages keep their raw `payload`."""
     decoded = decode_messages(spread(messages, "topic_offset"))

@@ -14,11 +14,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadlight.catalog import Job, sql_of
+from leadlight.models.features import slots_of
 from leadlight.schema import TABLE_SCHEMAS
 from leadlight.sources.incremental import DailyLog, KeyedTable
 from leadlight.streaming.runner import Pace
@@ -94,6 +96,13 @@ def assert_share(count: int, total: int, share: float, errors: float = 4) -> Non
     assert abs(count / total - share) <= errors * math.sqrt(share * (1 - share) / total)
 
 
+def slot_names(model: PipelineModel) -> list[tuple[str, str | None]]:
+    """The (feature, label) of each slot of a model's vector, in order."""
+    slots = slots_of(SparkSession.active(), model).orderBy("slot").collect()
+    assert [row.slot for row in slots] == list(range(len(slots)))
+    return [(row.feature, row.label) for row in slots]
+
+
 def json_records(folder: Path) -> list[dict]:
     """All records in a folder's JSON files."""
     files = sorted(folder.glob("*.json"))

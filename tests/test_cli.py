@@ -49,6 +49,7 @@ def test_retrain_serve_and_roll_back(run, sample_dir, tmp_path):
     assert "deploy" in run("retrain", sample_dir, tmp_path / "registry")
     run("serve", sample_dir, tmp_path / "registry", tmp_path / "served", "--catch-up")
     assert pq.read_table(tmp_path / "served" / "hot").num_rows > 0
+    assert "RandomForest" in run("compare", tmp_path / "registry", f"{sample_dir}/leads.parquet")
     with pytest.raises(LookupError, match="no earlier release"):
         run("rollback", tmp_path / "registry")
 
@@ -59,6 +60,21 @@ def test_any_job_runs_by_name(run, tiny_dir, tmp_path, job):
     assert pq.read_table(tmp_path / "result").num_rows > 0
 
 
+def test_options_reach_the_job_and_its_upserts_can_be_queried(run, tiny_dir, tmp_path):
+    run("run", "stream_hot_leads_upsert", tiny_dir, tmp_path, "--threshold", 0.2)
+    sql = "SELECT min(score) > 0.2 AND min(score) < 0.7 FROM hot_leads"
+    assert "true" in run("monitor", tmp_path, "--name", "hot_leads", "--sql", sql)
+    assert run("leftovers", tmp_path) == ""
+    with pytest.raises(SystemExit, match="no option top_labels"):
+        run("run", "class_balance", tiny_dir, tmp_path, "--top-labels", 5)
+
+
+def test_replay_takes_a_file_every_five_seconds(run, tiny_dir, tmp_path, monkeypatch):
+    assert "holdout accuracy" in run("replay", tiny_dir, tmp_path, "--files", 2, "--catch-up")
+    monkeypatch.setattr(cli, "holdout_stream_replay", lambda *given, **_: print(given[-1]))
+    assert "files_per_batch=1, interval='5 seconds'" in run("replay", tiny_dir, tmp_path)
+
+
 def test_every_job_is_listed_with_its_purpose(run):
     listed = dict(line.split(": ", 1) for line in run("jobs").splitlines())
     assert listed.keys() == jobs().keys()

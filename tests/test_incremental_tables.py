@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadlight.sources import incremental
 from leadlight.sources.incremental import DailyKeyedTable, DailyLog, KeyedTable
 from tests.support import assert_same_rows, at, frame, physical_plan
 
@@ -49,6 +52,24 @@ def test_compaction_leaves_the_folders_of_earlier_runs(spark, tmp_path):
     for batch_id in (1, 2, 3):
         later_run.apply(batch_id, row)
     assert sorted(path.name[-1] for path in tmp_path.glob("snapshots/*")) == ["0", "2", "3"]
+    assert later_run.superseded() == [f"{tmp_path}/snapshots/batch_id=0"]
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BUCKET_ROWS", 1000)
+    monkeypatch.setattr(incremental, "SMALL_PART_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_every=2)
+    table.apply(0, spark.range(40_000).selectExpr("string(id) AS key", "0 AS value"))
+    for batch_id in range(1, 8):
+        changed, gone = (frame(spark, PAIR, [(str(key), batch_id)]) for key in (0, batch_id))
+        table.apply(batch_id, changed, deletes=gone)
+    assert [path.name for path in tmp_path.glob("snapshots/*")] == ["batch_id=0"]
+    assert table.read().count() == 40_000 - 7
+
+    picked = table.rows_of(frame(spark, "key string", zip(["0", "1", "999"])))
+    assert_same_rows(picked, [("0", 7), ("999", 0)])
+    files = [file.removeprefix("file://") for file in picked.inputFiles()]
+    assert len(files) <= 8 and sum(pq.read_metadata(file).num_rows for file in files) < 3500
 
 
 def test_a_failed_batch_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
@@ -83,6 +104,22 @@ def test_daily_log_searches_only_the_days_of_the_batch(spark, tmp_path):
     assert f"day={at(days=2).date()}" in searched
 
 
+def test_a_look_back_opens_few_files_however_many_batches_the_day_had(spark, tmp_path):
+    def log_batches(batch_ids):
+        for batch_id in batch_ids:
+            (folder := tmp_path / f"day={at().date()}" / f"batch_id={batch_id}").mkdir(parents=True)
+            pq.write_table(pa.table({"id": [batch_id]}), folder / "part.parquet")
+
+    done, log = 0, DailyLog(spark, str(tmp_path), "id bigint", "time")
+    for batch_id in (100, 116, 132, 148, 160):
+        log_batches(range(done, batch_id + 1))
+        done, batch = batch_id + 1, frame(spark, EVENT, [(n, at()) for n in range(batch_id + 1)])
+        fresh = log.unseen(batch, "id", batch_id)
+        assert_same_rows(fresh, [(batch_id, at())])
+        assert len(fresh.inputFiles()) < log.merge_every
+    assert spark.read.parquet(str(tmp_path)).count() == log.read().count() == 161
+
+
 def test_daily_keyed_table_applies_deletes_before_upserts(spark, tmp_path):
     schema = f"{EVENT}, note string"
     table = DailyKeyedTable(spark, str(tmp_path), schema, ["id"], "time")

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from leadlight.functions.scores import is_labelled
 from leadlight.functions.text import non_empty
 from leadlight.models import training
-from leadlight.models.features import (
-    DEFAULT_FEATURES,
-    FeatureSpec,
-    TooManyLabels,
-    fit_features,
-    slot_names,
-)
+from leadlight.models.features import DEFAULT_FEATURES, FeatureSpec, fit_features, label_table
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.scoring import load_model, save_model, score, score_with_each
 from leadlight.models.training import fit_model, fit_models, forest, logistic_regression
@@ -30,7 +24,9 @@ from leadlight.plans.training.batch_scores import logistic_regression_scores
 from leadlight.policy import VISIT_BORDERS
 from leadlight.schema import NUMERIC_FEATURES
 from leadlight.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, deliver
+from leadlight.streaming.runner import CATCH_UP, stream_table
+from leadlight.streaming.scoring import score_stream
+from tests.support import assert_matches_sql, assert_same_rows, deliver, slot_names
 
 
 @pytest.fixture
@@ -105,24 +101,33 @@ def test_a_numeric_feature_without_values_is_named(few_leads):
         fit_features(few_leads({"total_visits": -1}, {"total_visits": None}))
 
 
-def test_too_many_labels_are_refused_unless_rare_ones_are_pooled(few_leads):
+@pytest.mark.parametrize("inline_labels", [1, 9])
+def test_every_label_gets_a_slot_unless_rare_ones_are_pooled(few_leads, inline_labels):
     frequent = "it's = ${odd} \\ __THIS__"
     leads = few_leads(*({"city": city} for city in [frequent, frequent, "a", "b", "c"]))
-    spec = FeatureSpec(("city",), max_labels=3)
-    with pytest.raises(TooManyLabels):
-        fit_features(leads, spec)
+    spec, labels = FeatureSpec(("city",), inline_labels=inline_labels), [frequent, *"abc"]
+    assert slot_names(fit_features(leads, spec))[3:] == [("city", label) for label in labels]
     pooled = fit_features(leads, replace(spec, top_labels=2))
     assert slot_names(pooled)[3:] == [("city", frequent), ("city", "a")]
 
 
+def test_a_vocabulary_in_a_table_gives_the_same_forest(spark, awkward_dir, leads, model, tmp_path):
+    joined = fit_model(leads, spec=FeatureSpec(inline_labels=5))
+    save_model(spark, joined, path := str(tmp_path / "model"))
+    assert label_table(load_model(path)) and slot_names(load_model(path)) == slot_names(model)
+    arriving = stream_table(spark, awkward_dir, "leads", CATCH_UP)
+    streamed = score_stream(arriving, path, str(tmp_path), CATCH_UP, ["record_id"])
+    assert dict(streamed.select("record_id", "probability").collect()) == scores(model, leads)
+
+
 def test_vectors_wider_than_a_model_may_be_are_assembled_by_joins(spark, awkward_dir, as_if_large):
-    wide = assemble_features(spark, awkward_dir, spec=replace(DEFAULT_FEATURES, max_labels=5))
+    wide = assemble_features(spark, awkward_dir, spec=replace(DEFAULT_FEATURES, inline_labels=5))
     assert_matches_sql(wide, assemble_features, awkward_dir)
 
 
 def test_joins_and_model_stages_agree_on_named_nulls_and_pooled_labels(spark, awkward_dir):
     spec = FeatureSpec(("city", "status_tag"), {"status_tag": "it's ${odd}"}, top_labels=9)
-    by_joins = assemble_features(spark, awkward_dir, spec=replace(spec, max_labels=17))
+    by_joins = assemble_features(spark, awkward_dir, spec=replace(spec, inline_labels=17))
     assert_same_rows(by_joins, assemble_features(spark, awkward_dir, spec=spec))
     assert by_joins.first().width == 3 + 2 * 9
 
@@ -130,12 +135,18 @@ def test_joins_and_model_stages_agree_on_named_nulls_and_pooled_labels(spark, aw
 def test_large_fits_take_turns_and_give_the_same_models(leads, monkeypatch):
     learners, numbers_only = [forest(3, 2), forest(2, 3)], FeatureSpec(categorical=())
     side_by_side = [scores(model, leads) for model in fit_models(leads, learners, numbers_only)]
-    monkeypatch.setattr(training, "_MOST_ROWS_FITTED_AT_ONCE", 10)
-    monkeypatch.delattr(training, "in_parallel")
+    monkeypatch.setattr(training, "in_parallel", lambda spark, fit, items, _: list(map(fit, items)))
     in_turn = [scores(model, leads) for model in fit_models(leads, learners, numbers_only)]
     assert in_turn == side_by_side
 
 
+def test_the_number_of_concurrent_fits_follows_their_size_and_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(training, "in_parallel", lambda spark, fit, items, at_once: at_once)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 400)
+    at_once = [training.run_fits(spark, n_rows, print, []) for n_rows in (4 * 10**6, 10**9)]
+    assert training.partitions_for(4 * 10**6) == 100 and at_once == [16, 1]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_without_categories_still_gives_a_probability(few_leads, label):
     leads = few_leads(*[{"contacted": label}] * 20)
@@ -250,3 +261,16 @@ def test_registry_promotes_and_rolls_back_step_by_step(spark, model, tmp_path):
         registry.roll_back()
     assert registry.production() == "a" and registry.was_released("c")
     assert registry.versions() == ["a", "b", "c"] and registry.metrics("b") == {"name": "b"}
+
+
+def test_saved_versions_are_compared_on_the_same_leads(spark, leads, model, tmp_path):
+    registry, labelled = ModelRegistry(spark, str(tmp_path)), leads.where(is_labelled())
+    models = {"2025-03-08": model, "v1.1": fit_model(leads, forest(3, 2))}
+    for version, fitted in models.items():
+        registry.add(version, fitted)
+    registry.promote("v1.1")
+    aucs = [evaluate(score(each, labelled), "probability").first().auc for each in models.values()]
+    assert_same_rows(
+        registry.compare(labelled).select("model", "in_production", "n_trees", "max_depth", "auc"),
+        [("2025-03-08", False, 20, 5, aucs[0]), ("v1.1", True, 3, 2, aucs[1])],
+    )

@@ -9,6 +9,7 @@ from leadlight.models.training import fit_model
 from leadlight.operators.leads import created_within, training_window
 from leadlight.operators.score_log import latest_scores
 from leadlight.plans.evaluation.versions import classification_report
+from leadlight.plans.features.activity import behaviour_features
 from leadlight.plans.profiling.numbers import describe_numeric
 from leadlight.plans.rollout.shadow import champion_challenger
 from leadlight.plans.routing.queues import top_leads_per_city
@@ -56,6 +57,11 @@ def test_one_scan_serves_the_whole_report(spark, tiny_dir, job):
     assert len(columns_read(physical_plan(job(spark, tiny_dir)))) == 1
 
 
+def test_behaviour_features_scan_only_for_listings_once_visits_are_linked(spark, tiny_dir):
+    plan = physical_plan(behaviour_features(spark, tiny_dir))
+    assert columns_read(plan) == [{"prospect_id", "listing_id", "event_time"}]
+
+
 def test_scoring_needs_neither_a_shuffle_nor_python(spark, tiny_dir):
     model = fit_model(read_table(spark, tiny_dir, "leads"))
     plan = physical_plan(score(model, read_table(spark, tiny_dir, "lead_feed")))

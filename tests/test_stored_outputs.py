@@ -3,13 +3,22 @@
 import pyarrow.parquet as pq
 import pytest
 
+from leadlight.models.registry import ModelRegistry
+from leadlight.models.training import fit_model
 from leadlight.plans.curation import lead_updates, score_warehouse, selection
 from leadlight.plans.monitoring.drift import drift_kl, retraining_triggers
 from leadlight.plans.rollout.canary import ab_test_conversion, post_deploy_check
 from leadlight.plans.rollout.shadow import promotion_gate
 from leadlight.plans.routing.queues import email_campaign_audience, route_leads
 from leadlight.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, deliver, json_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    crash_in_second_batch,
+    deliver,
+    json_records,
+)
 
 
 def test_feed_batches_merge_alike_in_any_order_and_twice(spark, awkward_dir, tmp_path):
@@ -33,14 +42,11 @@ def test_backfill_changes_only_labels_and_only_once(spark, awkward_dir, tmp_path
     assert_same_rows(zip(rewritten), labels.where("changed").select("record_id"))
 
 
+@pytest.mark.parametrize("n_writes", [1, 2])
 def test_warehouse_resumes_after_a_failure_and_ignores_a_repeated_increment(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, n_writes
 ):
-    def lose_progress(*_):
-        raise ConnectionError("storage went away")
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(score_warehouse, "publish_record", lose_progress)
+    with crash_in_second_batch(after_writes=n_writes):
         score_warehouse.load_score_warehouse(spark, awkward_dir, str(tmp_path), n_increments=5)
     score_warehouse.load_score_warehouse(spark, awkward_dir, str(tmp_path), n_increments=2)
     warehouse = score_warehouse.ScoreWarehouse(spark, str(tmp_path))
@@ -64,15 +70,20 @@ def test_a_late_row_revises_its_own_day_and_no_other(spark, tmp_path):
 
 
 def test_an_attempt_that_is_logged_behind_the_loaded_position_is_not_lost(spark, tmp_path):
-    def n_attempts_after(*minutes):
-        live = {"model_version": "v1", "serving": "live", "event_time": at()}
-        log = [live | {"score_id": minute, "received_at": at(minutes=minute)} for minute in minutes]
+    def n_attempts_after(*attempts):
+        live = {"model_version": "v1", "serving": "live", "event_time": at(), "prospect_id": "p"}
+        log = [live | {"score_id": n, "received_at": at(minutes=minute)} for n, minute in attempts]
         data_dir = deliver(tmp_path, score_log=log)
         daily = score_warehouse.load_score_warehouse(spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(daily, score_warehouse.load_score_warehouse, data_dir)
         return daily.first().n_attempts
 
-    assert n_attempts_after(10) == 1
-    assert n_attempts_after(9, 20) == 3
+    assert n_attempts_after((1, 10)) == 1
+    assert n_attempts_after((2, 9), (3, 20)) == 3
+    days_behind, at_the_position = (4, -9 * 24 * 60), (5, 20)
+    assert n_attempts_after(days_behind) == 4
+    assert n_attempts_after(at_the_position) == 5
+    assert n_attempts_after((2, 9), (3, 20)) == 5
 
 
 def test_days_that_leave_the_training_window_leave_the_extract(spark, tmp_path):
@@ -169,3 +180,38 @@ def test_falling_conversion_calls_for_a_rollback(
 
     assert decision(post_deploy_check, "full", 2) == after_deploy
     assert decision(ab_test_conversion, "canary", 0) == at_canary
+
+
+@pytest.mark.parametrize(
+    ("check", "stage", "hour"), [(post_deploy_check, "full", 2), (ab_test_conversion, "canary", 0)]
+)
+def test_a_failed_step_alerts_and_rolls_back_only_once(
+    spark, awkward_dir, tmp_path, check, stage, hour
+):
+    hot = {"serving": "live", "score": 0.9}
+    sides = [
+        {"model_version": "old", "contacted": 1, "received_at": at(hours=1)},
+        {"model_version": "new", "contacted": 0, "received_at": at(hours=2)},
+    ]
+    data_dir = deliver(
+        tmp_path,
+        score_log=[hot | sides[n % 2] | {"score_id": n, "prospect_id": str(n)} for n in range(40)],
+        model_releases=[
+            {"release_id": 1, "model_version": "new", "stage": stage, "started_at": at(hours=hour)}
+        ],
+    )
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    model = fit_model(read_table(spark, awkward_dir, "leads"))
+    for version in ("older", "old", "new"):
+        registry.add(version, model)
+        registry.promote(version)
+
+    def production_after(**options):
+        check(spark, data_dir, str(tmp_path), **options)
+        assert [alert["decision"] for alert in json_records(tmp_path / "alerts")] == ["rollback"]
+        return registry.production()
+
+    assert production_after() == "new"
+    assert [production_after(registry=registry.path) for _ in range(2)] == ["old", "old"]
+    registry.promote("new")
+    assert production_after(registry=registry.path) == "new"

@@ -5,6 +5,7 @@ import pytest
 from leadlight.models.scoring import load_model, score
 from leadlight.operators.leads import current_leads
 from leadlight.plans.features.activity import behaviour_features
+from leadlight.sources.incremental import DailyLog
 from leadlight.sources.tables import read_table
 from leadlight.streaming import activity, conversions, health, published, serving
 from leadlight.streaming.scoring import saved_forest
@@ -20,7 +21,7 @@ from tests.support import (
 # Each job, and how many tables it writes per batch.
 WRITES = {
     activity.stream_feature_store: 2,
-    activity.stream_visits: 3,
+    activity.stream_visits: 4,
     conversions.stream_hot_lead_conversions: 2,
     health.stream_quality_drift: 3,
     health.stream_throughput_lag: 2,
@@ -57,6 +58,46 @@ def test_activity_scores_equal_batch_scores_after_a_crash(spark, awkward_dir, tm
     assert_same_rows(streamed, expected.selectExpr(*streamed.columns[:-1], priority))
 
 
+def test_a_lead_created_after_the_start_rescores_its_prospect(spark, tmp_path):
+    numbers = {"total_visits": 1, "browse_time": 1, "listings_per_session": 1.0}
+    leads = [dict(record_id=n, contacted=n % 2, city="ab"[n % 2], **numbers) for n in range(80)]
+    event = {"event_id": 1, "prospect_id": "p", "event_time": at(), "arrived_at": at()}
+
+    def priority_after(**tables):
+        data_dir = deliver(tmp_path, **tables)
+        (row,) = activity.stream_score_activity(spark, data_dir, f"{tmp_path}/out").collect()
+        return row.priority
+
+    own = {"prospect_id": "p", "record_id": 100, "city": "a"}
+    assert priority_after(leads=[*leads, own], site_activity=[event]) == "regular"
+    assert priority_after(leads=[own | {"record_id": 101, "city": "b"}]) == "high"
+
+
+def test_a_very_old_event_reads_only_its_own_days_and_the_end_of_its_visit(
+    spark, tmp_path, monkeypatch
+):
+    def visits_after(events):
+        rows = [
+            {"event_id": minute, "prospect_id": prospect, "event_time": at(minutes=minute)}
+            for prospect, minute in events
+        ]
+        data_dir = deliver(tmp_path, site_activity=[row | {"arrived_at": at()} for row in rows])
+        return activity.stream_visits(spark, data_dir, f"{tmp_path}/out")
+
+    crawl = [("crawler", minute) for minute in range(0, 9 * 1440, 30)]
+    visits_after([*crawl, *(("daily", day * 1440 + 1) for day in range(30))])
+    days_read, look_back = set(), DailyLog.look_back
+
+    def watched(log, days, before):
+        days_read.update(days)
+        return look_back(log, days, before)
+
+    monkeypatch.setattr(DailyLog, "look_back", watched)
+    crawled = visits_after([("crawler", 45)]).where("prospect_id = 'crawler'")
+    assert_same_rows(crawled.select("n_events"), [(len(crawl) + 1,)])
+    assert days_read == {"unknown", *(str(at(days=day).date()) for day in (0, 1, 8))}
+
+
 def test_late_events_extend_and_join_visits_across_midnight(spark, tmp_path):
     def visits_after(*events):
         rows = [

@@ -127,6 +127,18 @@ def test_replay_scores_the_holdout_and_stops_only_its_own_stream(spark, sample_d
     assert f"accuracy: {sum(row.hit for row in holdout) / len(holdout)}" in capsys.readouterr().out
 
 
+def test_the_named_table_can_be_queried_while_its_stream_runs(spark, awkward_dir, tmp_path):
+    leads, slowly = read_table(spark, awkward_dir, "leads"), Pace(1, "1000 hours")
+    query = scoring.start_replay(fit_model(leads), leads, "live", str(tmp_path), slowly, n_files=4)
+    try:
+        assert "probability" in spark.table("live").columns
+        while not query.lastProgress:
+            query.awaitTermination(0.2)
+        assert 0 < spark.sql("SELECT * FROM live").count() < leads.count() and query.isActive
+    finally:
+        assert runner.stop_by_name(spark, "live")
+
+
 def test_serving_survives_a_stop_between_history_and_hot_table(spark, awkward_dir, tmp_path):
     with crash_in_second_batch(after_writes=1):
         serving.serve_topic_scores(spark, awkward_dir, str(tmp_path), FILE_BY_FILE)
@@ -171,7 +183,9 @@ def test_a_replayed_batch_keeps_its_model_though_another_was_deployed(spark, awk
 
 
 def test_the_model_is_swapped_once_and_no_message_is_lost(spark, sample_dir, tmp_path):
-    rows = serving.stream_model_swap(spark, sample_dir, str(tmp_path)).collect()
+    rows = serving.stream_model_swap(spark, sample_dir, str(tmp_path), range_rows=400).collect()
+    sizes = [record["n_rows"] for record in json_records(tmp_path / "batches")]
+    assert len(sizes) == 4 and max(sizes) <= 400
     old = [row.topic_offset for row in rows if row.model_used == "old"]
     new = [row.topic_offset for row in rows if row.model_used == "new"]
     assert max(old) < min(new)

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from leadlight.models.features import slot_names
+from leadlight.models.features import DEFAULT_FEATURES, width_of
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.scoring import load_model, score
 from leadlight.operators.leads import is_held_out
@@ -20,6 +20,7 @@ from tests.support import (
     json_records,
     pairwise_auc,
     run_sql,
+    slot_names,
 )
 
 
@@ -61,6 +62,25 @@ def test_training_reports_and_saves_a_good_model(spark, sample_dir, tmp_path):
     assert train.train_lead_model(spark, sample_dir, str(tmp_path)).collect() == [report]
 
 
+def test_more_labels_than_a_model_can_carry_all_get_a_slot(spark, tmp_path):
+    numbers = {"total_visits": 1, "browse_time": 1, "listings_per_session": 1.0}
+    unique = (dict.fromkeys(DEFAULT_FEATURES.categorical, str(n)) for n in range(10_700))
+    rows = [{"contacted": n % 2, **labels, **numbers} for n, labels in enumerate(unique)]
+    data_dir = deliver(
+        tmp_path,
+        leads=[row | {"record_id": n} for n, row in enumerate(rows)],
+        lead_feed=[row | {"message_id": n} for n, row in enumerate(rows[:50])],
+    )
+    sizes = train.train_lead_model(spark, data_dir, f"{tmp_path}/all").first()
+    n_fitted = sizes.n_labelled - sizes.n_holdout
+    assert width_of(load_model(f"{tmp_path}/all/model")) == 3 + n_fitted > 50_003
+    scored = batch_scores.batch_score_leads(spark, data_dir)
+    assert scored.dropna(subset="probability").count() == 50
+
+    train.train_lead_model(spark, data_dir, f"{tmp_path}/top", top_labels=10)
+    assert width_of(load_model(f"{tmp_path}/top/model")) == 13
+
+
 def test_the_holdout_has_no_influence_on_the_model(spark, awkward_dir, tmp_path):
     leads = read_table(spark, awkward_dir, "leads")
     spoiled = leads.withColumns(
