@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.arrays import mix, ranges
 from leadlight.llm.components import connected_components, relabel
-from leadlight.llm.ranks import in_order
+from leadlight.llm.ranks import numbered_in_order
 from leadlight.llm.segments import Bands, ShingleSets
 from leadlight.llm.shared_keys import NOTE_BITS, Entries, owner_of, shared_keys, tagged
 from leadlight.llm.tables import (
@@ -65,7 +65,7 @@ def find_near_copies(
     bands = Bands(percent)
     with scratch_space(docs.sparkSession) as scratch:
         rows = _shingled(docs, shingle_words, bands, scratch)
-        sets = scratch.store(_in_blocks(rows))
+        sets = _in_blocks(rows, scratch)
         members = _list_members(sets, bands, scratch)
         components = _link(members, sets, percent, scratch)
         return checkpointed(_with_leaders(rows, sets, components))
@@ -120,10 +120,11 @@ def _shingled(docs: DataFrame, shingle_words: int, bands: Bands, scratch: Scratc
     )
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
+def _in_blocks(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct sets, numbered by their least shingle so that similar ones share a `block`."""
     sets = rows.where(F.length("shingles") > 0).select(*_DIGEST, "band", "shingles").distinct()
-    numbered = in_order(sets, ["band", F.substring("shingles", 1, 8), *_DIGEST], "set_no")
+    order = ["band", F.substring("shingles", 1, 8), *_DIGEST]
+    numbered = numbered_in_order(sets, order, "set_no", scratch.store)
     per_block = f"greatest(1, least({BLOCK_SETS}, {BLOCK_SHINGLES} div band))"
     return numbered.withColumn("block", F.xxhash64("band", F.expr(f"set_no div {per_block}")))
 

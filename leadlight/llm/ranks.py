@@ -1,6 +1,7 @@
 """Numbering the rows of groups that may be too large for one task."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,10 +47,23 @@ def rank_evenly(
     )
 
 
-def in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort `rows` across tasks, and add a number that rises with the order, in steps of 1 mostly."""
+def numbered_in_order(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
+    """Sort `rows` across tasks, `store` them, and number them from 0 in the column `name`.
+
+    Each task numbers its own rows; only one count per task is needed to close the gaps.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn(name, F.monotonically_increasing_id())
+    numbered = store(ordered.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.expr(f"int({name} div {_PARTITION_STEP})")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    offsets = F.from_json(F.lit(json.dumps(list(before))), "array<long>")
+    return numbered.withColumn(name, F.get(offsets, partition) + F.col(name) % _PARTITION_STEP)
 
 
 def with_neighbours(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
@@ -57,15 +71,10 @@ def with_neighbours(rows: DataFrame, order: Sequence[str], value: Column) -> Dat
 
     Rows are numbered and cut into small blocks, each of which borrows a row from either side.
     """
-    numbered = checkpointed(in_order(rows, order, "_number"))
-    partition = F.expr(f"int(_number div {_PARTITION_STEP})")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
-    place = F.get(F.lit(list(before)), partition) + F.col("_number") % _PARTITION_STEP
     blocks = [F.floor((F.col("_number") + step) / _NEIGHBOURHOOD_ROWS) for step in (0, -1, 1)]
     block = Window.partitionBy("_block").orderBy("_number")
     return (
-        numbered.withColumn("_number", place)
+        numbered_in_order(rows, order, "_number")
         .withColumn("_block", F.explode(F.array_distinct(F.array(*blocks))))
         .withColumns({"previous": F.lag(value).over(block), "following": F.lead(value).over(block)})
         .where(F.col("_block") == blocks[0])
