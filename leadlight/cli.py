@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +13,15 @@ from leadlight.functions.scores import is_labelled
 from leadlight.models.features import FeatureSpec
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.training import forest
+from leadlight.plans.curation.pseudonyms import pseudonymize_history
 from leadlight.plans.ingest.prepare import prepare_exports
 from leadlight.plans.profiling.report import explore_exports
+from leadlight.plans.rollout.enforcement import enforce_rollbacks
+from leadlight.plans.routing.crm import sync_crm_changes
+from leadlight.plans.routing.definition import Definitions, redefine_high_priority
 from leadlight.plans.training.batch_scores import score_table
 from leadlight.plans.training.train import retrain_and_promote, train_and_save
+from leadlight.plans.training.versions import compare_versions
 from leadlight.session import build_session
 from leadlight.sources.incremental import KeyedTable
 from leadlight.sources.storage import list_names
@@ -35,6 +42,7 @@ _PATHS = {
     "inbox": "the folder in which Parquet files of leads arrive",
     "data_dir": "the folder that holds the warehouse tables",
     "registry": "the folder of the model registry",
+    "key_file": "a local file that holds the secret key",
     "out_dir": "the folder of the job's output",
 }
 _OPTIONS = {
@@ -44,7 +52,7 @@ _OPTIONS = {
         "help": "the probability above which a lead is high-priority",
     },
     "--top-labels": {"type": int, "help": "encode only so many labels of each category"},
-    "--registry": {"help": "a model registry to roll back if the latest rollout step fails"},
+    "--definitions": {"help": "take the threshold from this output folder of `redefine`"},
 }
 
 
@@ -55,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(catalog.jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    result = args.handler(build_session(f"leadlight-{args.command}"), args)
+    spark = build_session(f"leadlight-{args.command}")
+    if folder := vars(args).get("definitions"):
+        args.threshold = Definitions(spark, folder).threshold_pct() / 100
+    result = args.handler(spark, args)
     if result is not None:
         result.show(args.rows, truncate=False)
 
@@ -126,7 +137,31 @@ def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare the settings of all saved model versions, and their metrics on a table of leads."""
     labelled = spark.read.parquet(args.table).where(is_labelled())
-    return ModelRegistry(spark, args.registry).compare(labelled).orderBy("model")
+    return compare_versions(ModelRegistry(spark, args.registry), labelled)
+
+
+def _enforce(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Follow the rollout steps in a registry and undo those that fail; meant for a schedule."""
+    return enforce_rollbacks(spark, args.data_dir, args.registry, roll_back=not args.alert_only)
+
+
+def _redefine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose or set the high-priority cut-off, and rewrite the queues under it."""
+    options = {"precision_pct": args.precision, "threshold_pct": args.cutoff}
+    return redefine_high_priority(spark, args.data_dir, args.out_dir, **options)
+
+
+def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export the daily changes of the hot leads that the CRM has not been sent yet."""
+    options = {"last_day": args.last_day, "threshold": args.threshold}
+    return sync_crm_changes(spark, args.data_dir, args.out_dir, **options)
+
+
+def _pseudonymize(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the history with pseudonyms in place of prospect ids."""
+    if not (key := Path(args.key_file).read_text(encoding="utf-8").strip()):
+        raise SystemExit(f"{args.key_file} holds no key")
+    return pseudonymize_history(spark, args.data_dir, args.out_dir, key=key)
 
 
 def _rollback(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +179,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job on the warehouse, and store its result in OUT_DIR/result."""
     job = catalog.jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    options = {name: vars(args)[name] for name in ("threshold", "top_labels", "registry")}
+    options = {name: vars(args)[name] for name in ("threshold", "top_labels")}
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - parameters:
         raise SystemExit(f"{args.job} has no option {', '.join(sorted(unknown))}")
@@ -167,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
+    cutoff = ("--threshold", "--definitions")
     prepare = command("prepare", _prepare, "csv", "out_dir")
     prepare.add_argument("--files", type=int, default=policy.STAGED_FILES, help="files to stage")
     prepare.add_argument("--seed", type=int, default=policy.SEED)
@@ -178,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--depth", type=int, default=policy.MAX_DEPTH)
     train.add_argument("--seed", type=int, default=policy.SEED)
 
-    command("score", _score, "model", "table", "out_dir", "--threshold")
+    command("score", _score, "model", "table", "out_dir", *cutoff)
 
     stream = _paced(command("stream", _stream, "model", "inbox", "out_dir"), LIVE)
     stream.add_argument("--console", action="store_true", help="also print every batch")
@@ -193,11 +229,22 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--name", default=SCORED_LEADS, help="the table's name")
     monitor.add_argument("--sql", help="the query (default: select everything)")
 
+    enforce = command("enforce", _enforce, "data_dir", "registry")
+    enforce.add_argument("--alert-only", action="store_true", help="roll nothing back")
+
+    target = command("redefine", _redefine, "data_dir", "out_dir").add_mutually_exclusive_group()
+    target.add_argument("--precision", type=float, default=policy.TARGET_PRECISION_PCT)
+    target.add_argument("--cutoff", type=int, choices=range(100), metavar="PERCENT")
+
+    sync = command("sync", _sync, "data_dir", "out_dir", *cutoff)
+    sync.add_argument("--last-day", type=date.fromisoformat, help="default: the log's last day")
+
+    command("pseudonymize", _pseudonymize, "data_dir", "out_dir", "key_file")
     command("leftovers", _leftovers, "out_dir")
     command("retrain", _retrain, "data_dir", "registry", "--top-labels")
     command("compare", _compare, "registry", "table")
     command("rollback", _rollback, "registry")
-    _paced(command("serve", _serve, "data_dir", "registry", "out_dir", "--threshold"), LIVE)
+    _paced(command("serve", _serve, "data_dir", "registry", "out_dir", *cutoff), LIVE)
     run = _paced(command("run", _run, "data_dir", "out_dir", *_OPTIONS), CATCH_UP)
     run.set_defaults(threshold=None)
     commands.add_parser("jobs", help="List the jobs that `run` knows.")

@@ -48,6 +48,13 @@ def priority(probability: Column, threshold: float = HIGH_PRIORITY_THRESHOLD) ->
     return F.when(is_high(probability, threshold), "high").when(probability.isNotNull(), "regular")
 
 
+def cutoffs_exceeded(probability: Column) -> Column:
+    """How many of the cut-offs 0%, 1%, 2% and so on the probability strictly exceeds."""
+    # It exceeds every cut-off below its nearest one, so one comparison places it.
+    nearest = F.rint(probability * 100).cast("int")
+    return nearest + (probability > nearest / 100).cast("int")
+
+
 def latency_ms() -> Column:
     """How long a successful attempt took; null for failures and for clocks that ran backwards."""
     started, ended = F.col("received_at"), F.col("scored_at")

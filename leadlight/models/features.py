@@ -96,6 +96,13 @@ def width_of(model: PipelineModel) -> int:
     return len(NUMERIC_FEATURES) + n_labels
 
 
+def encoded_features(model: PipelineModel) -> list[str]:
+    """The columns that the model's vector is made of, in order."""
+    if table := label_table(model):
+        return [*NUMERIC_FEATURES, *table.getOrDefault(table.features)]
+    return [*NUMERIC_FEATURES, *dict.fromkeys(term.split("=")[0] for term in _inline_terms(model))]
+
+
 def slots_of(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The `feature` and `label` of each `slot` of the model's vector. Numbers have no label."""
     names = [*zip(NUMERIC_FEATURES), *(term.split("=", 1) for term in _inline_terms(model))]

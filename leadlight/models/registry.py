@@ -1,15 +1,14 @@
 """Model versions on shared storage, and which of them is in production."""
 
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlight.models.features import FeatureSpec, width_of
-from leadlight.models.scoring import evaluate_each, load_model, save_model
+from leadlight.models.features import FeatureSpec, encoded_features, width_of
+from leadlight.models.scoring import load_model, save_model
 from leadlight.models.training import fit_model
-from leadlight.operators.rows import from_records
 from leadlight.parallel import in_parallel
 from leadlight.sources.storage import exists, list_names, publish_record, read_record, write_record
 
@@ -17,6 +16,16 @@ from leadlight.sources.storage import exists, list_names, publish_record, read_r
 _SETTINGS = {"numTrees": "n_trees", "maxDepth": "max_depth", "seed": "seed"}
 
 
+class Release(NamedTuple):
+    """What serving should do: use `version`, but `canary` for `canary_pct` % of the prospects."""
+
+    version: str | None = None
+    replaces: str | None = None
+    canary: str | None = None
+    canary_pct: int = 0
+    cause: str | None = None
+
+
 class ModelRegistry:
     """Saved versions under `versions/` and a numbered history of releases under `releases/`.
 
@@ -26,15 +35,25 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        # Releases never change, so each is read only once.
+        self._read: dict[str | None, Release] = {None: Release()}
 
     def add(
-        self, version: str, model: PipelineModel, metrics: Mapping[str, Any] | None = None
+        self,
+        version: str,
+        model: PipelineModel,
+        metrics: Mapping[str, Any] | None = None,
+        training: Mapping[str, Any] | None = None,
     ) -> None:
-        """Save a new version. Its metrics are written last and mark it as complete."""
+        """Save a new version with its settings and any facts about its `training`.
+
+        Its metrics are written last and mark it as complete.
+        """
         if self.has(version):
             raise FileExistsError(f"model version {version} exists already")
         save_model(self.spark, model, self.model_path(version))
-        write_record(self.spark, self._settings_path(version), _settings_of(model))
+        settings = {**_settings_of(model), **(training or {})}
+        write_record(self.spark, self._settings_path(version), settings)
         publish_record(self.spark, self._metrics_path(version), metrics or {})
 
     def has(self, version: str) -> bool:
@@ -42,8 +61,9 @@ class ModelRegistry:
         return exists(self.spark, self._metrics_path(version))
 
     def versions(self) -> list[str]:
-        """All completely saved versions."""
-        return [name for name in list_names(self.spark, f"{self.path}/versions") if self.has(name)]
+        """All completely saved versions. Numbers and dates come in their natural order."""
+        names = list_names(self.spark, f"{self.path}/versions")
+        return sorted(filter(self.has, names), key=len)
 
     def model_path(self, version: str) -> str:
         """Where a version's model is saved."""
@@ -61,65 +81,67 @@ class ModelRegistry:
         """The metrics that a version was saved with."""
         return read_record(self.spark, self._metrics_path(version))
 
-    def compare(self, labelled: DataFrame) -> DataFrame:
-        """Every version's settings and standing, and its metrics on the same labelled leads."""
-        versions, production = self.versions(), self.production()
-        if not versions:
-            raise LookupError(f"there is no model version in {self.path}")
-        records = [
-            read_record(self.spark, self._settings_path(version))
-            | {"model": version, "in_production": version == production}
-            for version in versions
-        ]
-        settings = "learner string, n_trees int, max_depth int, seed bigint, width int"
-        schema = f"model string, in_production boolean, {settings}"
-        listed = from_records(self.spark, records, schema)
-        metrics = evaluate_each(self.load_all(versions), labelled)
-        return listed.join(metrics.select("model", "n", "auc", "accuracy"), "model", "left")
+    def settings(self, version: str) -> dict[str, Any]:
+        """How a version was trained."""
+        return read_record(self.spark, self._settings_path(version))
+
+    def rollout(self) -> Release:
+        """The release in force."""
+        return self._release(max(self._releases(), default=None))
 
     def production(self) -> str | None:
         """The version in production, if any."""
-        releases = self._releases()
-        return self._release(releases[-1])["version"] if releases else None
+        return self.rollout().version
+
+    def previous(self) -> str | None:
+        """The version that `roll_back` would return to, if any."""
+        return self._release(self.rollout().replaces).version
+
+    def caused_by(self, cause: str) -> Release | None:
+        """The release that was made for this cause, if any."""
+        return next((release for release in self._history() if release.cause == cause), None)
 
     def was_released(self, version: str) -> bool:
         """Whether a version has ever been in production."""
-        return any(self._release(name)["version"] == version for name in reversed(self._releases()))
+        return any(release.version == version for release in self._history())
 
     def promote(self, version: str) -> None:
-        """Put a saved version into production, remembering what it replaces."""
+        """Put a saved version into production, unless it is there already."""
         if not self.has(version):
             raise FileNotFoundError(f"there is no model version {version}")
         if self.production() != version:
-            self._publish({"version": version, "replaces": max(self._releases(), default=None)})
+            self.release(version)
+
+    def release(self, version: str, cause: str | None = None) -> None:
+        """Name the production version, ending any canary and remembering what it replaces."""
+        self._publish(Release(version, max(self._releases(), default=None), cause=cause))
+
+    def set_canary(self, version: str | None, traffic_pct: int, cause: str | None = None) -> None:
+        """Give a share of the prospects to another version, and leave production alone."""
+        self._publish(self.rollout()._replace(canary=version, canary_pct=traffic_pct, cause=cause))
 
     def roll_back(self, cause: str | None = None) -> str:
         """Return to the version that the current one replaced, and name it."""
-        releases = self._releases()
-        replaced = self._release(releases[-1])["replaces"] if releases else None
-        if replaced is None:
+        earlier = self._release(self.rollout().replaces)
+        if earlier.version is None:
             raise LookupError("there is no earlier release to roll back to")
-        earlier = self._release(replaced)
-        self._publish(earlier | {"cause": cause})
-        return earlier["version"]
-
-    def withdraw(self, version: str, cause: str) -> bool:
-        """Roll back if `version` is in production and this `cause` has not done so before."""
-        releases = [self._release(name) for name in self._releases()]
-        if self.production() != version or any(each.get("cause") == cause for each in releases):
-            return False
-        self.roll_back(cause)
-        return True
-
-    def _publish(self, release: Mapping[str, Any]) -> None:
+        self._publish(Release(earlier.version, earlier.replaces, cause=cause))
+        return earlier.version
+
+    def _publish(self, release: Release) -> None:
         number = len(self._releases()) + 1
-        publish_record(self.spark, f"{self.path}/releases/{number:08d}.json", release)
+        publish_record(self.spark, f"{self.path}/releases/{number:08d}.json", release._asdict())
+
+    def _history(self) -> list[Release]:
+        return [self._release(name) for name in self._releases()]
 
     def _releases(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/releases")
 
-    def _release(self, name: str) -> dict[str, Any]:
-        return read_record(self.spark, f"{self.path}/releases/{name}")
+    def _release(self, name: str | None) -> Release:
+        if name not in self._read:
+            self._read[name] = Release(**read_record(self.spark, f"{self.path}/releases/{name}"))
+        return self._read[name]
 
     def _metrics_path(self, version: str) -> str:
         return f"{self.path}/versions/{version}/metrics.json"
@@ -143,4 +165,5 @@ def _settings_of(model: PipelineModel) -> dict[str, Any]:
     learner = model.stages[-1]
     known = {ours: name for name, ours in _SETTINGS.items() if learner.hasParam(name)}
     settings = {ours: learner.getOrDefault(name) for ours, name in known.items()}
-    return {"learner": type(learner).__name__, "width": width_of(model), **settings}
+    inputs = {"features": encoded_features(model), "width": width_of(model)}
+    return {"learner": type(learner).__name__, **settings, **inputs}

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import positive_part
 from leadlight.functions.times import minute_of
-from leadlight.operators.rows import Folds
+from leadlight.operators.rows import Folds, without_copies
+from leadlight.sources.storage import checkpointed
 
 GAP_MINUTES = 30
 SECONDS_TYPE = "decimal(38, 0)"
@@ -93,8 +94,20 @@ def visit_listings(linked: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def summarise_visits(linked: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per visit, with `n_events`, `n_listings` and `browse_seconds`."""
+def linked_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `link_spans` of raw activity, with each slot's `latest_action`, and `visit_listings`."""
+    tracked = trackable(activity)
+    # Copies would inflate only the sums; distinct listings ignore them.
+    events = without_copies(
+        tracked, "event_id", "prospect_id", "event_time", "dwell_seconds", "activity"
+    )
+    spans = event_spans(events, timed_action().alias("latest_action"))
+    linked = checkpointed(link_spans(spans, "latest_action"))
+    return linked, visit_listings(linked, event_sightings(tracked))
+
+
+def summarise_visits(linked: DataFrame, listings: DataFrame, *maxima: str) -> DataFrame:
+    """One row per visit, with `n_events`, `n_listings`, `browse_seconds` and any `maxima`."""
     return (
         linked.unionByName(listings, allowMissingColumns=True)
         .groupBy(*VISIT_KEY)
@@ -102,6 +115,7 @@ def summarise_visits(linked: DataFrame, listings: DataFrame) -> DataFrame:
             F.sum("n_events").alias("n_events"),
             F.count("listing_id").alias("n_listings"),
             F.sum("browse_seconds").alias("browse_seconds"),
+            *(F.max(name).alias(name) for name in maxima),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import sum_if
+from leadlight.functions.scores import cutoffs_exceeded
 from leadlight.functions.times import week_of
 from leadlight.operators.metrics import REPORT_COLUMNS, approx_auc, classification_metrics, evaluate
 from leadlight.operators.score_log import labelled_scores
@@ -32,10 +33,8 @@ def approx_weekly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each version's precision, recall and false alarms at every cut-off from 0 to 100%."""
-    # A score exceeds every cut-off below its nearest one, so that one comparison places it, and
-    # only about 200 counts per version meet the cut-offs.
-    nearest = F.rint(F.col("score") * 100).cast("int")
-    n_exceeded = (nearest + (F.col("score") > nearest / 100).cast("int")).alias("n_exceeded")
+    # Only about 200 counts per version meet the cut-offs.
+    n_exceeded = cutoffs_exceeded(F.col("score")).alias("n_exceeded")
     counts = _scores(spark, data_dir).groupBy("model_version", LABEL, n_exceeded).count()
     flagged, positive = F.col("threshold_pct") < F.col("n_exceeded"), F.col(LABEL) == 1
     n_flagged, tp = sum_if(flagged, "count"), sum_if(flagged & positive, "count")

@@ -8,20 +8,13 @@ from leadlight.functions.scores import is_live
 from leadlight.operators import visits
 from leadlight.operators.asof import as_of
 from leadlight.operators.rows import without_copies
-from leadlight.sources.storage import checkpointed
 from leadlight.sources.tables import read_table
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each prospect's visits, minutes on site, listings per visit and last action."""
-    activity = visits.trackable(read_table(spark, data_dir, "site_activity"))
-    # Copies would inflate only the sums; distinct listings ignore them.
-    events = without_copies(
-        activity, "event_id", "prospect_id", "event_time", "dwell_seconds", "activity"
-    )
-    spans = visits.event_spans(events, visits.timed_action().alias("latest_action"))
-    linked = checkpointed(visits.link_spans(spans, "latest_action"))
-    listings = visits.visit_listings(linked, visits.event_sightings(activity))
+    linked, listings = visits.linked_activity(read_table(spark, data_dir, "site_activity"))
+    # Of a visit's slots, only the first begins by the time that the visit does.
     totals = (
         linked.unionByName(listings, allowMissingColumns=True)
         .groupBy("prospect_id")

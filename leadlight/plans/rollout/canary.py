@@ -10,7 +10,6 @@ from leadlight import policy
 from leadlight.functions.draws import canary_arm
 from leadlight.functions.numeric import sum_if
 from leadlight.functions.scores import has_score, is_high, is_labelled, is_live
-from leadlight.models.registry import ModelRegistry
 from leadlight.operators.joins import join_periods
 from leadlight.operators.rows import without_copies
 from leadlight.schema import LABEL
@@ -79,12 +78,11 @@ def ab_test_conversion(
     out_dir: str | None = None,
     *,
     critical_z: float = 1.96,
-    registry: str | None = None,
 ) -> DataFrame:
     """Test at each canary step whether the new model's hot leads convert worse than the others'.
 
-    Arms are counted in prospects and compared by a pooled two-proportion z-test. A 'rollback' is
-    followed up as `act_on_rollbacks` describes.
+    Arms are counted in prospects and compared by a pooled two-proportion z-test. A 'rollback'
+    writes an alert, and `enforce_rollbacks` acts on it.
     """
     canaries = _canary_steps(spark, data_dir)
     counts = (
@@ -109,8 +107,7 @@ def ab_test_conversion(
         z.alias("z"),
         decision.otherwise("continue").alias("decision"),
     )
-    releases = read_table(spark, data_dir, "model_releases")
-    return act_on_rollbacks(verdicts, releases, out_dir, registry)
+    return _with_alerts(verdicts, out_dir)
 
 
 def post_deploy_check(
@@ -120,12 +117,11 @@ def post_deploy_check(
     *,
     hours: int = 24,
     least_percent: int = 90,
-    registry: str | None = None,
 ) -> DataFrame:
     """Watch conversion for a day after each full deployment: complete it, or roll it back.
 
     A deployment is rolled back if hot leads convert at less than `least_percent` % of their rate
-    in the same number of hours before it. That is followed up as `act_on_rollbacks` describes.
+    in the same number of hours before it. That writes an alert, and `enforce_rollbacks` acts on it.
     """
     deployments = read_table(spark, data_dir, "model_releases").where(F.col("stage") == "full")
     started, span = F.col("started_at"), F.lit(timedelta(hours=hours))
@@ -155,26 +151,7 @@ def post_deploy_check(
         _rate("after").alias("rate_after"),
         decision.alias("decision"),
     )
-    releases = read_table(spark, data_dir, "model_releases")
-    return act_on_rollbacks(verdicts, releases, out_dir, registry)
-
-
-def act_on_rollbacks(
-    verdicts: DataFrame, releases: DataFrame, out_dir: str | None, registry: str | None
-) -> DataFrame:
-    """Write an alert for each of the `verdicts` that says 'rollback', and return them all.
-
-    Given the folder of a model `registry`, a failure of the latest rollout step also takes that
-    version out of production. It does so once: neither a rerun nor a new release repeats it.
-    """
-    spark, verdicts = verdicts.sparkSession, checkpointed(verdicts)
-    failed = verdicts.where(F.col("decision") == "rollback")
-    write_alerts(failed, out_dir or new_folder(spark, "rollout"))
-    latest = releases.orderBy(F.desc("started_at"), F.desc("release_id")).limit(1)
-    if registry and (step := failed.join(latest, "release_id", "left_semi").first()):
-        cause = f"rollout step {step.release_id}"
-        ModelRegistry(spark, registry).withdraw(step.model_version, cause)
-    return verdicts
+    return _with_alerts(verdicts, out_dir)
 
 
 def release_periods(releases: DataFrame) -> DataFrame:
@@ -189,6 +166,13 @@ def release_periods(releases: DataFrame) -> DataFrame:
     return releases.join(periods, "started_at")
 
 
+def _with_alerts(verdicts: DataFrame, out_dir: str | None) -> DataFrame:
+    verdicts = checkpointed(verdicts)
+    failed = verdicts.where(F.col("decision") == "rollback")
+    write_alerts(failed, out_dir or new_folder(verdicts.sparkSession, "rollout"))
+    return verdicts
+
+
 def _canary_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = release_periods(read_table(spark, data_dir, "model_releases"))
     return steps.where(F.col("stage") == "canary")

@@ -41,7 +41,7 @@ def train_and_save(
         lambda: _metrics(model, labelled.where(held_out)),
         lambda: save_model(spark, model, model_path),
     )
-    write_record(spark, metrics_path, _metrics_record(metrics))
+    write_record(spark, metrics_path, metrics_record(metrics))
     return metrics.select(
         overall(labelled, F.count("*")).alias("n_labelled"),
         F.col("n").alias("n_holdout"),
@@ -49,6 +49,15 @@ def train_and_save(
     )
 
 
+def fit_and_evaluate(
+    labelled: DataFrame, learner: Pipeline | None, spec: FeatureSpec
+) -> tuple[PipelineModel, dict[str, float | None]]:
+    """A model fitted without the holdout, and its `metrics_record` on the holdout."""
+    held_out = is_held_out(labelled)
+    model = fit_model(labelled.where(~held_out), learner, spec)
+    return model, metrics_record(_metrics(model, labelled.where(held_out)))
+
+
 def train_lead_model(
     spark: SparkSession,
     data_dir: str,
@@ -113,9 +122,10 @@ def _add_candidate(
     ).first()
     outcome = {"n_window": n_window, "n_holdout": n_holdout, "auc": None}
     if sides_and_classes == 4:
-        model = fit_model(labelled.where(~held_out), spec=spec)
-        outcome |= _metrics_record(_metrics(model, labelled.where(held_out)))
-        registry.add(version, model, outcome)
+        model, metrics = fit_and_evaluate(labelled, None, spec)
+        outcome |= metrics
+        training = {"training_data": "training_window", "n_labelled": n_window}
+        registry.add(version, model, outcome, training)
     return outcome
 
 
@@ -123,7 +133,8 @@ def _metrics(model: PipelineModel, holdout: DataFrame) -> DataFrame:
     return checkpointed(evaluate(score(model, holdout), "probability"))
 
 
-def _metrics_record(metrics: DataFrame) -> dict[str, float | None]:
+def metrics_record(metrics: DataFrame) -> dict[str, float | None]:
+    """The four figures that are saved with a model, from the one row of `evaluate`."""
     row = metrics.first()
     return {
         "auc": row.auc,

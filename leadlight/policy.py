@@ -17,6 +17,8 @@ MAX_DEPTH = 5
 # A probability must strictly exceed these to predict a contact and to make a lead high-priority.
 CONTACT_THRESHOLD = 0.5
 HIGH_PRIORITY_THRESHOLD = 0.7
+# A new high-priority cut-off is chosen so that this percentage of the leads above it make contact.
+TARGET_PRECISION_PCT = 88
 
 # A candidate is deployed above DEPLOY_AUC; a model below RETRAIN_AUC must be retrained.
 DEPLOY_AUC = 0.85

@@ -13,9 +13,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.functions.draws import canary_arm
 from leadlight.functions.scores import priority
-from leadlight.models.registry import ModelRegistry, fit_missing_versions
-from leadlight.models.scoring import score
+from leadlight.models.registry import ModelRegistry, Release, fit_missing_versions
+from leadlight.models.scoring import score_with_each
 from leadlight.operators.leads import created_within, training_window
 from leadlight.parallel import spread, together
 from leadlight.policy import HIGH_PRIORITY_THRESHOLD
@@ -43,7 +44,7 @@ _RANGE_BY_RANGE = Pace(files_per_batch=1, interval=None)
 
 
 class TopicServer:
-    """Scores topic messages with whichever model a registry has in production.
+    """Scores topic messages with the production model of a registry, and its canary if any.
 
     Every score goes to `history` and high-priority ones also to `hot`; messages that cannot be
     decoded go to `quarantine`. Each batch's counts are recorded under `batches`. The registry is
@@ -74,12 +75,8 @@ class TopicServer:
         """Decode, score and store one batch of messages."""
         # A replay must score with the same version, even if production has moved on since.
         note = f"{self.out_dir}/batch_models/{batch_id:08d}.json"
-        version = decide_once(self.spark, note, self.registry.production)
-        if version not in self._loaded:
-            self._loaded = {version: self.registry.load(version)}
-        scored = score(self._loaded[version], _decoded(messages)).withColumns(
-            {"model_version": F.lit(version), "priority": self._priority}
-        )
+        release = Release(**decide_once(self.spark, note, self.registry.rollout()._asdict))
+        scored = self._scored(_decoded(messages), release).withColumn("priority", self._priority)
         is_hot = _is_ok() & (F.col("priority") == "high")
         with cached(scored.select(*self.history.columns, "status", "payload")) as batch:
             counts = batch.agg(
@@ -93,9 +90,29 @@ class TopicServer:
                 lambda: self.hot.append(batch.where(is_hot), batch_id),
                 lambda: self.quarantine.append(batch.where(~_is_ok()), batch_id),
             )
-        record = {"batch_id": batch_id, "model_version": version, **counts.asDict()}
+        record = {"batch_id": batch_id, "model_version": release.version, **counts.asDict()}
         write_record(self.spark, f"{self.out_dir}/batches/{batch_id:08d}.json", record)
 
+    def _scored(self, leads: DataFrame, release: Release) -> DataFrame:
+        """Add the `model_version` that serves each lead's prospect, and its `probability`."""
+        arms = {"champion": release.version}
+        if release.canary_pct:
+            arms["challenger"] = release.canary
+        self._loaded = {
+            version: self._loaded.get(version) or self.registry.load(version)
+            for version in arms.values()
+        }
+        models = {arm: self._loaded[version] for arm, version in arms.items()}
+        own_arm = canary_arm(F.lit(release.canary_pct))
+        served = F.coalesce(
+            *(
+                F.when(own_arm == arm, F.struct(F.lit(name).alias("by"), F.col(arm).alias("score")))
+                for arm, name in arms.items()
+            )
+        )
+        scored = score_with_each(models, leads)
+        return scored.withColumns({"model_version": served["by"], "probability": served["score"]})
+
 
 def stream_decode_topic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP

@@ -49,7 +49,7 @@ def test_retrain_serve_and_roll_back(run, sample_dir, tmp_path):
     assert "deploy" in run("retrain", sample_dir, tmp_path / "registry")
     run("serve", sample_dir, tmp_path / "registry", tmp_path / "served", "--catch-up")
     assert pq.read_table(tmp_path / "served" / "hot").num_rows > 0
-    assert "RandomForest" in run("compare", tmp_path / "registry", f"{sample_dir}/leads.parquet")
+    assert "test_auc" in run("compare", tmp_path / "registry", f"{sample_dir}/leads.parquet")
     with pytest.raises(LookupError, match="no earlier release"):
         run("rollback", tmp_path / "registry")
 
@@ -69,6 +69,16 @@ def test_options_reach_the_job_and_its_upserts_can_be_queried(run, tiny_dir, tmp
         run("run", "class_balance", tiny_dir, tmp_path, "--top-labels", 5)
 
 
+def test_a_stored_cut_off_reaches_routing_and_the_crm(run, tiny_dir, tmp_path):
+    run("redefine", tiny_dir, tmp_path / "rule", "--cutoff", 90)
+    run("run", "route_leads", tiny_dir, tmp_path / "routed", "--definitions", tmp_path / "rule")
+    assert min(pq.read_table(tmp_path / "routed/queues/priority=high")["score"].to_pylist()) > 0.9
+    run("sync", tiny_dir, tmp_path, "--last-day", "2025-03-09", "--definitions", tmp_path / "rule")
+    sent = pq.read_table(tmp_path / "changes").to_pylist()
+    assert min(row["score"] for row in sent if row["operation"] == "insert") > 0.9
+    assert max(row["sync_day"] for row in sent) <= "2025-03-09"
+
+
 def test_replay_takes_a_file_every_five_seconds(run, tiny_dir, tmp_path, monkeypatch):
     assert "holdout accuracy" in run("replay", tiny_dir, tmp_path, "--files", 2, "--catch-up")
     monkeypatch.setattr(cli, "holdout_stream_replay", lambda *given, **_: print(given[-1]))

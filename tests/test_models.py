@@ -261,16 +261,3 @@ def test_registry_promotes_and_rolls_back_step_by_step(spark, model, tmp_path):
         registry.roll_back()
     assert registry.production() == "a" and registry.was_released("c")
     assert registry.versions() == ["a", "b", "c"] and registry.metrics("b") == {"name": "b"}
-
-
-def test_saved_versions_are_compared_on_the_same_leads(spark, leads, model, tmp_path):
-    registry, labelled = ModelRegistry(spark, str(tmp_path)), leads.where(is_labelled())
-    models = {"2025-03-08": model, "v1.1": fit_model(leads, forest(3, 2))}
-    for version, fitted in models.items():
-        registry.add(version, fitted)
-    registry.promote("v1.1")
-    aucs = [evaluate(score(each, labelled), "probability").first().auc for each in models.values()]
-    assert_same_rows(
-        registry.compare(labelled).select("model", "in_production", "n_trees", "max_depth", "auc"),
-        [("2025-03-08", False, 20, 5, aucs[0]), ("v1.1", True, 3, 2, aucs[1])],
-    )

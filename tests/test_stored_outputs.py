@@ -3,8 +3,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from leadlight.models.registry import ModelRegistry
-from leadlight.models.training import fit_model
 from leadlight.plans.curation import lead_updates, score_warehouse, selection
 from leadlight.plans.monitoring.drift import drift_kl, retraining_triggers
 from leadlight.plans.rollout.canary import ab_test_conversion, post_deploy_check
@@ -176,42 +174,9 @@ def test_falling_conversion_calls_for_a_rollback(
     def decision(check, stage, hour):
         release = dict(release_id=1, model_version="new", stage=stage, started_at=at(hours=hour))
         data_dir = deliver(tmp_path / stage, score_log=attempts, model_releases=[release])
-        return check(spark, data_dir).first().decision
+        verdict = check(spark, data_dir, data_dir).first().decision
+        assert len(json_records(tmp_path / stage / "alerts")) == (verdict == "rollback")
+        return verdict
 
     assert decision(post_deploy_check, "full", 2) == after_deploy
     assert decision(ab_test_conversion, "canary", 0) == at_canary
-
-
-@pytest.mark.parametrize(
-    ("check", "stage", "hour"), [(post_deploy_check, "full", 2), (ab_test_conversion, "canary", 0)]
-)
-def test_a_failed_step_alerts_and_rolls_back_only_once(
-    spark, awkward_dir, tmp_path, check, stage, hour
-):
-    hot = {"serving": "live", "score": 0.9}
-    sides = [
-        {"model_version": "old", "contacted": 1, "received_at": at(hours=1)},
-        {"model_version": "new", "contacted": 0, "received_at": at(hours=2)},
-    ]
-    data_dir = deliver(
-        tmp_path,
-        score_log=[hot | sides[n % 2] | {"score_id": n, "prospect_id": str(n)} for n in range(40)],
-        model_releases=[
-            {"release_id": 1, "model_version": "new", "stage": stage, "started_at": at(hours=hour)}
-        ],
-    )
-    registry = ModelRegistry(spark, f"{tmp_path}/registry")
-    model = fit_model(read_table(spark, awkward_dir, "leads"))
-    for version in ("older", "old", "new"):
-        registry.add(version, model)
-        registry.promote(version)
-
-    def production_after(**options):
-        check(spark, data_dir, str(tmp_path), **options)
-        assert [alert["decision"] for alert in json_records(tmp_path / "alerts")] == ["rollback"]
-        return registry.production()
-
-    assert production_after() == "new"
-    assert [production_after(registry=registry.path) for _ in range(2)] == ["old", "old"]
-    registry.promote("new")
-    assert production_after(registry=registry.path) == "new"

@@ -3,16 +3,19 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from leadlight.functions.draws import canary_arm
 from leadlight.functions.scores import is_labelled
+from leadlight.functions.times import week_of
 from leadlight.models.registry import ModelRegistry
 from leadlight.models.scoring import load_model, score, score_with_each
-from leadlight.models.training import fit_model
+from leadlight.models.training import fit_model, fit_models, forest
 from leadlight.operators.leads import is_held_out
 from leadlight.plans.rollout.canary import canary_assignment
 from leadlight.sources.tables import read_table
 from leadlight.sources.topic import decode_messages
-from leadlight.streaming import end_to_end, published, runner, scoring, serving
+from leadlight.streaming import dashboard, end_to_end, published, runner, scoring, serving
 from leadlight.streaming.runner import Pace
 from tests.support import (
     FILE_BY_FILE,
@@ -182,6 +185,42 @@ def test_a_replayed_batch_keeps_its_model_though_another_was_deployed(spark, awk
     assert used == ["first", "first", "second"]
 
 
+def test_serving_gives_the_canary_its_share_of_the_prospects(spark, awkward_dir, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    fitted = fit_models(read_table(spark, awkward_dir, "leads"), [forest(2, 2), forest(3, 3)])
+    models = dict(zip(("champion", "challenger"), fitted))
+    for version, model in models.items():
+        registry.add(version, model)
+    registry.promote("champion")
+    registry.set_canary("challenger", 50)
+    server = serving.TopicServer(spark, registry, str(tmp_path), threshold=0.0)
+    server.handle(read_table(spark, awkward_dir, "topic_messages"), 0)
+
+    leads = decoded_topic(spark, awkward_dir).where("status = 'ok'")
+    batch = score_with_each(models, leads).withColumn("arm", canary_arm(F.lit(50))).collect()
+    assert {row.arm for row in batch} == set(models)
+    assert_same_rows(
+        server.hot.read().select("topic_offset", "model_version", "probability"),
+        [(row.topic_offset, row.arm, row[row.arm]) for row in batch],
+    )
+
+
+def test_each_dashboard_answer_covers_the_weeks_so_far(spark, tiny_dir, tmp_path):
+    answers = dashboard.stream_live_dashboard(spark, tiny_dir, str(tmp_path))
+    assert not spark.streams.active
+    model = load_model(scoring.saved_forest(spark, tiny_dir, str(tmp_path)))
+    messages = score(model, read_table(spark, tiny_dir, "lead_feed").distinct())
+    batch, expected = messages.withColumn("week", week_of("arrived_at")).collect(), []
+    for week in {row.week for row in batch}:
+        rows = [row for row in batch if row.week <= week]
+        hits = [(row.probability > 0.5) == row.contacted for row in rows if row.contacted in (0, 1)]
+        prospects = {row.prospect_id for row in rows} - {None}
+        n_high = sum(row.probability > 0.7 for row in rows)
+        expected.append((week, len(rows), len(prospects), len(hits), n_high, sum(hits) / len(hits)))
+    assert_same_rows(answers, expected)
+    assert_same_rows(dashboard.stream_live_dashboard(spark, tiny_dir, str(tmp_path)), expected)
+
+
 def test_the_model_is_swapped_once_and_no_message_is_lost(spark, sample_dir, tmp_path):
     rows = serving.stream_model_swap(spark, sample_dir, str(tmp_path), range_rows=400).collect()
     sizes = [record["n_rows"] for record in json_records(tmp_path / "batches")]
