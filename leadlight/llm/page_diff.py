@@ -23,6 +23,7 @@ from leadlight.operators.joins import lookup
 from leadlight.sources.storage import checkpointed
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+?)(?::\d*)?(?=[/?#]|$)([^?#]*)"
+_COPY_SHARE = 0.75
 _PAGE_KEY = "page struct<page_id: long, content_hash: long>"
 
 
@@ -108,7 +109,7 @@ def _template_lines(page, host, path, lines, roles, previous, following) -> Iter
     shared = {place for place, role in enumerate(roles) if role == Role.OPEN and neighbours}
     for neighbour in neighbours:
         shared.intersection_update(common_subsequence(lines, neighbour["lines"]))
-        if 2 * len(shared) <= n_candidates:
+        if len(shared) < _COPY_SHARE * n_candidates:
             break
     if 0 < len(shared) < n_candidates:
         yield page, sorted(shared)

@@ -77,17 +77,22 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 def find_secrets(text: str, inflate_bytes: int = INFLATE_BYTES) -> list[Finding]:
     """The secrets in all layers of a text, by start and then in the order of `RULES`.
 
-    Within a layer, the matches of a rule are the leftmost that do not overlap. A secret in a decoded
-    layer is reported at the characters that encode it, and one in compressed data at the whole
-    payload. A decompression bomb is not passed as clean: it is reported as `OPAQUE`.
+    Within a layer, the matches of a rule are the leftmost that do not overlap. A secret in a
+    decoded layer is reported at the characters that encode it, and one in compressed data at the
+    whole payload, unless a finding of its kind covers these already. A decompression bomb is not
+    passed as clean: it is reported as `OPAQUE`.
     """
-    findings: dict[tuple, Finding] = {}
-    for layer in layers_of(text, inflate_bytes):
-        for kind, span in _matches(layer):
-            start, end = layer.origin(*span)
-            finding = Finding(kind, start, end, layer.encodings)
-            findings.setdefault((start, _KINDS.index(kind), end), finding)
-    return [findings[key] for key in sorted(findings)]
+    found = [
+        Finding(kind, *layer.origin(*span), layer.encodings)
+        for layer in layers_of(text, inflate_bytes)
+        for kind, span in _matches(layer)
+    ]
+    findings, covered = [], dict.fromkeys(_KINDS, 0)
+    for finding in sorted(found, key=lambda it: (it.start, _KINDS.index(it.kind), -it.end)):
+        if finding.end > covered[finding.kind] or not finding.encodings:
+            findings.append(finding)
+            covered[finding.kind] = max(finding.end, covered[finding.kind])
+    return findings
 
 
 def _matches(layer: Layer) -> Iterator[tuple[str, tuple[int, int]]]:

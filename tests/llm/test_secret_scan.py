@@ -79,8 +79,8 @@ def test_spans_point_at_the_characters_that_encode_the_secret():
 
 
 def test_depth_is_not_limited():
-    (finding,) = find_secrets("token%" + "25" * 200 + "3Dsesame99")
-    assert len(finding.encodings) == 201
+    findings = find_secrets("token%" + "25" * 200 + "3Dsesame99")
+    assert [(it.kind, len(it.encodings)) for it in findings] == [("hex", 0), ("assign", 201)]
 
 
 def test_a_decoder_that_leads_back_to_its_input_ends(monkeypatch):

@@ -51,7 +51,7 @@ def test_damage_costs_only_the_records_that_it_touches(zipped, where, n_lost, ju
         (record(b"abc").replace(b"Length: 3", b"Length: 30"), "bad_length"),
         (record(b"abc").replace(b"Length: 3", b"Length: 3000"), "truncated"),
         (record(b"abc").replace(b"\r\nabc", b"\r\nabd"), "bad_digest"),
-        (record(b"abc")[:45], "bad_header"),
+        (record(b"abc").replace(b"WARC-Date:", b"WARC-Date"), "bad_header"),
         (gzip.compress(record(b"abc"))[:-8] + bytes(8), "bad_gzip"),
         (gzip.compress(record(bytes(10**6))), "too_large"),
     ],
