@@ -3,17 +3,18 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from leadlight.llm.tables import long_id, whole_text
-from leadlight.llm.tasks import flat_map_rows, on_all_cores
+from leadlight.llm.tasks import Columns, map_slices, on_all_cores
 
 CAPACITY = 1024
 END_ID = 2
@@ -43,16 +44,22 @@ def tokenized_pieces(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
-    def pieces(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids = np.append(_encoder(definition.value).encode(text), end_id).astype("<u4")
+    def pieces(doc_id: int | None, tokens: np.ndarray) -> Iterator[tuple]:
+        ids = np.append(tokens, np.uint32(end_id)).astype("<u4", copy=False)
         ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
         for piece, end in enumerate(ends):
             start = max(0, end - capacity)
             yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
+    def tokenize(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        encoder = _encoder(definition.value)
+        for rows in slices:
+            encoded = zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()))
+            yield list(zip(*(piece for document in encoded for piece in pieces(*document))))
+
     texts = on_all_cores(docs.select(long_id(), whole_text()), "doc_id")
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return flat_map_rows(texts, pieces, schema)
+    return map_slices(texts, tokenize, schema)
 
 
 class Encoder:
@@ -68,7 +75,11 @@ class Encoder:
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._quick = _as_tiktoken(settings) if _is_plain_byte_bpe(settings) else None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        return [self._ids_of(text) for text in texts]
+
+    def _ids_of(self, text: str) -> np.ndarray:
         if self._quick and self._is_ordinary(text):
             return self._quick.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
