@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlight.operators.joins import lookup
 from leadlight.sources.storage import checkpointed
 
 _BLOCKS_PER_TASK = 8
@@ -26,18 +27,22 @@ def rank_evenly(
     """Add `rank`, from 0 within each group in order of `fraction` and `ties`, and `group_size`.
 
     `fraction` must be spread evenly between 0 and 1, and `by` must not be null. Each group is then
-    cut into equal blocks without sampling. A row's rank is its place in its block plus the rows of
-    the earlier blocks, which are summed over one row per block. `rows` are read twice.
+    cut without sampling into as many equal blocks as its size calls for. A row's rank is its place
+    in its block plus the rows of the earlier blocks. `rows` are read several times.
     """
-    n_blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocked = rows.withColumn("_block", F.floor(F.col(fraction) * n_blocks))
-    group = Window.partitionBy(*by)
-    blocks = blocked.groupBy(*by, "_block").agg(F.count("*").alias("_rows"))
-    offsets = blocks.select(
-        *by,
-        "_block",
-        (F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")).alias("_before"),
-        F.sum("_rows").over(group).alias("group_size"),
+    n_rows = rows.count()
+    if by:
+        sized = lookup(rows, rows.groupBy(*by).agg(F.count("*").alias("group_size")), by)
+    else:
+        sized = rows.withColumn("group_size", F.lit(n_rows).cast("long"))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = F.ceil(F.col("group_size") * (_BLOCKS_PER_TASK * n_tasks / max(1, n_rows)))
+    blocked = sized.withColumn("_block", F.floor(F.col(fraction) * n_blocks))
+    earlier = Window.partitionBy(*by).orderBy("_block")
+    offsets = (
+        blocked.groupBy(*by, "_block")
+        .agg(F.count("*").alias("_rows"))
+        .select(*by, "_block", (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
     )
     place = F.row_number().over(Window.partitionBy(*by, "_block").orderBy(fraction, *ties))
     return (
