@@ -45,7 +45,7 @@ class Chunks(NamedTuple):
 
     text: np.ndarray
     start: np.ndarray
-    contents: list[bytes]
+    length: np.ndarray
     digests: np.ndarray
     run_anchor: np.ndarray
     run_chunk: np.ndarray
@@ -73,14 +73,13 @@ def cut_into_chunks(texts: Sequence[bytes], window: int) -> Chunks:
     opens, marked = is_new(runs.text), np.flatnonzero(runs.anchor % _RUNS_PER_CHUNK == 0)
     opens[marked[np.diff(runs.first[marked], prepend=-_LEAST_DISTANCE) >= _LEAST_DISTANCE]] = True
     opens |= is_new((runs.first - runs.first[opens][np.cumsum(opens) - 1]) // _FORCED_DISTANCE)
-    first, chunk = runs.first[opens], np.cumsum(opens) - 1
-    contents = runs.contents(first, runs.end[np.roll(opens, -1)])
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64)
+    first, end, chunk = runs.first[opens], runs.end[np.roll(opens, -1)], np.cumsum(opens) - 1
+    digests = b"".join(map(xxhash.xxh3_128_digest, runs.contents(first, end)))
     return Chunks(
         text=runs.text[opens],
         start=runs.offset[opens],
-        contents=contents,
-        digests=digests.reshape(-1, 2).T,
+        length=end - first + window - 1,
+        digests=np.frombuffer(digests, np.int64).reshape(-1, 2).T,
         run_anchor=runs.anchor,
         run_chunk=chunk,
         run_offset=runs.first - first[chunk],

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from leadlight.llm.chunks import OFFSET_BITS, SHORTEST_WINDOW, cut_into_chunks
 from leadlight.llm.late_windows import find_late_windows
 from leadlight.llm.shared_keys import Entries, owner_of, shared_keys, tagged
-from leadlight.llm.tables import (
-    DOCUMENT_KEY,
-    Scratch,
-    broadcast_if_few,
-    scratch_space,
-    text_bytes,
-    total_bytes,
-)
+from leadlight.llm.tables import DOCUMENT_KEY, Scratch, scratch_space, text_bytes, total_bytes
 from leadlight.llm.tasks import Columns, flat_map_rows, map_slices, on_all_cores
 from leadlight.sources.storage import checkpointed
 
@@ -47,13 +40,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         raise ValueError(f"window must be at least {SHORTEST_WINDOW} bytes")
     texts = on_all_cores(text_bytes(docs), "document")
     with scratch_space(docs.sparkSession) as scratch:
-        chunks = _chunked(texts, total_bytes(docs), window, scratch)
-        fragments = scratch.store(
-            chunks.where(F.length("fragment") >= window)
-            .groupBy(*_DIGEST, "first", "fragment")
-            .agg(F.min(_turn()).alias("turn"))
-            .withColumn("fragment_no", F.monotonically_increasing_id())
-        )
+        parts = _in_parts(texts, window)
+        extents = scratch.store(_shared_extents(parts, total_bytes(docs), window))
+        chunks = scratch.store(_chunks_of(parts, window))
+        places = scratch.store(_to_sort(chunks, extents, window))
+        fragments = scratch.store(_fragments(parts, places))
         repeats = checkpointed(_repeats(chunks, _late_windows(fragments, window, scratch), window))
     return flat_map_rows(
         texts.join(repeats, "document", "left").select("document.doc_id", "text", "spans"),
@@ -66,44 +57,72 @@ def _turn() -> Column:
     return F.coalesce("document.doc_id", F.lit(2**63 - 1))
 
 
-def _chunked(texts: DataFrame, n_bytes: int, window: int, scratch: Scratch) -> DataFrame:
-    """Every chunk of every text, with the `fragment`, from byte `first`, that must be sorted."""
+def _in_parts(texts: DataFrame, window: int) -> DataFrame:
+    """The texts in overlapping parts, each with the position at which that `part` starts."""
+
+    def part(start: Column) -> Column:
+        content = F.substring("text", start + 1, PART_WINDOWS + window - 1)
+        return F.struct(start.alias("part"), content.alias("text"))
+
+    starts = F.sequence(F.lit(0), F.length("text") - window, F.lit(PART_WINDOWS))
+    long_enough = texts.where(F.length("text") >= window)
+    return long_enough.select("document", F.inline(F.transform(starts, part)))
+
+
+def _shared_extents(parts: DataFrame, n_bytes: int, window: int) -> DataFrame:
+    """For each chunk that has any, its `first` and `last` window whose anchor occurs elsewhere."""
 
     def anchors(piece: pa.RecordBatch) -> Entries:
         chunks = cut_into_chunks(piece["text"].to_pylist(), window)
         extent = chunks.run_offset * _OFFSETS + chunks.run_offset + chunks.run_windows - 1
         return chunks.run_anchor, tagged(chunks.digests[0][chunks.run_chunk], extent)
 
+    first, last = F.shiftright("note", OFFSET_BITS), F.col("note") % _OFFSETS
+    shared = shared_keys(parts, anchors, n_bytes // _TEXT_BYTES_PER_ANCHOR)
+    return shared.groupBy("owner").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+
+
+def _chunks_of(parts: DataFrame, window: int) -> DataFrame:
+    """The place and the digest of every chunk of every text."""
+
     def describe(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in slices:
             chunks = cut_into_chunks(piece["text"].to_pylist(), window)
-            starts = piece["start"].to_numpy()[chunks.text] + chunks.start
-            yield piece["document"].take(chunks.text), starts, *chunks.digests, chunks.contents
-
-    def part(start: Column) -> Column:
-        content = F.substring("text", start + 1, PART_WINDOWS + window - 1)
-        return F.struct(start.alias("start"), content.alias("text"))
-
-    starts = F.sequence(F.lit(0), F.length("text") - window, F.lit(PART_WINDOWS))
-    parts = texts.where(F.length("text") >= window).select(
-        "document", F.inline(F.transform(starts, part))
+            starts = piece["part"].to_numpy()[chunks.text] + chunks.start
+            yield piece["document"].take(chunks.text), starts, chunks.length, *chunks.digests
+
+    schema = f"{DOCUMENT_KEY}, start int, length int, digest long, digest_rest long"
+    return map_slices(parts, describe, schema)
+
+
+def _to_sort(chunks: DataFrame, extents: DataFrame, window: int) -> DataFrame:
+    """For each distinct chunk with an extent: its earliest `turn`, and where the extent lies there."""
+    end = F.least("length", F.col("last") + window)
+    place = F.struct(
+        _turn().alias("turn"),
+        "document",
+        (F.col("start") - F.col("start") % PART_WINDOWS).alias("part"),
+        (F.col("start") % PART_WINDOWS + F.col("first")).alias("start"),
+        (end - F.col("first")).alias("length"),
     )
-    extents = scratch.store(
-        shared_keys(parts, anchors, n_bytes // _TEXT_BYTES_PER_ANCHOR)
-        .groupBy("owner")
-        .agg(
-            F.min(F.shiftright("note", OFFSET_BITS)).alias("first"),
-            F.max(F.col("note") % _OFFSETS).alias("last"),
-        )
+    return (
+        chunks.withColumn("owner", owner_of("digest"))
+        .join(extents, "owner")
+        .where(end - F.col("first") >= window)
+        .groupBy(*_DIGEST, "first")
+        .agg(F.min(place).alias("place"))
+        .select(*_DIGEST, "first", "place.*")
     )
-    schema = f"{DOCUMENT_KEY}, start long, digest long, digest_rest long, content binary"
-    fragment = F.substring("content", F.col("first") + 1, F.col("last") - F.col("first") + window)
-    return scratch.store(
-        map_slices(parts, describe, schema)
-        .withColumn("owner", owner_of("digest"))
-        .join(broadcast_if_few(extents), "owner", "left")
-        .withColumns({"length": F.length("content"), "fragment": fragment})
-        .drop("owner", "content", "last")
+
+
+def _fragments(parts: DataFrame, places: DataFrame) -> DataFrame:
+    """The bytes at each of the `places`, as a numbered `fragment`."""
+    key, fragment = ["document", "part"], F.substring("text", F.col("start") + 1, F.col("length"))
+    return (
+        parts.dropDuplicates(key)
+        .join(places, key)
+        .select(*_DIGEST, "first", "turn", fragment.alias("fragment"))
+        .withColumn("fragment_no", F.monotonically_increasing_id())
     )
 
 

@@ -34,14 +34,18 @@ _ORDER_WITHOUT = {0: [_RANK], 1: [_SYMBOL, _NEXT_SYMBOL, _THIRD_RANK], 2: [_SYMB
 Ranking = Callable[[np.ndarray], np.ndarray]
 
 
-def rank_suffixes(symbols: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-    """Ranks from 1 for the suffixes of a string, or only for those at the `wanted` positions.
+def rank_suffixes(symbols: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Ranks from 1 for the suffixes of a string that start at the `wanted` positions.
 
     The symbols are positive, and the last one occurs nowhere else.
     """
     names = _dense_ranks(_triples(symbols)) + 1
-    sample_ranks = names if names.max(initial=0) == len(names) else rank_suffixes(names)
-    return _merged_ranks(_merge_records(sample_ranks, symbols, wanted)) + 1
+    if names.max(initial=0) < len(names):
+        is_near = np.zeros(len(symbols) + 2, bool)
+        is_near[wanted + np.arange(3)[:, None]] = True
+        consulted = np.flatnonzero(is_near[_sampled_positions(len(symbols))])
+        names[consulted] = rank_suffixes(names, consulted)
+    return _merged_ranks(_merge_records(names, symbols, wanted)) + 1
 
 
 def suffix_ranks(strings: DataFrame, n_symbols: int, scratch: Scratch) -> DataFrame:

@@ -35,7 +35,7 @@ def by_dictionary(rows: list[tuple], window: int) -> list[tuple]:
 @given(st.lists(st.sampled_from([1, 2, 2**40]), max_size=200))
 def test_ranks_order_the_suffixes_of_one_string(body):
     symbols = [*body, 3]
-    order = np.argsort(rank_suffixes(np.array(symbols))).tolist()
+    order = np.argsort(rank_suffixes(np.array(symbols), np.arange(len(symbols)))).tolist()
     assert order == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
