@@ -43,7 +43,7 @@ def eight_bytes_from(data: bytes) -> np.ndarray:
 def hash_words(
     texts: Sequence[bytes], folding: bytes, padding: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, with `padding` zeros after each text, and each text's word count.
+    """A 64-bit hash of every word, with `padding` zeros after each text, and the word counts.
 
     Words are what lies between spaces once `folding`, a `bytes.translate` table, has been applied.
     """

@@ -34,15 +34,16 @@ class WalkHashes:
         n_steps, shape = 2 * length, (_SAMPLES_PER_TABLE, n_walks * _TABLES_PER_WALK)
         stretch = min(n_steps, _STRETCH_STEPS)
         within = (np.arange(shape[0])[:, None] + chance.random(shape)) * stretch / shape[0]
+        firsts = chance.integers(n_steps - stretch + 1, size=shape[1])
         return cls(
             coins=chance.integers(2**32, size=(n_steps, n_walks, 1), dtype=np.uint32) | 1,
-            sampled_steps=chance.integers(n_steps - stretch + 1, size=shape[1]) + within.astype(int),
+            sampled_steps=firsts + within.astype(int),
             weights=chance.integers(2**64, size=(*shape, 1), dtype=np.uint64),
         )
 
     @classmethod
     def for_recall(cls, shortest: int, longest: int, n_edits: int, recall: float) -> "WalkHashes":
-        """Enough tables for that share of simulated copies with all `n_edits` to meet their source."""
+        """Enough tables that this share of simulated copies with `n_edits` meet their source."""
         chance = np.random.default_rng([shortest, longest])
         sources = chance.integers(1, 2**32, (_TRIALS, longest + n_edits + 1), dtype=np.uint32)
         sources[:, longest:] = END
@@ -50,10 +51,10 @@ class WalkHashes:
         starts, n_walks = np.arange(_TRIALS) * sources.shape[1], _FEWEST_WALKS
         while True:
             family = cls.drawn(shortest, n_walks, chance)
-            n_met = sum(
-                (family.keys(sources.ravel(), part) == family.keys(copies.ravel(), part)).any(0).sum()
-                for part in family.portions(starts)
-            )
+            n_met = 0
+            for part in family.portions(starts):
+                equal = family.keys(sources.ravel(), part) == family.keys(copies.ravel(), part)
+                n_met += equal.any(axis=0).sum()
             # Half of the allowed misses are kept in reserve for the error of the simulation.
             if 1 - n_met / _TRIALS <= (1 - recall) / 2:
                 return family
@@ -97,7 +98,9 @@ def closest_passage(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-def _edited(source: np.ndarray, length: int, n_edits: int, chance: np.random.Generator) -> np.ndarray:
+def _edited(
+    source: np.ndarray, length: int, n_edits: int, chance: np.random.Generator
+) -> np.ndarray:
     """A copy in which `n_edits` symbols were deleted, replaced or given a new predecessor."""
     times = np.ones(len(source), int)
     edited = chance.choice(length, n_edits, replace=False)

@@ -24,7 +24,7 @@ _LEAST_DISTANCE, _FORCED_DISTANCE = 16, 160
 
 
 class Runs(NamedTuple):
-    """The runs of some texts. Each has the windows of `data` that start from `first` up to `end`."""
+    """The runs of some texts. Each has the windows of `data` from `first` up to `end`."""
 
     data: bytes
     window: int
@@ -64,7 +64,8 @@ def cut_into_runs(texts: Sequence[bytes], window: int) -> Runs:
     text = np.searchsorted(text_starts, first, "right") - 1
     end = np.minimum(np.r_[first[1:], len(anchors)], (text_starts + lengths - window + 1)[text])
     first, end, text = (values[end > first] for values in (first, end, text))
-    return Runs(data, window, first, end, text, first - text_starts[text], mix(hashes[anchors[first]]))
+    offset, anchor = first - text_starts[text], mix(hashes[anchors[first]])
+    return Runs(data, window, first, end, text, offset, anchor)
 
 
 def cut_into_chunks(texts: Sequence[bytes], window: int) -> Chunks:

@@ -16,7 +16,7 @@ FINAL_EDGES = 100_000
 def connected_components(
     edges: DataFrame, scratch: Scratch, final_edges: int = FINAL_EDGES, depth: int = 0
 ) -> DataFrame:
-    """A stored table of each `node` of the `edges` (`a`, `b`) and a node that names its `component`.
+    """A stored table of each `node` of the `edges` (`a`, `b`) and the node naming its `component`.
 
     Every node joins the one with the lowest random priority among itself and its neighbours, which
     shrinks the graph by a constant factor whatever its shape. Neighbours are only ever aggregated,

@@ -5,7 +5,8 @@ word of every document; windows and items are embedded by CGK walks and meet in
 tables (see `cgk`). Each meeting is verified by the exact edit distance, so there are no false hits.
 
 An edit destroys at most two word pairs. A window with too few of its group's pairs thus cannot
-match, and is not embedded; this saves most of the walks and costs no recall.
+match, and is not embedded; this saves most of the walks and costs no recall. An item of
+several pages is indexed in pieces: if the whole has few edits for its length, so has some piece.
 """
 
 import math
@@ -19,17 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.arrays import SPACE, hash_words, is_new, starts_of
+from leadlight.llm.arrays import SPACE, hash_words, is_new, ranges, starts_of
 from leadlight.llm.cgk import WalkHashes, closest_passage
 from leadlight.llm.tables import DOCUMENT_KEY, document_key, long_id, whole_text, without_documents
-from leadlight.llm.tasks import Columns, map_slices, on_all_cores
+from leadlight.llm.tasks import Columns, map_slices
+from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
 # Benchmark text per pass over the corpus. Its index, which is broadcast, is some 30 times as large.
 BLOCK_BYTES = 2**21
 
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256))
-_GROUP_RATIO = 1.2
+_GROUP_RATIO, _PIECE_WORDS = 1.2, 128
 _PAIR_BITS, _GROUP_FLAGS = 22, 16
 
 
@@ -62,12 +64,13 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) found in it.
 
-    Returns the `document` key, `item_id`, `item_words`, the `edits` of the closest passage found and
-    its `end_word`. Case and punctuation do not count. Null and empty texts match nothing, ids may be
-    null or repeated, and repeated items count once. Other columns are ignored; if either table is
-    empty, so is the result. The corpus is scanned once per block of items, and never shuffled.
+    Returns the `document` key, `item_id`, `item_words`, the `edits` of the closest passage found
+    and its `end_word`. Case and punctuation do not count. Null and empty texts match nothing, ids
+    may be null or repeated, and repeated items count once. Other columns are ignored; if either
+    table is empty, so is the result. The corpus is scanned once per block of items, and never
+    shuffled.
     """
-    texts = on_all_cores(docs.select(document_key(), whole_text()), "document")
+    texts = spread(docs.select(document_key(), whole_text()), "document")
     items = benchmark.select(long_id("item_id"), whole_text())
     n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
@@ -107,7 +110,8 @@ class _Words:
         hashes, self.counts = hash_words(plain.cast(pa.large_binary()).to_pylist(), _FOLDING, 1)
         self.symbols = (hashes >> 32).astype(np.uint32)
         self.starts = starts_of(self.counts + 1)
-        self.pairs = (self.symbols[:-1] * np.uint32(0x9E3779B1) + self.symbols[1:]) >> 32 - _PAIR_BITS
+        pairs = self.symbols[:-1] * np.uint32(0x9E3779B1) + self.symbols[1:]
+        self.pairs = pairs >> (32 - _PAIR_BITS)
         self._hashes = hashes
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
@@ -118,19 +122,18 @@ class _Words:
 
 
 class _SizeGroup:
-    """The hash tables of the items of about one size."""
+    """The hash tables of the items, or pieces of items, of about one size."""
 
-    def __init__(self, words: _Words, items: np.ndarray, matching: Matching):
-        sizes = words.counts[items]
+    def __init__(self, words: _Words, starts: np.ndarray, sizes: np.ndarray, matching: Matching):
         longest = int(sizes.max())
         self.window = longest + matching.edits(longest)
         self._fewest_pairs = int((sizes - 1 - 2 * matching.edits(sizes)).min())
         self._tables = WalkHashes.for_recall(
             int(sizes.min()), longest, matching.edits(longest), matching.recall
         )
-        portions = self._tables.portions(words.starts[items])
+        portions = self._tables.portions(starts)
         keys = np.hstack([self._tables.keys(words.symbols, part) for part in portions]).ravel()
-        order = np.argsort(keys)
+        order, items = np.argsort(keys), words.text_at(starts)
         self._keys, self._items = keys[order], items[order % len(items)].astype(np.int32)
 
     def meetings(self, words: _Words, is_known_pair: np.ndarray) -> Iterator[np.ndarray]:
@@ -141,7 +144,8 @@ class _SizeGroup:
             keys = self._tables.keys(words.symbols, starts).ravel()
             slots, probes = np.searchsorted(self._keys, keys), np.arange(len(keys))
             while len(probes):
-                met = (slots < len(self._keys)) & (self._keys.take(slots, mode="clip") == keys[probes])
+                met = self._keys.take(slots, mode="clip") == keys[probes]
+                met &= slots < len(self._keys)
                 slots, probes = slots[met], probes[met]
                 items = self._items[slots].astype(np.int64)
                 yield np.unique(items << 32 | starts[probes % len(starts)])
@@ -156,12 +160,16 @@ class ItemIndex:
         self._matching, self._groups = matching, []
         self._pair_flags = np.zeros(2**_PAIR_BITS, np.uint16)
         usable = np.flatnonzero(self._words.counts >= matching.min_words)
-        levels = np.log(self._words.counts[usable]) // math.log(_GROUP_RATIO)
-        item_of_pair = self._words.text_at(np.arange(len(self._words.pairs)))
+        n_pieces = -(-self._words.counts[usable] // _PIECE_WORDS)
+        item, piece = np.repeat(usable, n_pieces), ranges(0, n_pieces)
+        offsets = self._words.counts[item] * [piece, piece + 1] // np.repeat(n_pieces, n_pieces)
+        starts, sizes = self._words.starts[item] + offsets[0], offsets[1] - offsets[0]
+        levels = np.log(sizes) // math.log(_GROUP_RATIO)
         for number, level in enumerate(np.unique(levels)):
-            members, flag = usable[levels == level], np.uint16(1 << number % _GROUP_FLAGS)
-            self._pair_flags[self._words.pairs[np.isin(item_of_pair, members)]] |= flag
-            self._groups.append((flag, _SizeGroup(self._words, members, matching)))
+            members = starts[levels == level], sizes[levels == level]
+            flag = np.uint16(1 << number % _GROUP_FLAGS)
+            self._pair_flags[self._words.pairs[ranges(*members)]] |= flag
+            self._groups.append((flag, _SizeGroup(self._words, *members, matching)))
 
     def search(self, texts: pa.Array) -> Iterator[tuple]:
         """(text number, item id, item words, edits, end word) of each item found in each text."""
@@ -169,7 +177,7 @@ class ItemIndex:
         for item, text, first, last in self._candidates(words):
             pattern = self._words.of_text(item).tolist()
             allowed = self._matching.edits(len(pattern))
-            start = max(0, first - len(pattern))
+            start = max(0, first - len(pattern) - allowed)
             passage = words.of_text(text)[start : last + 2 * len(pattern)]
             edits, end = closest_passage(pattern, passage.tolist())
             if edits <= allowed:
@@ -182,10 +190,11 @@ class ItemIndex:
         """(item, text, first start, last start) for each run of nearby windows that met an item."""
         flags = self._pair_flags.take(words.pairs)
         for flag, group in self._groups:
-            meetings = group.meetings(words, flags & flag != 0)
+            meetings = group.meetings(words, (flags & flag) != 0)
             items, starts = np.divmod(np.sort(np.hstack([np.empty(0, int), *meetings])), 2**32)
             texts = words.text_at(starts)
             starts -= words.starts[texts]
-            opens = is_new(items) | is_new(texts) | (np.diff(starts, prepend=0) > group.window)
+            is_far = np.diff(starts, prepend=0) > self._words.counts[items]
+            opens = is_new(items) | is_new(texts) | is_far
             runs = items[opens], texts[opens], starts[opens], starts[np.roll(opens, -1)]
             yield from np.column_stack(runs).tolist()

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.llm.arrays import mix, ranges
@@ -32,8 +32,9 @@ from leadlight.llm.tables import (
     text_bytes,
     total_bytes,
 )
-from leadlight.llm.tasks import Columns, map_groups, map_slices, on_all_cores
+from leadlight.llm.tasks import Columns, map_groups, map_slices
 from leadlight.operators.joins import lookup
+from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
 SHINGLE_WORDS = 5
@@ -79,7 +80,7 @@ def drop_near_copies(
 
 
 def _shingled(docs: DataFrame, shingle_words: int, bands: Bands, scratch: Scratch) -> DataFrame:
-    """Every row with its set's size and digest, and with the set itself if it may have a partner."""
+    """Every row with its set's size and digest, and the set itself if it may have a partner."""
 
     def subsets(piece: pa.RecordBatch) -> Entries:
         sets = ShingleSets.of_texts(piece["text"].to_pylist(), shingle_words)
@@ -100,7 +101,7 @@ def _shingled(docs: DataFrame, shingle_words: int, bands: Bands, scratch: Scratc
             band = bands.largest_in_band(sets.sizes)
             yield piece["document"], sets.sizes, band, *sets.digests(), packed
 
-    texts = on_all_cores(text_bytes(docs), "document")
+    texts = spread(text_bytes(docs), "document")
     hopeful = scratch.store(
         shared_keys(texts, subsets, total_bytes(docs) // _TEXT_BYTES_PER_SUBSET)
         .groupBy("owner", "note")
@@ -166,34 +167,35 @@ def _list_members(sets: DataFrame, bands: Bands, scratch: Scratch) -> DataFrame:
     met = scratch.store(entries.join(lengths.drop("can_meet"), "key"))
     probes = scratch.store(_allocate(met))
     posted = met.where(home).join(probes.select(*_LIST).distinct(), _LIST, "left_semi")
-    return scratch.store(
-        probes.withColumn("probing", F.lit(True)).union(posted.select(*probes.columns, F.lit(False)))
-    )
+    postings = posted.select(*probes.columns, F.lit(False))
+    return scratch.store(probes.withColumn("probing", F.lit(True)).union(postings))
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
     """The lists that each set probes: of two units of weight per segment, all but the dearest.
 
-    The first unit looks up the subset among subsets. The second looks it up among deletions, and its
-    deletions among subsets. A unit costs the lengths of its lists. The second needs the first, so
-    where it is the cheaper one, both are priced at their mean.
+    The first unit looks up the subset among subsets. The second looks it up among deletions, and
+    its deletions among subsets. A unit costs the lengths of its lists. The second needs the first,
+    so where it is the cheaper one, both are priced at their mean.
     """
 
-    def option(unit: int, among_deletions: bool, cost):
+    def option(unit: int, among_deletions: bool, cost: Column) -> Column:
         return F.struct(
             F.lit(unit).alias("unit"), F.lit(among_deletions).alias("deleted"), cost.alias("cost")
         )
 
     n_subsets, unit, cost = F.col("n_subsets"), F.col("unit"), F.col("cost")
     of_subset = F.array(
-        option(1, False, n_subsets - F.col("home").cast("int")), option(2, True, F.col("n_deletions"))
+        option(1, False, n_subsets - F.col("home").cast("int")),
+        option(2, True, F.col("n_deletions")),
     )
     options = F.when(F.col("deleted"), F.array(option(2, False, n_subsets))).otherwise(of_subset)
     segment = Window.partitionBy("set_no", "home", "segment")
     first, second = (F.sum(F.when(unit == n, cost).otherwise(0)).over(segment) for n in (1, 2))
     mean = (first + second) / 2
     price = F.when(unit == 1, F.least(first, mean)).otherwise(F.greatest(second, mean))
-    by_price = Window.partitionBy("set_no", "home").orderBy(F.desc("price"), "segment", F.desc(unit))
+    visit = Window.partitionBy("set_no", "home")
+    by_price = visit.orderBy(F.desc("price"), "segment", F.desc(unit))
     return (
         entries.repartition("set_no", "home")
         .select("key", "set_no", "block", "home", "segment", "spare", F.inline(options))
@@ -223,7 +225,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     if unfinished.isEmpty():
         return components
     labelled = relabel(unfinished.withColumn("component", F.col("set_no")), "component", components)
-    leading = labelled.where(in_lead).groupBy(*_LIST).agg(F.mode("component", True).alias("leading"))
+    commonest = F.mode("component", deterministic=True)
+    leading = labelled.where(in_lead).groupBy(*_LIST).agg(commonest.alias("leading"))
     rest = scratch.store(
         labelled.where(~in_lead)
         .join(leading, _LIST)
@@ -296,11 +299,12 @@ def _unpacked(column: pa.Array | pa.ChunkedArray) -> ShingleSets:
 
 def _with_leaders(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """Each row with the id of the first row among its equal sets and the sets linked with them."""
+    linked = sets.select(*_DIGEST, F.col("set_no").alias("node")).join(components, "node")
     classes = checkpointed(
         rows.where(F.col("n_shingles") > 0)
         .groupBy(*_DIGEST)
         .agg(F.min(precedence()).alias("first"), F.count("*").alias("n_rows"))
-        .join(sets.select(*_DIGEST, F.col("set_no").alias("node")).join(components, "node"), _DIGEST, "left")
+        .join(linked, _DIGEST, "left")
         .where((F.col("n_rows") > 1) | F.col("component").isNotNull())
     )
     firsts = classes.groupBy("component").agg(F.min("first").alias("leader"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.ranks import uniform
 from leadlight.llm.tables import DOCUMENT_KEY, document_key, whole_text, without_documents
-from leadlight.llm.tasks import flat_map_rows, flat_values, map_groups, on_all_cores
+from leadlight.llm.tasks import flat_map_rows, flat_values, map_groups
+from leadlight.parallel import spread
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 4000
@@ -41,7 +42,8 @@ FAMILIES = {
 
 _LONGEST_NGRAM, _FEATURE_BITS = 4, 16
 _CHUNK_CHARACTERS = 2**20
-# Each sampled text also teaches through excerpts of so many words, as short texts are the hard ones.
+# Each sampled text also teaches through excerpts of so many words, as short texts are the hard
+# ones.
 _EXCERPT_WORDS = (2, 6)
 _PENALTY, _EPOCHS, _TOLERANCE = 4.0, 20, 0.05
 # Turns margins into confidence: 0.5 on the boundary, and 0.98 at the machines' margin of 1.
@@ -84,9 +86,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample; each machine is fitted in its own task.
 
-    The sample holds at most `sample_size` texts, in equal parts of the `max_languages` most frequent
-    labels, drawn by a hash of the text. Rows without a label or a letter teach nothing, and
-    repeated texts count once. Without any row to learn from, the model knows no language.
+    The sample holds at most `sample_size` texts, in equal parts of the `max_languages` most
+    frequent labels, drawn by a hash of the text. Rows without a label or a letter teach nothing,
+    and repeated texts count once. Without any row to learn from, the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
@@ -127,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return flat_map_rows(
-        on_all_cores(docs.select(document_key(), whole_text()), "document"),
+        spread(docs.select(document_key(), whole_text()), "document"),
         lambda document, text: [(document, *shared.value.predict(text))],
         f"{DOCUMENT_KEY}, lang_pred string, score double",
     )
@@ -154,7 +156,8 @@ def keep_identified(
 def ngram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a text's words, and the square roots of their shares.
 
-    The roots give the vector length 1, and keep one endlessly repeated word from outvoting the rest.
+    The roots give the vector length 1, and keep one endlessly repeated word from outvoting the
+    rest.
     """
     chunks = range(0, len(text), _CHUNK_CHARACTERS)
     if len(chunks) <= 1:
@@ -207,7 +210,7 @@ def _excerpts(text: str, draw: float) -> Iterator[str]:
 
 
 def _machines_taught_by(language: str, members: Mapping[str, list[str]]) -> Iterator[tuple]:
-    """The machines that learn from a language's texts, and whether these are on their first side."""
+    """The machines that learn from a language's texts, and whether it is their first side."""
     for family, languages in members.items():
         if len(members) > 1:
             yield (family, None), language in languages

@@ -1,8 +1,8 @@
 """Finding the windows that an earlier document has too, by comparing neighbours in suffix order.
 
 Equal windows have equal anchors, so the suffixes fall into sections by anchor that never need to be
-compared with each other. Each section gets a suffix array of its own, within one task. Sections that
-a very frequent anchor makes too large for that share one suffix array, built across tasks.
+compared with each other. Each section gets a suffix array of its own, within one task. Sections
+that a very frequent anchor makes too large for that share one suffix array, built across tasks.
 """
 
 from collections.abc import Iterator
@@ -30,8 +30,8 @@ _RUN = "anchor long, address long, turn long, content binary"
 def find_late_windows(fragments: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The stretches, from address `first` to `last`, of windows that also occur at an earlier turn.
 
-    `fragments` is a stored table of texts (`fragment`), each with its `turn` and the `address` of its
-    first window. The addresses of different fragments must not touch.
+    `fragments` is a stored table of texts (`fragment`), each with its `turn` and the `address` of
+    its first window. The addresses of different fragments must not touch.
     """
 
     def runs_of(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -92,13 +92,15 @@ def _late_in_section(runs: pa.Table, window: int) -> Columns:
     """Equal runs are sorted once, and not at all if their anchor has no two different turns."""
     encoded, turns = runs["content"].combine_chunks().dictionary_encode(), runs["turn"].to_numpy()
     kinds, contents = encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False)
-    first_turns, n_windows = _least_by(kinds, turns), np.fromiter(map(len, contents), int) - window + 1
+    first_turns = _least_by(kinds, turns)
+    n_windows = np.fromiter(map(len, contents), int) - window + 1
     anchors = np.unique(_least_by(kinds, runs["anchor"].to_numpy()), return_inverse=True)[1]
     contested = np.isin(anchors, anchors[first_turns > _least_by(anchors, first_turns)[anchors]])
 
     earliest = np.repeat(first_turns, n_windows)
     if contested.any():
-        symbols, starts, _ = _as_string(list(contents[contested]), np.flatnonzero(contested), window)
+        numbers = np.flatnonzero(contested)
+        symbols, starts, _ = _as_string(list(contents[numbers]), numbers, window)
         order = np.argsort(rank_suffixes(symbols, starts))
         ordered = np.flatnonzero(np.repeat(contested, n_windows))[order]
         prefixes = _prefixes(symbols, starts[order], window)
@@ -118,8 +120,8 @@ def _late_across_tasks(runs: DataFrame, n_symbols: int, window: int, scratch: Sc
         return [part["string_id"][0].as_py()], *(list_column(each, [len(each)]) for each in lists)
 
     string_id = F.pmod(F.xxhash64("address"), F.lit(1 + n_symbols // STRING_BYTES))
-    lists = (f"{name} array<long>" for name in ("symbols", "wanted", "counts", "addresses", "turns"))
-    schema = f"string_id long, {', '.join(lists)}"
+    names = ("symbols", "wanted", "counts", "addresses", "turns")
+    schema = ", ".join(["string_id long", *(f"{name} array<long>" for name in names)])
     divided = runs.withColumn("string_id", string_id)
     strings = scratch.store(map_groups(divided, ["string_id"], joined, schema))
     ranks = suffix_ranks(strings.select("string_id", "symbols", "wanted"), n_symbols, scratch)
@@ -137,7 +139,8 @@ def _late_across_tasks(runs: DataFrame, n_symbols: int, window: int, scratch: Sc
         )
     )
     at_border = F.col("border_prefix").isNotNull()
-    earliest = compared.where(at_border).groupBy("border_prefix").agg(F.min("turn").alias("earliest"))
+    borders = compared.where(at_border).groupBy("border_prefix")
+    earliest = borders.agg(F.min("turn").alias("earliest"))
     late_at_borders = compared.join(earliest, "border_prefix").where("turn > earliest")
     ends = [F.col("address").alias(end) for end in ("first", "last")]
     return compared.where(~at_border).select(*ends).union(late_at_borders.select(*ends))
@@ -146,7 +149,8 @@ def _late_across_tasks(runs: DataFrame, n_symbols: int, window: int, scratch: Sc
 def _prefixes_by_range(slices: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for piece in slices:
         for lists in zip(*piece.columns):
-            symbols, starts, counts, addresses, turns, ranks = (it.values.to_numpy() for it in lists)
+            arrays = (each.values.to_numpy() for each in lists)
+            symbols, starts, counts, addresses, turns, ranks = arrays
             order = np.argsort(ranks)
             targets, sizes = np.unique(ranks >> PLACE_BITS, return_counts=True)
             details = ranks % 2**PLACE_BITS, ranges(addresses, counts), np.repeat(turns, counts)
@@ -161,8 +165,8 @@ def _prefixes_by_range(slices: Iterator[pa.RecordBatch], window: int) -> Iterato
 def _late_in_range(parcels: pa.Table, window: int) -> Columns:
     """The late windows in one range of a suffix array that spans tasks.
 
-    The first and the last prefix may go on in other ranges. Their earliest windows are returned too,
-    with that prefix, to be settled among the ranges.
+    The first and the last prefix may go on in other ranges. Their earliest windows are returned
+    too, with that prefix, to be settled among the ranges.
     """
     order = np.argsort(flat_values(parcels["places"])[0])
     addresses, turns = (flat_values(parcels[name])[0][order] for name in ("addresses", "turns"))

@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             row.alias("row"), "length", uniform(row).alias("draw")
         )
     )
-    plan = plan_packing(dict(drawn.groupBy("length").count().limit(capacity + 1).collect()), capacity)
+    plan = plan_packing(dict(drawn.groupBy("length").count().take(capacity + 1)), capacity)
     layout = pa.schema([(name, pa.int64()) for name in Placement._fields])
     placements = pa.Table.from_pylist([placement._asdict() for placement in plan], layout)
     return (
@@ -74,12 +74,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

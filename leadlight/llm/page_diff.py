@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from leadlight.llm.html_lines import Role, page_lines
 from leadlight.llm.ranks import with_neighbours
 from leadlight.llm.tables import long_id, whole_text
-from leadlight.llm.tasks import flat_map_rows, on_all_cores
+from leadlight.llm.tasks import flat_map_rows
 from leadlight.operators.joins import lookup
+from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+?)(?::\d*)?(?=[/?#]|$)([^?#]*)"
@@ -37,7 +38,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     key = F.struct(long_id("page_id"), F.xxhash64("url", "html").alias("content_hash"))
     url = F.make_valid_utf8("url").alias("url")
-    keyed = on_all_cores(pages.select(key.alias("page"), url, whole_text("html")), "page")
+    keyed = spread(pages.select(key.alias("page"), url, whole_text("html")), "page")
     located = keyed.select(
         "page",
         F.lower(F.regexp_extract("url", _HOST_AND_PATH, 1)).alias("host"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from leadlight.llm.decoding import INFLATE_BYTES, Layer, layers_of
 from leadlight.llm.tables import long_id, whole_text
-from leadlight.llm.tasks import flat_map_rows, on_all_cores
+from leadlight.llm.tasks import flat_map_rows
+from leadlight.parallel import spread
 
 
 class Rule(NamedTuple):
@@ -105,4 +106,4 @@ def _matches(layer: Layer) -> Iterator[tuple[str, tuple[int, int]]]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return on_all_cores(docs.select(long_id(), whole_text()), "doc_id")
+    return spread(docs.select(long_id(), whole_text()), "doc_id")

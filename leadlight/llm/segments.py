@@ -2,9 +2,9 @@
 
 Two similar sets differ in a bounded number of shingles. Cut the universe of shingles into segments
 and give each segment a weight of 0, 1 or 2, with a total above that bound. By the pigeonhole
-principle the two sets then differ, in some segment, by less than its weight: their subsets there are
-equal, or one is the other with one shingle deleted. Sets of similar size form a band, whose number
-of segments suits that size.
+principle the two sets then differ, in some segment, by less than its weight: their subsets there
+are equal, or one is the other with one shingle deleted. Sets of similar size form a band, whose
+number of segments suits that size.
 """
 
 import math
@@ -32,7 +32,7 @@ class ShingleSets(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: Sequence[bytes], n_words: int) -> "ShingleSets":
-        """The runs of `n_words` words of each text, or all of a shorter text, with A-Z in lower case."""
+        """The runs of `n_words` words of each text, or all of a shorter one. A-Z are folded."""
         words, counts = hash_words(texts, _FOLDING, padding=n_words)
         weights, n_runs = mix(np.arange(n_words)) | 1, len(words) - n_words + 1
         runs = sum(words[shift : shift + n_runs] * weight for shift, weight in enumerate(weights))
@@ -42,7 +42,8 @@ class ShingleSets(NamedTuple):
             shingles.sort()
         owners = np.repeat(np.arange(len(sizes)), sizes)
         distinct = is_new(repeating.shingles) | is_new(owners)
-        return cls(repeating.shingles[distinct], np.bincount(owners[distinct], minlength=len(sizes)))
+        n_distinct = np.bincount(owners[distinct], minlength=len(sizes))
+        return cls(repeating.shingles[distinct], n_distinct)
 
     def each(self) -> list[np.ndarray]:
         """A view of each set."""

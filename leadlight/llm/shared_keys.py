@@ -39,8 +39,7 @@ def shared_keys(
 
     `entries_of` gives the evenly spread unsigned keys of some rows and their `tagged` owners. An
     entry may be reported more than once, but none is missed. Keys that a task already knows to be
-    shared are salted, so even a key that all owners hold burdens no single task. A retried task
-    must get `rows` in the same order, as it does from files.
+    shared are salted, so even a key that all owners hold burdens no single task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, 2 * expected_keys // _KEYS_AT_ONCE)
@@ -56,10 +55,12 @@ def shared_keys(
                 yield (targets + shift) % n_buckets, *parcels
 
     def receive(parcels: pa.Table) -> Columns:
-        _, tags, is_shared = _by_key(flat_values(parcels["keys"])[0], flat_values(parcels["tags"])[0])
+        _, tags, is_shared = _by_key(*(flat_values(parcels[name])[0] for name in ("keys", "tags")))
         return [tags[is_shared]]
 
-    parcels = map_slices(rows, send, "bucket long, keys array<long>, tags array<long>")
+    # A retried task must fill the same parcels, so it has to see its rows in the same order.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    parcels = map_slices(ordered, send, "bucket long, keys array<long>, tags array<long>")
     shared = map_groups(parcels, ["bucket"], receive, "tag long")
     return shared.select(owner_of("tag"), F.col("tag").bitwiseAND(2**NOTE_BITS - 1).alias("note"))
 

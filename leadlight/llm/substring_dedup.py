@@ -1,9 +1,10 @@
 """Removing the passages that an earlier document has too, with a distributed suffix array.
 
 Equal windows are neighbours in the order of suffixes, so comparing adjacent prefixes finds every
-window's earliest document (see `late_windows`). Sorting costs many bytes per suffix, and the text is
-first reduced in two ways that lose no repeat (see `chunks`). Equal chunks are sorted once, as only
-their earliest document can keep them. And windows whose anchor occurs nowhere else are left out.
+window's earliest document (see `late_windows`). Sorting costs many bytes per suffix, and the text
+is first reduced in two ways that lose no repeat (see `chunks`). Equal chunks are sorted once, as
+only their earliest document can keep them. And windows whose anchor occurs nowhere else are left
+out.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,8 @@ from leadlight.llm.chunks import OFFSET_BITS, SHORTEST_WINDOW, cut_into_chunks
 from leadlight.llm.late_windows import find_late_windows
 from leadlight.llm.shared_keys import Entries, owner_of, shared_keys, tagged
 from leadlight.llm.tables import DOCUMENT_KEY, Scratch, scratch_space, text_bytes, total_bytes
-from leadlight.llm.tasks import Columns, flat_map_rows, map_slices, on_all_cores
+from leadlight.llm.tasks import Columns, flat_map_rows, map_slices
+from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
 WINDOW_BYTES = 50
@@ -38,7 +40,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"window must be at least {SHORTEST_WINDOW} bytes")
-    texts = on_all_cores(text_bytes(docs), "document")
+    texts = spread(text_bytes(docs), "document")
     with scratch_space(docs.sparkSession) as scratch:
         parts = _in_parts(texts, window)
         extents = scratch.store(_shared_extents(parts, total_bytes(docs), window))
@@ -96,7 +98,7 @@ def _chunks_of(parts: DataFrame, window: int) -> DataFrame:
 
 
 def _to_sort(chunks: DataFrame, extents: DataFrame, window: int) -> DataFrame:
-    """For each distinct chunk with an extent: its earliest `turn`, and where the extent lies there."""
+    """For each distinct chunk with an extent: its earliest `turn`, and where the extent is."""
     end = F.least("length", F.col("last") + window)
     place = F.struct(
         _turn().alias("turn"),

@@ -4,9 +4,9 @@ The positions 1 and 2 modulo 3 are the sample. Its triples of symbols are sorted
 repeat, the strings of names are sorted by recursion. Any two suffixes reach sampled positions
 together within two steps, so a few symbols and the sample's ranks then merge in the rest.
 
-`rank_suffixes` sorts a string that fits in one task. `suffix_ranks` takes the same steps over a table
-of such strings: both sorts are then sample sorts across tasks, in which a string's records travel as
-one array per range of the order.
+`rank_suffixes` sorts a string that fits in one task. `suffix_ranks` takes the same steps over a
+table of such strings: both sorts are then sample sorts across tasks, in which a string's records
+travel as one array per range of the order.
 """
 
 from collections.abc import Callable, Iterator
@@ -99,7 +99,7 @@ def _dense_ranks(records: np.ndarray) -> np.ndarray:
 
 
 def _merged_ranks(records: np.ndarray) -> np.ndarray:
-    """Number the distinct suffixes from 0, by counting the smaller ones of each residue modulo 3."""
+    """Number the distinct suffixes from 0, by counting the smaller ones of each residue."""
     residues = np.select([records[_RANK] == 0, records[_THIRD_RANK] == 0], [0, 1], 2)
     n_smaller = np.zeros(len(residues), np.int64)
     for absent, fields in _ORDER_WITHOUT.items():

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadlight.parallel import spread
 from leadlight.sources.storage import locate, new_folder
 
 # Vectorised text work needs some tens of bytes per input byte, and is fastest within the CPU cache.
@@ -61,12 +60,6 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(run, schema)
 
 
-def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
-    """Spread a small input over the cores, in an order that a retried task will see again."""
-    divided = spread(scan, row_id)
-    return scan if divided is scan else divided.sortWithinPartitions(*scan.columns)
-
-
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of a list column, end to end, and the length of each list."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from leadlight.llm.tables import long_id, whole_text
-from leadlight.llm.tasks import Columns, map_slices, on_all_cores
+from leadlight.llm.tasks import Columns, map_slices
+from leadlight.parallel import spread
 
 CAPACITY = 1024
 END_ID = 2
@@ -57,7 +58,7 @@ def tokenized_pieces(
             encoded = zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()))
             yield list(zip(*(piece for document in encoded for piece in pieces(*document))))
 
-    texts = on_all_cores(docs.select(long_id(), whole_text()), "doc_id")
+    texts = spread(docs.select(long_id(), whole_text()), "doc_id")
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_slices(texts, tokenize, schema)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.llm.tables import long_id, whole_text
-from leadlight.llm.tasks import SLICE_BYTES, Columns, flat_map_rows, map_slices, on_all_cores
+from leadlight.llm.tasks import SLICE_BYTES, Columns, flat_map_rows, map_slices
 from leadlight.llm.warc_format import MAX_RECORD_BYTES, Gap, encode_record, salvage
 from leadlight.operators.joins import lookup
+from leadlight.parallel import spread
 from leadlight.sources.storage import list_names, locate
 
 REVISIT_BYTES = 100
@@ -24,7 +25,9 @@ GAP = "gap"
 
 _RECORDS_PER_FILE = 2000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ENTRY = (
     "file string, start long, end long, record_type string, reason string, "
     "fields map<string, string>, payload binary"
@@ -38,7 +41,8 @@ def write_archives(
 
     Of equal payloads of `revisit_bytes` or more, only the smallest page id is stored as a response;
     the others revisit it. Rows that share that id are all responses, and a null id loses to any
-    other. Null html is an empty payload, and a null url is `about:blank`. Other columns are ignored.
+    other. Null html is an empty payload, and a null url is `about:blank`. Other columns are
+    ignored.
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
@@ -57,10 +61,12 @@ def write_archives(
         zipped = gzip.compress(record, compresslevel=3, mtime=0)
         yield ((zipped if zipped.endswith(b"\0") else zipped + gzip.compress(b"", mtime=0))[:-1],)
 
-    # A gzip member of under 16 MB ends in a zero byte. With that as the line separator, Spark's text
-    # writer produces valid archives, on any file system and committed once despite task retries.
-    decided = lookup(on_all_cores(captures, "page_id"), originals, ["digest"])
-    members = flat_map_rows(decided.select(*captures.columns, "original_id"), member, "value binary")
+    # A gzip member of under 16 MB ends in a zero byte. With that as the line separator, Spark's
+    # text writer produces valid archives, on any file system and committed once despite task
+    # retries.
+    decided = lookup(spread(captures, "page_id"), originals, ["digest"])
+    records = decided.select(*captures.columns, "original_id")
+    members = flat_map_rows(records, member, "value binary")
     writer = members.select(F.col("value").cast("string")).write
     writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(folder, "none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)

@@ -8,7 +8,9 @@ from leadlight.llm import queries
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("query", [queries.archived_pages, queries.exact_copies, queries.near_copies])
+@pytest.mark.parametrize(
+    "query", [queries.archived_pages, queries.exact_copies, queries.near_copies]
+)
 def test_query_matches_its_sql(spark, sample_dir, query):
     result = query(spark, sample_dir)
     with duckdb.connect() as database:

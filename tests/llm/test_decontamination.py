@@ -25,7 +25,7 @@ def least_edits(pattern: list, text: list) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=80))
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3)))
 def test_the_verification_is_the_exact_edit_distance(pattern, text):
     assert closest_passage(pattern, text)[0] == least_edits(pattern, text)
 
@@ -47,12 +47,21 @@ def test_recall_is_reached_at_the_edge_and_nothing_beyond_it_is_reported(sizes):
     assert len(found) >= 0.98 * len(expected) >= 190
 
 
+def test_a_very_long_item_matches_as_a_whole_or_not_at_all():
+    chance = random.Random(1)
+    item = words(chance, 20_000)
+    replaced = [word if place % 5 else "x" for place, word in enumerate(item)]
+    index = ItemIndex(pa.table({"item_id": [7], "text": [" ".join(item)]}), Matching())
+    texts = pa.array([" ".join(item[:15_999]), " ".join(replaced)])
+    assert list(index.search(texts)) == [(1, 7, 20_000, 4000, 20_000)]
+
+
 @pytest.mark.parametrize("block_bytes", [60, 10**6])
 def test_odd_rows_and_items(spark, block_bytes):
     question = "Which élan vital keeps the seven old clocks running?"
     items = [(1, question), (1, question), (None, "三个人在河边走路"), (2, None), (3, ""), (4, "Yes")]
     benchmark = frame(spark, "item_id long, text string", items)
-    clean = [(1, None), (2, ""), (3, "Yes which élan vital keeps"), (4, "the seven old clocks running")]
+    clean = [(1, None), (2, ""), (3, "Yes " + question[:22]), (4, question[22:])]
     leaking = [
         (None, "WHICH ÉLAN “vital” keeps\nthe seven—old clocks running"),
         *[(4, "so: which élan vital keeps the nine old clocks running")] * 2,
@@ -70,12 +79,14 @@ def test_odd_rows_and_items(spark, block_bytes):
 
 def test_empty_tables(spark):
     benchmark = frame(spark, "item_id long, text string", [(1, "one two three")])
+    docs = documents(spark, [(1, "one two three")])
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
-    assert find_contamination(documents(spark, [(1, "one two three")]), benchmark.limit(0)).isEmpty()
+    assert find_contamination(docs, benchmark.limit(0)).isEmpty()
 
 
 def test_every_verbatim_item_in_the_samples_is_found(spark, sample_dir):
     items = stored_rows(sample_dir, "benchmark", "item_id", "text")
     docs = stored_rows(sample_dir, "documents", "doc_id", "text")
-    verbatim = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text}
-    assert verbatim and verbatim <= {row[:2] for row in benchmark_leaks(spark, sample_dir).collect()}
+    verbatim = {(doc[0], item[0]) for doc in docs for item in items if item[1] in doc[1]}
+    found = {row[:2] for row in benchmark_leaks(spark, sample_dir).collect()}
+    assert verbatim and verbatim <= found

@@ -33,7 +33,8 @@ def by_all_pairs(rows: list[tuple], n_words: int, percent: int) -> list[tuple]:
         for a, b in itertools.combinations(sets, 2)
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0
     ]
-    return [(node, len(sets[node]), first) for node, first in smallest_reachable(sets, links).items()]
+    firsts = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), firsts[doc_id]) for doc_id in sets]
 
 
 def borderline_corpus() -> list[tuple]:
@@ -52,7 +53,9 @@ def borderline_corpus() -> list[tuple]:
     return list(enumerate(map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("n_words", "percent", "block_sets"), [(5, 80, 512), (5, 80, 4), (2, 50, 16)])
+@pytest.mark.parametrize(
+    ("n_words", "percent", "block_sets"), [(5, 80, 512), (5, 80, 4), (2, 50, 16)]
+)
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, n_words, percent, block_sets):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 2 * block_sets)

@@ -38,7 +38,8 @@ def model(training):
 
 def test_machines_are_fitted_per_family_and_per_pair_of_relatives(model):
     families = {("germanic", None), ("romance", None), ("xx", None)}
-    assert set(model.machines) == families | {("da", "nb"), ("da", "sv"), ("nb", "sv"), ("es", "pt")}
+    pairs = {("da", "nb"), ("da", "sv"), ("nb", "sv"), ("es", "pt")}
+    assert set(model.machines) == families | pairs
     for language in ALPHABETS:
         assert {model.predict(text_in(language, seed))[0] for seed in range(100, 120)} == {language}
 

@@ -72,7 +72,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)))
 def test_the_encoder_agrees_with_the_tokenizers_library(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder.encode(texts)] == list(map(ids_of, texts))
 

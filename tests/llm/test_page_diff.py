@@ -33,7 +33,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(i: int, j: int) -> int:
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (own[i] == other[j]))
+        paired = longest(i + 1, j + 1) + (own[i] == other[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     places, remaining = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -67,7 +68,7 @@ def test_neighbours_cross_blocks_and_partitions(spark, as_if_large):
 
 def test_each_section_of_a_large_host_loses_its_own_template(spark, as_if_large):
     rows = [
-        (n, f"https://Big.example/{section}/{n}?ref=x", unmarked(section, f"Story {n}", f"More {n}"))
+        (n, f"https://Big.example/{section}/{n}?a=b", unmarked(section, f"Story {n}", f"More {n}"))
         for n, section in enumerate(["news", "sport", "food"] * 100)
     ]
     assert_same_rows(texts_of(spark, rows), [(n, f"Story {n}\nMore {n}") for n in range(300)])
@@ -77,6 +78,7 @@ def test_copies_quotations_and_odd_rows_lose_nothing(spark):
     def marked(own: str) -> str:
         return f"<article><p>{own}<p>A common quote<div>Tell a friend</div></article>"
 
+    long = ["Long"] * 50_000
     whole = "Welcome to our site\nYou are in news\nAlone\nAll rights reserved"
     rows = [
         (1, "http://a.example/1", marked("One"), "One\nA common quote"),
@@ -86,7 +88,7 @@ def test_copies_quotations_and_odd_rows_lose_nothing(spark):
         (5, "no url", unmarked("news", "Alone"), whole),
         *[(6, "http://c.example/1", "<p>Twice", "Twice")] * 2,
         (None, "http://d.example/1", unmarked("news", "No id"), "No id"),
-        (7, "http://d.example:80/2", unmarked("news", *["Long"] * 50_000), "\n".join(["Long"] * 50_000)),
+        (7, "http://d.example:80/2", unmarked("news", *long), "\n".join(long)),
         (8, "http://d.example/3", None, ""),
     ]
     assert_same_rows(texts_of(spark, [row[:3] for row in rows]), [row[::3] for row in rows])

@@ -8,7 +8,6 @@ import lzma
 import re
 import zlib
 
-import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,11 +30,12 @@ WRAPPERS = {
     "xz": lambda data: base64.b64encode(lzma.compress(data, preset=0)),
     "zstd": lambda data: base64.b64encode(zstandard.compress(data)),
 }
-PIECES = ["token", "API_Key", "paſſword", "=", ":", " ", '"', "abc123", "0f" * 6, "AKIA", "Z9" * 4, "é😀"]
+PIECES = ["token", "API_Key", "paſſword", "=", ":", " ", '"', "abc123", "0f" * 6, "AKIA", "Z9" * 4]
+PIECES += ["é😀", "%41", "\\u0041", "&amp;", "\n"]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PIECES, "%41", "\\u0041", "&amp;", "\n"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_plain_findings_are_the_leftmost_matches_that_are_long_enough(text):
     names = "(?ai:password|passwd|secret|token|api_?key)"
     patterns = {
@@ -84,7 +84,8 @@ def test_depth_is_not_limited():
 
 
 def test_a_decoder_that_leads_back_to_its_input_ends(monkeypatch):
-    monkeypatch.setattr(decoding, "_SUBSTITUTIONS", [("swap", re.compile("[a-zA-Z]"), str.swapcase)])
+    swap = ("swap", re.compile("[a-zA-Z]"), str.swapcase)
+    monkeypatch.setattr(decoding, "_SUBSTITUTIONS", [swap])
     assert {layer.text for layer in decoding.layers_of("Loop")} == {"Loop", "lOOP"}
 
 

@@ -44,17 +44,21 @@ def test_ranks_order_all_suffixes_of_all_strings(spark, monkeypatch):
     chance = random.Random(1)
     bodies = [chance.choices([1, 2], k=length) for length in [*range(7), 100, 101, 102, 300]]
     strings = [[*body, 10 + n] for n, body in enumerate([*bodies, [1] * 20, [1] * 20, [1, 2] * 9])]
+    table = frame(spark, "string_id long, symbols array<long>", enumerate(strings))
     with scratch_space(spark) as scratch:
-        table = scratch.store(frame(spark, "string_id long, symbols array<long>", enumerate(strings)))
-        found = suffix_ranks(table, sum(map(len, strings)), scratch).collect()
+        found = suffix_ranks(scratch.store(table), sum(map(len, strings)), scratch).collect()
     suffixes = {
-        rank: strings[row.string_id][start:] for row in found for start, rank in enumerate(row.ranks)
+        rank: strings[row.string_id][start:]
+        for row in found
+        for start, rank in enumerate(row.ranks)
     }
     assert len(suffixes) == sum(map(len, strings))
     assert [suffixes[rank] for rank in sorted(suffixes)] == sorted(suffixes.values())
 
 
-@pytest.mark.parametrize(("window", "task_bytes"), [(50, 10**7), (50, 50_000), (11, 10**7), (99, 0)])
+@pytest.mark.parametrize(
+    ("window", "task_bytes"), [(50, 10**7), (50, 50_000), (11, 10**7), (99, 0)]
+)
 def test_removal_equals_that_by_a_dictionary(spark, tiny_dir, monkeypatch, window, task_bytes):
     monkeypatch.setattr(late_windows, "TASK_BYTES", task_bytes)
     monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 2000)

@@ -77,9 +77,11 @@ def test_odd_pages_make_the_round_trip_in_valid_files(spark, tmp_path):
     ]
     urls = [None, "http://example.org/a\r\nWARC-Type: forged", "http://example.org/ü"] * 3
     folder = str(tmp_path / "my archives")
-    write_archives(pages(spark, [(n, url, html) for (n, html, _), url in zip(expected, urls)]), folder)
+    rows = [(n, url, html) for (n, html, _), url in zip(expected, urls)]
+    write_archives(pages(spark, rows), folder)
 
-    unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.warc.gz"))
+    files = Path(folder).glob("*.warc.gz")
+    unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert unzipped.count(b"WARC/1.1\r\n") == len(expected)
     page_id = F.col("fields")["warc-page-id"].cast("long")
     for whole_file_bytes in (0, 10**9):
@@ -93,9 +95,9 @@ def test_odd_pages_make_the_round_trip_in_valid_files(spark, tmp_path):
 def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path):
     (folder := tmp_path / "archives").mkdir()
     (folder / "empty.warc").touch()
-    (folder / "torn.warc").write_bytes(b"torn" + record(b"saved"))
+    (folder / "torn.warc").write_bytes(b"torn" + record(b"kept"))
     entries = read_archives(spark, str(folder))
-    assert_same_rows(entries.select("record_type", "payload"), [(GAP, None), ("resource", b"saved")])
+    assert_same_rows(entries.select("record_type", "payload"), [(GAP, None), ("resource", b"kept")])
     log_gaps(entries, str(tmp_path / "gaps"))
     gap = {"file": f"file:{folder}/torn.warc", "start": 0, "end": 4, "reason": "no_version_line"}
     assert json_records(tmp_path / "gaps") == [gap]
