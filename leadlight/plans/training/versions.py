@@ -50,7 +50,8 @@ def compare_model_versions(
 
     missing = [version for version in _CANDIDATES if not registry.has(version)]
     run_fits(spark, sizes["all"], register, missing)
-    compared = compare_versions(registry, labelled_messages(spark, data_dir), list(_CANDIDATES))
+    messages = labelled_messages(read_table(spark, data_dir, "lead_feed"))
+    compared = compare_versions(registry, messages, list(_CANDIDATES))
     numbered = compared.withColumn("version", F.col("version").cast("int"))
     return write_table(numbered, f"{registry.path}/comparison")
 

@@ -168,7 +168,7 @@ class DailyLog:
         while parts and parts[-1].last - parts[-1].first <= 2 * (loose[-1].last - loose[0].first):
             loose.insert(0, parts.pop())
         first, last, sources = loose[0].first, loose[-1].last, [part.folder for part in loose]
-        rows = read_folders(self.spark, self.schema, sources).repartitionByRange(*self.columns)
+        rows = read_folders(self.spark, self.schema, sources).hint("rebalance")
         merged = _Part(first, last, f"{home}/{first}-{last}")
         self._folders.write(rows.sortWithinPartitions(self.columns[0]).write, merged.folder)
         self._folders.expire(sources)

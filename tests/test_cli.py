@@ -73,10 +73,10 @@ def test_a_stored_cut_off_reaches_routing_and_the_crm(run, tiny_dir, tmp_path):
     run("redefine", tiny_dir, tmp_path / "rule", "--cutoff", 90)
     run("run", "route_leads", tiny_dir, tmp_path / "routed", "--definitions", tmp_path / "rule")
     assert min(pq.read_table(tmp_path / "routed/queues/priority=high")["score"].to_pylist()) > 0.9
-    run("sync", tiny_dir, tmp_path, "--last-day", "2025-03-09", "--definitions", tmp_path / "rule")
+    run("sync", tiny_dir, tmp_path, "--last-day", "2025-04-30", "--definitions", tmp_path / "rule")
     sent = pq.read_table(tmp_path / "changes").to_pylist()
     assert min(row["score"] for row in sent if row["operation"] == "insert") > 0.9
-    assert max(row["sync_day"] for row in sent) <= "2025-03-09"
+    assert max(row["sync_day"] for row in sent) <= "2025-04-30"
 
 
 def test_replay_takes_a_file_every_five_seconds(run, tiny_dir, tmp_path, monkeypatch):

@@ -24,7 +24,8 @@ def test_versions_are_compared_from_what_is_stored(spark, tiny_dir, tmp_path):
 
     registry = ModelRegistry(spark, str(tmp_path))
     models = {f"v{name}": model for name, model in registry.load_all(registry.versions()).items()}
-    batch = score_with_each(models, labelled_messages(spark, tiny_dir)).collect()
+    messages = labelled_messages(read_table(spark, tiny_dir, "lead_feed"))
+    batch = score_with_each(models, messages).collect()
     for row, name in zip(rows, models):
         auc = pairwise_auc((message[name], message.contacted) for message in batch)
         assert (row.n_test, row.test_auc) == (len(batch), pytest.approx(auc))

@@ -73,7 +73,7 @@ def test_more_labels_than_a_model_can_carry_all_get_a_slot(spark, tmp_path):
     )
     sizes = train.train_lead_model(spark, data_dir, f"{tmp_path}/all").first()
     n_fitted = sizes.n_labelled - sizes.n_holdout
-    assert width_of(load_model(f"{tmp_path}/all/model")) == 3 + n_fitted > 50_003
+    assert width_of(load_model(f"{tmp_path}/all/model")) == 3 + 6 * n_fitted > 50_003
     scored = batch_scores.batch_score_leads(spark, data_dir)
     assert scored.dropna(subset="probability").count() == 50
 
