@@ -24,7 +24,7 @@ def least_edits(pattern: list, text: list) -> int:
     return min(row)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3)))
 def test_the_verification_is_the_exact_edit_distance(pattern, text):
     assert closest_passage(pattern, text)[0] == least_edits(pattern, text)

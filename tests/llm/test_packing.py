@@ -51,7 +51,7 @@ def loads_one_by_one(lengths: list[int], capacity: int) -> list[int]:
     return loads
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.integers(1, 30), max_size=120))
 def test_the_plan_equals_packing_piece_by_piece(lengths):
     loads = defaultdict(int)
@@ -71,7 +71,7 @@ def test_a_piece_that_cannot_fit_is_refused():
         plan_packing({9: 1}, 8)
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)))
 def test_the_encoder_agrees_with_the_tokenizers_library(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder.encode(texts)] == list(map(ids_of, texts))

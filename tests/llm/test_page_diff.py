@@ -26,7 +26,7 @@ def texts_of(spark, rows):
     return extract_main_text(pages(spark, rows)).select("page_id", "text")
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(sequences, sequences)
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
     @cache

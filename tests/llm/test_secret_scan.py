@@ -34,7 +34,7 @@ PIECES = ["token", "API_Key", "paſſword", "=", ":", " ", '"', "abc123", "0f" *
 PIECES += ["é😀", "%41", "\\u0041", "&amp;", "\n"]
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_plain_findings_are_the_leftmost_matches_that_are_long_enough(text):
     names = "(?ai:password|passwd|secret|token|api_?key)"

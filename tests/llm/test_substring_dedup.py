@@ -31,7 +31,7 @@ def by_dictionary(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from([1, 2, 2**40]), max_size=200))
 def test_ranks_order_the_suffixes_of_one_string(body):
     symbols = [*body, 3]

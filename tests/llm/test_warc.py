@@ -31,7 +31,7 @@ def salvaged(content: bytes, **options) -> tuple[list[bytes], list[Gap]]:
     return payloads, [entry for entry in entries if isinstance(entry, Gap)]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, derandomize=True, max_examples=400)
 @given(st.booleans(), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=60))
 def test_damage_costs_only_the_records_that_it_touches(zipped, where, n_lost, junk):
     parts = [gzip.compress(record(each), mtime=0) if zipped else record(each) for each in PAYLOADS]
