@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.ranks import uniform
 from leadlight.llm.tables import DOCUMENT_KEY, document_key, whole_text, without_documents
-from leadlight.llm.tasks import flat_map_rows, flat_values, map_groups
+from leadlight.llm.tasks import flat_map_rows, map_groups
 from leadlight.parallel import spread
 
 UNDETERMINED = "und"
@@ -104,7 +104,10 @@ def fit_languages(
         return LanguageModel(members, {})
 
     def examples(language: str, text: str, draw: float) -> Iterator[tuple]:
-        vectors = [ngram_vector(part) for part in (text, *_excerpts(text, draw))]
+        vectors = [
+            (features.astype(np.uint16).tobytes(), values.astype(np.float16).tobytes())
+            for features, values in map(ngram_vector, (text, *_excerpts(text, draw)))
+        ]
         for machine, is_first in _machines_taught_by(language, members):
             for number, vector in enumerate(vectors):
                 yield *machine, 1 if is_first else -1, number + draw, *vector
@@ -113,7 +116,7 @@ def fit_languages(
     rows = flat_map_rows(
         _sample(drawn, sizes, sample_size // len(sizes)),
         examples,
-        f"{machine}, label int, turn double, features array<int>, values array<float>",
+        f"{machine}, label int, turn double, features binary, values binary",
     )
     fitted = map_groups(rows, ["side", "other"], _fit_machine, f"{machine}, weights binary")
     machines = {row[:2]: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
@@ -221,17 +224,18 @@ def _machines_taught_by(language: str, members: Mapping[str, list[str]]) -> Iter
 
 def _fit_machine(examples: pa.Table) -> list[list]:
     """A linear SVM with hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("turn", "ascending"), ("label", "ascending")])
-    features, lengths = flat_values(examples["features"])
-    signs = np.repeat(examples["label"].to_numpy().astype(np.float32), lengths)
-    values, borders = flat_values(examples["values"])[0] * signs, np.cumsum(lengths)[:-1]
-    vectors = list(zip(np.split(features, borders), np.split(values, borders)))
+    columns = (examples[name].to_pylist() for name in ("turn", "label", "features", "values"))
+    vectors = [
+        (label, np.frombuffer(features, np.uint16), np.frombuffer(values, np.float16))
+        for _, label, features, values in sorted(zip(*columns))
+    ]
     weights, duals = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(vectors)
     chance = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         largest_step = 0.0
         for example in chance.permutation(len(vectors)).tolist():
-            slots, vector = vectors[example]
+            label, slots, values = vectors[example]
+            vector = label * values.astype(np.float32)
             dual = min(_PENALTY, max(0.0, duals[example] + 1 - float(weights.take(slots) @ vector)))
             if step := dual - duals[example]:
                 weights[slots] += step * vector

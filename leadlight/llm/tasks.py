@@ -32,6 +32,9 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(piece for batch in batches for piece in _slices(batch)):
             yield _record_batch(columns, layout)
+        # The worker outlives the task, and its allocators would hold on to what the task freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
