@@ -40,8 +40,9 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     Empty, missing and ill-typed cells become null and extra cells, however many, are ignored.
     """
     lines = spark.read.options(header=True, **_WHOLE_LINES).schema("line string").csv(path)
-    split = lines.select(split_cells(F.col("line")).alias("cells"))
-    return split.select(*(typed_cell(split.cells[name], name) for name in FIELD_TYPES))
+    # Filters are not pushed below `inline`, where each of them would parse the line again.
+    cells = lines.select(F.inline(F.array(split_cells(F.col("line")))))
+    return cells.select(*(typed_cell(cells[name], name) for name in FIELD_TYPES))
 
 
 def typed_cell(cell: Column, field: str) -> Column:
