@@ -1,11 +1,13 @@
 """Streams give the batch answer whatever the batch borders, and after a crash between writes."""
 
+from functools import partialmethod
+
 import pytest
 
 from leadlight.models.scoring import load_model, score
 from leadlight.operators.leads import current_leads
 from leadlight.plans.features.activity import behaviour_features
-from leadlight.sources.incremental import DailyLog
+from leadlight.sources.incremental import DailyLog, KeyedTable
 from leadlight.sources.tables import read_table
 from leadlight.streaming import activity, conversions, health, published, serving
 from leadlight.streaming.scoring import saved_forest
@@ -42,6 +44,16 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path), FILE_BY_FILE), job, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [activity.stream_feature_store, activity.stream_visits])
+def test_merging_earlier_batches_changes_no_result(spark, awkward, tmp_path, monkeypatch, job):
+    for table, often in ((DailyLog, {"merge_every": 2}), (KeyedTable, {"compact_every": 2})):
+        monkeypatch.setattr(table, "__init__", partialmethod(table.__init__, **often))
+    for part in range(6):
+        data_dir = deliver(tmp_path, site_activity=awkward["site_activity"][part::6])
+    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out", FILE_BY_FILE), job, data_dir)
+    assert list(tmp_path.glob("out/seen_ids/_merged/*/0-3"))
+
+
 def test_activity_scores_equal_batch_scores_after_a_crash(spark, awkward_dir, tmp_path):
     out_dir = str(tmp_path)
     with crash_in_second_batch(after_writes=3):
