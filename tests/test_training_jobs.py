@@ -78,7 +78,7 @@ def test_more_labels_than_a_model_can_carry_all_get_a_slot(spark, tmp_path):
     assert scored.dropna(subset="probability").count() == 50
 
     train.train_lead_model(spark, data_dir, f"{tmp_path}/top", top_labels=10)
-    assert width_of(load_model(f"{tmp_path}/top/model")) == 13
+    assert width_of(load_model(f"{tmp_path}/top/model")) == 3 + 6 * 10
 
 
 def test_the_holdout_has_no_influence_on_the_model(spark, awkward_dir, tmp_path):
