@@ -8,6 +8,7 @@
 
 Candidate pairs never become rows. Similar sets are stored in blocks of bounded size, lists are
 joined block by block, and the task for two blocks returns only a spanning forest of their links.
+A long list is split over many tasks in every join (see `salts`).
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from leadlight.llm.arrays import mix, ranges
 from leadlight.llm.components import connected_components, relabel
 from leadlight.llm.ranks import numbered_in_order
+from leadlight.llm.salts import join_salted, with_salts
 from leadlight.llm.segments import Bands, ShingleSets
 from leadlight.llm.shared_keys import NOTE_BITS, Entries, owner_of, shared_keys, tagged
 from leadlight.llm.tables import (
@@ -33,7 +35,7 @@ from leadlight.llm.tables import (
     total_bytes,
 )
 from leadlight.llm.tasks import Columns, map_groups, map_slices
-from leadlight.operators.joins import lookup
+from leadlight.operators.joins import lookup, salted_lookup
 from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
@@ -44,7 +46,7 @@ BLOCK_SETS, BLOCK_SHINGLES = 512, 2**17
 
 _TEXT_BYTES_PER_SUBSET = 12
 _DIGEST = ["digest", "digest_rest"]
-_LIST = ["key", "deleted"]
+_LIST = ["key", "n_salts", "deleted"]
 _TILE = ["probe_block", "block"]
 
 
@@ -160,13 +162,18 @@ def _list_members(sets: DataFrame, bands: Bands, scratch: Scratch) -> DataFrame:
         .agg(
             F.count_if(home & ~deleted).alias("n_subsets"),
             F.count_if(home & deleted).alias("n_deletions"),
-            (~F.every(deleted) & (F.count("*") > 1)).alias("can_meet"),
+            F.count("*").alias("n_rows"),
+            F.every(deleted).alias("only_deletions"),
         )
-        .where("can_meet")
+        .where((F.col("n_rows") > 1) & ~F.col("only_deletions"))
     )
-    met = scratch.store(entries.join(lengths.drop("can_meet"), "key"))
+    lengths = scratch.store(lengths.drop("only_deletions"))
+    sides = with_salts(entries, lengths, ["key"])
+    met = scratch.store(join_salted(*sides, ["key", "n_salts"], "set_no"))
+    scratch.discard(lengths)
     probes = scratch.store(_allocate(met))
-    posted = met.where(home).join(probes.select(*_LIST).distinct(), _LIST, "left_semi")
+    probed = probes.select(*_LIST).distinct()
+    posted = join_salted(met.where(home), probed, _LIST, "set_no", "left_semi")
     postings = posted.select(*probes.columns, F.lit(False))
     return scratch.store(probes.withColumn("probing", F.lit(True)).union(postings))
 
@@ -198,7 +205,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
     by_price = visit.orderBy(F.desc("price"), "segment", F.desc(unit))
     return (
         entries.repartition("set_no", "home")
-        .select("key", "set_no", "block", "home", "segment", "spare", F.inline(options))
+        .select("key", "n_salts", "set_no", "block", "home", "segment", "spare", F.inline(options))
         .withColumn("price", price)
         .withColumn("dearness", F.dense_rank().over(by_price))
         .where((F.col("dearness") > F.col("spare")) & (cost > 0))
@@ -216,7 +223,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     probing, insider = F.col("probing"), F.col("insider")
     lists = members.where(~probing).groupBy(*_LIST)
     leads = lists.agg(F.min("block").alias("lead"), F.max("block").alias("last"))
-    members = scratch.store(members.join(leads, _LIST))
+    members = scratch.store(join_salted(members, leads, _LIST, "set_no"))
     in_lead = ~probing & (F.col("block") == F.col("lead"))
     candidates = scratch.store(_candidates(members.where(probing), members.where(in_lead)))
     components = connected_components(_verified(candidates, sets, percent), scratch)
@@ -227,11 +234,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     labelled = relabel(unfinished.withColumn("component", F.col("set_no")), "component", components)
     commonest = F.mode("component", deterministic=True)
     leading = labelled.where(in_lead).groupBy(*_LIST).agg(commonest.alias("leading"))
-    rest = scratch.store(
-        labelled.where(~in_lead)
-        .join(leading, _LIST)
-        .withColumn("insider", F.col("component") == F.col("leading"))
-    )
+    rest = join_salted(labelled.where(~in_lead), leading, _LIST, "set_no")
+    rest = scratch.store(rest.withColumn("insider", F.col("component") == F.col("leading")))
     candidates = scratch.store(
         _candidates(rest.where(probing & ~insider), rest.where(~probing)).union(
             _candidates(rest.where(probing & insider), rest.where(~probing & ~insider))
@@ -248,17 +252,17 @@ def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
         return members.groupBy(*_LIST, "block").agg(numbers.alias(name))
 
     probers = per_block(probes, "probers").withColumnRenamed("block", "probe_block")
-    meetings = probers.join(per_block(postings, "posted"), _LIST).drop(*_LIST)
-    return meetings.where(F.size(F.array_union("probers", "posted")) > 1).distinct()
+    meetings = join_salted(probers, per_block(postings, "posted"), _LIST, "probe_block")
+    return meetings.where(F.size(F.array_union("probers", "posted")) > 1).drop(*_LIST).distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (`a`, `b`) that connect whatever the true links among the candidates connect."""
     involved = F.explode(F.array_union("probers", "posted")).alias("set_no")
     contents = candidates.select(*_TILE, involved).distinct()
-    tiles = contents.join(sets.select("set_no", "shingles"), "set_no").unionByName(
-        candidates, allowMissingColumns=True
-    )
+    # The sets that lead a long list are needed in a tile for each of its blocks.
+    filled = salted_lookup(contents, sets.select("set_no", "shingles"), ["set_no"])
+    tiles = filled.where(F.isnotnull("shingles")).unionByName(candidates, allowMissingColumns=True)
     return map_groups(tiles, _TILE, lambda tile: _spanning_links(tile, percent), "a long, b long")
 
 

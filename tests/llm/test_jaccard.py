@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from leadlight.llm import jaccard, tables
+from leadlight.llm import jaccard, salts, tables
 from leadlight.llm.components import connected_components
 from leadlight.llm.jaccard import drop_near_copies, find_near_copies
 from leadlight.llm.tables import scratch_space
@@ -59,6 +59,7 @@ def borderline_corpus() -> list[tuple]:
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, n_words, percent, block_sets):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 2 * block_sets)
+    monkeypatch.setattr(salts, "PART_ROWS", 4 * block_sets)
     rows = borderline_corpus()
     found = find_near_copies(documents(spark, rows), n_words, percent)
     assert_same_rows(
