@@ -4,7 +4,7 @@ Equal windows are neighbours in the order of suffixes, so comparing adjacent pre
 window's earliest document (see `late_windows`). Sorting costs many bytes per suffix, and the text
 is first reduced in two ways that lose no repeat (see `chunks`). Equal chunks are sorted once, as
 only their earliest document can keep them. And windows whose anchor occurs nowhere else are left
-out.
+out. The copies of a very frequent chunk are salted wherever they are joined.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from leadlight.llm.late_windows import find_late_windows
 from leadlight.llm.shared_keys import Entries, owner_of, shared_keys, tagged
 from leadlight.llm.tables import DOCUMENT_KEY, Scratch, scratch_space, text_bytes, total_bytes
 from leadlight.llm.tasks import Columns, flat_map_rows, map_slices
+from leadlight.operators.joins import salted_lookup
 from leadlight.parallel import spread
 from leadlight.sources.storage import checkpointed
 
@@ -108,8 +109,7 @@ def _to_sort(chunks: DataFrame, extents: DataFrame, window: int) -> DataFrame:
         (end - F.col("first")).alias("length"),
     )
     return (
-        chunks.withColumn("owner", owner_of("digest"))
-        .join(extents, "owner")
+        salted_lookup(chunks.withColumn("owner", owner_of("digest")), extents, ["owner"])
         .where(end - F.col("first") >= window)
         .groupBy(*_DIGEST, "first")
         .agg(F.min(place).alias("place"))
@@ -157,7 +157,8 @@ def _repeats(chunks: DataFrame, late_windows: DataFrame, window: int) -> DataFra
     whole = F.array(span(F.lit(0), F.col("length")))
     parts = F.transform("late", lambda stretch: span(stretch["first"], stretch["last"] + window))
     return (
-        chunks.join(checkpointed(verdicts), _DIGEST)
+        salted_lookup(chunks, checkpointed(verdicts), _DIGEST)
+        .where(F.isnotnull("earliest") | F.isnotnull("late"))
         .select("document", F.explode(F.when(_turn() > F.col("earliest"), whole).otherwise(parts)))
         .groupBy("document")
         .agg(F.collect_set("col").alias("spans"))

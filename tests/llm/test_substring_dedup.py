@@ -80,6 +80,13 @@ def test_removal_equals_that_by_a_dictionary(spark, tiny_dir, monkeypatch, windo
     assert_same_rows(remove_repeats(documents(spark, rows), window), by_dictionary(rows, window))
 
 
+def test_a_passage_in_a_third_of_the_documents_is_joined_in_parts(spark, as_if_large):
+    chance = random.Random(4)
+    passage = words(chance, 40)
+    rows = [(n, " ".join(words(chance, 12) + passage * (n % 3 == 0))) for n in range(600)]
+    assert_same_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short"), (3, None)]])
 def test_nothing_to_sort(spark, rows):
     assert_same_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
