@@ -3,7 +3,6 @@
 import binascii
 import bz2
 import html
-import io
 import lzma
 import re
 import unicodedata
@@ -18,18 +17,22 @@ import zstandard
 
 INFLATE_BYTES = 16 * 2**20
 
+# A step of decompression is no longer than a checksum, so a wrong one costs none of the content.
+_STEP_BYTES = 4
+
 # The shortest payload of interest has 12 bytes. Lines of 60 characters or more may be wrapped.
 _BASE64 = re.compile(
     r"(?<![\w+/-])[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII
 )
-_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}|\xef[\xbc\xbd]|\xe2\x80")
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}|(?:[\x20-\x7e]\x00){11}|\xef[\xbc\xbd]|\xe2\x80")
 _FROM_URL_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
 _PERCENT = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
 _ESCAPE = re.compile(r"\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\"'/\\])")
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,8});")
-# Characters of no width; then other spaces, full-width ASCII and mathematical letters and digits.
-_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Characters of no width, among them the zeros with which UTF-16 pads ASCII; then other spaces,
+# full-width ASCII and mathematical letters and digits.
+_INVISIBLE = "\x00\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _LOOK_ALIKE = re.compile(f"[{_INVISIBLE}\u00a0\u3000\uff01-\uff5e\U0001d400-\U0001d7ff]")
 
 
@@ -144,39 +147,45 @@ def _utf8_widths(text: str) -> np.ndarray:
     return np.where(is_raw_byte, 1, 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right"))
 
 
-def _inflate_zlib(data: bytes, most: int) -> bytes:
-    return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, most)
-
-
-def _inflate_zstd(data: bytes, most: int) -> bytes:
-    return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read(most)
-
-
-# Each format's name, the bytes that it can start with, and how to inflate a bounded part of it.
+# Each format's name, the bytes that it can start with, and what makes a decompressor for it.
 _COMPRESSIONS = (
-    ("gzip", b"\x1f\x8b\x08", _inflate_zlib),
-    ("zlib", (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), _inflate_zlib),
-    ("bzip2", b"BZh", lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    ("xz", b"\xfd7zXZ\x00", lambda data, most: lzma.LZMADecompressor().decompress(data, most)),
-    ("zstd", b"\x28\xb5\x2f\xfd", _inflate_zstd),
+    ("gzip", b"\x1f\x8b\x08", lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
+    ("zlib", (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
+    ("bzip2", b"BZh", bz2.BZ2Decompressor),
+    ("xz", b"\xfd7zXZ\x00", lzma.LZMADecompressor),
+    ("zstd", b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()),
 )
 
 
-def _compression_of(data: bytes) -> tuple[str, Callable[[bytes, int], bytes]] | None:
-    for name, magic, inflate in _COMPRESSIONS:
-        if data.startswith(magic):
-            return name, inflate
+def _compression_of(data: bytes, start: int = 0) -> tuple[str, Callable] | None:
+    for name, magic, new_decompressor in _COMPRESSIONS:
+        if data.startswith(magic, start):
+            return name, new_decompressor
     return None
 
 
+def _inflate(packed: bytes, most: int) -> bytearray:
+    """Up to `most` bytes of one or more compressed streams in a row, as far as they are sound."""
+    content, done = bytearray(), 0
+    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        while len(content) < most and (compression := _compression_of(packed, done)):
+            name, stream = compression[0], compression[1]()
+            while len(content) < most and done < len(packed) and not stream.eof:
+                step = packed[done : done + _STEP_BYTES]
+                # zstd takes no limit, but a step ends at most two of its blocks of 128 KB.
+                limit = () if name == "zstd" else (most - len(content),)
+                content += stream.decompress(step, *limit)
+                done += len(step) - len(stream.unused_data)
+    return content[:most]
+
+
 def _inflated(layer: Layer, allowance: int) -> Layer | None:
-    """The content of a layer that is a compressed stream; all of it stems from all of the layer."""
-    with suppress(UnicodeEncodeError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+    """The content of a layer that is compressed; all of it stems from all of the layer."""
+    with suppress(UnicodeEncodeError):
         packed = layer.text.encode("utf-8", "surrogateescape")
         if compression := _compression_of(packed):
-            name, inflate = compression
-            data = inflate(packed, allowance + 1)
+            data = _inflate(packed, allowance + 1)
             text = _as_text(data)
             sources = np.broadcast_to(layer.origin(0, len(layer.text)), (len(text), 2))
-            return Layer(text, (*layer.encodings, name), sources, len(data) <= allowance)
+            return Layer(text, (*layer.encodings, compression[0]), sources, len(data) <= allowance)
     return None

@@ -8,6 +8,7 @@ import lzma
 import re
 import zlib
 
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,29 @@ def test_spans_point_at_the_characters_that_encode_the_secret():
     assert text[finding.start : finding.end] == "ｈｕｎｔｅｒ２"
 
 
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_a_secret_in_wide_characters_is_found(encoding):
+    (finding,) = find_secrets("run " + base64.b64encode("token=sesame".encode(encoding)).decode())
+    assert (finding.kind, finding.encodings) == ("assign", ("base64", "unicode"))
+
+
+@pytest.mark.parametrize(
+    "compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
+)
+def test_a_key_is_found_across_compressed_streams_in_a_row(compress):
+    parts = ["nothing here", "", f" {KEY[:9]}", KEY[9:]]
+    packed = b"".join(compress(part.encode()) for part in parts) + b"stray bytes"
+    assert "access" in {finding.kind for finding in find_secrets(base64.b64encode(packed).decode())}
+
+
+@pytest.mark.parametrize("ending", [b"", bytes(8)])
+def test_a_lost_or_wrong_checksum_hides_nothing(ending):
+    for padding in range(8):
+        # The damage is made up for the test.
+        packed = gzip.compress(f"{'ghijklmn'[:padding]} {KEY}".encode(), mtime=0)[:-8] + ending
+        assert [it.kind for it in find_secrets(base64.b64encode(packed).decode())] == ["access"]
+
+
 def test_depth_is_not_limited():
     findings = find_secrets("token%" + "25" * 200 + "3Dsesame99")
     assert [(it.kind, len(it.encodings)) for it in findings] == [("hex", 0), ("assign", 201)]
