@@ -72,15 +72,28 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _align(left: np.ndarray, right: np.ndarray, offset: int) -> Iterator[int]:
-    """Hirschberg's divide and conquer, which needs memory for one row of the table only."""
-    if np.array_equal(left, right) or (len(left) == 1 and left[0] in right):
-        yield from range(offset, offset + len(left))
+    """Hirschberg's divide and conquer, which needs memory for one row of the table only.
+
+    An equal head and tail, which is most of a template, are matched without the table.
+    """
+    head = _n_equal_at_start(left, right)
+    tail = _n_equal_at_start(left[head:][::-1], right[head:][::-1])
+    yield from range(offset, offset + head)
+    left, right = left[head : len(left) - tail], right[head : len(right) - tail]
+    offset += head
+    if len(left) == 1 and left[0] in right:
+        yield offset
     elif len(left) > 1 and len(right):
         half = len(left) // 2
         backwards = _common_lengths(left[half:][::-1], right[::-1])[::-1]
         cut = int(np.argmax(_common_lengths(left[:half], right) + backwards))
         yield from _align(left[:half], right[:cut], offset)
         yield from _align(left[half:], right[cut:], offset + half)
+    yield from range(offset + len(left), offset + len(left) + tail)
+
+
+def _n_equal_at_start(left: np.ndarray, right: np.ndarray) -> int:
+    return int(np.argmax(np.append(left[: len(right)] != right[: len(left)], True)))
 
 
 def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -41,6 +41,12 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert all(own[place] in remaining for place in places)
 
 
+def test_very_long_pages_that_differ_in_one_place_are_aligned_at_once():
+    own = list(range(300_000))
+    other = [*own[:1000], own[1001], own[1000], *own[1002:]]
+    assert len(common_subsequence(own, other)) == len(own) - 1
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
