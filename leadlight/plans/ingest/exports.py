@@ -11,10 +11,10 @@ from leadlight.sources.storage import cached, new_folder
 from leadlight.sources.tables import read_table, write_table
 
 
-def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
-    """Restore the warehouse's archive of export lines as CSV files and return their folder."""
+def unpacked_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+    """Restore the warehouse's archive of export lines as CSV files, and return `<folder>/csv`."""
     archive = read_table(spark, data_dir, "lead_csv_lines")
-    return csv_files.unpack_archive(archive, new_folder(spark, "exports"))
+    return csv_files.unpack_archive(archive, f"{folder or new_folder(spark, 'exports')}/csv")
 
 
 def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:

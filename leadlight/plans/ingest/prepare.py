@@ -7,7 +7,7 @@ from leadlight.operators.leads import goes_to_stream, labelled_working_rows
 from leadlight.plans.ingest.exports import unpacked_exports
 from leadlight.policy import SEED, STAGED_FILES
 from leadlight.sources.csv_files import read_exports
-from leadlight.sources.storage import cached, new_folder
+from leadlight.sources.storage import cached, new_folder, working_folder
 from leadlight.sources.tables import stage_files, write_table
 
 
@@ -38,5 +38,6 @@ def prepare_lead_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_files: int = STAGED_FILES
 ) -> DataFrame:
     """Turn the archived exports into a training table and files staged for streaming."""
-    csv_path = unpacked_exports(spark, data_dir)
-    return prepare_exports(spark, csv_path, out_dir or new_folder(spark, "prepared"), n_files)
+    with working_folder(spark, "exports") as folder:
+        csv_path = unpacked_exports(spark, data_dir, folder)
+        return prepare_exports(spark, csv_path, out_dir or new_folder(spark, "prepared"), n_files)

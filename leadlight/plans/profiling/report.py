@@ -9,7 +9,7 @@ from leadlight.operators.profile import count_matches, count_nulls, count_values
 from leadlight.plans.ingest.exports import unpacked_exports
 from leadlight.schema import LABEL, NUMERIC_FEATURES, WORKING_COLUMNS
 from leadlight.sources.csv_files import read_exports
-from leadlight.sources.storage import new_folder
+from leadlight.sources.storage import checkpointed, working_folder
 from leadlight.sources.tables import write_table
 
 _COUNTED = (
@@ -50,14 +50,16 @@ def explore_exports(spark: SparkSession, csv_path: str) -> DataFrame:
     """Print 20 rows of a CSV file or folder and return its `profile_leads`."""
     # The text is parsed once; each section then reads only its own columns.
     parsed = read_exports(spark, csv_path).select(*WORKING_COLUMNS)
-    leads = write_table(parsed, new_folder(spark, "explored"))
-    leads.show(20)
-    return profile_leads(leads)
+    with working_folder(spark, "explored") as folder:
+        leads = write_table(parsed, f"{folder}/leads")
+        leads.show(20)
+        return checkpointed(profile_leads(leads))
 
 
 def explore_leads_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the archived exports: balance, nulls, value counts, summaries, action agreement."""
-    return explore_exports(spark, unpacked_exports(spark, data_dir))
+    with working_folder(spark, "exports") as folder:
+        return explore_exports(spark, unpacked_exports(spark, data_dir, folder))
 
 
 def _section(

@@ -36,6 +36,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/leadlight/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is made for a `with` block, and removed with its content afterwards."""
+    folder = new_folder(spark, purpose)
+    file_system, own_folder = locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

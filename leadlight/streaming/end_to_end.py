@@ -13,7 +13,7 @@ from leadlight.plans.ingest.exports import unpacked_exports
 from leadlight.plans.ingest.prepare import prepare_exports
 from leadlight.plans.training.train import train_and_save
 from leadlight.schema import LABEL, WORKING_SCHEMA
-from leadlight.sources.storage import list_names, new_folder
+from leadlight.sources.storage import list_names, new_folder, working_folder
 from leadlight.streaming.runner import CATCH_UP, Pace
 from leadlight.streaming.scoring import score_folder
 
@@ -63,7 +63,9 @@ def csv_to_scores_end_to_end(
 ) -> DataFrame:
     """Prepare the archived exports, train on one side and score the other as a stream."""
     out_dir = out_dir or new_folder(spark, "end_to_end")
-    return run_all_stages(spark, unpacked_exports(spark, data_dir), out_dir, pace, top_labels)
+    with working_folder(spark, "exports") as folder:
+        csv_path = unpacked_exports(spark, data_dir, folder)
+        return run_all_stages(spark, csv_path, out_dir, pace, top_labels)
 
 
 def _training_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from leadlight.plans.ingest.exports import csv_quarantine_malformed
+from leadlight.plans.ingest.prepare import prepare_lead_data
+from leadlight.plans.profiling.report import explore_leads_report
 from leadlight.schema import EXPORT_SCHEMA, FIELD_TYPES
 from leadlight.sources import csv_files, storage
 from leadlight.sources.tables import read_table, stage_files
@@ -118,3 +120,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert set(shared.glob("*/rdd-*")) - before
     assert rows.count() == 10
     assert storage.new_folder(spark, "job").startswith(str(shared))
+
+
+def test_jobs_leave_no_working_copy_of_the_exports(spark, tiny_dir, tmp_path):
+    shared = Path(storage.shared_folder(spark), "leadlight")
+    before = set(shared.glob("*"))
+    prepared = prepare_lead_data(spark, tiny_dir, str(tmp_path), n_files=2)
+    report = explore_leads_report(spark, tiny_dir)
+    assert set(shared.glob("*")) == before
+    assert prepared.collect() and report.collect()
