@@ -9,7 +9,7 @@ from leadlight.llm.jaccard import find_near_copies
 from leadlight.llm.language import fit_languages, identify_languages
 from leadlight.llm.packing import pack_pieces
 from leadlight.llm.page_diff import extract_main_text
-from leadlight.llm.secret_scan import RULES, scan_secrets
+from leadlight.llm.secret_scan import KINDS, RULES, scan_secrets
 from leadlight.llm.sharding import assign_shards
 from leadlight.llm.substring_dedup import remove_repeats
 from leadlight.llm.tables import read_corpus
@@ -100,14 +100,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and digest each document's plain secrets, and list them with the encoded ones."""
+    """Count and digest each document's plain secrets, and list them with the encoded ones.
+
+    A span is a whole match, so that of an assignment starts at the name.
+    """
     plain = F.filter("findings", lambda finding: F.size(finding.encodings) == 0)
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(plain, lambda finding: finding.kind == kind)).cast("long")
 
+    def place(finding: Column) -> Column:
+        rank = F.array_position(F.lit(KINDS), finding.kind).alias("rank")
+        start, end = finding.match_start.alias("start"), finding.end.alias("end")
+        return F.struct(start, rank, end, finding.kind.alias("kind"))
+
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        ordered = F.sort_array(F.transform(findings, place))
+        spans = F.transform(ordered, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(read_corpus(spark, data_dir, "documents")).select(

@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import hashlib
 import itertools
 import lzma
 import re
@@ -14,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadlight.llm import decoding
+from leadlight.llm.queries import secret_spans
 from leadlight.llm.secret_scan import OPAQUE, find_secrets, redact_secrets, scan_secrets
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows
@@ -132,3 +134,22 @@ def test_odd_rows_are_scanned_and_redacted_whole(spark):
         [(1, ""), (2, ""), (None, "#"), (3, filler + "#"), *[(4, "token=#!")] * 2],
     )
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_listed_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("token=short paſſword=sesame", (0, 0, 0), "", ""),
+        (f'é😀 Token = "{"0f" * 12}"', (1, 0, 1), "assign:3:36,hex:12:36", ""),
+        (f"{KEY}TOKEN=sesame", (1, 1, 0), "access:0:25,assign:20:32", ""),
+        (f"secret:{KEY} token%3Dsesame", (1, 1, 0), "assign:0:27,access:7:27", ",assign:28:42"),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        secret_spans(spark, str(tmp_path)),
+        [
+            (doc_id, *counts, hashlib.sha256(plain.encode()).hexdigest(), plain + encoded)
+            for doc_id, (_, counts, plain, encoded) in enumerate(cases)
+        ],
+    )
