@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadlight.llm import late_windows, substring_dedup, suffix_array
+from leadlight.llm.chunks import cut_into_runs
 from leadlight.llm.substring_dedup import remove_repeats
 from leadlight.llm.suffix_array import rank_suffixes, suffix_ranks
 from leadlight.llm.tables import scratch_space
@@ -90,3 +91,23 @@ def test_a_passage_in_a_third_of_the_documents_is_joined_in_parts(spark, as_if_l
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short"), (3, None)]])
 def test_nothing_to_sort(spark, rows):
     assert_same_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
+
+
+def test_a_frequent_passage_in_ever_new_surroundings_is_sorted_within_tasks(spark, monkeypatch):
+    monkeypatch.setattr(late_windows, "TASK_BYTES", 50_000)
+    monkeypatch.setattr(late_windows, "STRING_BYTES", 10_000)
+    monkeypatch.setattr(substring_dedup, "BUCKET_CHUNKS", 500)
+    monkeypatch.setattr(late_windows, "suffix_ranks", lambda *_: pytest.fail("sorted across tasks"))
+    chance = random.Random(5)
+    passage = " ".join(words(chance, 20))[:52]
+    rows = [(n, " ".join([*words(chance, 5), passage, *words(chance, 5)])) for n in range(4000)]
+    assert_same_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
+
+
+@pytest.mark.parametrize("finely", [False, True])
+@pytest.mark.parametrize("window", [8, 50, 99])
+def test_a_window_has_the_same_anchor_wherever_it_stands(window, finely):
+    text = random.Random(6).randbytes(70_000)
+    runs = cut_into_runs([text, b"moved" + text], window, finely)
+    anchors, n_windows = np.repeat(runs.anchor, runs.end - runs.first), len(text) - window + 1
+    assert np.array_equal(anchors[:n_windows], anchors[n_windows + len(b"moved") :])
