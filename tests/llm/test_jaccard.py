@@ -93,3 +93,27 @@ def test_contraction_handles_paths_and_stars(spark):
     nodes = {node for link in links for node in link}
     assert len(found) == len(nodes) and len({row.component for row in found}) == 3
     assert smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
+
+
+def test_the_work_on_a_group_of_near_misses_grows_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    shipped, map_groups = [], jaccard.map_groups
+
+    def counting(tiles, *arguments):
+        shipped[-1] += tiles.where("set_no IS NOT NULL").count()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    chance = random.Random(4)
+    source = words(chance, 200)
+
+    def near_miss() -> str:
+        changed = chance.sample(range(5, 195, 5), 6)
+        return " ".join(f"{chance.random()}" if n in changed else it for n, it in enumerate(source))
+
+    for size in (100, 500):
+        rows = [(n, near_miss()) for n in range(size)]
+        shipped.append(0)
+        found = find_near_copies(documents(spark, rows))
+        assert found.where("kept").count() == size
+    assert shipped[1] <= 8 * shipped[0]
