@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from leadlight.functions.numeric import finite, sum_if
 from leadlight.operators.joins import join_groups
@@ -44,18 +45,21 @@ def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `feature`: count, mean, sample standard deviation and range of its finite values."""
 
-    def figures(value: Column) -> list[Column]:
+    def figures(name: str) -> list[Column]:
+        value = finite(F.col(name)).cast("double")
+        # As doubles, large whole numbers swallow small ones, depending on the order of the rows.
+        is_long = rows.schema[name].dataType == LongType()
+        total = F.sum(F.col(name).cast("decimal(38, 0)") if is_long else value)
         return [
             F.count(value).alias("n"),
             F.count_if(value.isNull()).alias("n_missing"),
-            F.avg(value).alias("mean"),
+            F.try_divide(total.cast("double"), F.count(value)).alias("mean"),
             F.stddev_samp(value).alias("stddev"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         ]
 
-    per_column = {name: figures(finite(F.col(name)).cast("double")) for name in columns}
-    return aggregate_columns(rows, "feature", per_column)
+    return aggregate_columns(rows, "feature", {name: figures(name) for name in columns})
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:

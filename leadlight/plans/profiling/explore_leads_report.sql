@@ -24,7 +24,7 @@ fields (column_name, i) AS (
         ('last_action', 11), ('country', 12), ('status_tag', 25), ('city', 30), ('final_action', 37)
 ),
 observed AS (
-    SELECT column_name, i,
+    SELECT column_name, i, whole[i] AS whole_number,
         CASE WHEN i = 10 THEN listings_per_session ELSE whole[i] END AS number,
         CASE
             WHEN i = 10 THEN listings_per_session::VARCHAR
@@ -34,7 +34,8 @@ observed AS (
     FROM typed, fields
 ),
 summaries AS (
-    SELECT column_name, count(number)::DOUBLE AS count, avg(number) AS mean,
+    SELECT column_name, count(number)::DOUBLE AS count,
+        if(column_name = 'listings_per_session', avg(number), avg(whole_number)) AS mean,
         stddev_samp(number) AS stddev, min(number) AS min, max(number) AS max
     FROM fields LEFT JOIN (FROM observed WHERE isfinite(number)) USING (column_name, i)
     WHERE i IN (8, 9, 10)
