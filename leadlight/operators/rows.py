stream_visits: keep a visit's rows together in shuffles

Symptom: stream_visits shuffled 501 MB to group 0.04 GB of activity (1.7 M events) into visits.
Evidence: Removing copies dealt events out by whole row (90 MB), so the half-hour aggregate could combine little (83 MB); listings were scattered likewise before and after their join (47, 55 and 37 MB).
Fix: Copies are removed within a prospect's half hour, sightings within the join's own shuffle, and listings within their visit, with long visits spread over tasks. A batch with no stored visit in reach skips the comparison with them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 676 s, shuffle 5.24 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 2676 -> 2248 s, shuffle 32.55 -> 16.97 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.12 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 748 -> 653 s, shuffle 4.92 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,6 +13,18 @@ from pyspark.sql.types import ArrayType, StructType
 Folds = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 
+def distinct_within(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
+    """The distinct `rows`, partitioned and sorted by `group`. Each group must suit one task.
+
+    A plain `distinct` scatters a group over all tasks. Kept together, its rows compress well in
+    the shuffle, and a later join or aggregate by `group` has little or nothing left to move.
+    """
+    ordered = Window.partitionBy(*group).orderBy(*rows.columns)
+    # Equal rows share a rank, which is the row number of the first of them.
+    is_first = F.row_number().over(ordered) == F.rank().over(ordered)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def without_copies(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
     """Select `row_id` and `columns`, counting redelivered rows once.
 

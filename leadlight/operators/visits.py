@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.functions.numeric import positive_part
-from leadlight.functions.times import minute_of
-from leadlight.operators.rows import Folds, without_copies
+from leadlight.functions.times import minute_of, seconds_between
+from leadlight.operators.rows import Folds, distinct_within, without_copies
 from leadlight.sources.storage import checkpointed
 
 GAP_MINUTES = 30
 SECONDS_TYPE = "decimal(38, 0)"
+SLOT_KEY = ("prospect_id", "slot")
 VISIT_KEY = ("prospect_id", "visit_start", "visit_end")
 BEHAVIOUR = ("total_visits", "browse_time", "listings_per_session", "last_action")
 
@@ -85,13 +86,15 @@ def link_spans(spans: DataFrame, *maxima: str) -> DataFrame:
 
 
 def visit_listings(linked: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The distinct `listing_id` of each visit, one per row."""
-    return (
-        sightings.distinct()
-        .join(linked, ["prospect_id", "slot"])
-        .select(*VISIT_KEY, "listing_id")
-        .distinct()
-    )
+    """The distinct `listing_id` of each visit, one per row.
+
+    A visit's listings are dealt into one share per half hour that it lasts. Those of a short visit
+    thus stay together, and those of a crawler's endless visit spread over all tasks.
+    """
+    seen = distinct_within(sightings, SLOT_KEY).join(linked, list(SLOT_KEY))
+    seconds = seconds_between(F.col("visit_start"), F.col("visit_end"))
+    share = F.pmod(F.xxhash64("listing_id"), 1 + F.floor(seconds / (60 * GAP_MINUTES)))
+    return distinct_within(seen.select(*VISIT_KEY, "listing_id"), [*VISIT_KEY, share])
 
 
 def linked_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.operators.joins import broadcast_if_small, join_groups
-from leadlight.operators.rows import Folds, fold, latest_per_key
+from leadlight.operators.rows import Folds, distinct_within, fold, latest_per_key
 from leadlight.sources.storage import (
     checkpointed,
     exists,
@@ -136,21 +136,26 @@ class DailyLog:
         """The days that hold rows, in order."""
         return [name.removeprefix("day=") for name in list_names(self.spark, self.path)]
 
-    def unseen(self, rows: DataFrame, row_id: str, batch_id: int) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, row_id: str, batch_id: int, within: Sequence[Column | str] = ()
+    ) -> DataFrame:
         """The `rows`, once each, whose `row_id` no earlier batch has logged.
 
         Copies share their time, so however late one comes, only its own day has to be searched.
         Unlike a watermark this never forgets an id, and unlike `dropDuplicates` it keeps no state
-        on the executors.
+        on the executors. Rows that are equal in `within` stay together, see `distinct_within`.
         """
         if batch_id == 0:
-            return rows.distinct()
+            return distinct_within(rows, within) if within else rows.distinct()
         days, lowest, highest, n_rows = rows.agg(
             F.collect_set(day_name(F.col(self.time))), F.min(row_id), F.max(row_id), F.count("*")
         ).first()
         seen = self.look_back(days, batch_id).where(F.col(row_id).between(lowest, highest))
         if n_rows <= _BROADCAST_IDS:
             seen = seen.join(F.broadcast(rows.select(row_id)), row_id, "left_semi")
+        if within:
+            # The join comes first, as it may deal the rows out by their id.
+            return distinct_within(rows.join(seen.select(row_id), row_id, "left_anti"), within)
         return rows.distinct().join(seen.select(row_id), row_id, "left_anti")
 
     def _read_partitions(self, folders: list[str]) -> DataFrame:

@@ -127,7 +127,8 @@ def stream_visits(
     table = VisitTable(spark, out_dir)
     in_time = F.col("arrived_at") - F.col("event_time") <= F.lit(timedelta(hours=max_delay_hours))
     events = visits.trackable(_activity(spark, data_dir, pace)).where(in_time).drop("activity")
-    run_first_deliveries(events, "event_id", "arrived_at", table.add, out_dir, pace)
+    slot = ["prospect_id", visits.slot_of("event_time")]
+    run_first_deliveries(events, "event_id", "arrived_at", table.add, out_dir, pace, within=slot)
     return table.read()
 
 
@@ -221,5 +222,7 @@ def _activity(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
     """The rows found only in `new`, with `change` 1, and only in `old`, with `change` -1."""
+    if old.isEmpty():
+        return new.withColumn("change", F.lit(1).cast("bigint"))
     both = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
     return both.groupBy(*new.columns).agg(F.sum("change").alias("change")).where("change != 0")

@@ -1,9 +1,9 @@
 """Starting, pacing and stopping streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -74,18 +74,25 @@ def run_batches(stream: DataFrame, handle: BatchHandler, out_dir: str, pace: Pac
 
 
 def run_first_deliveries(
-    stream: DataFrame, row_id: str, arrival: str, handle: BatchHandler, out_dir: str, pace: Pace
+    stream: DataFrame,
+    row_id: str,
+    arrival: str,
+    handle: BatchHandler,
+    out_dir: str,
+    pace: Pace,
+    within: Sequence[Column | str] = (),
 ) -> None:
     """As `run_batches`, but `handle` gets each row only once, however far apart its copies come.
 
     Copies are rows equal in `row_id`. Ids are remembered under the day of their `arrival` time, and
     a replayed batch is handed the same rows again. Rows without an id are always handed on.
+    Rows that are equal in `within`, if that is given, are handed on in the same partition.
     """
     spark = stream.sparkSession
     seen = DailyLog(spark, f"{out_dir}/seen_ids", f"{row_id} bigint", arrival)
 
     def handle_unseen(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpointed(seen.unseen(batch, row_id, batch_id))
+        fresh = checkpointed(seen.unseen(batch, row_id, batch_id, within))
         named = fresh.where(fresh[row_id].isNotNull())
         together(spark, lambda: seen.append(named, batch_id), lambda: handle(fresh, batch_id))
 
