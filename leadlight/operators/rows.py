behaviour_features: remove copies and sum half hours in one shuffle

Symptom: behaviour_features shuffled 352 MB for 0.04 GB of activity (1.7 M events).
Evidence: Events were shuffled by whole row to remove copies (81 MB), which scattered each half hour, and then again, hardly combined, for the half-hour sums (98 MB).
Fix: Copies are removed within a prospect's half hour, and the half-hour aggregate reuses that partitioning and sort. train_from_activity shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 441 s, shuffle 3.83 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2312 -> 1342 s, shuffle 24.44 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 674 -> 445 s, shuffle 3.56 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 218 MB.

@@ -25,13 +25,17 @@ def distinct_within(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame
     return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
-def without_copies(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
+def without_copies(
+    rows: DataFrame, row_id: str, *columns: Column | str, within: Sequence[str] = ()
+) -> DataFrame:
     """Select `row_id` and `columns`, counting redelivered rows once.
 
     Rows equal in `row_id` must be copies. That makes a plain `distinct` enough, which Spark runs
-    as a hash aggregate that already removes copies before the shuffle.
+    as a hash aggregate that already removes copies before the shuffle. Given `within`, some of the
+    selected columns, rows that are equal in those stay together instead, see `distinct_within`.
     """
-    return rows.select(row_id, *columns).distinct()
+    selected = rows.select(row_id, *columns)
+    return distinct_within(selected, within) if within else selected.distinct()
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -64,9 +64,11 @@ def event_sightings(events: DataFrame) -> DataFrame:
 def link_spans(spans: DataFrame, *maxima: str) -> DataFrame:
     """One row per prospect and `slot` in which a span starts, with the borders of its visit.
 
-    Each slot also keeps the greatest value of the columns named in `maxima`.
+    Each slot also keeps the greatest value of the columns named in `maxima`. Spans that are already
+    partitioned by `SLOT_KEY` should bring their `slot` along, which spares them a shuffle.
     """
-    slots = spans.groupBy("prospect_id", slot_of("visit_start")).agg(
+    slot = "slot" if "slot" in spans.columns else slot_of("visit_start")
+    slots = spans.groupBy("prospect_id", slot).agg(
         F.min("visit_start").alias("start"),
         F.max("visit_end").alias("end"),
         F.sum("n_events").alias("n_events"),
@@ -101,10 +103,9 @@ def linked_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `link_spans` of raw activity, with each slot's `latest_action`, and `visit_listings`."""
     tracked = trackable(activity)
     # Copies would inflate only the sums; distinct listings ignore them.
-    events = without_copies(
-        tracked, "event_id", "prospect_id", "event_time", "dwell_seconds", "activity"
-    )
-    spans = event_spans(events, timed_action().alias("latest_action"))
+    columns = ("prospect_id", slot_of("event_time"), "event_time", "dwell_seconds", "activity")
+    events = without_copies(tracked, "event_id", *columns, within=SLOT_KEY)
+    spans = event_spans(events, F.col("slot"), timed_action().alias("latest_action"))
     linked = checkpointed(link_spans(spans, "latest_action"))
     return linked, visit_listings(linked, event_sightings(tracked))
 

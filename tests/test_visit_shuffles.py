@@ -1,13 +1,16 @@
 """Visits are built from rows that stay together, whatever copies and gaps the activity has."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from leadlight.operators import visits
 from leadlight.operators.rows import distinct_within
+from leadlight.plans.features.activity import behaviour_features
 from leadlight.sources.tables import read_table
 from leadlight.streaming.activity import VisitTable, stream_visits
-from tests.support import FILE_BY_FILE, assert_same_rows, at, deliver, frame
+from tests.support import FILE_BY_FILE, assert_same_rows, at, deliver, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,3 +73,19 @@ def test_only_a_long_visits_listings_are_spread_over_tasks(spark, tmp_path):
     listings = visits.visit_listings(linked, visits.event_sightings(events))
     assert_same_rows(listings.groupBy("prospect_id").count(), [("brief", 15), ("crawler", 150)])
     assert partitions_per_prospect(listings) == {"brief": 1, "crawler": 8}
+
+
+def test_one_shuffle_of_the_events_removes_copies_and_sums_slots(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(visits, "checkpointed", lambda rows: rows)
+    linked, _ = visits.linked_activity(read_table(spark, awkward_dir, "site_activity"))
+    exchanges = re.findall(r"Exchange (.*)", physical_plan(linked))
+    keys = [re.findall(r"(\w+)#", exchange) for exchange in exchanges]
+    assert keys == [["prospect_id"], ["prospect_id", "slot"]]
+
+
+def test_behaviour_features_of_copies_nulls_and_no_events(spark, tmp_path, empty_dir):
+    assert_same_rows(
+        behaviour_features(spark, deliver(tmp_path, site_activity=ODD_EVENTS)),
+        [("p", 1, 3, 2.0, "viewed"), ("", 1, 0, 0.0, None)],
+    )
+    assert_same_rows(behaviour_features(spark, empty_dir), [])
