@@ -36,9 +36,15 @@ class Blocks:
     levels: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> "Blocks":
-        """Choose cuts along `order` in each large group of `rows`."""
-        place, ticket = F.struct(*by, *order), draw("cut", *by, *order) * BLOCK_ROWS
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[Column | str],
+        weight: Column | float = 1,
+    ) -> "Blocks":
+        """Choose cuts along `order` in each large group of `rows`, counted `weight` times each."""
+        place, ticket = F.struct(*by, *order), draw("cut", *by, *order) * (BLOCK_ROWS / weight)
         drawn = rows.where(ticket < 1).select(place.alias("cut"), ticket.alias("ticket"))
         sample = checkpointed(drawn)
         n_sampled = sample.count()

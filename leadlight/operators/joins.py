@@ -48,14 +48,20 @@ def lookup(
     return salted_lookup(facts, dimension, on)
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], probe: DataFrame | None = None
+) -> DataFrame:
     """Left-join a large dimension, spreading each hot key of `facts` over many tasks.
 
     Only the dimension rows of hot keys are replicated. A fact's salt is a hash of the whole row,
     so it is the same when a task is retried; `facts` should carry a row id to spread well.
+
+    Finding the hot keys takes a pass over `facts`, or only over `probe`: a random share of them,
+    each with the `weight` of the facts that it stands for. It steers the layout and no result.
     """
     on, row_hash = list(on), F.xxhash64(*facts.columns)
-    blocks = Blocks.of(facts, on, [row_hash])
+    probed, weight = (facts, 1) if probe is None else (probe, F.col("weight"))
+    blocks = Blocks.of(probed, on, [row_hash], weight)
     if not blocks.n_cuts:
         return facts.join(dimension, on, "left")
     hot_keys, salts = F.broadcast(blocks.large_groups()), F.coalesce("_n_blocks", F.lit(1))

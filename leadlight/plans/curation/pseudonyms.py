@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from leadlight.operators.joins import salted_lookup
 from leadlight.parallel import in_parallel
-from leadlight.sources.storage import new_folder
-from leadlight.sources.tables import read_table, write_table
+from leadlight.sources.storage import list_names, new_folder
+from leadlight.sources.tables import read_folders, read_table, write_table
 
 # This key is public, and so good only for trying the job out.
 TRIAL_KEY = "not a secret"
@@ -19,6 +19,8 @@ TRIAL_KEY = "not a secret"
 _TABLES = ("leads", "score_log", "site_activity", "agent_contacts")
 # The block size of SHA-256, and the bytes with which HMAC masks its key (RFC 2104).
 _BLOCK_BYTES, _MASKS = 64, {"inner": 0x36, "outer": 0x5C}
+# One in so many files of a shuffled copy is searched for very frequent pseudonyms.
+_PROBE_EVERY = 16
 
 _log = logging.getLogger(__name__)
 
@@ -49,18 +51,33 @@ def pseudonymize_history(
         _log.warning("no key was given: anybody can compute the pseudonyms of known prospects")
     out_dir = out_dir or new_folder(spark, "pseudonymized")
 
-    def export(name: str) -> DataFrame:
+    def export(name: str) -> tuple[DataFrame, DataFrame]:
         rows = read_table(spark, data_dir, name).drop("lead_number")
         # No record of the leads is ever delivered twice.
         once = rows if name == "leads" else rows.distinct()
         masked = once.withColumn("prospect_id", pseudonym(spark, F.col("prospect_id"), key))
-        return write_table(masked, f"{out_dir}/{name}.parquet").select(
+        path = f"{out_dir}/{name}.parquet"
+        copy = write_table(masked, path)
+        # `distinct` deals rows into files by their hash, so a few files show a table's hot keys.
+        # The leads keep their order, in which a hot key may be missing from most files.
+        probe = _every_nth_file(copy, path, 1 if once is rows else _PROBE_EVERY)
+        listed = (
             F.lit(name).alias("source"),
             F.col(rows.columns[0]).alias("row_id"),
             F.col("prospect_id").alias("pseudonym"),
         )
+        return copy.select(*listed), probe.select(*listed, "weight")
 
-    leads, *others = in_parallel(spark, export, _TABLES)
+    (leads, *others), probes = zip(*in_parallel(spark, export, _TABLES), strict=True)
     current = leads.groupBy("pseudonym").agg(F.max("row_id").alias("current_record_id"))
-    joined = salted_lookup(reduce(DataFrame.union, others, leads), current, ["pseudonym"])
+    copied = reduce(DataFrame.union, others, leads)
+    joined = salted_lookup(copied, current, ["pseudonym"], reduce(DataFrame.union, probes))
     return joined.select(*leads.columns, "current_record_id")
+
+
+def _every_nth_file(table: DataFrame, path: str, n: int) -> DataFrame:
+    """Every `n`th file of the `table` stored at `path`, with a `weight` to make up for the rest."""
+    spark = table.sparkSession
+    files = [f"{path}/{name}" for name in list_names(spark, path)]
+    weight = F.lit(len(files) / max(len(files[::n]), 1))
+    return read_folders(spark, table.schema, files[::n]).withColumn("weight", weight)
